@@ -1 +1,26 @@
 """Find, measure and remove duplicate records in entity tables with Apache Spark."""
+
+from twinsift.entities import Entity
+from twinsift.models.pretrained import load_text_model
+from twinsift.operators.search_methods import ModelSearch, TokenSearch
+from twinsift.plans.analyze import analyze
+from twinsift.plans.dedupe import dedupe
+from twinsift.plans.detect import detect
+from twinsift.plans.full_run import FullRun
+from twinsift.plans.setup import setup
+from twinsift.session import build_session
+from twinsift.sources.target import Target
+
+__all__ = [
+    "Entity",
+    "FullRun",
+    "ModelSearch",
+    "Target",
+    "TokenSearch",
+    "analyze",
+    "build_session",
+    "dedupe",
+    "detect",
+    "load_text_model",
+    "setup",
+]

@@ -13,11 +13,11 @@ def in_rotation(choices: Sequence, turn: str) -> Column:
     return F.get(F.array(*map(F.lit, choices)), F.expr(f"int(pmod({turn}, {len(choices)}))"))
 
 
-def chance(key: str, purpose: str) -> str:
-    """SQL for a random 64-bit number that depends only on a key column and on what it is drawn for."""
-    return f"xxhash64({key}, {purpose!r})"
+def by_chance(choices: Sequence, key: str, purpose: str) -> Column:
+    """A random entry. Draws for different purposes are independent."""
+    return in_rotation(choices, f"xxhash64({key}, {purpose!r})")
 
 
-def draw(key: str, purpose: str, low: int, high: int) -> Column:
-    """A whole number from ``low`` to ``high``, both included."""
-    return F.expr(f"int({low} + pmod({chance(key, purpose)}, {high - low + 1}))")
+def random_int(low: int, high: int, key: str, purpose: str) -> Column:
+    """A random whole number from ``low`` to ``high``, both included."""
+    return F.expr(f"int({low} + pmod(xxhash64({key}, {purpose!r}), {high - low + 1}))")

@@ -34,14 +34,21 @@ def best_of_left(count: int) -> Keep:
     """Keep each left row's ``count`` best matches in a block, ties to the smaller id."""
 
     def keep(cosines, matches, lefts, rights, ids) -> Found:
-        crowded = np.flatnonzero(np.count_nonzero(matches, axis=1) > count)
-        if len(crowded):
-            rank = _in_parts(cosines[crowded])
-            rank -= np.argsort(np.argsort(ids[rights])) / len(rights)
-            rank[~matches[crowded]] = -np.inf
-            matches = matches.copy()
-            matches[crowded] = rank >= np.partition(rank, -count, axis=1)[:, [-count]]
-        return every_pair(cosines, matches, lefts, rights, ids)
+        id_order = np.argsort(np.argsort(ids[rights]))
+        few = 2 * (count + 4) * len(lefts)
+        if np.count_nonzero(matches) > few:
+            # Each of ``count`` column ranges has a best match. Nothing below the worst of those can win.
+            ranges = np.array_split(np.where(matches, cosines, -np.inf), count, axis=1)
+            floor = np.min([part.max(axis=1) for part in ranges], axis=0) - 1 / SCORE_PARTS
+            matches = matches & (cosines >= floor[:, None])
+        if np.count_nonzero(matches) > few:
+            rank = np.where(matches, _in_parts(cosines) - id_order / len(rights), -np.inf)
+            matches = matches & (rank >= np.partition(rank, -count, axis=1)[:, [-count]])
+        row, column = np.divmod(np.flatnonzero(matches), len(rights))
+        found = cosines[row, column]
+        order = np.lexsort((id_order[column], -_in_parts(found), row))
+        best = order[np.arange(len(row)) - np.searchsorted(row, row) < count]
+        return lefts[row[best]], rights[column[best]], found[best]
 
     return keep
 

@@ -50,8 +50,9 @@ def weigh(batch: pa.RecordBatch, holders: pd.Series, vector_count: int, ordering
 def _sort_keys(rows, starts, terms, importance, held_by, orderings: int) -> pa.ListArray:
     """Per vector and ordering, a key made of its leading terms. Similar vectors tend to sort together.
 
-    The first ordering leads with the rarest shared terms and the second with the most common. The
-    others draw terms by weighted min-hashing.
+    The first ordering leads with the rarest listed terms and the second with the most common. The
+    others draw terms by weighted min-hashing. Unlisted terms are mostly shared with no one, so only
+    every fourth ordering uses them.
     """
     row_count = len(starts) - 1
     place = np.arange(len(terms)) - starts[rows]
@@ -61,7 +62,9 @@ def _sort_keys(rows, starts, terms, importance, held_by, orderings: int) -> pa.L
     for ordering in range(orderings):
         hashes = pd.util.hash_array(hashes)
         draw = -np.log((hashes + 1.0) / 2.0**64) / importance
-        priority = np.where(held_by > 1, (held_by, 1 / held_by, draw)[min(ordering, 2)], np.inf)
+        priority = (held_by, 1 / held_by, draw)[min(ordering, 2)]
+        if ordering % 4 != 3:
+            priority = np.where(held_by > 1, priority, np.inf)
         # Non-negative floats sort like their bits, which lets one integer sort order rows and terms.
         order = np.argsort(rows << 32 | np.abs(priority).astype(np.float32).view(np.int32), kind="stable")
         keys[rows[leading], ordering, place[leading]] = hashes[order[leading]]

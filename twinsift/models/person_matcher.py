@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.text import column_texts, digits, squeezed
+from twinsift.scratch import materialize
 from twinsift.sources.tables import Table
 
 IDENTIFYING_FIELDS = ("first_name", "last_name", "date_of_birth", "email", "phone")
@@ -98,7 +99,7 @@ class PersonMatcher:
         tallies = examples.groupBy("features", "is_match").count()
         # One blank example of each class keeps the fit finite when verdicts are few or all alike.
         blanks = examples.sparkSession.range(2, numPartitions=1).selectExpr(f"array_repeat(0D, {len(FEATURES)})", "id = 1", "1L")
-        points = tallies.union(blanks).select(
+        points = materialize(tallies.union(blanks)).select(
             array_to_vector(F.col("features")).alias("features"), F.expr("double(is_match) AS label"), "count"
         )
         fit = LogisticRegression(weightCol="count", regParam=0.002, maxIter=30, tol=1e-4).fit(points)

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from twinsift.kernels.scoring import best_of_each, best_of_left
 from twinsift.operators.copies import Copies
 from twinsift.operators.frames import both_directions, first_per_key
+from twinsift.operators.skew import lookup
 from twinsift.operators.token_index import TokenIndex, token_groups
+from twinsift.scratch import counted
 
 
 def partner_counts(index: TokenIndex, threshold: float) -> DataFrame:
@@ -57,11 +59,11 @@ def result_lists(found: DataFrame, targets: Copies, length: int, show: Sequence[
     found several times. The searches have cut each group's pairs per block, so no left id is hot.
     """
     once = found.repartition("left_id").groupBy("left_id", "right_id").agg(F.max("score").alias("score"))
-    best = first_per_key(once, ["left_id"], [F.desc("score"), "right_id"], length)
+    best, best_count = counted(first_per_key(once, ["left_id"], [F.desc("score"), "right_id"], length))
     members = targets.first_members(length, show).withColumnRenamed("group_id", "right_id")
     entry = f"struct(-score AS place, {', '.join(['id', 'score', *show])})"
     return (
-        best.join(members, "right_id")
+        lookup(best, members, "right_id", rows_per_key=best_count)
         .groupBy(F.expr("left_id AS group_id"))
         .agg(F.expr(f"slice(sort_array(collect_list({entry})), 1, {length}) AS results"))
     )

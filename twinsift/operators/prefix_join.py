@@ -31,6 +31,8 @@ from twinsift.operators.tiles import assign_tiles, matches_in_tiles, only_crowde
 from twinsift.scratch import counted, materialize
 from twinsift.session import BROADCAST_ROWS, TILE_ROWS
 
+# While all vectors together fill no more than this many tile sides, no bucket can overwhelm a task.
+UNMEASURED_TILES = 8
 # After this many splits a crowded bucket is tiled as it is.
 MAX_SPLITS = 5
 # Shuffling a posting costs about as much as scoring it against this share of a tile.
@@ -70,7 +72,7 @@ def prefix_join(
         asked = F.broadcast(postings[LEFT].select("bucket"))
         postings[RIGHT] = postings[RIGHT].join(asked, "bucket", "left_semi")
 
-    if max(source.count for source in sides.values()) <= TILE_ROWS.of(spark):
+    if max(source.count for source in sides.values()) <= UNMEASURED_TILES * TILE_ROWS.of(spark):
         tiles = assign_tiles(union_all(postings.values()), None, 0)
     else:
         tiles = _split_and_tile(union_all(postings.values()), needed)
@@ -95,31 +97,29 @@ def _unsplit(vectors: DataFrame, side: int, scope: Sequence[str]) -> DataFrame:
     )
 
 
-def _next_places(needed: float) -> str:
-    """The places where a posting's next shared term can be. The place past the end stands for none."""
-    return f"filter(sequence(next_term, size(terms)), at -> held + coalesce(get(mass_from, at), 0) >= {needed}D)"
-
-
 def _split(postings: DataFrame, needed: float) -> DataFrame:
-    """Move postings to the buckets of their next shared term."""
+    """Post to a bucket for each place where the next shared term can be. The place past the end stands for none."""
+    reach = "held + coalesce(get(mass_from, _place), 0)"
     changed = {
         "parent": "bucket",
         "bucket": "xxhash64(bucket, get(terms, _place))",
-        "path": "if(_place < size(terms), array_append(path, _place), path)",
+        "path": "if(_place < size(terms), concat(path, array(_place)), path)",
         "next_term": "least(_place + 1, size(terms))",
-        "held": "held + coalesce(get(mass_from, _place), 0) - coalesce(get(mass_from, _place + 1), 0)",
-        "reach": "held + coalesce(get(mass_from, _place), 0)",
+        "held": f"{reach} - coalesce(get(mass_from, _place + 1), 0)",
+        "reach": reach,
     }
-    return postings.selectExpr("*", f"explode({_next_places(needed)}) AS _place").selectExpr(
-        *[f"{changed.get(name, name)} AS {name}" for name in postings.columns]
+    return (
+        postings.selectExpr("*", "explode(sequence(next_term, size(terms))) AS _place")
+        .where(f"{reach} >= {needed}D")
+        .selectExpr(*[f"{changed.get(name, name)} AS {name}" for name in postings.columns])
     )
 
 
 def _bucket_costs(postings: DataFrame, needed: float) -> DataFrame:
-    """Per bucket its rows, the cost of scoring it as it is, and the cost of just shuffling its split.
+    """Per bucket its rows and the ``cost`` of shuffling and scoring it, counted in term comparisons.
 
-    Costs count term comparisons. One of two partners must have a reach of at least the threshold,
-    so only that share of a bucket's pairs is ever scored.
+    One of two partners must have a reach of at least the threshold, so only that share of a
+    bucket's pairs is ever scored.
     """
     shuffle = SHUFFLE_COST_IN_TILES * TILE_ROWS.of(postings.sparkSession)
     sums = postings.groupBy("parent", "bucket").agg(
@@ -127,16 +127,9 @@ def _bucket_costs(postings: DataFrame, needed: float) -> DataFrame:
         F.expr("count(*) AS postings"),
         F.expr("avg(size(terms)) AS mean_terms"),
         F.expr(f"avg(int(reach * reach >= {needed}D)) AS scored_share"),
-        F.expr(f"sum(double(size(terms)) * size({_next_places(needed)})) AS split_terms"),
-    )
-    return sums.selectExpr(
-        "parent",
-        "bucket",
-        "left_rows",
-        "right_rows",
-        f"mean_terms * (postings * {shuffle}D + scored_share * left_rows * right_rows) AS cost",
-        f"split_terms * {shuffle}D AS split_shuffle_cost",
     )
+    cost = f"mean_terms * (postings * {shuffle}D + scored_share * left_rows * right_rows) AS cost"
+    return sums.selectExpr("parent", "bucket", "left_rows", "right_rows", cost)
 
 
 def _split_and_tile(postings: DataFrame, needed: float) -> DataFrame:
@@ -144,8 +137,7 @@ def _split_and_tile(postings: DataFrame, needed: float) -> DataFrame:
     finished = []
     crowded, crowded_count = counted(only_crowded(_bucket_costs(postings, needed)))
     while crowded_count and len(finished) < MAX_SPLITS:
-        promising = crowded.where("split_shuffle_cost < cost").select("bucket")
-        children = _split(lookup(postings, promising, "bucket", "left_semi", table_rows=crowded_count), needed)
+        children = _split(lookup(postings, crowded, "bucket", "left_semi", table_rows=crowded_count), needed)
         child_costs = materialize(_bucket_costs(children, needed))
         cheaper, cheaper_count = counted(
             child_costs.groupBy(F.col("parent").alias("bucket"))

@@ -1,22 +1,46 @@
 """Update stored search results after some records have changed, searching only from the stale ones.
 
-Each function takes the stored result, the ``current`` records with ``id`` and ``terms``, and the
-``changed`` ids: those inserted, edited or deleted since. It returns the rows that differ, with
-``old_*`` and ``new_*`` columns that are null where a record is absent.
+Each ``refreshed_*`` function takes the stored result, the ``current`` records with ``id`` and
+``terms``, and the ``changed`` ids: those inserted, edited or deleted since. It returns the rows that
+differ, with ``old_*`` and ``new_*`` columns that are null where a record is absent.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinsift.kernels.scoring import spanning_links
+from twinsift.kernels.scoring import MASS_TOLERANCE, spanning_links
 from twinsift.operators.components import connected_components
 from twinsift.operators.frames import prefixed
 from twinsift.operators.matches import best_matches, earliest_matches
 from twinsift.operators.skew import lookup
 from twinsift.operators.token_index import TokenIndex
-from twinsift.scratch import materialize
+from twinsift.scratch import counted, materialize
+
+# A table is narrowed to the surroundings of the stale records when it is this many times as large as they are.
+NARROWING_RATIO = 20
+
+
+def within_reach(records: DataFrame, ids: DataFrame, id_count: int, threshold: float) -> DataFrame:
+    """The records with the given ids, all records that can match one of them, and perhaps some more.
+
+    A match must hold one of a record's rarest terms, since the others alone cannot reach the
+    threshold. Finding their holders takes scans of the table but, for few ids, no shuffle of it.
+    """
+    if id_count * NARROWING_RATIO > records.count():
+        return records
+    chosen = records.join(ids, "id", "left_semi").selectExpr("id", "explode(terms) AS term")
+    masses, term_count = counted(chosen.groupBy("id", "term").agg(F.expr("count(*) * count(*) AS mass")))
+    held = records.selectExpr("id", "explode(terms) AS term")
+    asked = lookup(held, masses.select("term").distinct(), "term", "left_semi", table_rows=term_count)
+
+    per_record = Window.partitionBy("id")
+    share = F.sum("mass").over(per_record.orderBy(F.desc("count"), "term")) / F.sum("mass").over(per_record)
+    ranked = lookup(masses, asked.groupBy("term").count(), "term", table_rows=term_count).withColumn("share", share)
+    rarest = ranked.where(F.col("share") >= threshold**2 - MASS_TOLERANCE).select("term").distinct()
+    holders = lookup(held, rarest, "term", "left_semi", table_rows=term_count).select("id")
+    return records.join(materialize(holders.union(ids.select("id")).distinct()), "id", "left_semi")
 
 
 def best_match_table(index: TokenIndex, threshold: float) -> DataFrame:
@@ -31,21 +55,21 @@ def refreshed_best_matches(stored: DataFrame, current: DataFrame, changed: DataF
     A record is stale if it or its match changed. Any other keeps its match unless a stale record
     overtakes it, which the search from the stale records shows as well.
     """
-    index = _stale_index(current, stored, changed, _pointing_at(stored, "match_id", changed))
+    index = _stale_index(current, stored, changed.union(_pointing_at(stored, "match_id", changed)), threshold)
     found = "if(size(results) > 0, struct(-results[0].score AS place, results[0].id AS id), NULL)"
     kept = "if(is_stale OR match_id IS NULL, NULL, struct(-score AS place, match_id AS id))"
     best = best_matches(index, threshold, 1, "has_stale").selectExpr("id", f"least({found}, {kept}) AS best")
-    new = best.where("best IS NOT NULL").selectExpr("id", "best.id AS match_id", "-best.place AS score")
-    return _differences(stored, new)
+    new = best.selectExpr("id", "best.id AS match_id", "-best.place AS score")
+    return _differences(_revisited(stored, index, changed), new)
 
 
 def refreshed_hiders(stored: DataFrame, current: DataFrame, changed: DataFrame, threshold: float) -> DataFrame:
     """Refresh a table of ``id`` and ``hidden_by``, some match of smaller id, for the records that have one."""
-    index = _stale_index(current, stored, changed, _pointing_at(stored, "hidden_by", changed))
+    index = _stale_index(current, stored, changed.union(_pointing_at(stored, "hidden_by", changed)), threshold)
     new = earliest_matches(index, threshold, "has_stale").selectExpr(
         "id", "coalesce(if(is_stale, NULL, hidden_by), duplicate_of) AS hidden_by"
     )
-    return _differences(stored, new.where("hidden_by IS NOT NULL"))
+    return _differences(_revisited(stored, index, changed), new)
 
 
 def refreshed_clusters(stored: DataFrame, current: DataFrame, changed: DataFrame, threshold: float) -> DataFrame:
@@ -55,32 +79,42 @@ def refreshed_clusters(stored: DataFrame, current: DataFrame, changed: DataFrame
     only fuse, and takes part as a single node under its old id.
     """
     broken = stored.join(changed, "id", "left_semi").select("cluster_id").distinct()
+    stale = changed.union(_pointing_at(stored, "cluster_id", materialize(broken)))
     node = "if(is_stale, id, cluster_id)"
-    index = _stale_index(current, stored, changed, _pointing_at(stored, "cluster_id", broken), f"min({node}) AS node")
+    index = _stale_index(current, stored, stale, threshold, f"min({node}) AS node")
     records = index.copies.members(index.copies.groups.selectExpr("id AS group_id", "node AS group_node"))
     within = records.where("size(terms) > 0").selectExpr("group_node AS left_id", f"{node} AS right_id")
     across = index.pairs_from("has_stale", threshold, spanning_links([threshold]), ["node"])
     links = within.union(across.select("left_node", "right_node")).where("left_id != right_id")
+    moves, move_count = counted(connected_components(links).where("id != component"))
 
-    nodes = index.copies.records.selectExpr("id", f"{node} AS node")
-    labels = connected_components(links).withColumnRenamed("id", "node")
-    new = lookup(nodes, labels, "node", "left", rows_per_key=index.copies.record_count)
-    return _differences(stored, new.selectExpr("id", "coalesce(component, node) AS cluster_id"))
+    stale_records = index.copies.records.where("is_stale").select("id")
+    regrouped = stale_records.join(moves, "id", "left").selectExpr("id", "coalesce(component, id) AS cluster_id")
+    fused = moves.join(stale_records, "id", "left_anti").toDF("cluster_id", "new_cluster_id")
+    followers = lookup(stored, fused, "cluster_id", table_rows=move_count).select("id", "cluster_id", "new_cluster_id")
+    return _differences(stored.join(stale_records.union(changed), "id", "left_semi"), regrouped).union(followers)
 
 
 def _pointing_at(stored: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    return lookup(stored, ids.toDF(column), column, "left_semi").select("id")
+    return lookup(stored, ids.toDF(column), column, "left_semi", table_rows=ids.count()).select("id")
 
 
 def _stale_index(
-    current: DataFrame, stored: DataFrame, changed: DataFrame, dependents: DataFrame, *aggregates: str
+    current: DataFrame, stored: DataFrame, stale: DataFrame, threshold: float, *aggregates: str
 ) -> TokenIndex:
-    """Index the current records with their stored result and ``is_stale``; groups get ``has_stale``."""
-    stale = changed.union(dependents).distinct().withColumn("is_stale", F.lit(True))
-    records = materialize(current.join(stored, "id", "left").join(stale, "id", "left").fillna(False, "is_stale"))
+    """Index the stale records and their surroundings, with stored result and ``is_stale``; groups get ``has_stale``."""
+    stale, stale_count = counted(stale.distinct().withColumn("is_stale", F.lit(True)))
+    nearby = within_reach(current, stale, stale_count, threshold)
+    nearby = materialize(nearby.join(stale, "id", "left").fillna(False, "is_stale"))
+    records = materialize(nearby.join(stored.join(nearby, "id", "left_semi"), "id", "left"))
     return TokenIndex(records, aggregates=[F.expr(value) for value in ("bool_or(is_stale) AS has_stale", *aggregates)])
 
 
+def _revisited(stored: DataFrame, index: TokenIndex, changed: DataFrame) -> DataFrame:
+    """The stored rows that a refresh decides anew: those of the indexed and of the deleted records."""
+    return stored.join(index.copies.records.select("id").union(changed), "id", "left_semi")
+
+
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     sides = [prefixed(rows, age).withColumnRenamed(f"{age}_id", "id") for rows, age in ((old, "old"), (new, "new"))]
     differs = " OR ".join(f"NOT old_{name} <=> new_{name}" for name in old.columns if name != "id")

@@ -6,8 +6,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from twinsift.functions.text import terms
+from twinsift.operators.frames import spread
 from twinsift.operators.nearest import nearest_records
 from twinsift.operators.vector_search import VectorIndex, usable_vectors
 
@@ -23,8 +25,8 @@ class TokenSearch:
     exact_from: float | None = 0.90
     name: str = "token"
 
-    def embed(self, text: Column) -> Column:
-        return terms(text)
+    def with_vectors(self, texts: DataFrame) -> DataFrame:
+        return texts.withColumn("vector", terms("combined_data"))
 
     def candidates(self, index: DataFrame, num_results: int, threshold: float | None) -> DataFrame:
         exact_from = self.exact_from and min(self.exact_from, threshold or 1.0)
@@ -43,6 +45,9 @@ class ModelSearch:
     embed: Callable[[Column], Column]
     width: int = 1024
 
+    def with_vectors(self, texts: DataFrame) -> DataFrame:
+        return spread(texts).withColumn("vector", self.embed(F.col("combined_data")))
+
     def candidates(self, index: DataFrame, num_results: int, threshold: float | None) -> DataFrame:
         vectors = usable_vectors(index, "id", "vector", self.width, "combined_data")
         return VectorIndex.build(vectors).nearest(num_results, ["combined_data"])

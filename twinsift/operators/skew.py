@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.functions.text import quoted
 from twinsift.operators.frames import prefixed
 from twinsift.scratch import counted
 from twinsift.session import BROADCAST_ROWS, TASK_ROWS
@@ -24,8 +25,8 @@ def lookup(
     """Join ``rows``, in which one key may be very frequent, to ``table``.
 
     Callers pass the bounds that they have already counted. A small ``table_rows`` allows a broadcast
-    and a small ``rows_per_key`` a plain join. Otherwise the keys are counted, and each hot key is
-    salted over as many tasks as it needs.
+    and a small ``rows_per_key`` a plain join. Otherwise the keys are counted, and each hot key,
+    null included, is salted over as many tasks as it needs.
     """
     spark = rows.sparkSession
     task_rows = TASK_ROWS.of(spark)
@@ -34,17 +35,19 @@ def lookup(
     if rows_per_key is not None and rows_per_key <= task_rows:
         return rows.join(table, on, how)
 
-    ways = rows.groupBy(on).agg(F.expr(f"ceil(count(*) / {task_rows}) AS _ways"))
+    ways = rows.groupBy(F.col(quoted(on)).alias("_hot_key")).agg(F.expr(f"ceil(count(*) / {task_rows}) AS _ways"))
     hot, hot_keys = counted(ways.where("_ways > 1"))
     if not hot_keys:
         return rows.join(table, on, how)
-    hottest = F.broadcast(hot.orderBy(F.desc("_ways"), on).limit(MAX_SALTED_KEYS))
-    salt_count = F.coalesce("_ways", F.lit(1))
-    salted = rows.join(hottest, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salt_count))
-    repeated = table.join(hottest, on, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salt_count - 1))
-    )
-    return salted.drop("_ways").join(repeated.drop("_ways"), [on, "_salt"], how).drop("_salt")
+    hottest = F.broadcast(hot.orderBy(F.desc("_ways"), "_hot_key").limit(MAX_SALTED_KEYS))
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(hottest, F.expr(f"{quoted(on)} <=> _hot_key"), "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_ways")
+
+    salted = with_salt(rows, f"pmod(xxhash64({', '.join(map(quoted, rows.columns))}), coalesce(_ways, 1))")
+    repeated = with_salt(table, "explode(sequence(0, coalesce(_ways, 1) - 1))")
+    return salted.join(repeated, [on, "_salt"], how).drop("_salt")
 
 
 def with_both_records(pairs: DataFrame, records: DataFrame) -> DataFrame:

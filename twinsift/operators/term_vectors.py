@@ -13,13 +13,13 @@ from pyspark.sql.types import StructType
 from twinsift.kernels.weighing import weigh
 from twinsift.operators.copies import Copies
 from twinsift.scratch import measured
-from twinsift.session import BROADCAST_ROWS
 
 VECTOR_COLUMNS = """
     terms array<bigint>, weights array<double>, mass_from array<float>, common_mass float,
     sort_keys array<binary>"""
 # Vectors count as short up to this root mean square number of terms.
 SHORT_VECTOR_TERMS = 128
+MAX_LISTED_TERMS = 200_000
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ class TermOrder:
     @classmethod
     def learn(cls, bags: Copies) -> TermOrder:
         spark = bags.groups.sparkSession
-        rare_up_to = max(bags.measures["occurrences"] // BROADCAST_ROWS.of(spark), 1)
+        rare_up_to = max(bags.measures["occurrences"] // MAX_LISTED_TERMS, 1)
         listed = (
             bags.groups.selectExpr("explode(array_distinct(terms)) AS term")
             .groupBy("term")

@@ -38,6 +38,7 @@ MAX_CENTERS = 256
 # How many cells a vector searches, for each codebook.
 PROBES_PER_CODEBOOK = 8
 TRAINING_ROWS_PER_CENTER = 64
+SPARE_CELL = -1
 ANY_SCORE = -1.0
 
 
@@ -110,9 +111,16 @@ class VectorIndex:
         return cls(copies, cells, materialize(cells.place(copies.groups.select("id", "vector")).drop("offset")))
 
     def nearest(self, num_results: int, show: Sequence[str] = (), queries: DataFrame | None = None) -> DataFrame:
-        """Duplicate candidates, for all records or only for those behind some rows of ``placed``."""
+        """Duplicate candidates, for all records or only for those behind some rows of ``placed``.
+
+        An outlier's cells may be almost empty, so every query also searches a spare cell that holds
+        enough vectors to fill its list.
+        """
         require_num_results(num_results)
-        found = search_cells(self.placed if queries is None else queries, self.placed, keep=best_of_left(num_results))
+        spare = self.placed.orderBy("id").limit(num_results).withColumn("cells", F.expr(f"array({SPARE_CELL}L)"))
+        asking = self.placed if queries is None else queries
+        asking = asking.withColumn("cells", F.expr(f"concat(cells, array({SPARE_CELL}L))"))
+        found = search_cells(asking, self.placed.union(spare), keep=best_of_left(num_results))
         return candidates(found, self.copies, num_results, show)
 
     def pairs(self, threshold: float) -> DataFrame:

@@ -1,0 +1,57 @@
+"""Sample data: a customer domain from nothing, or stand-ins for real tables that are safe to share.
+
+A stand-in keeps a real table's keys, and with them its size, its hot customers and its orphans, but
+none of its content.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from twinsift.entities import ADDRESSES, CONTACTS, CUSTOMERS, PREFERENCES, TRANSACTIONS, Entity
+from twinsift.plans.defaults import default_preferences
+from twinsift.sources import samples
+from twinsift.sources.inputs import input_path, read_input
+from twinsift.sources.schemas import column_names
+
+
+def write_sample_domain(spark: SparkSession, data_dir: str, customer_count: int = 100) -> None:
+    """Write the five customer tables, each with one row per customer. An existing table is an error."""
+
+    def keys(entity: Entity) -> DataFrame:
+        names = dict.fromkeys([entity.key, CUSTOMERS.key])
+        return spark.range(1, customer_count + 1).selectExpr(*[f"id AS {name}" for name in names])
+
+    tables = {
+        CUSTOMERS: samples.customers(keys(CUSTOMERS)),
+        ADDRESSES: samples.addresses(keys(ADDRESSES)),
+        CONTACTS: samples.contacts(keys(CONTACTS)),
+        PREFERENCES: default_preferences(keys(CUSTOMERS)).withColumnRenamed("row_position", PREFERENCES.key),
+        TRANSACTIONS: samples.transactions(keys(TRANSACTIONS)),
+    }
+    for entity, rows in tables.items():
+        rows.select(*column_names(entity.name)).write.parquet(input_path(data_dir, entity.name))
+
+
+def _real_keys(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    return read_input(spark, data_dir, entity.name).select(*dict.fromkeys([entity.key, CUSTOMERS.key]))
+
+
+def sample_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stand-in for the customer profiles."""
+    return samples.customers(_real_keys(spark, data_dir, CUSTOMERS))
+
+
+def sample_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stand-in for the addresses."""
+    return samples.addresses(_real_keys(spark, data_dir, ADDRESSES))
+
+
+def sample_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stand-in for the contacts that agrees with the stand-in for the profiles."""
+    return samples.contacts(_real_keys(spark, data_dir, CONTACTS))
+
+
+def sample_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stand-in for the transactions."""
+    return samples.transactions(_real_keys(spark, data_dir, TRANSACTIONS))

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.entities import CORE_ENTITIES, TRANSACTIONS, Entity
+from twinsift.entities import TRANSACTIONS, Entity
 from twinsift.functions.text import quoted
 from twinsift.operators.frames import labelled, union_all
 from twinsift.operators.series import close_followers
 from twinsift.parallel import for_each
+from twinsift.plans.records import delivered_entities
 from twinsift.scratch import materialize
 from twinsift.sources.inputs import read_input
 from twinsift.sources.target import Target, or_scratch
@@ -43,7 +44,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str, target: Target |
         target.table("gold", f"{entity.name}_distinct").overwrite(groups.select(*rows.columns))
         return labelled(entity.name, groups.where("copies > 1").selectExpr(f"{entity.key} AS kept_id", "last_id", "copies"))
 
-    return union_all(for_each(spark, undo_repeats, CORE_ENTITIES))
+    return union_all(for_each(spark, undo_repeats, delivered_entities(spark, data_dir)))
 
 
 def double_posted_transactions(spark: SparkSession, data_dir: str, max_days: int = 3) -> DataFrame:

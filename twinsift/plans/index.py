@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.entities import CORE_ENTITIES, CUSTOMERS, Entity
+from twinsift.entities import CUSTOMERS, Entity
 from twinsift.functions.scores import squared_norm
 from twinsift.functions.text import combined_text, quoted
 from twinsift.operators.changes import deciding_changes, not_yet_applied, unchanged
 from twinsift.operators.frames import labelled, union_all
 from twinsift.operators.search_methods import DEFAULT_SEARCH, SearchMethod
 from twinsift.parallel import for_each
+from twinsift.plans.records import delivered_entities
 from twinsift.scratch import counted
 from twinsift.sources.inputs import read_input
 from twinsift.sources.tables import DELETED
@@ -41,7 +42,7 @@ class SearchIndex:
 
     def create(self, records: DataFrame) -> None:
         """Index the raw records, unless there is an index already."""
-        self.table.create(self._embedded(unchanged(self._texts(records))))
+        self.table.create(self.method.with_vectors(unchanged(self._texts(records))))
 
     def refresh(self, records: DataFrame) -> None:
         """Create the index, or make the existing one describe this snapshot of the raw records."""
@@ -56,7 +57,7 @@ class SearchIndex:
             .selectExpr("id", "combined_data", "last_change_id", f"combined_data IS NULL AS {DELETED}")
         )
         if count:
-            upserts = self._embedded(differing.where(f"NOT {DELETED}"))
+            upserts = self.method.with_vectors(differing.where(f"NOT {DELETED}"))
             self.table.merge(upserts.unionByName(differing.where(DELETED), allowMissingColumns=True))
 
     def sync(self, feed: DataFrame) -> int:
@@ -75,7 +76,7 @@ class SearchIndex:
             same_text = ["id", "combined_data"]
             upserts = pending.where(f"NOT {DELETED}")
             reused = upserts.join(stored.where(f"NOT {DELETED}").select(*same_text, "vector"), same_text)
-            fresh = self._embedded(upserts.join(reused.select("id"), "id", "left_anti"))
+            fresh = self.method.with_vectors(upserts.join(reused.select("id"), "id", "left_anti"))
             self.table.merge(reused.unionByName(fresh).unionByName(pending.where(DELETED), allowMissingColumns=True))
         return count
 
@@ -84,9 +85,6 @@ class SearchIndex:
         silver = with_combined_data(records.where(f"{key} IS NOT NULL"), self.entity)
         return silver.selectExpr(f"{key} AS id", "combined_data")
 
-    def _embedded(self, texts: DataFrame) -> DataFrame:
-        return texts.withColumn("vector", self.method.embed(F.col("combined_data")))
-
 
 def describe_token_index(index: SearchIndex) -> DataFrame:
     """A token index in readable form: each record's text, number of tokens and vector length."""
@@ -108,7 +106,7 @@ def silver_combined_text(spark: SparkSession, data_dir: str, target: Target | No
         stored = target.table("silver", entity.name).store(silver)
         return labelled(entity.name, stored.selectExpr(f"{entity.key} AS record_id", "combined_data"))
 
-    return union_all(for_each(spark, write, CORE_ENTITIES))
+    return union_all(for_each(spark, write, delivered_entities(spark, data_dir)))
 
 
 def index_sync(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:

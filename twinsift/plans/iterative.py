@@ -16,7 +16,7 @@ from twinsift.operators.clustering import cluster_records
 from twinsift.operators.components import connected_components, contract, relabel
 from twinsift.operators.frames import labelled, union_all
 from twinsift.operators.overlap import shared_values
-from twinsift.operators.skew import lookup
+from twinsift.operators.skew import lookup, with_both_records
 from twinsift.operators.token_index import TokenIndex
 from twinsift.parallel import for_each, together
 from twinsift.plans.records import read_tokenized
@@ -88,7 +88,8 @@ def collective_resolution(spark: SparkSession, data_dir: str, max_holders: int =
     bound = sum(part.index.copies.record_count for part in resolved.values())
     providers = resolved[PROVIDERS]
     lowest = round(PROVIDERS.threshold - sum(SHARED_CHILD_BONUS.values()), SCORE_DECIMALS)
-    provider_pairs = materialize(contract(providers.index.pairs(lowest), providers.records.selectExpr("id", "node AS label"), bound))
+    near = with_both_records(providers.index.pairs(lowest), providers.records.select("id", "node"))
+    provider_pairs = materialize(near.where("left_node != right_node").selectExpr("left_node AS left_id", "right_node AS right_id", "score"))
 
     # No provider can grow beyond its family: its component when every possible pair is a link.
     families = connected_components(provider_pairs).toDF("owner", "family")

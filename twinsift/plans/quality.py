@@ -5,26 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.entities import BUILT_IN, CORE_ENTITIES, PROVIDERS, Entity
+from twinsift.entities import BUILT_IN, PROVIDERS, Entity
 from twinsift.functions.text import TOKEN, combined_text, digits, list_entries, squeezed, tokens
 from twinsift.operators.frames import labelled, union_all
 from twinsift.operators.profiling import profile_columns
 from twinsift.operators.skew import lookup
+from twinsift.plans.records import delivered_entities
+from twinsift.plans.setup import key_violations
 from twinsift.scratch import measured
-from twinsift.sources.inputs import read_input
+from twinsift.sources.inputs import has_input, read_input
 
 # 2^14 sketch buckets give distinct counts with a standard error below 1%.
 SKETCH_BITS = 14
+KEYED_FEEDS = ("customer_changes", "match_reviews", "provider_vectors")
 PROVIDER_LISTS = ("languages_spoken", "secondary_specialties")
 
 
+def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each table's first column can serve as its key: its null rows, repeated values and surplus rows."""
+
+    def check(table: str) -> DataFrame:
+        rows = read_input(spark, data_dir, table)
+        findings = key_violations(rows, rows.columns[0]).selectExpr(
+            f"{rows.columns[0]!r} AS key_column",
+            "coalesce(sum(row_count) FILTER (WHERE key_value IS NULL), 0) AS null_rows",
+            "count(key_value) AS repeated_keys",
+            "coalesce(sum(row_count - 1) FILTER (WHERE key_value IS NOT NULL), 0) AS surplus_rows",
+            "count(*) = 0 AS is_key",
+        )
+        return labelled(table, findings)
+
+    tables = [entity.name for entity in delivered_entities(spark, data_dir)]
+    return union_all(map(check, tables + [feed for feed in KEYED_FEEDS if has_input(spark, data_dir, feed)]))
+
+
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child rows whose foreign key is null or names no parent, with the number of rows that share it.
 
     Keys are counted before they meet the parents, so a hot parent is checked once and not per row.
     """
     children, orphaned = [], []
-    for entity in (entity for entity in CORE_ENTITIES if entity.parent):
+    for entity in (entity for entity in delivered_entities(spark, data_dir) if entity.parent):
         child = read_input(spark, data_dir, entity.name)
         rows = labelled(entity.name, child.selectExpr(f"{entity.key} AS record_id", f"{entity.owner} AS parent_id"))
         parents = read_input(spark, data_dir, entity.parent).selectExpr(f"{BUILT_IN[entity.parent].key} AS parent_id")
@@ -94,7 +115,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = {"blank_count": blank_count, "max_length": max_length, "distinct_estimate": distinct_estimate}
     profiles = union_all(
         labelled(entity.name, profile_columns(read_input(spark, data_dir, entity.name), measures))
-        for entity in CORE_ENTITIES
+        for entity in delivered_entities(spark, data_dir)
     )
     return profiles.drop("column_position", "column_type")
 
@@ -107,12 +128,13 @@ def frequent_tokens(spark: SparkSession, data_dir: str, min_percent: float = 1.0
         held = F.array_distinct(tokens(combined_text(records, entity.content_columns(records.columns))))
         return labelled(entity.name, records.select(F.explode(held).alias("token")))
 
+    entities = delivered_entities(spark, data_dir)
     totals = union_all(
         labelled(entity.name, read_input(spark, data_dir, entity.name).selectExpr("count(*) AS total_record_count"))
-        for entity in CORE_ENTITIES
+        for entity in entities
     )
     return (
-        union_all(map(held_tokens, CORE_ENTITIES))
+        union_all(map(held_tokens, entities))
         .groupBy("entity_name", "token")
         .agg(F.count("*").alias("record_estimate"))
         .join(F.broadcast(totals), "entity_name")

@@ -4,15 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from twinsift.entities import Entity
+from twinsift.entities import BUILT_IN, Entity
 from twinsift.operators.clustering import cluster_records
 from twinsift.operators.skew import with_both_records
 from twinsift.operators.token_index import TokenIndex, tokenized
-from twinsift.sources.inputs import read_input
+from twinsift.sources.inputs import has_input, read_input
 
 REVIEWS = "match_reviews"
 
 
+def delivered_entities(spark: SparkSession, data_dir: str) -> list[Entity]:
+    """The built-in entities that have a table in the data folder."""
+    entities = [entity for entity in BUILT_IN.values() if has_input(spark, data_dir, entity.name)]
+    if not entities:
+        raise FileNotFoundError(f"{data_dir} holds no entity table")
+    return entities
+
+
 def read_tokenized(spark: SparkSession, data_dir: str, entity: Entity, *columns: Column | str) -> DataFrame:
     return tokenized(read_input(spark, data_dir, entity.name), entity, *columns)
 

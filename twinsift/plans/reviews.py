@@ -53,7 +53,7 @@ def review_sample(
     return sample.withColumnsRenamed({"score": "search_score", "stratum_pairs": "band_pairs"})
 
 
-def scored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable reviews counted by token ``score``: ``review_count`` and ``match_count``."""
     reviews = usable_reviews(spark, data_dir, read_tokenized(spark, data_dir, CUSTOMERS))
     return reviews.groupBy(token_score("left_terms", "right_terms").alias("score")).agg(
@@ -64,7 +64,7 @@ def scored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_quality(spark: SparkSession, data_dir: str, thresholds: Sequence[float] = REPORT_THRESHOLDS) -> DataFrame:
     """Precision and recall of each threshold against the verdicts. The one with the best F1 is recommended."""
     outcomes = (
-        scored_reviews(spark, data_dir)
+        _scored_reviews(spark, data_dir)
         .withColumn("threshold", F.explode(F.lit(list(thresholds))))
         .groupBy("threshold")
         .agg(
@@ -91,7 +91,7 @@ def threshold_quality(spark: SparkSession, data_dir: str, thresholds: Sequence[f
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of a true match at each whole percent of score: the best fit that never falls as scores rise."""
     percents, percent_count = counted(
-        scored_reviews(spark, data_dir)
+        _scored_reviews(spark, data_dir)
         .groupBy(F.expr("int(floor(cast(score AS decimal(10, 9)) * 100)) AS score_percent"))
         .agg(F.sum("review_count").alias("review_count"), F.sum("match_count").alias("match_count"))
     )

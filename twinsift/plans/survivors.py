@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.entities import ADDRESSES, CORE_ENTITIES, CUSTOMERS, Entity
+from twinsift.entities import ADDRESSES, CUSTOMERS, Entity
 from twinsift.functions.text import quoted
 from twinsift.operators.clustering import cluster_records
 from twinsift.operators.frames import labelled, union_all
 from twinsift.operators.matches import earliest_matches, match_counts
 from twinsift.operators.token_index import TokenIndex, tokenized
 from twinsift.parallel import for_each, together
+from twinsift.plans.records import delivered_entities
 from twinsift.scratch import materialize
 from twinsift.sources.inputs import read_input
 from twinsift.sources.target import Target, or_scratch
@@ -65,9 +66,12 @@ def survivors(records: DataFrame, entity: Entity) -> DataFrame:
 
 
 def dedupe_survivors(
-    spark: SparkSession, data_dir: str, target: Target | None = None, entities: Sequence[Entity] = CORE_ENTITIES
+    spark: SparkSession, data_dir: str, target: Target | None = None, entities: Sequence[Entity] = ()
 ) -> DataFrame:
-    """Write gold tables that keep exactly one record of every group of duplicates, and list those records."""
+    """Write gold tables that keep exactly one record of every group of duplicates, and list those records.
+
+    Without ``entities``, all built-in ones in the data folder are taken.
+    """
     target = or_scratch(spark, target)
 
     def write(entity: Entity) -> DataFrame:
@@ -75,4 +79,4 @@ def dedupe_survivors(
         target.table("gold", f"{entity.name}_survivors").overwrite(kept.drop("group_size"))
         return labelled(entity.name, kept.selectExpr(f"{quoted(entity.key)} AS record_id", "group_size"))
 
-    return union_all(for_each(spark, write, entities))
+    return union_all(for_each(spark, write, entities or delivered_entities(spark, data_dir)))

@@ -121,11 +121,10 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows stored by now, or ahead of a given batch. Later batches do not alter the result."""
-        return self.read_batches(self.batches(before)).drop(BATCH)
+        return self.read_batches(0, max(self.batches(before), default=-1)).drop(BATCH)
 
-    def read_batches(self, numbers: Sequence[int]) -> DataFrame:
-        """The rows of consecutive batches, with their batch number."""
-        first, last = min(numbers, default=0), max(numbers, default=-1)
+    def read_batches(self, first: int, last: int) -> DataFrame:
+        """The rows of the batches from ``first`` to ``last``, with their batch number."""
         return self.spark.table(self.name).where(f"{BATCH} BETWEEN {first} AND {last}")
 
     def drop_batches(self, before: int) -> None:
@@ -182,10 +181,10 @@ class KeyedTable:
     def read(self, before: int | None = None, keep_deleted: bool = False) -> DataFrame:
         """The current rows. With ``keep_deleted`` also the deleted keys, marked by ``is_deleted``."""
         batches = self.log.batches(before)
-        start = max((at for at, number in enumerate(batches) if self._is_snapshot(number)), default=0)
-        state = self.log.read_batches(batches[start : start + 1]).drop(BATCH)
-        if later := batches[start + 1 :]:
-            changes = self.log.read_batches(later)
+        snapshot = max(filter(self._is_snapshot, batches), default=0)
+        state = self.log.read_batches(snapshot, snapshot).drop(BATCH)
+        if later := [number for number in batches if number > snapshot]:
+            changes = self.log.read_batches(later[0], later[-1])
             if len(later) > 1:
                 age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(BATCH)))
                 changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -6,11 +6,13 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from twinsift import scratch
 from twinsift.entities import Entity
+from twinsift.sources import files
 from twinsift.sources.inputs import has_input, read_input
 from twinsift.sources.tables import BatchTable, KeyedTable, Table
 
@@ -43,7 +45,7 @@ class Target:
 
     def path(self, *parts: str) -> str:
         root = self.location or f"{self.spark.conf.get('spark.sql.warehouse.dir')}/{self.name.lower()}"
-        return "/".join([root.rstrip("/"), *parts])
+        return files.qualified(self.spark, "/".join([str(root), *parts]))
 
     def create_layers(self) -> None:
         for layer in LAYERS:
@@ -81,7 +83,7 @@ class Target:
 
     def _address(self, layer: str, name: str) -> tuple[str, str]:
         database = self._database(layer)
-        folder = self.spark.catalog.getDatabase(database).locationUri
+        folder = unquote(self.spark.catalog.getDatabase(database).locationUri)
         return f"{database}.{name}", f"{folder}/{name.lower()}"
 
 

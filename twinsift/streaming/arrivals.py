@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from twinsift.entities import PROVIDERS, TRANSACTIONS
 from twinsift.functions.keys import fingerprint
 from twinsift.operators.frames import empty
+from twinsift.operators.refresh import within_reach
 from twinsift.operators.token_index import TokenIndex, tokenized
 from twinsift.parallel import together
 from twinsift.plans.exact import first_of_equal_rows
@@ -31,11 +32,13 @@ def stream_candidate_pairs(
 
     def compare(providers: DataFrame, batch: int) -> None:
         seen.append(tokenized(providers, PROVIDERS), batch)
-        records = seen.read_batches([START, batch]).selectExpr("id", "terms", f"{BATCH} = {batch} AS is_new")
-        index = TokenIndex(records, apart=["is_new"])
+        records = seen.read_batches(START, batch).selectExpr("id", "terms", f"{BATCH} = {batch} AS is_new")
+        new_ids = records.where("is_new").select("id")
+        index = TokenIndex(within_reach(records, new_ids, new_ids.count(), PROVIDERS.threshold), apart=["is_new"])
+        found = index.pairs_from("is_new", PROVIDERS.threshold, carry=["is_new"])
         # Two new groups find each other from both sides.
-        found = index.pairs_from("is_new", PROVIDERS.threshold, carry=["is_new"]).where("NOT right_is_new OR left_id <= right_id")
-        pairs.append(index.copies.record_pairs(found.selectExpr("left_id", "right_id", "score AS search_score")), batch)
+        once = found.where("NOT right_is_new OR left_id <= right_id")
+        pairs.append(index.copies.record_pairs(once.selectExpr("left_id", "right_id", "score AS search_score")), batch)
 
     process_available(stream_input(spark, data_dir, PROVIDERS.name, files_per_batch), target, "candidate_pairs", compare)
     return pairs.read()

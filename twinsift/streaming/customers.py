@@ -75,7 +75,7 @@ def stream_change_monitor(
         rows = changes.selectExpr(f"{day} AS change_day", "change_type", "customer_id", "change_id")
         before = seen.read(before=batch)
         seen.append(not_among(rows.distinct(), before, ["change_id"]), batch)
-        new_changes = seen.read_batches([batch])
+        new_changes = seen.read_batches(batch, batch)
         new_customers = not_among(new_changes.select(*key, "customer_id").distinct(), before, [*key, "customer_id"])
         increments = (
             counts.read(before=batch).select(*key, *rules)
