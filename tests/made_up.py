@@ -66,7 +66,7 @@ def _value(chance, column, kind):
     if column == "phone" or (column == "contact_value" and chance.random() < 0.5):
         return chance.choice(["000-000-0000", "555-01", f"+1 (555) 010-{chance.randrange(150):04}"])
     if column in ("email", "contact_value"):
-        return chance.choice([f"{word(chance)}.{word(chance)}@mail.example", f" Box{chance.randrange(60)}@mail.example"])
+        return chance.choice([f"{word(chance)}.{word(chance)}", f" Box{chance.randrange(60)}"]) + "@mail.example"
     if column in ("npi_number", "identifier_value", "postal_code"):
         return chance.choice(["00-00", f"{chance.randrange(25):04}"])
     return " ".join(word(chance) for _ in range(chance.randint(1, 4)))

@@ -7,7 +7,8 @@ from tests.expected import assert_obeys_bars, components, matching_pairs, token_
 from tests.made_up import read_table, write_table
 from twinsift.entities import CUSTOMERS, PROVIDERS
 from twinsift.plans.clusters import center_clusters, review_constrained_clusters
-from twinsift.plans.iterative import collective_resolution, merge_until_stable
+from twinsift.plans.collective import collective_resolution
+from twinsift.plans.iterative import merge_until_stable
 
 
 def words(prefix, number):
@@ -38,7 +39,8 @@ def test_constrained_clusters_keep_their_laws(spark, odd_tables):
     linked = dict.fromkeys(matching_pairs(bags, 0.95), True) | verdicts
     found = review_constrained_clusters(spark, odd_tables).collect()
     assert sorted(row.customer_id for row in found) == sorted(bags)
-    assert_obeys_bars(dict(found), [pair for pair in linked if linked[pair]], [pair for pair in linked if not linked[pair]])
+    links = {pair for pair, is_linked in linked.items() if is_linked}
+    assert_obeys_bars(dict(found), links, linked.keys() - links)
 
 
 def test_merging_goes_on_until_no_records_match(spark, odd_tables, tmp_path):
@@ -92,5 +94,6 @@ def test_evidence_travels_between_providers_and_their_children(spark, tmp_path):
         12: {12, 13, 14},
         20: {20, 21, 22},
     }
-    assert Counter(row.entity_name for row in found) == {"providers": 6, "provider_identifiers": 9, "provider_locations": 3}
+    sizes = {"providers": 6, "provider_identifiers": 9, "provider_locations": 3}
+    assert Counter(row.entity_name for row in found) == sizes
     assert {row.record_id for row in found if row.text_cluster_id != row.record_id} == {11, 16, 14, 22}

@@ -54,7 +54,8 @@ def test_a_run_survives_failures_between_a_stage_and_its_record(target, odd_tabl
     # Another name for the same folder stands for a new application with an empty catalog.
     restarted = replace(target, name=f"{target.name}_again")
     assert_same_rows(replace(run, target=restarted).start(), run_sql(odd_tables, PROVIDER_RUN_SUMMARY))
-    assert_same_rows(gold_copies(restarted, CORE_PROVIDER_ENTITIES, "provider_id"), run_sql(odd_tables, PROVIDER_GOLD_COPIES))
+    gold = gold_copies(restarted, CORE_PROVIDER_ENTITIES, "provider_id")
+    assert_same_rows(gold, run_sql(odd_tables, PROVIDER_GOLD_COPIES))
     assert Counter(detected) == {"providers": 1, "provider_identifiers": 1, "provider_locations": 3}
     assert not any(restarted.candidates(entity).exists() for entity in CORE_PROVIDER_ENTITIES)
 

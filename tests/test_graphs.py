@@ -19,7 +19,8 @@ def tangle(node_count, edge_count, seed=0):
 
 
 def test_components_of_a_long_chain_and_a_hub(cramped):
-    edges = [(node, node + 1) for node in range(150)] + [(5000, node) for node in range(1000, 1100)] + [(-1, -1), (3, 2)]
+    chain, hub = [(node, node + 1) for node in range(150)], [(5000, node) for node in range(1000, 1100)]
+    edges = [*chain, *hub, (-1, -1), (3, 2)]
     nodes = {node for edge in edges for node in edge}
     assert dict(connected_components(edge_frame(cramped, edges)).collect()) == components(nodes, edges)
 

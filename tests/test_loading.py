@@ -85,7 +85,8 @@ def test_sample_domain_has_the_declared_tables(spark, tmp_path):
     tables = {entity.name: read_checked_input(spark, tmp_path, entity.name).toPandas() for entity in CUSTOMER_DOMAIN}
     assert all(sorted(table.iloc[:, 0]) == list(range(1, 1001)) for table in tables.values())
     second = tables["customer_profiles"].set_index("customer_id").loc[2]
-    assert (second.email, second.phone, str(second.date_of_birth)) == ("bbauer2@example.com", "+12145550101", "1978-04-04")
+    assert (second.email, second.phone) == ("bbauer2@example.com", "+12145550101")
+    assert str(second.date_of_birth) == "1978-04-04"
     assert tables["customer_addresses"].is_primary.mean() == pytest.approx(0.7, abs=0.05)
     assert tables["customer_transactions"].transaction_amount.between(50, 1000).all()
     contacts = tables["customer_contacts"]

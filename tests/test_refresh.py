@@ -24,7 +24,8 @@ NEW = {key: bag for key, bag in (OLD | CHANGES).items() if bag is not None}
 
 
 def best_matches(bags):
-    ranked = sorted((score, -b, a) for pair, score in matching_pairs(bags, THRESHOLD).items() for a, b in (pair, pair[::-1]))
+    scores = matching_pairs(bags, THRESHOLD)
+    ranked = sorted((score, -b, a) for pair, score in scores.items() for a, b in (pair, pair[::-1]))
     return {a: (-negated, score) for score, negated, a in ranked}
 
 

@@ -45,8 +45,8 @@ def test_search_finds_the_best_of_the_index_only(cramped):
 
 
 def test_long_texts_are_joined_exactly(cramped):
-    chance = random.Random(3)
-    bags = {key: Counter(f"w{start + step}" for start in [chance.randrange(400)] for step in range(200)) for key in range(90)}
+    starts = random.Random(3).choices(range(400), k=90)
+    bags = {key: Counter(f"w{start + step}" for step in range(200)) for key, start in enumerate(starts)}
     expected = Counter((*pair, score) for pair, score in matching_pairs(bags, 0.9).items())
     assert rows_of(TokenIndex(term_records(cramped, bags)).record_pairs(0.9)) == expected
 

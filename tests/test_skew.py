@@ -28,8 +28,8 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(uncoalesced, how):
-    table = uncoalesced.range(600).selectExpr("id AS key", "-id AS value")
-    assert rows_of(lookup(skewed(uncoalesced), table, "key", how)) == rows_of(skewed(uncoalesced).join(table, "key", how))
+    rows, table = skewed(uncoalesced), uncoalesced.range(600).selectExpr("id AS key", "-id AS value")
+    assert rows_of(lookup(rows, table, "key", how)) == rows_of(rows.join(table, "key", how))
 
 
 def test_a_hot_key_is_spread_over_tasks(uncoalesced):

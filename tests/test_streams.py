@@ -51,4 +51,5 @@ def test_order_batch_cuts_and_restarts_do_not_matter(spark, target, odd_tables,
 def test_days_are_utc_in_any_session_time_zone(spark, odd_tables):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
-    assert_same_rows(customers.stream_change_monitor(session, odd_tables), run_sql(odd_tables, customers_sql.DAILY_CHANGES))
+    counts = customers.stream_change_monitor(session, odd_tables)
+    assert_same_rows(counts, run_sql(odd_tables, customers_sql.DAILY_CHANGES))

@@ -85,9 +85,13 @@ def test_keyed_table_follows_upserts_and_deletes_across_snapshots(spark, target,
     for step, key in enumerate([1, 2, 1, 3, 2, 2, 1, 3]):
         is_deleted = step in (2, 4, 7)
         table.merge(frame(spark, (key, step)).selectExpr("*", f"{is_deleted} AS is_deleted"))
-        state[key] = None if is_deleted else step
-        assert sorted(table.read().collect()) == [(key, value) for key, value in sorted(state.items()) if value is not None]
-    assert table.log.batches() == [3, 4, 5, 6, 7]
+        state[key] = step
+        if is_deleted:
+            del state[key]
+        assert sorted(table.read().collect()) == sorted(state.items())
+    for batch in range(6):
+        spark.sql(f"ALTER TABLE {table.log.name} DROP PARTITION (batch_number = {batch})")
+    assert sorted(table.read().collect()) == sorted(state.items())
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):

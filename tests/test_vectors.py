@@ -33,12 +33,14 @@ def many_vectors(tmp_path_factory):
     people = chance.normal(size=(40, 64))[chance.integers(40, size=3000)] + chance.normal(size=(3000, 64))
     noisy = np.repeat(people, 2, axis=0) + chance.normal(scale=0.4, size=(6000, 64))
     folder = tmp_path_factory.mktemp("vectors")
-    write_table(folder, "provider_vectors", [{"provider_id": key, "embedding": list(row)} for key, row in enumerate(noisy)])
+    rows = [{"provider_id": key, "embedding": list(vector)} for key, vector in enumerate(noisy)]
+    write_table(folder, "provider_vectors", rows)
     return folder
 
 
 def test_exact_search_over_many_tiles(cramped, odd_tables):
-    assert_same_rows(vectors.vector_top_k_exact(cramped, odd_tables), run_sql(odd_tables, vectors_sql.EXACT_EMBEDDING_NEIGHBOURS))
+    expected = run_sql(odd_tables, vectors_sql.EXACT_EMBEDDING_NEIGHBOURS)
+    assert_same_rows(vectors.vector_top_k_exact(cramped, odd_tables), expected)
 
 
 def test_a_small_table_is_searched_exactly(spark, odd_tables):
@@ -82,7 +84,8 @@ def test_vector_dedupe_drops_exactly_the_later_twins(spark, target, odd_tables):
     assert sorted(row[:2] for row in rows) == [(key, key in units) for key in sorted(ids)]
     assert {row.provider_id for row in rows if row.duplicate_of is not None and row.search_score >= 0.95} == dropped
     assert all(row.search_score == scores.get((row.duplicate_of, row.provider_id)) for row in rows)
-    assert sorted(row[0] for row in target.table("gold", "providers_by_vector").read().collect()) == sorted(ids - dropped)
+    gold = target.table("gold", "providers_by_vector").read()
+    assert sorted(row.provider_id for row in gold.collect()) == sorted(ids - dropped)
 
 
 def test_score_comparison_lists_what_either_score_finds(spark, odd_tables):

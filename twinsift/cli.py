@@ -129,8 +129,16 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | Non
         case "dedupe":
             dedupe(target, entities, drop_candidates=not options.keep_candidates)
         case "run":
-            settings = {name: getattr(options, name) for name in ("run_id", "num_results", "report_thresholds", "retries")}
-            run = FullRun(target, entities, options.data, method=chosen_method(spark, options), **settings)
+            run = FullRun(
+                target,
+                entities,
+                options.data,
+                run_id=options.run_id,
+                num_results=options.num_results,
+                report_thresholds=options.report_thresholds,
+                method=chosen_method(spark, options),
+                retries=options.retries,
+            )
             return run.start(options.stop_after).orderBy("entity_name")
     return None
 

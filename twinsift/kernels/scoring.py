@@ -34,21 +34,19 @@ def best_of_left(count: int) -> Keep:
     """Keep each left row's ``count`` best matches in a block, ties to the smaller id."""
 
     def keep(cosines, matches, lefts, rights, ids) -> Found:
-        id_order = np.argsort(np.argsort(ids[rights]))
-        few = 2 * (count + 4) * len(lefts)
-        if np.count_nonzero(matches) > few:
-            # Each of ``count`` column ranges has a best match. Nothing below the worst of those can win.
-            ranges = np.array_split(np.where(matches, cosines, -np.inf), count, axis=1)
-            floor = np.min([part.max(axis=1) for part in ranges], axis=0) - 1 / SCORE_PARTS
-            matches = matches & (cosines >= floor[:, None])
-        if np.count_nonzero(matches) > few:
-            rank = np.where(matches, _in_parts(cosines) - id_order / len(rights), -np.inf)
-            matches = matches & (rank >= np.partition(rank, -count, axis=1)[:, [-count]])
-        row, column = np.divmod(np.flatnonzero(matches), len(rights))
-        found = cosines[row, column]
-        order = np.lexsort((id_order[column], -_in_parts(found), row))
-        best = order[np.arange(len(row)) - np.searchsorted(row, row) < count]
-        return lefts[row[best]], rights[column[best]], found[best]
+        crowded = np.flatnonzero(matches.sum(axis=1, dtype=np.int32) > count)
+        if len(crowded):
+            # Rounded scores are whole numbers, so a fraction taken off for the id only breaks ties.
+            rank = _in_parts(cosines if len(crowded) == len(lefts) else cosines[crowded])
+            rank -= np.argsort(np.argsort(ids[rights])) / len(rights)
+            np.copyto(rank, -np.inf, where=~matches[crowded])
+            matches = matches.copy()
+            matches[crowded] = False
+            for _ in range(count):
+                best = rank.argmax(axis=1)
+                matches[crowded, best] = True
+                rank[np.arange(len(crowded)), best] = -np.inf
+        return every_pair(cosines, matches, lefts, rights, ids)
 
     return keep
 
@@ -140,7 +138,7 @@ def _blocks(tiles: pa.RecordBatch, needed_reach: float) -> Iterator[tuple[np.nda
 
 def _in_parts(cosines: np.ndarray) -> np.ndarray:
     """Round half up. The small extra keeps an exact half from falling short through floating-point error."""
-    parts = cosines * SCORE_PARTS
+    parts = np.multiply(cosines, SCORE_PARTS, order="C")
     parts += 0.5 + 1e-6
     return np.floor(parts, out=parts)
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import count, islice
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from twinsift.kernels.batches import as_lists, entries, row_starts
+from twinsift.kernels.batches import as_lists, entries, matrix_as_lists, row_starts
 
 SORT_KEY_TERMS = 8
 # A term counts as common once this share of all vectors holds it.
@@ -33,7 +36,7 @@ def weigh(batch: pa.RecordBatch, holders: pd.Series, vector_count: int, ordering
     starts = row_starts(rows, batch.num_rows)
     before = np.concatenate([[0], np.cumsum(mass)])
     common_mass = np.bincount(rows, mass * (held_by >= COMMON_SHARE * vector_count), batch.num_rows)
-    keys = _sort_keys(rows, starts, terms, mass * np.log1p(vector_count / held_by), held_by, orderings)
+    keys = _sort_keys(rows, starts, terms, islice(_priorities(terms, mass, held_by, vector_count), orderings))
     columns = {name: batch.column(name) for name in batch.schema.names if name not in ("terms", "weights")}
     return pa.record_batch(
         columns
@@ -47,27 +50,39 @@ def weigh(batch: pa.RecordBatch, holders: pd.Series, vector_count: int, ordering
     )
 
 
-def _sort_keys(rows, starts, terms, importance, held_by, orderings: int) -> pa.ListArray:
-    """Per vector and ordering, a key made of its leading terms. Similar vectors tend to sort together.
+def summed_directions(batch: pa.RecordBatch) -> pa.ListArray:
+    """Dense unit vectors from ``terms`` and ``weights``. A term's 64 bits, read as signs, are its direction."""
+    rows, terms = entries(batch, "terms")
+    weights = entries(batch, "weights")[1]
+    sums = np.column_stack([np.bincount(rows, np.where(terms >> bit & 1, weights, -weights)) for bit in range(64)])
+    return matrix_as_lists((sums / np.linalg.norm(sums, axis=1, keepdims=True)).astype(np.float32))
+
+
+def _priorities(terms: np.ndarray, mass: np.ndarray, held_by: np.ndarray, vector_count: int) -> Iterator[np.ndarray]:
+    """Ways to rank a vector's terms, lowest first: rarest, most common, and then by weighted min-hashing.
 
-    The first ordering leads with the rarest listed terms and the second with the most common. The
-    others draw terms by weighted min-hashing. Unlisted terms are mostly shared with no one, so only
-    every fourth ordering uses them.
+    Unlisted terms are mostly shared with no one, so only every other min-hash takes them into account.
     """
-    row_count = len(starts) - 1
+    unlisted = np.where(held_by > 1, 0, np.inf)
+    yield held_by + unlisted
+    yield 1 / (held_by * mass) + unlisted
+    importance, hashes = mass * np.log1p(vector_count / held_by), terms
+    for number in count():
+        hashes = pd.util.hash_array(hashes)
+        draw = np.log(2.0**64 / (hashes + 1.0)) / importance
+        yield draw if number % 2 else draw + unlisted
+
+
+def _sort_keys(rows: np.ndarray, starts: np.ndarray, terms: np.ndarray, priorities: Iterable[np.ndarray]) -> pa.Array:
+    """Per vector and priority, a binary key made of its leading terms. Similar vectors tend to sort together."""
+    priorities, row_count = list(priorities), len(starts) - 1
     place = np.arange(len(terms)) - starts[rows]
     leading = place < SORT_KEY_TERMS
-    keys = np.zeros((row_count, orderings, SORT_KEY_TERMS), np.uint32)
-    hashes = terms
-    for ordering in range(orderings):
-        hashes = pd.util.hash_array(hashes)
-        draw = -np.log((hashes + 1.0) / 2.0**64) / importance
-        priority = (held_by, 1 / held_by, draw)[min(ordering, 2)]
-        if ordering % 4 != 3:
-            priority = np.where(held_by > 1, priority, np.inf)
+    keys = np.zeros((row_count, len(priorities), SORT_KEY_TERMS), np.int32)
+    for number, priority in enumerate(priorities):
         # Non-negative floats sort like their bits, which lets one integer sort order rows and terms.
-        order = np.argsort(rows << 32 | np.abs(priority).astype(np.float32).view(np.int32), kind="stable")
-        keys[rows[leading], ordering, place[leading]] = hashes[order[leading]]
-    packed = pa.py_buffer(keys.tobytes())
-    flat = pa.Array.from_buffers(pa.binary(4 * SORT_KEY_TERMS), row_count * orderings, [None, packed])
-    return as_lists(np.arange(row_count + 1) * orderings, flat.cast(pa.binary()))
+        order = np.argsort(rows << 32 | priority.astype(np.float32).view(np.int32), kind="stable")
+        keys[rows[leading], number, place[leading]] = terms[order[leading]]
+    key_type = pa.binary(keys.itemsize * SORT_KEY_TERMS)
+    flat = pa.Array.from_buffers(key_type, row_count * len(priorities), [None, pa.py_buffer(keys.tobytes())])
+    return as_lists(np.arange(row_count + 1) * len(priorities), flat.cast(pa.binary()))

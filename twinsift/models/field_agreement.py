@@ -39,8 +39,7 @@ class AgreementModel:
     def learn(cls, pairs: DataFrame, fields: Sequence[str]) -> AgreementModel:
         if len(fields) > MAX_FIELDS:
             raise ValueError(f"At most {MAX_FIELDS} fields can be compared, not {len(fields)}")
-        patterns = pairs.groupBy("agreement").count().collect()
-        patterns.sort()
+        patterns = sorted(pairs.groupBy("agreement").count().collect())
         counts = np.array([count for _, count in patterns], float)
         marks = np.array([list(pattern) for pattern, _ in patterns], str).reshape(-1, len(fields))
         agrees, differs = marks == "1", marks == "0"
@@ -68,8 +67,9 @@ class AgreementModel:
         return cls(fields, priors[0], agree, disagree)
 
     def save(self, table: Table) -> None:
-        weights = {"position": range(len(self.fields)), "field": self.fields, "agree": self.agree, "disagree": self.disagree}
-        table.overwrite(table.spark.createDataFrame(pa.table(weights)).withColumn("prior", F.lit(self.prior)))
+        weights = {"field": self.fields, "agree": self.agree, "disagree": self.disagree}
+        stored = pa.table({"position": range(len(self.fields)), **weights})
+        table.overwrite(table.spark.createDataFrame(stored).withColumn("prior", F.lit(self.prior)))
 
     def probability(self, pattern: str = "agreement") -> Column:
         weights = [

@@ -8,15 +8,16 @@ is symmetric, so a pair gets the same probability in either order.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.text import column_texts, digits, squeezed
+from twinsift.operators.frames import grid
 from twinsift.scratch import materialize
 from twinsift.sources.tables import Table
 
@@ -26,6 +27,8 @@ DESCRIPTIVE_FIELDS = ("middle_name", "gender", "status")
 DUMMY_SHARE, DUMMY_MIN_HOLDERS = 0.008, 8
 # Values within this many edits count as misspellings of each other.
 TYPO_EDITS = 2
+# The strength of the pull of all weights towards zero.
+PENALTY = 0.01
 
 
 def _features() -> dict[str, str]:
@@ -55,7 +58,8 @@ def _cleaned(customers: DataFrame) -> DataFrame:
     """``id`` and the cleaned fields. Phones lose their country code; names are dummies only as a whole."""
     fields = IDENTIFYING_FIELDS + DESCRIPTIVE_FIELDS
     texts = dict(zip(fields, column_texts(customers, fields))) | {"phone": F.right(digits("phone"), F.lit(10))}
-    cleaned = customers.select(F.expr("customer_id AS id"), *[squeezed(text).alias(name) for name, text in texts.items()])
+    values = [squeezed(text).alias(name) for name, text in texts.items()]
+    cleaned = customers.select(F.expr("customer_id AS id"), *values)
     return cleaned.withColumn("name", F.concat_ws(" ", "first_name", "last_name"))
 
 
@@ -73,14 +77,17 @@ def find_dummies(customers: DataFrame) -> list[str]:
 
 def profiles(customers: DataFrame, dummies: Sequence[str]) -> DataFrame:
     """``id`` and ``profile``, a struct of the cleaned fields."""
-    identifying = [F.when(~F.col(_judged_by(name)).isin(list(dummies)), F.col(name)).alias(name) for name in IDENTIFYING_FIELDS]
+    identifying = [
+        F.when(~F.col(_judged_by(name)).isin(list(dummies)), F.col(name)).alias(name) for name in IDENTIFYING_FIELDS
+    ]
     return _cleaned(customers).select("id", F.struct(*identifying, *DESCRIPTIVE_FIELDS).alias("profile"))
 
 
 def identity_terms() -> Column:
     """One term per identifying value of ``profile``. First and last name share a kind, in case they are swapped."""
     hashes = ", ".join(
-        f"if(profile.{name} IS NULL, NULL, xxhash64('{_judged_by(name)}', profile.{name}))" for name in IDENTIFYING_FIELDS
+        f"if(profile.{name} IS NULL, NULL, xxhash64('{_judged_by(name)}', profile.{name}))"
+        for name in IDENTIFYING_FIELDS
     )
     return F.expr(f"sort_array(array_distinct(array_compact(array({hashes}))))")
 
@@ -98,11 +105,13 @@ class PersonMatcher:
         """Fit on rows with ``features`` and ``is_match``. Equal examples are counted first and fitted once."""
         tallies = examples.groupBy("features", "is_match").count()
         # One blank example of each class keeps the fit finite when verdicts are few or all alike.
-        blanks = examples.sparkSession.range(2, numPartitions=1).selectExpr(f"array_repeat(0D, {len(FEATURES)})", "id = 1", "1L")
-        points = materialize(tallies.union(blanks)).select(
+        classes = grid(examples.sparkSession, "is_match", [False, True])
+        blanks = classes.selectExpr(f"array_repeat(0D, {len(FEATURES)}) AS features", "is_match", "1L AS count")
+        points = materialize(tallies.unionByName(blanks)).select(
             array_to_vector(F.col("features")).alias("features"), F.expr("double(is_match) AS label"), "count"
         )
-        fit = LogisticRegression(weightCol="count", regParam=0.002, maxIter=30, tol=1e-4).fit(points)
+        regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=PENALTY, tol=0.01)
+        fit = regression.fit(points)
         return cls(list(dummies), fit.intercept, fit.coefficients.toArray().tolist())
 
     @classmethod
@@ -113,8 +122,8 @@ class PersonMatcher:
         return cls(stored.dummies, stored.intercept, stored.weights)
 
     def save(self, table: Table) -> None:
-        row = {"dummies": self.dummies, "intercept": self.intercept, "features": list(FEATURES), "weights": self.weights}
-        schema = "dummies array<string>, intercept double, features array<string>, weights array<double>"
+        row = asdict(self) | {"features": list(FEATURES)}
+        schema = "dummies array<string>, intercept double, weights array<double>, features array<string>"
         table.overwrite(table.spark.createDataFrame(pa.Table.from_pylist([row]), schema))
 
     def probability(self, features: str = "features") -> Column:

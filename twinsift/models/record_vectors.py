@@ -1,7 +1,7 @@
 """Dense record vectors learned from a table's own tokens, for use where no pretrained model is at hand.
 
 This is random indexing (Kanerva et al., 2000). Every token points in a fixed random direction, given
-by the bits of its hash, and a record is the weighted sum of its distinct tokens. The weights are what
+by the 64 bits of its hash, and a record is the weighted sum of its distinct tokens. The weights are what
 is learned: how well a token tells records apart, judged by how many hold it.
 """
 
@@ -12,11 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.kernels.weighing import summed_directions
+from twinsift.operators.frames import id_type
 from twinsift.operators.skew import lookup
 from twinsift.operators.weighted_scores import term_holders
 from twinsift.sources.tables import Table
 
-WIDTH = 64
 # A token that was seen at most once is often a typo, so it gets less than the full weight of 1.
 UNSEEN_WEIGHT = 0.5
 
@@ -37,12 +38,16 @@ class RecordEmbedder:
         """``id``, ``token_count`` and a unit ``embedding`` for each record that has ``terms``."""
         weights = self.table.read()
         held = records.selectExpr("id", "bigint(size(terms)) AS token_count", "explode(array_distinct(terms)) AS term")
-        sums = ", ".join(f"sum(if(getbit(term, {bit}) = 1, weight, -weight))" for bit in range(WIDTH))
-        return (
+        weighed = (
             lookup(held, weights, "term", "left", table_rows=weights.count())
             .fillna(UNSEEN_WEIGHT, "weight")
             .groupBy("id", "token_count")
-            .agg(F.expr(f"array({sums}) AS total"))
-            .withColumn("length", F.expr("sqrt(aggregate(total, 0D, (sum, value) -> sum + value * value))"))
-            .selectExpr("id", "token_count", "transform(total, value -> float(value / length)) AS embedding")
+            .agg(F.expr("sort_array(collect_list(struct(term, weight))) AS entries"))
+            .selectExpr("id", "token_count", "entries.term AS terms", "entries.weight AS weights")
         )
+
+        def add_embedding(batches):
+            for batch in batches:
+                yield batch.select(["id", "token_count"]).append_column("embedding", summed_directions(batch))
+
+        return weighed.mapInArrow(add_embedding, f"id {id_type(records)}, token_count bigint, embedding array<float>")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.kernels.batches import matrix_as_lists, unit_matrix
+from twinsift.operators.frames import id_type
 from twinsift.scratch import counted, materialize
 from twinsift.sources.tables import Table
 
@@ -34,7 +35,8 @@ def divide_into_cells(vectors: DataFrame, cell_count: int, seed: int = 0) -> tup
     else:
         placed = points.withColumn("cell_id", F.lit(0))
 
-    centers = materialize(placed.groupBy("cell_id").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("center")))
+    mean = vector_to_array(Summarizer.mean(F.col("features")))
+    centers = materialize(placed.groupBy("cell_id").agg(mean.alias("center")))
     distance = "aggregate(zip_with(vector, center, (a, b) -> (a - b) * (a - b)), 0D, (total, part) -> total + part)"
     rows = placed.withColumn("vector", vector_to_array(F.col("features"))).join(F.broadcast(centers), "cell_id")
     return centers, rows.selectExpr("id", "vector", f"{distance} AS squared_distance", "cell_id")
@@ -74,7 +76,8 @@ class Projection:
         return cls(*map(np.array, table.read().select("mean", "axes").first()))
 
     def save(self, table: Table) -> None:
-        table.overwrite(table.spark.createDataFrame(pa.table({"mean": [self.mean.tolist()], "axes": [self.axes.tolist()]})))
+        stored = pa.table({"mean": [self.mean.tolist()], "axes": [self.axes.tolist()]})
+        table.overwrite(table.spark.createDataFrame(stored))
 
     def reduce(self, vectors: DataFrame) -> DataFrame:
         """Each vector's ``reduced`` coordinates on the axes, and its ``residual`` squared length outside them."""
@@ -87,4 +90,4 @@ class Projection:
                 residual = ((centered - reduced @ axes) ** 2).sum(axis=1)
                 yield pa.record_batch({"id": batch["id"], "reduced": matrix_as_lists(reduced), "residual": residual})
 
-        return vectors.mapInArrow(project, f"id {dict(vectors.dtypes)['id']}, reduced array<double>, residual double")
+        return vectors.mapInArrow(project, f"id {id_type(vectors)}, reduced array<double>, residual double")

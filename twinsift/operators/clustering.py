@@ -16,19 +16,15 @@ from twinsift.operators.token_index import TokenIndex
 from twinsift.scratch import counted
 
 
-def group_components(index: TokenIndex, threshold: float, among: str | None = None) -> DataFrame:
-    """``group_id`` and ``component`` for the groups that match another group.
-
-    With ``among``, a condition on the groups, only the matches of such groups are looked for.
-    """
-    keep = spanning_links([threshold])
-    links = index.pairs_from(among, threshold, keep) if among else index.pairs(threshold, keep)
+def group_components(index: TokenIndex, threshold: float) -> DataFrame:
+    """``group_id`` and ``component`` for the groups that match another group."""
+    links = index.pairs(threshold, spanning_links([threshold]))
     return connected_components(links).withColumnRenamed("id", "group_id")
 
 
-def cluster_records(index: TokenIndex, threshold: float, among: str | None = None) -> DataFrame:
+def cluster_records(index: TokenIndex, threshold: float) -> DataFrame:
     """Every record of the index with its ``cluster_id``."""
-    members = index.copies.members(group_components(index, threshold, among))
+    members = index.copies.members(group_components(index, threshold))
     return members.selectExpr(
         "* EXCEPT (component)", "if(size(terms) = 0, id, coalesce(component, group_id)) AS cluster_id"
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from twinsift.kernels.batches import whole_groups
 from twinsift.kernels.graphs import label_components
-from twinsift.operators.frames import both_directions, smaller_id_first
+from twinsift.operators.frames import both_directions, id_type, smaller_id_first
 from twinsift.operators.skew import lookup
 from twinsift.scratch import counted, materialize, measured
 from twinsift.session import TASK_ROWS
@@ -35,11 +35,11 @@ def components_of_stored(edges: DataFrame, edge_count: int) -> DataFrame:
     while edge_count > TASK_ROWS.of(edges.sparkSession):
         hubs, degree = _choose_hubs(edges, seed=len(contractions))
         contractions.append((hubs, degree))
-        edges, edge_count = counted(contract(edges, hubs, degree).distinct())
+        edges, edge_count = counted(merge_nodes(edges, hubs, degree).distinct())
 
-    id_type = dict(edges.dtypes)["left_id"]
+    node_type = id_type(edges, "left_id")
     remainder = edges.withColumn("component", F.lit(0)).coalesce(1)
-    labels = _run_on_components(remainder, label_components, f"id {id_type}, component {id_type}")
+    labels = _run_on_components(remainder, label_components, f"id {node_type}, component {node_type}")
     if not contractions:
         return labels
     for hubs, degree in reversed(contractions):
@@ -57,7 +57,7 @@ def relabel(rows: DataFrame, labels: DataFrame, columns: Sequence[str], rows_per
     return rows
 
 
-def contract(edges: DataFrame, labels: DataFrame, degree: int | None = None) -> DataFrame:
+def merge_nodes(edges: DataFrame, labels: DataFrame, degree: int | None = None) -> DataFrame:
     """Relabel both ends of the edges and drop the resulting loops."""
     return smaller_id_first(relabel(edges, labels, ["left_id", "right_id"], degree).where("left_id != right_id"))
 

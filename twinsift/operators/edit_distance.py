@@ -62,8 +62,9 @@ def edit_distance_pairs(records: DataFrame, scope: Sequence[str], max_distance:
     close = (
         longer.join(shorter, ["tile", *scope])
         .where("length(left_text) > length(right_text) OR left_id < right_id")
-        .select("left_id", "right_id", *scope, F.levenshtein("left_text", "right_text", max_distance).alias("edit_distance"))
+        .withColumn("edit_distance", F.levenshtein("left_text", "right_text", max_distance))
         .where("edit_distance > 0")
+        .select("left_id", "right_id", *scope, "edit_distance")
     )
     return copies.record_pairs(smaller_id_first(close).distinct())
 

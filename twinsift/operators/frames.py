@@ -13,6 +13,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def id_type(rows: DataFrame, column: str = "id") -> str:
+    """The type of a key column in DDL form, for the schemas of Arrow steps."""
+    return rows.schema[column].dataType.simpleString()
+
+
 def empty(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, with the columns of a DDL string."""
     return spark.range(0, numPartitions=1).selectExpr(f"cast(NULL AS struct<{schema}>) AS row").select("row.*")

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.kernels.graphs import count_hops, cover_greedily, merge_unless_barred
-from twinsift.operators.components import components_of_stored, contract, per_component
-from twinsift.operators.frames import both_directions, smaller_id_first, union_all
-from twinsift.operators.skew import lookup
+from twinsift.operators.components import components_of_stored, merge_nodes, per_component
+from twinsift.operators.frames import both_directions, id_type, smaller_id_first, union_all
+from twinsift.operators.skew import lookup, with_both_records
 from twinsift.scratch import counted, materialize, measured
 from twinsift.session import TASK_ROWS
 
@@ -51,8 +51,9 @@ class Graph:
     def large_part(self) -> DataFrame | None:
         return self.edges.where(f"component_edges > {self.task_rows}") if self.largest > self.task_rows else None
 
-    def id_type(self) -> str:
-        return dict(self.edges.dtypes)["left_id"]
+    @property
+    def node_type(self) -> str:
+        return id_type(self.edges, "left_id")
 
 
 def covered_nodes(graph: Graph) -> DataFrame:
@@ -61,7 +62,7 @@ def covered_nodes(graph: Graph) -> DataFrame:
     A node's fate depends only on smaller nodes. A large component is thus decided slab by slab from
     its low ids upward, and each slab's centers cover their neighbours in the rest.
     """
-    schema = f"id {graph.id_type()}"
+    schema = f"id {graph.node_type}"
     covered = [per_component(graph.small_part(), cover_greedily, schema)]
     while (large := graph.large_part()) is not None:
         share = graph.task_rows / graph.largest
@@ -83,7 +84,7 @@ def covered_nodes(graph: Graph) -> DataFrame:
 
 def hops_from_smallest(graph: Graph) -> DataFrame:
     """``id`` and ``hops``: the fewest edges from each node to the smallest node of its component."""
-    levels = [per_component(graph.small_part(), count_hops, f"id {graph.id_type()}, hops int")]
+    levels = [per_component(graph.small_part(), count_hops, f"id {graph.node_type}, hops int")]
     if (large := graph.large_part()) is not None:
         steps = both_directions(large.select("left_id", "right_id")).toDF("id", "neighbour")
         frontier, size = counted(large.selectExpr("component AS id").distinct())
@@ -103,15 +104,14 @@ def constrained_components(graph: Graph, bars: DataFrame) -> DataFrame:
     Returns ``id`` and ``component``. Each part is connected, and two parts with an edge between
     them also have a bar between them.
     """
-    for end in ("left", "right"):
-        bars = bars.join(graph.labels.toDF(f"{end}_id", f"{end}_component"), f"{end}_id")
-    inner_bars = bars.where("left_component = right_component").selectExpr("left_id", "right_id", "double(NULL) AS score")
-    barred = Graph.of(graph.edges.select(*inner_bars.columns).union(inner_bars))
+    columns = ["left_id", "right_id", "score"]
+    inner_bars = with_both_records(bars, graph.labels).where("left_component = right_component")
+    barred = Graph.of(graph.edges.select(*columns).union(inner_bars.withColumn("score", F.lit(None)).select(*columns)))
 
-    schema = f"id {graph.id_type()}, label {graph.id_type()}"
+    schema = f"id {graph.node_type}, label {graph.node_type}"
     labels = per_component(barred.small_part(), merge_unless_barred, schema)
     if (large := barred.large_part()) is not None:
-        labels = labels.unionByName(_merge_stars(large.select(*inner_bars.columns)))
+        labels = labels.unionByName(_merge_stars(large.select(*columns)))
     labels, node_count = counted(labels)
     smallest = labels.groupBy("label").agg(F.expr("min(id) AS component"))
     return lookup(labels, smallest, "label", rows_per_key=node_count).select("id", "component")
@@ -137,12 +137,8 @@ def _merge_stars(edges: DataFrame) -> DataFrame:
             .groupBy(F.expr("left_id AS id"))
             .agg(F.expr("max_by(right_id, struct(score, right_id)) AS label"))
         )
-        rivals = (
-            edges.where("score IS NULL")
-            .join(choices.toDF("left_id", "label"), "left_id")
-            .join(choices.toDF("right_id", "label"), ["right_id", "label"])
-        )
+        rivals = with_both_records(edges.where("score IS NULL"), choices).where("left_label = right_label")
         moves = materialize(choices.join(rivals.selectExpr("right_id AS id"), "id", "left_anti"))
         moved = lookup(labels, moves.toDF("label", "hub"), "label", "left")
         labels = materialize(moved.selectExpr("id", "coalesce(hub, label) AS label"))
-        edges = contract(edges, moves)
+        edges = merge_nodes(edges, moves)

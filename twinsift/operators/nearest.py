@@ -27,7 +27,7 @@ from twinsift.operators.token_index import token_groups
 WINDOW_ROWS = 512
 BASE_ORDERINGS = 4
 # Beyond this many distinct records, every fourfold growth adds an ordering.
-BASE_ORDERING_ROWS = 2**17
+BASE_ORDERING_ROWS = 500_000
 # How many typical texts every long text is compared with.
 TYPICAL_TEXTS = 256
 

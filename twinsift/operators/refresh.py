@@ -17,6 +17,7 @@ from twinsift.operators.matches import best_matches, earliest_matches
 from twinsift.operators.skew import lookup
 from twinsift.operators.token_index import TokenIndex
 from twinsift.scratch import counted, materialize
+from twinsift.sources.tables import DELETED
 
 # A table is narrowed to the surroundings of the stale records when it is this many times as large as they are.
 NARROWING_RATIO = 20
@@ -95,6 +96,13 @@ def refreshed_clusters(stored: DataFrame, current: DataFrame, changed: DataFrame
     return _differences(stored.join(stale_records.union(changed), "id", "left_semi"), regrouped).union(followers)
 
 
+def as_merge(differences: DataFrame) -> DataFrame:
+    """The result of a refresh as upserts and deletes for the keyed table that holds the stored result."""
+    new = [name for name in differences.columns if name.startswith("new_")]
+    values = [f"{name} AS {name.removeprefix('new_')}" for name in new]
+    return differences.selectExpr("id", *values, f"{new[0]} IS NULL AS {DELETED}")
+
+
 def _pointing_at(stored: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     return lookup(stored, ids.toDF(column), column, "left_semi", table_rows=ids.count()).select("id")
 

@@ -37,16 +37,14 @@ def sample_record_pairs(copies: Copies, weighted_pairs: DataFrame, stratum: str,
 
     numbers = f"cast(array({', '.join(map(str, draws))}) AS array<bigint>)"
     inside = f"filter({numbers}, draw -> draw >= pairs_so_far - record_pairs AND draw < pairs_so_far)"
+    # Within one group, members sit in a circle, and pairs are numbered by seat and distance.
+    around = "(left_place + number DIV left_copies + 1) % left_copies"
     chosen = materialize(
         numbered.selectExpr("*", f"explode({inside}) AS draw")
         .join(F.broadcast(drawn), "draw")
         .withColumn("number", F.expr("draw - pairs_so_far + record_pairs"))
         .withColumn("left_place", F.expr("number % left_copies"))
-        # Within one group, members sit in a circle, and pairs are numbered by seat and distance.
-        .withColumn(
-            "right_place",
-            F.expr("if(left_id = right_id, (number + number DIV left_copies + 1) % left_copies, number DIV left_copies)"),
-        )
+        .withColumn("right_place", F.expr(f"if(left_id = right_id, {around}, number DIV left_copies)"))
     )
     seats = _seats(copies, chosen.selectExpr("explode(array(left_id, right_id)) AS group_id"))
     for side in ("left", "right"):

@@ -44,8 +44,10 @@ ANY_SCORE = -1.0
 
 def usable_vectors(rows: DataFrame, key: str, column: str, width: int, *others: str) -> DataFrame:
     """``id`` and ``vector`` of the rows with exactly ``width`` finite values that are not all zero."""
-    finite = f"forall({column}, value -> coalesce(abs(value) < double('inf'), false))"
-    usable = rows.where(f"size({column}) = {width} AND {finite} AND exists({column}, value -> value != 0)")
+    # NaN sorts above infinity, and looking for an absent value gives null if the array holds a null.
+    extent = f"greatest(array_max({column}), -array_min({column}))"
+    has_no_null = f"NOT array_contains({column}, float('nan'))"
+    usable = rows.where(f"size({column}) = {width} AND {has_no_null} AND {extent} > 0 AND {extent} < double('inf')")
     return usable.selectExpr(f"{key} AS id", f"{column} AS vector", *others)
 
 
@@ -68,7 +70,7 @@ class Cells:
         cells = cls([])
         for _ in range(levels):
             offsets = cells.place(sample).select(array_to_vector(F.col("offset")).alias("features"))
-            model = KMeans(k=centers, initMode="random", maxIter=6, seed=seed).fit(offsets)
+            model = KMeans(k=centers, initMode="random", maxIter=4, seed=seed).fit(offsets)
             cells = cls([*cells.codebooks, np.array(model.clusterCenters())])
         return cells
 
@@ -88,7 +90,8 @@ class Cells:
         def add_cells(batches):
             for block in even_blocks(batches, 512):
                 cells, offsets = nearest_cells(unit_matrix(block), codebooks.value, probes)
-                yield block.append_column("cells", matrix_as_lists(cells)).append_column("offset", matrix_as_lists(offsets))
+                block = block.append_column("cells", matrix_as_lists(cells))
+                yield block.append_column("offset", matrix_as_lists(offsets))
 
         added = StructType.fromDDL("cells array<bigint>, offset array<double>")
         return rows.mapInArrow(add_cells, StructType([*rows.schema, *added]))
@@ -133,7 +136,9 @@ class VectorIndex:
         return self.copies.record_pairs(once)
 
 
-def search_cells(queries: DataFrame, stored: DataFrame, threshold: float = ANY_SCORE, keep: Keep = every_pair) -> DataFrame:
+def search_cells(
+    queries: DataFrame, stored: DataFrame, threshold: float = ANY_SCORE, keep: Keep = every_pair
+) -> DataFrame:
     """Score placed queries (left) against the placed vectors (right) whose own cell they search."""
     probes = _postings(queries, LEFT, "explode(cells)")
     return _score(probes.union(_postings(stored, RIGHT, "cells[0]")), threshold, keep)

@@ -28,7 +28,7 @@ def cluster_with_verdicts(index: TokenIndex, threshold: float, verdicts: DataFra
     heads = units.where("id = unit").selectExpr("group_id AS id", "unit")
     for side in ("left", "right"):
         matches = matches.join(prefixed(heads, side), f"{side}_id")
-    matches = matches.where("left_unit != right_unit").selectExpr("left_unit AS left_id", "right_unit AS right_id", "score")
+    matches = matches.selectExpr("left_unit AS left_id", "right_unit AS right_id", "score").where("left_id != right_id")
     confirmed = judged.where("is_match").selectExpr("left_id", "right_id", "2D AS score")
 
     graph = Graph.of(smaller_id_first(matches.union(confirmed)).distinct())

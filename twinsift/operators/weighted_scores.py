@@ -41,7 +41,6 @@ def jaccard_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     least_cosine = 2 * threshold / (1 + threshold) - 1e-6
     pairs = index.pairs(least_cosine, carry=["size"]).unionByName(index.own_pairs(["size"]))
     overlap = "round(score * sqrt(double(left_size) * right_size))"
-    similar = pairs.selectExpr(
-        "left_id", "right_id", f"round({overlap} / (left_size + right_size - {overlap}), {SCORE_DECIMALS}) AS similarity"
-    )
+    similarity = f"round({overlap} / (left_size + right_size - {overlap}), {SCORE_DECIMALS})"
+    similar = pairs.selectExpr("left_id", "right_id", f"{similarity} AS similarity")
     return index.copies.record_pairs(similar.where(F.col("similarity") >= threshold))

@@ -51,18 +51,13 @@ def field_disagreement(spark: SparkSession, data_dir: str, threshold: float = 0.
     pairs, sizes = measured(index.weighted_pairs(threshold), count=F.count("*"), total=F.sum("record_pairs"))
 
     paired = pairs.selectExpr("explode(array(left_id, right_id)) AS group_id", "true AS is_paired").distinct()
+    of_filled = "map('filled', 0L, 'text', xxhash64(text), 'tokens', xxhash64(text_terms))"
     traits = materialize(
         index.copies.members(paired)
         .where("is_paired")
         .selectExpr("group_id", "explode(texts) AS (column_name, text)")
         .withColumn("text_terms", terms("text"))
-        .selectExpr(
-            "group_id",
-            "column_name",
-            """explode(if(text IS NULL,
-                          map('empty', 0L),
-                          map('filled', 0L, 'text', xxhash64(text), 'tokens', xxhash64(text_terms)))) AS (trait, hash)""",
-        )
+        .selectExpr("*", f"explode(if(text IS NULL, map('empty', 0L), {of_filled})) AS (trait, hash)")
         .groupBy(F.expr("group_id AS id"), F.expr("struct(column_name, trait, hash) AS value"))
         .count()
     )

@@ -13,7 +13,8 @@ THINNED_CLUSTERS = f"""
 FIELD_COMPARISONS = f"WITH pairs AS MATERIALIZED (FROM {matches(PROVIDERS, 0.90)} WHERE a < b)\n" + for_all(
     content(PROVIDERS),
     lambda name: f"""
-        SELECT '{name}' AS column_name, count(*) FILTER (class = 1) AS both_null, count(*) FILTER (class = 2) AS one_null,
+        SELECT '{name}' AS column_name,
+               count(*) FILTER (class = 1) AS both_null, count(*) FILTER (class = 2) AS one_null,
                count(*) FILTER (class = 3) AS identical, count(*) FILTER (class = 4) AS cosmetic,
                count(*) FILTER (class = 5) AS different
         FROM (

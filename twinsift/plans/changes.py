@@ -9,7 +9,7 @@ from twinsift.entities import CUSTOMERS, Entity
 from twinsift.operators.changes import apply_changes, compare_snapshots, deciding_changes, not_yet_applied, unchanged
 from twinsift.operators.clustering import cluster_records
 from twinsift.operators.matches import search
-from twinsift.operators.refresh import best_match_table, refreshed_best_matches, refreshed_clusters
+from twinsift.operators.refresh import as_merge, best_match_table, refreshed_best_matches, refreshed_clusters
 from twinsift.operators.token_index import TokenIndex, tokenized
 from twinsift.scratch import materialize
 from twinsift.sources.inputs import read_input
@@ -86,9 +86,7 @@ def incremental_match_refresh(spark: SparkSession, data_dir: str, target: Target
     if not table.exists():
         table.create(best_match_table(TokenIndex(tokenized(customers, CUSTOMERS)), CUSTOMERS.threshold))
     moved = materialize(refreshed_best_matches(table.read(), *_after_feed(customers, changes), CUSTOMERS.threshold))
-    table.merge(
-        moved.selectExpr("id", "new_match_id AS match_id", "new_score AS score", f"new_match_id IS NULL AS {DELETED}")
-    )
+    table.merge(as_merge(moved))
     return moved.withColumnRenamed("id", CUSTOMERS.key)
 
 
@@ -100,5 +98,5 @@ def cluster_id_changes(spark: SparkSession, data_dir: str, target: Target | None
         clusters = cluster_records(TokenIndex(tokenized(customers, CUSTOMERS)), CUSTOMERS.threshold)
         table.create(clusters.select("id", "cluster_id"))
     moved = materialize(refreshed_clusters(table.read(), *_after_feed(customers, changes), CUSTOMERS.threshold))
-    table.merge(moved.selectExpr("id", "new_cluster_id AS cluster_id", f"new_cluster_id IS NULL AS {DELETED}"))
+    table.merge(as_merge(moved))
     return moved.withColumnRenamed("id", CUSTOMERS.key)

@@ -30,7 +30,8 @@ SNAPSHOT_DIFFERENCES = f"""
     WHERE changed_columns IS DISTINCT FROM ''"""
 
 NEW_CUSTOMER_MATCHES = f"""
-    WITH arrivals AS (SELECT {CUSTOMER_COLUMNS} FROM {CURRENT_CUSTOMERS} ANTI JOIN customer_profiles USING (customer_id)),
+    WITH arrivals AS (SELECT {CUSTOMER_COLUMNS} FROM {CURRENT_CUSTOMERS}
+                      ANTI JOIN customer_profiles USING (customer_id)),
     everyone AS (SELECT * FROM arrivals UNION ALL SELECT * FROM customer_profiles),
     ranked AS (
         SELECT *, row_number() OVER (PARTITION BY a ORDER BY score DESC, b) AS place

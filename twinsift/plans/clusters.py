@@ -108,6 +108,7 @@ def contact_identity_clusters(spark: SparkSession, data_dir: str, max_holders: i
 def review_constrained_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group customers by score while obeying each pair's latest verdict: confirmed pairs link, rejected never mix."""
     decided = read_input(spark, data_dir, REVIEWS).where("is_match IS NOT NULL AND left_id != right_id")
-    verdicts = smaller_id_first(decided).groupBy("left_id", "right_id").agg(F.expr("max_by(is_match, review_id) AS is_match"))
+    latest = F.max_by("is_match", "review_id").alias("is_match")
+    verdicts = smaller_id_first(decided).groupBy("left_id", "right_id").agg(latest)
     index = TokenIndex(read_tokenized(spark, data_dir, CUSTOMERS))
     return cluster_with_verdicts(index, CUSTOMERS.threshold, verdicts).withColumnRenamed("id", CUSTOMERS.key)

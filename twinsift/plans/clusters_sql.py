@@ -23,7 +23,8 @@ CLUSTERS_BY_THRESHOLD = f"WITH links AS MATERIALIZED {matches(PROVIDERS, 0.75)}\
     REPORT_THRESHOLDS,
     lambda threshold: f"""
         SELECT {threshold}::DOUBLE AS threshold, count(*) AS cluster_count, count(*) FILTER (size = 1) AS lone_records,
-               coalesce(max(size), 0) AS largest_cluster, coalesce(sum(size * (size - 1) // 2), 0)::BIGINT AS implied_pairs
+               coalesce(max(size), 0) AS largest_cluster,
+               coalesce(sum(size * (size - 1) // 2), 0)::BIGINT AS implied_pairs
         FROM (SELECT count(*) AS size
               FROM {components(texts(PROVIDERS), f"(FROM links WHERE score >= {threshold})")} GROUP BY cluster_id)""",
 )

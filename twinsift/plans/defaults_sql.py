@@ -2,7 +2,8 @@
 
 MISSING_CONTACTS = """
     SELECT customer_id,
-           CASE WHEN email IS NOT NULL THEN 'Email' WHEN phone IS NOT NULL THEN 'Phone' ELSE 'Email' END AS contact_type,
+           CASE WHEN email IS NOT NULL THEN 'Email' WHEN phone IS NOT NULL THEN 'Phone'
+                ELSE 'Email' END AS contact_type,
            coalesce(lower(email), phone, 'user' || customer_id || '@example.com') AS contact_value
     FROM customer_profiles ANTI JOIN customer_contacts USING (customer_id)"""
 

@@ -42,7 +42,8 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str, target: Target |
         groups = first_of_equal_rows(rows, entity.key, content, last_id=f"max({entity.key})", copies="count(*)")
         groups = materialize(groups)
         target.table("gold", f"{entity.name}_distinct").overwrite(groups.select(*rows.columns))
-        return labelled(entity.name, groups.where("copies > 1").selectExpr(f"{entity.key} AS kept_id", "last_id", "copies"))
+        repeated = groups.where("copies > 1").selectExpr(f"{entity.key} AS kept_id", "last_id", "copies")
+        return labelled(entity.name, repeated)
 
     return union_all(for_each(spark, undo_repeats, delivered_entities(spark, data_dir)))
 

@@ -50,11 +50,12 @@ def golden_customers(spark: SparkSession, data_dir: str, target: Target | None =
             return aggregate(name)
         return F.expr(f"min_by({name}, {_staleness(CUSTOMERS)}) FILTER (WHERE trim(string({name})) != '')")
 
+    fields = [merged(name).alias(name) for name in column_names(CUSTOMERS.name)[1:]]
     golden = (
         read_input(spark, data_dir, CUSTOMERS.name)
         .join(clusters, "customer_id")
         .groupBy("cluster_id")
-        .agg(*[merged(name).alias(name) for name in column_names(CUSTOMERS.name)[1:]], F.count("*").alias("member_count"))
+        .agg(*fields, F.count("*").alias("member_count"))
     )
     return target.table("gold", "golden_customers").store(golden)
 
@@ -77,8 +78,14 @@ def provider_directory(spark: SparkSession, data_dir: str, target: Target | None
         .groupBy("cluster_id")
         .agg(F.expr("array_join(sort_array(collect_set(language)), ',') AS languages"))
     )
-    per_provider = read_input(spark, data_dir, LOCATIONS.name).groupBy("provider_id").count()
-    locations = per_provider.join(clusters, "provider_id").groupBy("cluster_id").agg(F.expr("sum(count) AS location_count"))
+    locations = (
+        read_input(spark, data_dir, LOCATIONS.name)
+        .groupBy("provider_id")
+        .count()
+        .join(clusters, "provider_id")
+        .groupBy("cluster_id")
+        .agg(F.sum("count").alias("location_count"))
+    )
     numbers = read_input(spark, data_dir, IDENTIFIERS.name).select("provider_id", "identifier_type", "identifier_value")
     identifiers = (
         lookup(numbers.dropna().distinct(), clusters, "provider_id")
@@ -157,7 +164,11 @@ def unified_customer_view(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = (
         read_input(spark, data_dir, TRANSACTIONS.name)
         .groupBy("customer_id")
-        .agg(F.expr("count(*) AS payments"), F.expr(f"sum({cents}) AS cents"), F.expr("max(transaction_date) AS latest"))
+        .agg(
+            F.expr("count(*) AS payments"),
+            F.expr(f"sum({cents}) AS cents"),
+            F.expr("max(transaction_date) AS latest"),
+        )
     )
     totals = (
         clusters.join(addresses, "customer_id", "left")

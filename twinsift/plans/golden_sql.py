@@ -13,14 +13,16 @@ def _freshest(*names: str) -> str:
 
 
 GOLDEN_CUSTOMERS = f"""
-    SELECT cluster_id, {_freshest("first_name", "last_name", "middle_name", "gender", "date_of_birth", "email", "phone")},
+    SELECT cluster_id,
+           {_freshest("first_name", "last_name", "middle_name", "gender", "date_of_birth", "email", "phone")},
            min(created_date) AS created_date, max(last_updated_date) AS last_updated_date, {_freshest("status")},
            count(*) AS member_count
     FROM customer_profiles JOIN {clusters(CUSTOMERS)} USING (customer_id) GROUP BY cluster_id"""
 
 PROVIDER_DIRECTORY = f"""
     WITH members AS MATERIALIZED (SELECT * FROM providers JOIN {clusters(PROVIDERS)} USING (provider_id)),
-    spoken AS (SELECT DISTINCT cluster_id, lower(trim(unnest(split(languages_spoken, ',')), ' ')) AS entry FROM members),
+    spoken AS (SELECT DISTINCT cluster_id, lower(trim(unnest(split(languages_spoken, ',')), ' ')) AS entry
+               FROM members),
     entries AS (
         SELECT cluster_id, count(*) OVER (PARTITION BY cluster_id) AS member_count, full_name, npi_number FROM members
         QUALIFY row_number() OVER (PARTITION BY cluster_id ORDER BY last_updated_date DESC NULLS LAST, provider_id) = 1)

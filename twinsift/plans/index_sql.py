@@ -5,7 +5,8 @@ from twinsift.plans.fragments_sql import CURRENT_CUSTOMERS, for_all, text_of, te
 
 COMBINED_TEXTS = for_all(
     CORE_ENTITIES,
-    lambda entity: f"SELECT '{entity.name}' AS entity_name, id AS record_id, text AS combined_data FROM {texts(entity)}",
+    lambda entity: f"""
+        SELECT '{entity.name}' AS entity_name, id AS record_id, text AS combined_data FROM {texts(entity)}""",
 )
 
 CURRENT_INDEX = f"""

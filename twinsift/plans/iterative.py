@@ -1,158 +1,53 @@
-"""Resolution in which earlier matches lead to further ones, repeated until nothing changes."""
+"""Resolution in which merging records leads to further matches, repeated until nothing changes."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.entities import CUSTOMERS, IDENTIFIERS, LOCATIONS, PROVIDERS, Entity
-from twinsift.functions.scores import SCORE_DECIMALS
+from twinsift.entities import CUSTOMERS
 from twinsift.functions.text import TOKEN, column_texts, terms
 from twinsift.operators.clustering import cluster_records
-from twinsift.operators.components import connected_components, contract, relabel
-from twinsift.operators.frames import labelled, union_all
-from twinsift.operators.overlap import shared_values
-from twinsift.operators.skew import lookup, with_both_records
+from twinsift.operators.refresh import within_reach
+from twinsift.operators.skew import lookup
 from twinsift.operators.token_index import TokenIndex
-from twinsift.parallel import for_each, together
-from twinsift.plans.records import read_tokenized
 from twinsift.scratch import counted, materialize
 from twinsift.sources.inputs import read_input
 
-# What sharing a resolved child record adds to the score of two providers.
-SHARED_CHILD_BONUS = {LOCATIONS: 0.05, IDENTIFIERS: 0.15}
-# What belonging to one resolved provider adds to the score of two child records.
-SAME_OWNER_BONUS = 0.12
 
-
-def merge_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_until_stable(spark: SparkSession, data_dir: str, threshold: float = CUSTOMERS.threshold) -> DataFrame:
     """Merge matching customers, then match the merged records again, until no two records match.
 
     A merged record takes each field from its smallest member that has a token there, so it can match
-    records that none of its members did. ``last_round`` is the last pass in which a cluster grew.
+    records that none of its members did. Only such a record can have a new match, so later passes
+    search just around those. ``last_round`` is the last pass in which a customer's cluster grew.
     """
     customers = read_input(spark, data_dir, CUSTOMERS.name)
     fields = CUSTOMERS.content_columns(customers.columns)
+    # A field remembers whose value it is, so that the minimum over a cluster is the smallest member's.
     sourced = [
         F.when(text.rlike(TOKEN), F.struct("customer_id", text.alias("text"))).alias(name)
         for name, text in zip(fields, column_texts(customers, fields))
     ]
-    records = customers.select(F.expr("customer_id AS id"), *sourced, F.expr("true AS has_grown"))
-    record_terms = terms(F.concat_ws(",", *[f"{name}.text" for name in fields])).alias("terms")
-    clusters = customers.selectExpr("customer_id", "customer_id AS id", "0 AS last_round")
+    merged = [F.min(name).alias(name) for name in fields]
+    record_terms = terms(F.concat_ws(",", *[f"{name}.text" for name in fields]))
 
+    records = materialize(customers.select(F.expr("customer_id AS id"), *sourced).withColumn("terms", record_terms))
+    clusters = customers.selectExpr("customer_id", "customer_id AS id", "0 AS last_round")
+    searched = records.select("id", "terms")
     for step in count(1):
-        index = TokenIndex(records.select("id", record_terms, "has_grown"), aggregates=[F.expr("bool_or(has_grown) AS is_new")])
-        linked = cluster_records(index, CUSTOMERS.threshold, among="is_new" if step > 1 else None)
-        moves, move_count = counted(
-            linked.where("id != cluster_id").selectExpr("explode(array(id, cluster_id)) AS id", "cluster_id").distinct()
-        )
+        absorbed = cluster_records(TokenIndex(searched), threshold).where("id != cluster_id")
+        moves = absorbed.selectExpr("explode(array(id, cluster_id)) AS id", "cluster_id").distinct()
+        moves, move_count = counted(moves)
         if not move_count:
-            return clusters.withColumnRenamed("id", "cluster_id")
-        grown = records.join(moves, "id").groupBy("cluster_id").agg(*[F.min(name) for name in fields], F.lit(True))
-        resting = records.join(moves, "id", "left_anti").withColumn("has_grown", F.lit(False))
-        records = materialize(resting.union(grown))
+            break
+        grown = records.join(moves, "id").groupBy(F.expr("cluster_id AS id")).agg(*merged)
+        grown, grown_count = counted(grown.withColumn("terms", record_terms))
+        records = records.join(moves, "id", "left_anti").unionByName(grown)
+        searched = within_reach(records.select("id", "terms"), grown, grown_count, threshold)
         clusters = lookup(clusters, moves, "id", "left", table_rows=move_count).selectExpr(
             "customer_id", "coalesce(cluster_id, id) AS id", f"if(cluster_id IS NULL, last_round, {step}) AS last_round"
         )
-
-
-@dataclass(frozen=True)
-class _Resolved:
-    """An entity clustered by its text alone. Each cluster is a ``node``, named uniquely across entities."""
-
-    index: TokenIndex
-    records: DataFrame
-
-    @classmethod
-    def by_text(cls, spark: SparkSession, data_dir: str, entity: Entity) -> _Resolved:
-        index = TokenIndex(read_tokenized(spark, data_dir, entity, "provider_id"))
-        node = f"concat('{entity.name} ', cluster_id) AS node"
-        clustered = cluster_records(index, entity.threshold).selectExpr("id", "terms", "provider_id", "cluster_id", node)
-        return cls(index, materialize(labelled(entity.name, clustered)))
-
-
-def collective_resolution(spark: SparkSession, data_dir: str, max_holders: int = 20) -> DataFrame:
-    """Resolve providers, locations and identifiers together, so that matches in one table help the others.
-
-    Two providers gain score by sharing a resolved location or identifier, unless more than
-    ``max_holders`` providers hold it. Two child records gain score by belonging to one resolved
-    provider. Returns every record with its ``cluster_id`` and the ``text_cluster_id`` from text alone.
-    """
-    entities = (PROVIDERS, *SHARED_CHILD_BONUS)
-    resolved = dict(zip(entities, for_each(spark, lambda entity: _Resolved.by_text(spark, data_dir, entity), entities)))
-    bound = sum(part.index.copies.record_count for part in resolved.values())
-    providers = resolved[PROVIDERS]
-    lowest = round(PROVIDERS.threshold - sum(SHARED_CHILD_BONUS.values()), SCORE_DECIMALS)
-    near = with_both_records(providers.index.pairs(lowest), providers.records.select("id", "node"))
-    provider_pairs = materialize(near.where("left_node != right_node").selectExpr("left_node AS left_id", "right_node AS right_id", "score"))
-
-    # No provider can grow beyond its family: its component when every possible pair is a link.
-    families = connected_components(provider_pairs).toDF("owner", "family")
-    owners = lookup(providers.records.selectExpr("provider_id", "node AS owner"), families, "owner", "left", rows_per_key=bound)
-    children = union_all(resolved[entity].records for entity in SHARED_CHILD_BONUS)
-    children = materialize(lookup(children, owners, "provider_id", rows_per_key=bound))
-    holdings, *child_pairs = together(
-        spark,
-        lambda: materialize(_telling_holdings(children, max_holders, bound)),
-        *[lambda entity=entity: materialize(_near_misses(children, entity)) for entity in SHARED_CHILD_BONUS],
-    )
-
-    labels = _propagate(provider_pairs, union_all(child_pairs), holdings, bound)
-    records = relabel(union_all(part.records for part in resolved.values()), labels, ["node"], bound)
-    names = records.groupBy("node").agg(F.min("id").alias("smallest"))
-    return lookup(records, names, "node", rows_per_key=bound).selectExpr(
-        "entity_name", "id AS record_id", "smallest AS cluster_id", "cluster_id AS text_cluster_id"
-    )
-
-
-def _telling_holdings(children: DataFrame, max_holders: int, bound: int) -> DataFrame:
-    """Which provider that might still merge holds which child node, leaving out the widely held nodes."""
-    held = children.select("entity_name", "owner", "family", "node").distinct()
-    telling = held.groupBy("node").count().where(f"count <= {max_holders}")
-    return lookup(held.where("family IS NOT NULL").drop("family"), telling, "node", "left_semi", rows_per_key=bound)
-
-
-def _near_misses(children: DataFrame, entity: Entity) -> DataFrame:
-    """Pairs of child nodes that match once their owners, given as ``left_owner`` and ``right_owner``, are one."""
-    records = children.where(F.col("entity_name") == entity.name).withColumn("family", F.coalesce("family", "owner"))
-    index = TokenIndex(records, scope=["family"], apart=["owner", "node"])
-    pairs = index.pairs(round(entity.threshold - SAME_OWNER_BONUS, SCORE_DECIMALS), carry=["owner", "node"])
-    apart = pairs.where("left_node != right_node")
-    return apart.selectExpr("left_node AS left_id", "right_node AS right_id", "left_owner", "right_owner").distinct()
-
-
-def _propagate(provider_pairs: DataFrame, child_pairs: DataFrame, holdings: DataFrame, bound: int) -> DataFrame:
-    """Accept pairs until none is left that the links so far support. Returns ``id`` and ``label`` of nodes."""
-    labels = provider_pairs.limit(0).selectExpr("left_id AS id", "right_id AS label")
-    while True:
-        same_owner = relabel(child_pairs, labels, ["left_owner", "right_owner"], bound).where("left_owner = right_owner")
-        supported = _supported(contract(provider_pairs, labels, bound), relabel(holdings, labels, ["owner", "node"], bound), bound)
-        links, link_count = counted(supported.union(contract(same_owner.select("left_id", "right_id"), labels, bound)))
-        if not link_count:
-            return labels
-        labels = materialize(connected_components(links.union(labels)).toDF("id", "label"))
-
-
-def _supported(pairs: DataFrame, holdings: DataFrame, bound: int) -> DataFrame:
-    """The provider pairs that reach the threshold with the bonus for the children they share."""
-    best = materialize(pairs.groupBy("left_id", "right_id").agg(F.max("score").alias("score")))
-    held = materialize(holdings.selectExpr("owner AS id", "node AS value", "entity_name").distinct())
-    bonus = _per_entity(SHARED_CHILD_BONUS, "one_entity_name")
-    return (
-        shared_values(best, held, bound)
-        .dropDuplicates(["left_id", "right_id", "one_entity_name"])
-        .groupBy("left_id", "right_id")
-        .agg(F.expr(f"round(max(score) + sum({bonus}), {SCORE_DECIMALS}) AS total"))
-        .where(F.col("total") >= PROVIDERS.threshold)
-        .drop("total")
-    )
-
-
-def _per_entity(values: Mapping[Entity, float], column: str) -> str:
-    cases = " ".join(f"WHEN '{entity.name}' THEN {value}D" for entity, value in values.items())
-    return f"CASE {column} {cases} END"
+    return clusters.withColumnRenamed("id", "cluster_id")

@@ -6,8 +6,7 @@ Splitting by id keeps all reviews of one pair on the same side.
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.entities import CUSTOMERS
@@ -39,9 +38,12 @@ def _profiles_and_dummies(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 
 def _examples(spark: SparkSession, data_dir: str, people: DataFrame) -> DataFrame:
     """The usable reviews, smaller id left, with their ``features`` and ``is_held_out``."""
-    reviews = usable_reviews(spark, data_dir, people).withColumn("features", pair_features())
-    held_out = f"left_id % {HOLD_OUT_EVERY} = 0 AS is_held_out"
-    return materialize(smaller_id_first(reviews).selectExpr("review_id", "left_id", "right_id", "is_match", "features", held_out))
+    return materialize(
+        smaller_id_first(usable_reviews(spark, data_dir, people))
+        .withColumn("features", pair_features())
+        .withColumn("is_held_out", F.col("left_id") % HOLD_OUT_EVERY == 0)
+        .drop("left_profile", "right_profile")
+    )
 
 
 def _learn_and_store(examples: DataFrame, dummies: list[str], target: Target) -> PersonMatcher:
@@ -55,8 +57,9 @@ def pair_match_classifier(spark: SparkSession, data_dir: str, target: Target | N
     people, dummies = _profiles_and_dummies(spark, data_dir)
     examples = _examples(spark, data_dir, people)
     matcher = _learn_and_store(examples, dummies, or_scratch(spark, target))
-    scored = examples.where("is_held_out").select("review_id", "is_match", matcher.probability().alias("match_probability"))
-    return scored.withColumn("predicted_match", F.expr("match_probability >= 0.5"))
+    scored = examples.where("is_held_out").withColumn("match_probability", matcher.probability())
+    predicted = "match_probability >= 0.5 AS predicted_match"
+    return scored.selectExpr("review_id", "is_match", "match_probability", predicted)
 
 
 def learned_customer_resolution(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
@@ -82,13 +85,11 @@ def unsupervised_match_model(spark: SparkSession, data_dir: str, target: Target
     """Give the pairs put up for review a match probability, learned from field agreement without any verdict."""
     customers = read_input(spark, data_dir, CUSTOMERS.name)
     fields = CUSTOMERS.content_columns(customers.columns)
-    cleaned = customers.select(F.expr("customer_id AS id"), F.array(*map(squeezed, column_texts(customers, fields))).alias("values"))
-    named = smaller_id_first(read_input(spark, data_dir, REVIEWS).select("left_id", "right_id")).where("left_id != right_id")
-    pairs = materialize(
-        with_both_records(named.distinct(), cleaned).select(
-            "left_id", "right_id", agreement("left_values", "right_values").alias("agreement")
-        )
-    )
+    values = F.array(*map(squeezed, column_texts(customers, fields)))
+    cleaned = customers.select(F.expr("customer_id AS id"), values.alias("values"))
+    named = read_input(spark, data_dir, REVIEWS).select("left_id", "right_id").where("left_id != right_id")
+    both = with_both_records(smaller_id_first(named).distinct(), cleaned)
+    pairs = materialize(both.select("left_id", "right_id", agreement("left_values", "right_values").alias("agreement")))
     model = AgreementModel.learn(pairs, fields)
     model.save(or_scratch(spark, target).table("analysis", "field_agreement_weights"))
     return pairs.withColumn("match_probability", model.probability())
@@ -122,15 +123,16 @@ def active_review_selection(
             chosen = most_instructive(pool.join(union_all(asked), pair, "left_anti"), matchers[-1], questions)
         else:
             chosen = pool.orderBy(F.xxhash64(*pair), *pair).limit(questions).withColumn("match_probability", F.lit(0.5))
-        asked.append(materialize(answers.select(*pair, "is_match").join(F.broadcast(chosen), pair).withColumn("step", F.lit(step))))
+        answered = answers.select(*pair, "is_match").join(F.broadcast(chosen), pair)
+        asked.append(materialize(answered.withColumn("step", F.lit(step))))
         matchers.append(PersonMatcher.learn(union_all(asked), dummies))
     matchers[-1].save(or_scratch(spark, target).table("analysis", f"active_{MATCHER_TABLE}"))
 
     f1_scores = examples.where("is_held_out").select(*map(_f1, matchers)).first()
-    progress = spark.createDataFrame(pa.table({"step": range(1, steps + 1), "held_out_f1": f1_scores}), "step int, held_out_f1 double")
-    return union_all(asked).join(progress, "step").select("step", *pair, "match_probability", "is_match", "held_out_f1")
+    held_out_f1 = F.element_at(F.lit(list(f1_scores)), F.col("step")).cast("double").alias("held_out_f1")
+    return union_all(asked).select("step", *pair, "match_probability", "is_match", held_out_f1)
 
 
-def _f1(matcher: PersonMatcher):
+def _f1(matcher: PersonMatcher) -> Column:
     predicted = matcher.probability() >= 0.5
     return F.try_divide(2 * F.count_if(predicted & F.col("is_match")), F.count_if(predicted) + F.count_if("is_match"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from twinsift.entities import LICENSES
 from twinsift.functions.keys import fingerprint
 from twinsift.functions.parsing import is_filled, parse_date, parse_int
+from twinsift.operators.frames import not_among
 from twinsift.operators.numbering import with_new_keys
 from twinsift.parallel import together
 from twinsift.scratch import materialize
@@ -93,7 +94,7 @@ def merge_licenses(target: Target, intake: DataFrame) -> DataFrame:
 
 
 def _append_missing(table: BatchTable, rows: DataFrame, key: list[str]) -> None:
-    table.append(rows.join(table.read().select(*key), key, "left_anti") if table.exists() else rows)
+    table.append(not_among(rows, table.read(), key) if table.exists() else rows)
 
 
 def license_merge_load(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:

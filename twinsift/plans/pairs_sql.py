@@ -36,7 +36,8 @@ RARE_TOKEN_PAIRS = f"""
 # DuckDB counts edits in bytes, so each pair's code points are first mapped to single bytes.
 MISSPELLED_NAME_PAIRS = f"""
     WITH names AS (
-        SELECT customer_id, date_of_birth, split(concat({squeezed("first_name")}, {squeezed("last_name")}), '') AS letters
+        SELECT customer_id, date_of_birth,
+               split(concat({squeezed("first_name")}, {squeezed("last_name")}), '') AS letters
         FROM customer_profiles WHERE len(letters) >= 5),
     pairs AS (
         SELECT x.customer_id AS left_id, y.customer_id AS right_id, date_of_birth, x.letters AS one, y.letters AS other,
@@ -50,12 +51,14 @@ MISSPELLED_NAME_PAIRS = f"""
 
 FUZZY_ADDRESS_PAIRS = f"""
     WITH spellings AS (
-        SELECT array_to_string({tokens("concat_ws(',', address_line_1, address_line_2, city, postal_code)")}, ' ') AS text,
+        SELECT array_to_string({tokens("concat_ws(',', address_line_1, address_line_2, city, postal_code)")}, ' ')
+                   AS text,
                min(address_id) AS id
         FROM customer_addresses GROUP BY ALL),
     pieces AS MATERIALIZED (
         SELECT *, count(*) OVER (PARTITION BY id) AS size
-        FROM (SELECT DISTINCT id, unnest([substr(text, i, 3) FOR i IN range(1, length(text) - 1)]) AS piece FROM spellings))
+        FROM (SELECT DISTINCT id, unnest([substr(text, i, 3) FOR i IN range(1, length(text) - 1)]) AS piece
+              FROM spellings))
     SELECT x.id AS left_id, y.id AS right_id, round(count(*) / (x.size + y.size - count(*)), 9) AS similarity
     FROM pieces x JOIN pieces y USING (piece)
     WHERE x.id < y.id AND least(x.size, y.size) >= 0.8 * greatest(x.size, y.size)

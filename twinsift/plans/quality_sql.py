@@ -38,7 +38,8 @@ LIST_ENTRIES = for_all(
     lambda name: f"""
         SELECT provider_id, '{name}' AS list_name, (place - 1)::INTEGER AS entry_position, trim(piece, ' ') AS entry,
                place > min(place) OVER (PARTITION BY provider_id, lower(entry)) AS is_repeat
-        FROM (SELECT provider_id, unnest(split({name}, ',')) AS piece, generate_subscripts(split({name}, ','), 1) AS place
+        FROM (SELECT provider_id, unnest(split({name}, ',')) AS piece,
+                     generate_subscripts(split({name}, ','), 1) AS place
               FROM providers)
         WHERE entry <> ''""",
 )

@@ -65,7 +65,8 @@ BLOCKING_KEY_FIGURES = for_all(
                      coalesce(sum(size * (size - 1) // 2), 0)::BIGINT AS pair_count
               FROM (SELECT count(*) AS size FROM keyed WHERE block IS NOT NULL GROUP BY block))
         POSITIONAL JOIN (
-            SELECT count(*) FILTER (x.block = y.block) AS matches_kept, matches_kept / nullif(count(*), 0) AS match_recall
+            SELECT count(*) FILTER (x.block = y.block) AS matches_kept,
+                   matches_kept / nullif(count(*), 0) AS match_recall
             FROM {USABLE_REVIEWS} JOIN keyed x ON x.customer_id = left_id JOIN keyed y ON y.customer_id = right_id
             WHERE is_match)""",
 )

@@ -85,10 +85,9 @@ def customer_setup_load(spark: SparkSession, data_dir: str, target: Target | Non
     def total_length(column: str, kind: str) -> str:
         return f"coalesce(sum(length({column})), 0)" if kind == "string" else "bigint(NULL)"
 
-    return union_all(
-        labelled(entity.name, profile_columns(target.table("bronze", entity.name).read(), {"total_length": total_length}))
-        for entity in CUSTOMER_DOMAIN
-    )
+    tables = {entity.name: target.table("bronze", entity.name).read() for entity in CUSTOMER_DOMAIN}
+    measures = {"total_length": total_length}
+    return union_all(labelled(name, profile_columns(rows, measures)) for name, rows in tables.items())
 
 
 def provider_setup_load(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:

@@ -59,10 +59,12 @@ def survivors(records: DataFrame, entity: Entity) -> DataFrame:
         index = TokenIndex(tokenized(records.where(owner.isNotNull()), entity, owner.alias("owner")), scope=["owner"])
     else:
         index = TokenIndex(tokenized(records, entity))
-    absorbed = materialize(cluster_records(index, entity.threshold).where("id != cluster_id").select("id", "cluster_id"))
+    clusters = cluster_records(index, entity.threshold).select("id", "cluster_id")
+    absorbed = materialize(clusters.where("id != cluster_id"))
     sizes = absorbed.groupBy(F.col("cluster_id").alias(entity.key)).agg(F.expr("count(*) + 1 AS group_size"))
     kept = records.join(absorbed.select(F.col("id").alias(entity.key)), entity.key, "left_anti")
-    return kept.join(sizes, entity.key, "left").fillna(1, "group_size").select(*map(quoted, records.columns), "group_size")
+    sized = kept.join(sizes, entity.key, "left").fillna(1, "group_size")
+    return sized.select(*map(quoted, records.columns), "group_size")
 
 
 def dedupe_survivors(

@@ -118,7 +118,8 @@ def score_model_comparison(spark: SparkSession, data_dir: str, threshold: float
         lambda: VectorIndex.build(vectors).record_pairs(threshold),
     )
     pairs = by_text.union(by_vector).select("left_id", "right_id").distinct()
-    found_by = f"CASE WHEN text_score < {threshold}D THEN 'vector' WHEN vector_score >= {threshold}D THEN 'both' ELSE 'text' END"
+    text_reaches, vector_reaches = F.col("text_score") >= threshold, F.col("vector_score") >= threshold
+    found_by = F.when(text_reaches & vector_reaches, "both").when(text_reaches, "text").otherwise("vector")
     return (
         with_both_records(pairs, texts.join(vectors, "id", "left"))
         .select(
@@ -127,11 +128,13 @@ def score_model_comparison(spark: SparkSession, data_dir: str, threshold: float
             token_score("left_terms", "right_terms").alias("text_score"),
             vector_score("left_vector", "right_vector").alias("vector_score"),
         )
-        .withColumn("found_by", F.expr(found_by))
+        .withColumn("found_by", found_by)
     )
 
 
-def vector_index_cells(spark: SparkSession, data_dir: str, target: Target | None = None, cell_count: int = 32) -> DataFrame:
+def vector_index_cells(
+    spark: SparkSession, data_dir: str, target: Target | None = None, cell_count: int = 32
+) -> DataFrame:
     """Divide the provider vectors into cells of nearby ones, and store them so that one cell can be read alone."""
     target = or_scratch(spark, target)
     centers, placed = divide_into_cells(_provider_vectors(spark, data_dir), cell_count)

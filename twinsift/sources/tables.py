@@ -127,10 +127,6 @@ class BatchTable:
         """The rows of the batches from ``first`` to ``last``, with their batch number."""
         return self.spark.table(self.name).where(f"{BATCH} BETWEEN {first} AND {last}")
 
-    def drop_batches(self, before: int) -> None:
-        for number in self.batches(before):
-            self.spark.sql(f"ALTER TABLE {self.name} DROP PARTITION ({BATCH} = {number})")
-
     def _create(self, schema: StructType) -> None:
         if self.spark.catalog.tableExists(self.name):
             return
@@ -162,7 +158,8 @@ class KeyedTable:
     """A table of upserts and deletes, kept as a log of batches in which a key's newest row wins.
 
     A merge writes only the changed rows. Every ``SNAPSHOT_EVERY``-th batch holds the whole table,
-    which bounds the number of batches that a read has to combine.
+    which bounds the number of batches that a read has to combine. Older batches stay as history
+    until the table's owner drops their partitions.
     """
 
     SNAPSHOT_EVERY = 16
@@ -197,10 +194,8 @@ class KeyedTable:
             changes = changes.withColumn(DELETED, F.lit(False))
         batch = self.log.next_batch() if batch is None else batch
         if self._is_snapshot(batch) and self.log.batches(before=batch):
-            self.log.append(self._overlay(self.read(before=batch, keep_deleted=True), changes), batch)
-            self.log.drop_batches(before=batch - self.SNAPSHOT_EVERY)
-        else:
-            self.log.append(changes, batch)
+            changes = self._overlay(self.read(before=batch, keep_deleted=True), changes)
+        self.log.append(changes, batch)
 
     def _is_snapshot(self, batch: int) -> bool:
         return batch % self.SNAPSHOT_EVERY == 0

@@ -40,7 +40,8 @@ def stream_candidate_pairs(
         once = found.where("NOT right_is_new OR left_id <= right_id")
         pairs.append(index.copies.record_pairs(once.selectExpr("left_id", "right_id", "score AS search_score")), batch)
 
-    process_available(stream_input(spark, data_dir, PROVIDERS.name, files_per_batch), target, "candidate_pairs", compare)
+    stream = stream_input(spark, data_dir, PROVIDERS.name, files_per_batch)
+    process_available(stream, target, "candidate_pairs", compare)
     return pairs.read()
 
 
@@ -58,10 +59,12 @@ def stream_exact_duplicates(
     def absorb(transactions: DataFrame, batch: int) -> None:
         arrived = as_groups(transactions)
         known = gold.read(before=batch).join(arrived.select("content_key").distinct(), "content_key", "left_semi")
-        gold.merge(first_of_equal_rows(arrived.unionByName(known), key, [*content, "content_key"], copies="sum(copies)"), batch)
+        groups = first_of_equal_rows(arrived.unionByName(known), key, [*content, "content_key"], copies="sum(copies)")
+        gold.merge(groups, batch)
 
     gold.create(as_groups(empty(spark, SCHEMAS[TRANSACTIONS.name])))
-    process_available(stream_input(spark, data_dir, TRANSACTIONS.name, files_per_batch), target, "exact_duplicates", absorb)
+    stream = stream_input(spark, data_dir, TRANSACTIONS.name, files_per_batch)
+    process_available(stream, target, "exact_duplicates", absorb)
     return gold.read().drop("content_key")
 
 
@@ -80,7 +83,8 @@ def stream_license_intake(
     load(empty(spark, SCHEMAS[INTAKE]), START)
     process_available(stream_input(spark, data_dir, INTAKE, files_per_batch), target, "license_intake", load)
     return (
-        licenses.read().select("batch_name", "expiration_date")
+        licenses.read()
+        .select("batch_name", "expiration_date")
         .unionByName(quarantine.read().select("batch_name", "reject_reason"), allowMissingColumns=True)
         .groupBy("batch_name")
         .agg(

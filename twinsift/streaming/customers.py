@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.entities import CUSTOMERS
+from twinsift.entities import CUSTOMERS, Entity
 from twinsift.operators.changes import deciding_changes, not_yet_applied, unchanged
 from twinsift.operators.frames import empty, not_among
 from twinsift.operators.matches import earliest_matches, search
-from twinsift.operators.refresh import refreshed_hiders
+from twinsift.operators.refresh import as_merge, refreshed_hiders
 from twinsift.operators.token_index import TokenIndex, tokenized
-from twinsift.parallel import together
 from twinsift.plans.changes import FEED
 from twinsift.plans.index import SearchIndex, describe_token_index
 from twinsift.scratch import materialize
@@ -24,6 +25,13 @@ from twinsift.streaming.trigger import FILES_PER_BATCH, START, process_available
 MICROSECONDS_PER_DAY = 86_400_000_000
 
 
+def utc_day(timestamp: str) -> Column:
+    """A timestamp's day in UTC, whatever the session's time zone."""
+    moment = f"unix_micros({timestamp})"
+    midnight = f"({moment} - pmod({moment}, {MICROSECONDS_PER_DAY}))"
+    return F.expr(f"date_from_unix_date(int({midnight} DIV {MICROSECONDS_PER_DAY}))")
+
+
 def stream_index_sync(
     spark: SparkSession, data_dir: str, target: Target | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -70,60 +78,72 @@ def stream_change_monitor(
     counts.create(empty(spark, f"change_day date, change_type string, {' bigint, '.join(rules)} bigint"))
 
     def count(changes: DataFrame, batch: int) -> None:
-        moment = "unix_micros(changed_at)"
-        day = f"date_from_unix_date(int(({moment} - pmod({moment}, {MICROSECONDS_PER_DAY})) DIV {MICROSECONDS_PER_DAY}))"
-        rows = changes.selectExpr(f"{day} AS change_day", "change_type", "customer_id", "change_id")
+        rows = changes.select(utc_day("changed_at").alias("change_day"), "change_type", "customer_id", "change_id")
         before = seen.read(before=batch)
         seen.append(not_among(rows.distinct(), before, ["change_id"]), batch)
         new_changes = seen.read_batches(batch, batch)
         new_customers = not_among(new_changes.select(*key, "customer_id").distinct(), before, [*key, "customer_id"])
-        increments = (
-            counts.read(before=batch).select(*key, *rules)
-            .union(rows.selectExpr(*key, "1", "0", "0", "change_id"))
-            .union(new_changes.selectExpr(*key, "0", "1", "0", "NULL"))
-            .union(new_customers.selectExpr(*key, "0", "0", "1", "NULL"))
-        )
+        parts = [
+            counts.read(before=batch),
+            rows.selectExpr(*key, "1 AS deliveries", "change_id AS last_change_id"),
+            new_changes.selectExpr(*key, "1 AS change_count"),
+            new_customers.selectExpr(*key, "1 AS customer_count"),
+        ]
+        increments = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         counts.merge(increments.groupBy(*key).agg(*[rule(name).alias(name) for name, rule in rules.items()]), batch)
 
     process_available(stream_input(spark, data_dir, FEED, files_per_batch), target, "change_monitor", count)
     return counts.read()
 
 
+class FirstRecords:
+    """A gold table of the records that no smaller key matches, kept right under a feed of changes.
+
+    Each hidden record is stored with one match that hides it. It is searched again only when it or
+    that match changes, and comes back if no other is found.
+    """
+
+    def __init__(self, target: Target, entity: Entity):
+        self.entity = entity
+        self.current = target.keyed_table("silver", f"streamed_{entity.name}", ["id"])
+        self.hidden = target.keyed_table("silver", f"hidden_{entity.name}", ["id"])
+        self.gold = target.keyed_table("gold", f"first_{entity.name}", [entity.key])
+
+    def create(self, records: DataFrame) -> None:
+        """Start from these records, unless the table has been started before."""
+        if self.gold.exists():
+            return
+        self.current.create(unchanged(tokenized(records, self.entity, *records.columns)))
+        index = TokenIndex(self.current.read().select("id", "terms"))
+        matched = earliest_matches(index, self.entity.threshold).where("duplicate_of IS NOT NULL")
+        self.hidden.create(matched.selectExpr("id", "duplicate_of AS hidden_by"))
+        self.gold.create(self.current.read().join(self.hidden.read(), "id", "left_anti").select(*records.columns))
+
+    def apply(self, feed: DataFrame, batch: int) -> None:
+        """Apply one batch of the feed to the current records, then to the hidden ones, then to gold."""
+        key, columns = self.entity.key, self.gold.read().columns
+        changes = deciding_changes(feed, key, columns)
+        changes = tokenized(changes, self.entity.ignoring("last_change_id", DELETED), *changes.columns)
+        changes = materialize(not_yet_applied(changes, self.current.read(before=batch, keep_deleted=True), "id"))
+        self.current.merge(changes, batch)
+
+        now, changed = self.current.read(before=batch + 1), changes.select("id")
+        hidden = self.hidden.read(before=batch)
+        moved = materialize(refreshed_hiders(hidden, now.select("id", "terms"), changed, self.entity.threshold))
+        self.hidden.merge(as_merge(moved), batch)
+
+        touched = changed.union(moved.select("id")).distinct()
+        shown = not_among(now.join(touched, "id", "left_semi"), self.hidden.read(before=batch + 1), ["id"])
+        rows = touched.join(shown, "id", "left").withColumns({DELETED: F.isnull(key), key: F.col("id")})
+        self.gold.merge(rows.select(*columns, DELETED), batch)
+
+
 def stream_gold_refresh(
     spark: SparkSession, data_dir: str, target: Target | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep a gold table of the customers whom no smaller id matches, under a stream of changes.
-
-    Each hidden customer is stored with one match that hides them. They are searched again only when
-    they or that match change, and come back if no other is found.
-    """
+    """Keep the customers whom no smaller id matches. A hidden one returns when their duplicate goes."""
     target = or_scratch(spark, target)
-    key, columns = CUSTOMERS.key, column_names(CUSTOMERS.name)
-    current = target.keyed_table("silver", "streamed_customers", [key])
-    hidden = target.keyed_table("silver", "hidden_customers", ["id"])
-    gold = target.keyed_table("gold", "first_customers", [key])
-    if not gold.exists():
-        customers = read_input(spark, data_dir, CUSTOMERS.name)
-        matched = earliest_matches(TokenIndex(tokenized(customers, CUSTOMERS)), CUSTOMERS.threshold)
-        together(
-            spark,
-            lambda: current.create(unchanged(customers)),
-            lambda: hidden.create(matched.selectExpr("id", "duplicate_of AS hidden_by").dropna()),
-        )
-        gold.create(customers.join(hidden.read().selectExpr(f"id AS {key}"), key, "left_anti"))
-
-    def refresh(feed: DataFrame, batch: int) -> None:
-        stored = current.read(before=batch, keep_deleted=True)
-        changes = materialize(not_yet_applied(deciding_changes(feed, key, columns), stored, key))
-        current.merge(changes, batch)
-        now = current.read(before=batch + 1).select(*columns)
-        changed = changes.selectExpr(f"{key} AS id")
-        moved = materialize(refreshed_hiders(hidden.read(before=batch), tokenized(now, CUSTOMERS), changed, CUSTOMERS.threshold))
-        hidden.merge(moved.selectExpr("id", "new_hidden_by AS hidden_by", f"new_hidden_by IS NULL AS {DELETED}"), batch)
-
-        touched = changed.union(moved.select("id")).distinct().toDF(key)
-        shown = not_among(now.join(touched, key, "left_semi"), hidden.read(before=batch + 1).selectExpr(f"id AS {key}"), [key])
-        gold.merge(touched.join(shown.withColumn(DELETED, F.lit(False)), key, "left").fillna(True, DELETED), batch)
-
-    process_available(stream_input(spark, data_dir, FEED, files_per_batch), target, "gold_refresh", refresh)
-    return gold.read()
+    first = FirstRecords(target, CUSTOMERS)
+    first.create(read_input(spark, data_dir, CUSTOMERS.name))
+    process_available(stream_input(spark, data_dir, FEED, files_per_batch), target, "gold_refresh", first.apply)
+    return first.gold.read()
