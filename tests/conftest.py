@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests import made_up
-from twinsift.session import BROADCAST_ROWS, TASK_ROWS, TILE_ROWS, build_session
+from twinsift.session import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_EDGES, TILE_ROWS, build_session
 from twinsift.sources.target import Target
 
 
@@ -27,7 +27,7 @@ def spark(tmp_path_factory):
 def cramped(spark):
     """A session with limits so low that small inputs take the ways meant for huge ones."""
     session = spark.newSession()
-    for limit, value in ((TILE_ROWS, 8), (TASK_ROWS, 20), (BROADCAST_ROWS, 400)):
+    for limit, value in ((TILE_ROWS, 8), (HOT_KEY_ROWS, 20), (TASK_EDGES, 20), (BROADCAST_ROWS, 400)):
         session.conf.set(limit.setting, str(value))
     return session
 

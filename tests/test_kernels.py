@@ -9,7 +9,7 @@ from twinsift.kernels.batches import even_blocks, whole_groups
 from twinsift.kernels.cells import nearest_cells
 from twinsift.kernels.cosines import sparse_cosines
 from twinsift.kernels.graphs import roots
-from twinsift.kernels.scoring import best_of_left
+from twinsift.kernels.keep import Block, best, first_by
 from twinsift.kernels.weighing import weigh
 from twinsift.operators.edit_distance import alignments
 
@@ -55,8 +55,9 @@ def test_sparse_cosines_equal_a_dense_product():
 def test_ties_go_to_the_smaller_id_even_with_rounding_noise():
     cosines = np.array([[0.5 + 1e-15, 0.5, 0.9, 0.5 - 1e-15, 0.99]])
     ids = np.array([40, 30, 50, 20, 10])
-    _, rights, _ = best_of_left(2)(cosines, cosines < 0.95, np.array([0]), np.arange(5), ids)
-    assert sorted(ids[rights]) == [20, 50]
+    block = Block(pa.record_batch({"id": ids}), np.array([0]), np.arange(5), cosines, cosines < 0.95)
+    assert sorted(ids[best(2)(block)["right"]]) == [20, 50]
+    assert list(ids[first_by("id")(block)["right"]]) == [20]
 
 
 def test_a_wide_beam_finds_the_nearest_cell():

@@ -7,9 +7,10 @@ import pytest
 
 from tests.expected import assert_same_rows, components, cosine, matching_pairs, rows_of, run_sql
 from tests.made_up import term_records
-from twinsift.kernels.scoring import spanning_links
-from twinsift.operators.clustering import cluster_records
+from twinsift.kernels.keep import spanning_links
+from twinsift.operators.clustering import HUGE_GRID, cluster_records
 from twinsift.operators.matches import best_matches, match_counts, search
+from twinsift.operators.nearest import nearest_records
 from twinsift.operators.prefix_join import prefix_join
 from twinsift.operators.token_index import TokenIndex
 from twinsift.plans import pairs, pairs_sql
@@ -61,6 +62,28 @@ def test_a_hot_group_of_near_copies_is_answered_without_its_pairs(spark):
     assert rows_of(best_matches(index, 0.95, 1).selectExpr("results[0].id")) == {(0,): size - 1, (1,): 1}
 
 
+def test_clusters_are_exact_when_huge_buckets_are_not_scored_in_full(cramped):
+    # Near copies fill the buckets. Among them lie pairs and chains that match only each other.
+    chance, words = random.Random(4), [f"w{number}" for number in range(12)]
+    bags = {key: Counter([*words, *words, f"own{key}"]) for key in range(100)}
+    for key in range(100, 220):
+        counts = Counter({word: chance.choice([1, 1, 2, 9]) for word in words})
+        bags[key] = bags[key - 1] + Counter([chance.choice(words)] * 4) if key % 3 else counts
+    index = TokenIndex(term_records(cramped, bags))
+    assert index.join(0.95).largest_grid > HUGE_GRID
+    found = cluster_records(index, 0.95).select("id", "cluster_id")
+    assert dict(found.collect()) == components(bags, matching_pairs(bags, 0.95))
+
+
+def test_candidates_do_not_depend_on_row_order_or_partitioning(spark):
+    bags = common_word_bags(3000)
+    other = spark.newSession()
+    other.conf.set("spark.sql.adaptive.enabled", "false")
+    other.conf.set("spark.sql.shuffle.partitions", "5")
+    reordered = term_records(other, dict(reversed(bags.items())))
+    assert rows_of(nearest_records(term_records(spark, bags), 4, None)) == rows_of(nearest_records(reordered, 4, None))
+
+
 def test_keys_can_be_text(spark):
     bags = {f"key-{key}": bag for key, bag in common_word_bags(120).items()}
     found = cluster_records(TokenIndex(term_records(spark, bags)), 0.85).select("id", "cluster_id")

@@ -21,3 +21,8 @@ def by_chance(choices: Sequence, key: str, purpose: str) -> Column:
 def random_int(low: int, high: int, key: str, purpose: str) -> Column:
     """A random whole number from ``low`` to ``high``, both included."""
     return F.expr(f"int({low} + pmod(xxhash64({key}, {purpose!r}), {high - low + 1}))")
+
+
+def in_sample(key: str, share: float) -> str:
+    """A SQL condition that holds for about this share of the keys, in any row order and partitioning."""
+    return f"abs(xxhash64({key}, 'sample') / pow(2, 63)) <= {share}D"

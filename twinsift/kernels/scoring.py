@@ -9,105 +9,39 @@ import pyarrow as pa
 
 from twinsift.kernels.batches import Batches, even_blocks, joined, values, whole_groups
 from twinsift.kernels.cosines import sparse_cosines
-from twinsift.kernels.graphs import roots
+from twinsift.kernels.keep import SCORE_PARTS, Block, Found, Keep, best, combined, in_parts, reaches
 
 # A row's side in its tile. BOTH rows meet each other; LEFT rows meet RIGHT rows.
 BOTH, LEFT, RIGHT = 0, 1, 2
 MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 160, 1024
-# Scores are whole numbers of this many parts, which is rounding to nine decimals.
-SCORE_PARTS = 1e9
 # Slack on pruning bounds, far above the rounding error of their 32-bit sums.
 MASS_TOLERANCE = 1e-5
 
 Cosines = Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
-Found = tuple[np.ndarray, np.ndarray, np.ndarray]
-# Given a block's cosines, its matches, the rows on its two axes and all ids: left rows, right rows, cosines.
-Keep = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray], Found]
-
-
-def every_pair(cosines, matches, lefts, rights, ids) -> Found:
-    at = np.flatnonzero(matches)
-    return lefts[at // len(rights)], rights[at % len(rights)], cosines.flat[at]
-
-
-def best_of_left(count: int) -> Keep:
-    """Keep each left row's ``count`` best matches in a block, ties to the smaller id."""
-
-    def keep(cosines, matches, lefts, rights, ids) -> Found:
-        crowded = np.flatnonzero(matches.sum(axis=1, dtype=np.int32) > count)
-        if len(crowded):
-            # Rounded scores are whole numbers, so a fraction taken off for the id only breaks ties.
-            rank = _in_parts(cosines if len(crowded) == len(lefts) else cosines[crowded])
-            rank -= np.argsort(np.argsort(ids[rights])) / len(rights)
-            np.copyto(rank, -np.inf, where=~matches[crowded])
-            matches = matches.copy()
-            matches[crowded] = False
-            for _ in range(count):
-                best = rank.argmax(axis=1)
-                matches[crowded, best] = True
-                rank[np.arange(len(crowded)), best] = -np.inf
-        return every_pair(cosines, matches, lefts, rights, ids)
-
-    return keep
-
-
-def best_of_each(count: int) -> Keep:
-    """Keep the best matches of the rows on both axes, each with the row that it belongs to on the left."""
-    one_way = best_of_left(count)
-
-    def keep(cosines, matches, lefts, rights, ids) -> Found:
-        ways = one_way(cosines, matches, lefts, rights, ids), one_way(cosines.T, matches.T, rights, lefts, ids)
-        return tuple(map(np.concatenate, zip(*ways)))
-
-    return keep
-
-
-def spanning_links(thresholds: Sequence[float]) -> Keep:
-    """Keep per threshold just enough links to connect the same rows as all matches do.
-
-    A link carries the threshold in place of a score, and its ends need not match directly.
-    """
-
-    def keep(cosines, matches, lefts, rights, ids) -> Found:
-        one, other, found = every_pair(cosines, matches, lefts, rights, ids)
-        scores, rows = _in_parts(found) / SCORE_PARTS, np.arange(len(ids))
-        links = []
-        for threshold in sorted(thresholds, reverse=True):
-            reached = scores >= threshold
-            root = roots(len(ids), one[reached], other[reached])
-            linked = rows[root != rows]
-            links.append((root[linked], linked, np.full(len(linked), threshold)))
-            one, other, scores = root[one[~reached]], root[other[~reached]], scores[~reached]
-        return tuple(map(np.concatenate, zip(*links)))
-
-    return keep
 
 
 def score_tiles(batches: Batches, cosines: Cosines, threshold: float, keep: Keep, carry: Sequence[str]) -> Batches:
     """Find the matches in each tile. Rows arrive sorted by tile, side and falling ``reach``."""
     for tiles in whole_groups(batches, "tile"):
-        ids = values(tiles, "id")
         found: list[Found] = []
         for lefts, rights, meet in _blocks(tiles, max(threshold, 0) ** 2):
-            block = cosines(tiles.take(lefts), tiles.take(rights))
-            found.append(keep(block, meet & (block >= threshold - 0.5 / SCORE_PARTS), lefts, rights, ids))
-            if sum(len(scores) for _, _, scores in found) >= MAX_BLOCK_ROWS:
-                yield _pairs(tiles, found, carry)
+            scores = cosines(tiles.take(lefts), tiles.take(rights))
+            found.append(keep(Block(tiles, lefts, rights, scores, meet & reaches(scores, threshold))))
+            if sum(len(part["left"]) for part in found) >= MAX_BLOCK_ROWS:
+                yield _pairs(tiles, combined(found), carry)
                 found = []
         if found:
-            yield _pairs(tiles, found, carry)
+            yield _pairs(tiles, combined(found), carry)
 
 
 def score_windows(batches: Batches, window_rows: int, landmarks: pa.Table, count: int) -> Batches:
     """Give each row its best neighbours among the rows sorted next to it and the landmarks."""
-    keep = best_of_left(count)
     for window in even_blocks(batches, window_rows):
         rows = joined([window, *landmarks.cast(window.schema).to_batches()])
-        ids = values(rows, "id")
-        rights = np.unique(ids, return_index=True)[1]
-        block = sparse_cosines(window, rows.take(rights))
-        found = keep(block, np.ones(block.shape, bool), np.arange(window.num_rows), rights, ids)
-        yield _pairs(rows, [found], ["id"])
+        rights = np.unique(values(rows, "id"), return_index=True)[1]
+        scores = sparse_cosines(window, rows.take(rights))
+        block = Block(rows, np.arange(window.num_rows), rights, scores, np.ones(scores.shape, bool))
+        yield _pairs(rows, best(count)(block), ["id"])
 
 
 def _blocks(tiles: pa.RecordBatch, needed_reach: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -136,15 +70,8 @@ def _blocks(tiles: pa.RecordBatch, needed_reach: float) -> Iterator[tuple[np.nda
             yield lefts, rights, (rights >= first[lefts, None]) & (rights < end[lefts, None])
 
 
-def _in_parts(cosines: np.ndarray) -> np.ndarray:
-    """Round half up. The small extra keeps an exact half from falling short through floating-point error."""
-    parts = np.multiply(cosines, SCORE_PARTS, order="C")
-    parts += 0.5 + 1e-6
-    return np.floor(parts, out=parts)
-
-
-def _pairs(rows: pa.RecordBatch, found: Sequence[Found], carry: Sequence[str]) -> pa.RecordBatch:
-    lefts, rights, cosines = map(np.concatenate, zip(*found))
-    sides = {"left": lefts, "right": rights}
-    columns = {f"{side}_{name}": rows.column(name).take(at) for side, at in sides.items() for name in carry}
-    return pa.record_batch(columns | {"score": _in_parts(cosines) / SCORE_PARTS})
+def _pairs(rows: pa.RecordBatch, found: Found, carry: Sequence[str]) -> pa.RecordBatch:
+    """Replace the row numbers by the rows' carried columns, and round the scores."""
+    sides = {side: found.pop(side) for side in ("left", "right")}
+    carried = {f"{side}_{name}": rows.column(name).take(at) for side, at in sides.items() for name in carry}
+    return pa.record_batch(carried | found | {"score": in_parts(found["score"]) / SCORE_PARTS})

@@ -3,30 +3,62 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.kernels.scoring import spanning_links
+from twinsift.kernels.keep import spanning_links
+from twinsift.kernels.scoring import BOTH, LEFT, RIGHT
 from twinsift.operators.components import components_of_stored, connected_components
 from twinsift.operators.frames import both_directions
 from twinsift.operators.graphs import Graph, covered_nodes
 from twinsift.operators.skew import lookup
+from twinsift.operators.tiles import tiled
 from twinsift.operators.token_index import TokenIndex
-from twinsift.scratch import counted
+from twinsift.scratch import counted, materialize
+
+# A bucket whose grid of tiles is higher than this is not scored in full straight away.
+HUGE_GRID = 3
 
 
 def group_components(index: TokenIndex, threshold: float) -> DataFrame:
-    """``group_id`` and ``component`` for the groups that match another group."""
-    links = index.pairs(threshold, spanning_links([threshold]))
-    return connected_components(links).withColumnRenamed("id", "group_id")
+    """``group_id`` and ``component`` for the groups that match another group.
+
+    A huge bucket that no split could thin out mostly holds near copies of one record. Its rows are
+    first scored against one slice of it, which already connects those. Only the rows left outside
+    the bucket's main component are then scored against all the others.
+    """
+    join, keep = index.join(threshold), spanning_links([threshold])
+    if join.largest_grid <= HUGE_GRID:
+        return connected_components(join.pairs(keep)).withColumnRenamed("id", "group_id")
+
+    first_look = replace(join, tiles=join.tiles.where(f"grid_row = 0 OR grid_height <= {HUGE_GRID}"))
+    labels = materialize(connected_components(first_look.pairs(keep)))
+    # The first row of a grid holds every posting once, apart from the repeats of its own slice on the left.
+    huge = join.tiles.where(f"grid_height > {HUGE_GRID} AND grid_row = 0 AND side != {LEFT}")
+    unsettled = _outside_main_components(huge.drop("tile", "grid_row", "grid_height"), labels)
+    links = replace(join, tiles=tiled(unsettled)).pairs(keep).select("left_id", "right_id")
+    return connected_components(links.union(labels)).withColumnRenamed("id", "group_id")
+
+
+def _outside_main_components(postings: DataFrame, labels: DataFrame) -> DataFrame:
+    """Arrange postings so that all of a bucket meet, except two of its largest component."""
+    postings = materialize(postings.join(labels, "id", "left"))
+    sizes = postings.where("component IS NOT NULL").groupBy("bucket", "component").count()
+    mains, bucket_count = counted(sizes.groupBy("bucket").agg(F.max_by("component", "count").alias("main")))
+    postings = lookup(postings, mains, "bucket", "left", table_rows=bucket_count)
+    is_inside = F.expr("(component = main) IS TRUE")
+    outside_with_inside = postings.withColumn("side", F.when(is_inside, RIGHT).otherwise(LEFT))
+    own_bucket = {"side": F.lit(BOTH), "bucket": F.xxhash64("bucket", F.lit("outside"))}
+    return outside_with_inside.union(postings.where(~is_inside).withColumns(own_bucket))
 
 
 def cluster_records(index: TokenIndex, threshold: float) -> DataFrame:
     """Every record of the index with its ``cluster_id``."""
     members = index.copies.members(group_components(index, threshold))
     return members.selectExpr(
-        "* EXCEPT (component)", "if(size(terms) = 0, id, coalesce(component, group_id)) AS cluster_id"
+        "* EXCEPT (component)", "if(has_terms, coalesce(component, group_id), id) AS cluster_id"
     )
 
 
@@ -58,8 +90,8 @@ def cluster_around_centers(index: TokenIndex, threshold: float) -> DataFrame:
     )
     return index.copies.members(best).selectExpr(
         "id",
-        "if(size(terms) = 0, id, coalesce(center, group_id)) AS center_id",
-        "coalesce(score, if(id > group_id AND size(terms) > 0, 1D, NULL)) AS center_score",
+        "if(has_terms, coalesce(center, group_id), id) AS center_id",
+        "coalesce(score, if(id > group_id AND has_terms, 1D, NULL)) AS center_score",
     )
 
 
@@ -88,7 +120,7 @@ def cluster_statistics(index: TokenIndex, thresholds: Sequence[float]) -> DataFr
         )
     )
     unlinked = (
-        index.copies.groups.selectExpr("copies", "if(size(terms) = 0, 1, copies) AS size")
+        index.copies.groups.selectExpr("copies", "if(has_terms, copies, 1) AS size")
         .selectExpr(
             "sum(copies DIV size) AS cluster_count",
             "sum(if(size = 1, copies, 0)) AS lone_records",

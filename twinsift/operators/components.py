@@ -19,7 +19,7 @@ from twinsift.kernels.graphs import label_components
 from twinsift.operators.frames import both_directions, id_type, smaller_id_first
 from twinsift.operators.skew import lookup
 from twinsift.scratch import counted, materialize, measured
-from twinsift.session import TASK_ROWS
+from twinsift.session import TASK_EDGES
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def components_of_stored(edges: DataFrame, edge_count: int) -> DataFrame:
     edges = edges.select("left_id", "right_id")
     node_bound = 2 * edge_count
     contractions = []
-    while edge_count > TASK_ROWS.of(edges.sparkSession):
+    while edge_count > TASK_EDGES.of(edges.sparkSession):
         hubs, degree = _choose_hubs(edges, seed=len(contractions))
         contractions.append((hubs, degree))
         edges, edge_count = counted(merge_nodes(edges, hubs, degree).distinct())

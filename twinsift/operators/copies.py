@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.keys import fingerprint
 from twinsift.operators.frames import first_per_key, prefixed
-from twinsift.operators.skew import lookup
+from twinsift.operators.skew import salted_join
 from twinsift.scratch import measured
-from twinsift.session import TILE_ROWS
+from twinsift.session import HOT_KEY_ROWS, TILE_ROWS, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,10 @@ class Copies:
         groups = self.groups.selectExpr("fingerprint", "id AS group_id", "copies", *content)
         if per_group is not None:
             groups = groups.join(per_group, ["group_id", *content], "left").drop(*content)
-        return lookup(self.records, groups, "fingerprint", rows_per_key=self.largest).drop("fingerprint")
+        if self.largest <= HOT_KEY_ROWS.of(self.groups.sparkSession):
+            return self.records.join(groups, "fingerprint").drop("fingerprint")
+        sizes = self.groups.select("fingerprint", "copies")
+        return salted_join(self.records, groups, "fingerprint", "inner", sizes).drop("fingerprint")
 
     def first_members(self, n: int, columns: Sequence[str] = ()) -> DataFrame:
         """The ``n`` smallest ids of every group: the only members that can win a tie for ``n`` places."""
@@ -75,7 +78,7 @@ class Copies:
             blocks = blocks.join(prefixed(slices, side), f"{side}_id")
             if self.largest > slice_rows:
                 parts = [name for name in blocks.columns if name.endswith(("_id", "_part"))]
-                blocks = blocks.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *parts)
+                blocks = blocks.repartition(shuffle_partitions(spark), *parts)
         return (
             blocks.withColumn("one", F.explode("left_members"))
             .withColumn("other", F.explode("right_members"))

@@ -18,7 +18,7 @@ from twinsift.operators.components import components_of_stored, merge_nodes, per
 from twinsift.operators.frames import both_directions, id_type, smaller_id_first, union_all
 from twinsift.operators.skew import lookup, with_both_records
 from twinsift.scratch import counted, materialize, measured
-from twinsift.session import TASK_ROWS
+from twinsift.session import TASK_EDGES
 
 
 @dataclass(frozen=True)
@@ -42,14 +42,14 @@ class Graph:
         return cls(edges, labels, found["largest"] or 0)
 
     @property
-    def task_rows(self) -> int:
-        return TASK_ROWS.of(self.edges.sparkSession)
+    def task_edges(self) -> int:
+        return TASK_EDGES.of(self.edges.sparkSession)
 
     def small_part(self) -> DataFrame:
-        return self.edges.where(f"component_edges <= {self.task_rows}")
+        return self.edges.where(f"component_edges <= {self.task_edges}")
 
     def large_part(self) -> DataFrame | None:
-        return self.edges.where(f"component_edges > {self.task_rows}") if self.largest > self.task_rows else None
+        return self.edges.where(f"component_edges > {self.task_edges}") if self.largest > self.task_edges else None
 
     @property
     def node_type(self) -> str:
@@ -65,7 +65,7 @@ def covered_nodes(graph: Graph) -> DataFrame:
     schema = f"id {graph.node_type}"
     covered = [per_component(graph.small_part(), cover_greedily, schema)]
     while (large := graph.large_part()) is not None:
-        share = graph.task_rows / graph.largest
+        share = graph.task_edges / graph.largest
         accuracy = max(10_000, round(4 / share))
         cuts = large.groupBy("component").agg(F.percentile_approx("right_id", share, accuracy).alias("cut"))
         large = materialize(lookup(large, cuts, "component"))

@@ -8,42 +8,53 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinsift.kernels.scoring import best_of_each, best_of_left
+from twinsift.kernels.keep import among_smaller_ids, best, both_ways, first_by, tallies
 from twinsift.operators.copies import Copies
-from twinsift.operators.frames import both_directions, first_per_key
 from twinsift.operators.skew import lookup
 from twinsift.operators.token_index import TokenIndex, token_groups
-from twinsift.scratch import counted
+from twinsift.scratch import measured
 
 
-def partner_counts(index: TokenIndex, threshold: float) -> DataFrame:
-    """Directed pairs of groups, with the number of ``partners`` that each left member has on the right."""
-    pairs = both_directions(index.pairs(threshold, carry=["copies"])).unionByName(index.own_pairs(["copies"]))
-    return pairs.selectExpr("*", "right_copies - int(left_id = right_id) AS partners")
+def match_counts_by_threshold(index: TokenIndex, thresholds: Sequence[float]) -> DataFrame:
+    """Per ``threshold`` and group with a match: ``group_id``, ``member_count`` and each member's ``match_count``."""
+    join = index.join(min(thresholds))
+    outside = join.pairs(both_ways(tallies(thresholds)), ["copies"], "score double, partners bigint")
+    inside = index.own_pairs(["copies"]).withColumns(
+        {"score": F.explode(F.lit(list(thresholds))), "partners": F.expr("left_copies - 1")}
+    )
+    return (
+        outside.unionByName(inside)
+        .groupBy(F.expr("score AS threshold"), F.expr("left_id AS group_id"), F.expr("left_copies AS member_count"))
+        .agg(F.sum("partners").alias("match_count"))
+    )
 
 
 def match_counts(index: TokenIndex, threshold: float) -> DataFrame:
-    """Per group with a match: ``group_id``, its ``member_count`` and the ``match_count`` of each member."""
+    return match_counts_by_threshold(index, [threshold]).drop("threshold")
+
+
+def best_earlier_matches(index: TokenIndex, threshold: float) -> DataFrame:
+    """Per group that matches a group of smaller id: ``group_id``, the best such ``earlier_id``, and ``score``."""
     return (
-        partner_counts(index, threshold)
+        index.pairs(threshold, both_ways(among_smaller_ids(best(1))))
         .groupBy(F.expr("left_id AS group_id"))
-        .agg(F.expr("max(left_copies) AS member_count"), F.expr("sum(partners) AS match_count"))
+        .agg(F.expr("min_by(right_id, struct(-score, right_id)) AS earlier_id"), F.max("score").alias("score"))
     )
 
 
 def earliest_matches(index: TokenIndex, threshold: float, among: str | None = None) -> DataFrame:
     """Every record with ``duplicate_of``, its smallest match below its own id, and their ``score``."""
-    pairs = index.pairs_from(among, threshold) if among else index.pairs(threshold)
+    keep = both_ways(first_by("id"))
+    pairs = index.pairs_from(among, threshold, keep) if among else index.pairs(threshold, keep)
     earliest = (
-        pairs.where("left_id != right_id")
-        .selectExpr("greatest(left_id, right_id) AS group_id", "least(left_id, right_id) AS earlier_id", "score")
-        .groupBy("group_id")
-        .agg(F.expr("min(earlier_id) AS earlier_id"), F.expr("min_by(score, earlier_id) AS earlier_score"))
+        pairs.where("right_id < left_id")
+        .groupBy(F.expr("left_id AS group_id"))
+        .agg(F.expr("min(right_id) AS earlier_id"), F.expr("min_by(score, right_id) AS earlier_score"))
     )
-    is_copy = "id > group_id AND size(terms) > 0"
+    is_copy = "id > group_id AND has_terms"
     return index.copies.members(earliest).selectExpr(
         "* EXCEPT (earlier_id, earlier_score)",
         f"coalesce(earlier_id, if({is_copy}, group_id, NULL)) AS duplicate_of",
@@ -59,11 +70,13 @@ def result_lists(found: DataFrame, targets: Copies, length: int, show: Sequence[
     found several times. The searches have cut each group's pairs per block, so no left id is hot.
     """
     once = found.repartition("left_id").groupBy("left_id", "right_id").agg(F.max("score").alias("score"))
-    best, best_count = counted(first_per_key(once, ["left_id"], [F.desc("score"), "right_id"], length))
+    place = F.row_number().over(Window.partitionBy("left_id").orderBy(F.desc("score"), "right_id"))
+    leading = once.withColumn("place", place).where(f"place <= {length}")
+    leading, sizes = measured(leading, lists=F.expr("count_if(place = 1)"))
     members = targets.first_members(length, show).withColumnRenamed("group_id", "right_id")
     entry = f"struct(-score AS place, {', '.join(['id', 'score', *show])})"
     return (
-        lookup(best, members, "right_id", rows_per_key=best_count)
+        lookup(leading, members, "right_id", rows_per_key=sizes["lists"])
         .groupBy(F.expr("left_id AS group_id"))
         .agg(F.expr(f"slice(sort_array(collect_list({entry})), 1, {length}) AS results"))
     )
@@ -73,9 +86,9 @@ def best_matches(index: TokenIndex, threshold: float, length: int, among: str |
     """Every record of the index with ``results``, its best other records at or above the threshold."""
     room = length + 1
     if among:
-        found = index.pairs_from(among, threshold, best_of_each(room))
+        found = index.pairs_from(among, threshold, both_ways(best(room)))
     else:
-        found = index.pairs(threshold, best_of_each(room)).unionByName(index.own_pairs())
+        found = index.pairs(threshold, both_ways(best(room))).unionByName(index.own_pairs())
     return _without(index.copies.members(result_lists(found, index.copies, room)), "id", length)
 
 
@@ -88,7 +101,7 @@ def search(
     """
     groups = token_groups(queries)
     room = length + bool(other_than)
-    found = index.pairs_with(groups, threshold, best_of_left(room))
+    found = index.pairs_with(groups, threshold, best(room))
     return _without(groups.members(result_lists(found, index.copies, room)), other_than or "NULL", length)
 
 

@@ -3,7 +3,7 @@
 Above a chosen score the search is exact. Below it, an exact answer would take a comparison of all
 with all, so the remaining places go to the best records that sort close by in any of several
 orderings. That part costs the same per record at any table size, apart from a slowly growing number
-of orderings. All scores are true scores.
+of orderings. All scores are true scores, and the same records always give the same candidates.
 """
 
 from __future__ import annotations
@@ -16,13 +16,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinsift.entities import require_num_results
-from twinsift.kernels.scoring import best_of_each, score_windows
+from twinsift.kernels.keep import best, both_ways
+from twinsift.kernels.scoring import score_windows
 from twinsift.operators.copies import Copies
+from twinsift.operators.frames import union_all
 from twinsift.operators.matches import result_lists
+from twinsift.operators.numbering import with_row_number
 from twinsift.operators.prefix_join import prefix_join
 from twinsift.operators.term_vectors import TermOrder, TermVectors
 from twinsift.operators.tiles import pair_schema
 from twinsift.operators.token_index import token_groups
+from twinsift.parallel import together
 
 WINDOW_ROWS = 512
 BASE_ORDERINGS = 4
@@ -44,10 +48,10 @@ def nearest_records(
     groups = token_groups(records)
     extra_orderings = math.ceil(math.log(max(groups.count / BASE_ORDERING_ROWS, 1), 4))
     vectors = TermOrder.learn(groups).vectors(groups, BASE_ORDERINGS + extra_orderings)
-    found = _sorted_neighbours(vectors, num_results)
+    searches = [lambda: _sorted_neighbours(vectors, num_results)]
     if exact_from is not None:
-        found = found.unionByName(prefix_join(vectors, exact_from).pairs(best_of_each(num_results)))
-    return candidates(found, groups, num_results, show)
+        searches.append(lambda: prefix_join(vectors, exact_from).pairs(both_ways(best(num_results))))
+    return candidates(union_all(together(records.sparkSession, *searches)), groups, num_results, show)
 
 
 def candidates(found: DataFrame, copies: Copies, num_results: int, show: Sequence[str] = ()) -> DataFrame:
@@ -71,14 +75,23 @@ def candidates(found: DataFrame, copies: Copies, num_results: int, show: Sequenc
 
 
 def _sorted_neighbours(vectors: TermVectors, count: int) -> DataFrame:
-    """Each vector's best neighbours within its windows. Sorting by range keeps the tasks even under skew."""
-    landmarks = vectors.rows.sparkSession.sparkContext.broadcast(_landmarks(vectors, count))
+    """Each vector's best neighbours within its windows.
+
+    Windows are cut by global position. That keeps them equally large under any skew, and makes them
+    depend on the data alone, not on its partitioning.
+    """
+    spark = vectors.rows.sparkSession
     window_rows = max(WINDOW_ROWS, 4 * count)
-    order = ["ordering", "sort_key", "id"]
+    keys = vectors.rows.selectExpr("posexplode(sort_keys) AS (ordering, sort_key)", "id")
+    positions, landmarks = together(
+        spark,
+        lambda: with_row_number(keys, keys.columns, "position", keep=["id"]),
+        lambda: spark.sparkContext.broadcast(_landmarks(vectors, count)),
+    )
     return (
-        vectors.rows.selectExpr("posexplode(sort_keys) AS (ordering, sort_key)", "id", "terms", "weights")
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        positions.join(vectors.rows, "id")
+        .repartition(F.expr(f"(position - 1) DIV {window_rows}"))
+        .sortWithinPartitions("position")
         .select("id", "terms", "weights")
         .mapInArrow(
             lambda batches: score_windows(batches, window_rows, landmarks.value, count),
@@ -102,7 +115,7 @@ def _landmarks(vectors: TermVectors, count: int) -> pa.Table:
 
 def _typical_ids(vectors: TermVectors) -> DataFrame:
     """The texts made most of common words, shared out over kinds of text by their heaviest term."""
-    texts = vectors.rows.where("size(terms) > 0").selectExpr(
+    texts = vectors.rows.where("has_terms").selectExpr(
         "id", "common_mass", "element_at(terms, int(array_position(weights, array_max(weights)))) AS kind"
     )
     place = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("common_mass"), "id"))

@@ -13,12 +13,12 @@ from twinsift.scratch import materialize
 PLACE_MASK = 2**33 - 1
 
 
-def _ordered_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Rows with the number of their range and their place in it; stored, as range bounds are sampled."""
+def ordered_ranges(rows: DataFrame, order: Sequence[Column | str], keep: Sequence[str] = ("*",)) -> DataFrame:
+    """Sort rows into ranges, adding ``_range`` and their ``_place`` in it. Stored, as range bounds are sampled."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return materialize(
         ranged.selectExpr(
-            "*", "spark_partition_id() AS _range", f"monotonically_increasing_id() & {PLACE_MASK} AS _place"
+            *keep, "spark_partition_id() AS _range", f"monotonically_increasing_id() & {PLACE_MASK} AS _place"
         )
     )
 
@@ -33,16 +33,17 @@ def _with_offsets(ranges: DataFrame, weight: str) -> DataFrame:
     return ranges.join(F.broadcast(offsets), "_range")
 
 
-def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows 1, 2, 3 and so on in the given order, which should have no ties."""
-    numbered = _with_offsets(_ordered_ranges(rows, order), "1")
-    return numbered.select(*rows.columns, F.expr("_offset + _place + 1").alias(name))
+def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Number all rows 1, 2, 3 and so on in an order without ties. ``keep`` narrows the columns that stay."""
+    keep = keep or rows.columns
+    numbered = _with_offsets(ordered_ranges(rows, order, keep), "1")
+    return numbered.select(*keep, F.expr("_offset + _place + 1").alias(name))
 
 
 def with_running_total(rows: DataFrame, order: Sequence[Column | str], weight: str, name: str) -> DataFrame:
     """Add the sum of ``weight`` over all rows up to and including each one."""
     so_far = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-    ranges = _with_offsets(_ordered_ranges(rows, order), weight)
+    ranges = _with_offsets(ordered_ranges(rows, order), weight)
     return ranges.select(*rows.columns, (F.col("_offset") + F.sum(weight).over(so_far)).alias(name))
 
 

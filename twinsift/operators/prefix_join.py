@@ -15,7 +15,7 @@ can be aggregated in the scoring stage without first being shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 
 from twinsift.entities import require_threshold
 from twinsift.kernels.cosines import sparse_cosines
-from twinsift.kernels.scoring import BOTH, LEFT, MASS_TOLERANCE, RIGHT, Keep, every_pair
+from twinsift.kernels.keep import Keep, every_pair
+from twinsift.kernels.scoring import BOTH, LEFT, MASS_TOLERANCE, RIGHT
 from twinsift.operators.frames import union_all
 from twinsift.operators.skew import lookup
 from twinsift.operators.term_vectors import TermVectors
-from twinsift.operators.tiles import assign_tiles, matches_in_tiles, only_crowded, side_counts
+from twinsift.operators.tiles import SCORE, CrowdedBuckets, assign_tiles, matches_in_tiles, side_counts
 from twinsift.scratch import counted, materialize
 from twinsift.session import BROADCAST_ROWS, TILE_ROWS
 
@@ -35,6 +36,8 @@ from twinsift.session import BROADCAST_ROWS, TILE_ROWS
 UNMEASURED_TILES = 8
 # After this many splits a crowded bucket is tiled as it is.
 MAX_SPLITS = 5
+# A split must bring a bucket's cost down to this share.
+MOST_COST_AFTER_SPLIT = 0.9
 # Shuffling a posting costs about as much as scoring it against this share of a tile.
 SHUFFLE_COST_IN_TILES = 0.4
 
@@ -43,12 +46,13 @@ SHUFFLE_COST_IN_TILES = 0.4
 class PrefixJoin:
     """A join whose buckets have been measured and cut. It can be scored in several ways."""
 
-    tiles: DataFrame
     threshold: float
+    tiles: DataFrame
+    largest_grid: int = 1
 
-    def pairs(self, keep: Keep = every_pair, carry: Sequence[str] = ()) -> DataFrame:
+    def pairs(self, keep: Keep = every_pair, carry: Sequence[str] = (), values: str = SCORE) -> DataFrame:
         vector_columns = ["terms", "weights", "path", "next_term"]
-        return matches_in_tiles(self.tiles, vector_columns, sparse_cosines, self.threshold, keep, carry)
+        return matches_in_tiles(self.tiles, vector_columns, sparse_cosines, self.threshold, keep, carry, values)
 
 
 def prefix_join(
@@ -73,10 +77,10 @@ def prefix_join(
         postings[RIGHT] = postings[RIGHT].join(asked, "bucket", "left_semi")
 
     if max(source.count for source in sides.values()) <= UNMEASURED_TILES * TILE_ROWS.of(spark):
-        tiles = assign_tiles(union_all(postings.values()), None, 0)
-    else:
-        tiles = _split_and_tile(union_all(postings.values()), needed)
-    return PrefixJoin(tiles, threshold)
+        return PrefixJoin(threshold, assign_tiles(union_all(postings.values()), CrowdedBuckets()))
+    levels = list(_split_while_it_pays(union_all(postings.values()), needed))
+    tiles = union_all(assign_tiles(rows, crowded) for rows, crowded in levels)
+    return PrefixJoin(threshold, tiles, max(crowded.largest_grid for _, crowded in levels))
 
 
 def _unsplit(vectors: DataFrame, side: int, scope: Sequence[str]) -> DataFrame:
@@ -85,7 +89,7 @@ def _unsplit(vectors: DataFrame, side: int, scope: Sequence[str]) -> DataFrame:
     ``path`` holds the places of the terms that name the bucket, ``held`` their squared length, and
     ``next_term`` the first place after them.
     """
-    return vectors.where("size(terms) > 0").selectExpr(
+    return vectors.where("has_terms").selectExpr(
         "*",
         f"{side} AS side",
         "0L AS parent",
@@ -132,27 +136,28 @@ def _bucket_costs(postings: DataFrame, needed: float) -> DataFrame:
     return sums.selectExpr("parent", "bucket", "left_rows", "right_rows", cost)
 
 
-def _split_and_tile(postings: DataFrame, needed: float) -> DataFrame:
-    """Split crowded buckets level by level for as long as it pays, and assign tiles to all postings."""
-    finished = []
-    crowded, crowded_count = counted(only_crowded(_bucket_costs(postings, needed)))
-    while crowded_count and len(finished) < MAX_SPLITS:
-        children = _split(lookup(postings, crowded, "bucket", "left_semi", table_rows=crowded_count), needed)
+def _split_while_it_pays(postings: DataFrame, needed: float) -> Iterator[tuple[DataFrame, CrowdedBuckets]]:
+    """Split crowded buckets level by level. Yields the postings that stay at a level, and its crowded buckets."""
+    crowded = CrowdedBuckets.among(_bucket_costs(postings, needed))
+    for _ in range(MAX_SPLITS):
+        if not crowded.count:
+            break
+        children = _split(lookup(postings, crowded.rows, "bucket", "left_semi", table_rows=crowded.count), needed)
         child_costs = materialize(_bucket_costs(children, needed))
         cheaper, cheaper_count = counted(
             child_costs.groupBy(F.col("parent").alias("bucket"))
             .agg(F.sum("cost").alias("split_cost"))
-            .join(crowded, "bucket")
-            .where("split_cost < 0.9 * cost")
+            .join(crowded.rows, "bucket")
+            .where(f"split_cost < {MOST_COST_AFTER_SPLIT} * cost")
             .select("bucket")
         )
         if not cheaper_count:
             break
         unsplit = lookup(postings, cheaper, "bucket", "left_anti", table_rows=cheaper_count)
-        finished.append(assign_tiles(unsplit, crowded, crowded_count))
+        yield unsplit, CrowdedBuckets.among(crowded.rows.join(cheaper, "bucket", "left_anti"))
         postings, child_costs = (
             lookup(rows, cheaper.toDF("parent"), "parent", "left_semi", table_rows=cheaper_count)
             for rows in (children, child_costs)
         )
-        crowded, crowded_count = counted(only_crowded(child_costs))
-    return union_all([*finished, assign_tiles(postings, crowded, crowded_count)])
+        crowded = CrowdedBuckets.among(child_costs)
+    yield postings, crowded

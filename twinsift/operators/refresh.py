@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinsift.kernels.scoring import MASS_TOLERANCE, spanning_links
+from twinsift.kernels.keep import spanning_links
+from twinsift.kernels.scoring import MASS_TOLERANCE
 from twinsift.operators.components import connected_components
 from twinsift.operators.frames import prefixed
 from twinsift.operators.matches import best_matches, earliest_matches
@@ -84,7 +85,7 @@ def refreshed_clusters(stored: DataFrame, current: DataFrame, changed: DataFrame
     node = "if(is_stale, id, cluster_id)"
     index = _stale_index(current, stored, stale, threshold, f"min({node}) AS node")
     records = index.copies.members(index.copies.groups.selectExpr("id AS group_id", "node AS group_node"))
-    within = records.where("size(terms) > 0").selectExpr("group_node AS left_id", f"{node} AS right_id")
+    within = records.where("has_terms").selectExpr("group_node AS left_id", f"{node} AS right_id")
     across = index.pairs_from("has_stale", threshold, spanning_links([threshold]), ["node"])
     links = within.union(across.select("left_node", "right_node")).where("left_id != right_id")
     moves, move_count = counted(connected_components(links).where("id != component"))

@@ -8,22 +8,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinsift.functions.keys import fingerprint
+from twinsift.operators.numbering import ordered_ranges
 from twinsift.scratch import materialize
+from twinsift.session import HOT_KEY_ROWS
 
 
 def close_followers(rows: DataFrame, series: Sequence[str], max_days: int) -> DataFrame:
     """The rows dated at most ``max_days`` after the row before them, ordered by ``day`` and ``id``.
 
-    Adds ``previous_id``, ``days_apart`` and ``first_id``, the row that opened the run. Rows are
-    sorted into ranges, and a *chunk* is one series on one day within one range. Only the first row
-    of each chunk goes through a window over the whole series, so that window is bounded by the
-    number of days plus the number of ranges.
+    Adds ``previous_id``, ``days_apart`` and ``first_id``, the row that opened the run. Sorted rows
+    are cut into parts of bounded size, and a *chunk* is one series on one day within one part. Only
+    the first row of each chunk goes through a window over the whole series, so that window is
+    bounded by the number of days plus the number of parts.
     """
-    order = ["series", "day", "id"]
-    ranged = rows.withColumn("series", fingerprint(series)).repartitionByRange(*order)
-    ranged = materialize(ranged.withColumn("part", F.spark_partition_id()))
+    ranged = ordered_ranges(rows.withColumn("series", fingerprint(series)), ["series", "day", "id"])
+    ranged = ranged.withColumn("part", F.expr(f"_place DIV {HOT_KEY_ROWS.of(rows.sparkSession)}"))
 
-    in_chunk = Window.partitionBy("series", "day", "part").orderBy("id")
+    in_chunk = Window.partitionBy("series", "day", "_range", "part").orderBy("id")
     whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     chunked = ranged.withColumns(
         {

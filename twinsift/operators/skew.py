@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from twinsift.functions.text import quoted
 from twinsift.operators.frames import prefixed
 from twinsift.scratch import counted
-from twinsift.session import BROADCAST_ROWS, TASK_ROWS
+from twinsift.session import BROADCAST_ROWS, HOT_KEY_ROWS, shuffle_partitions
 
 # Salting covers this many of the hottest keys. Any further key holds under 1/100,000 of the rows.
 MAX_SALTED_KEYS = 100_000
+# With this many salts per shuffle partition, a key is spread about as evenly as it can be.
+MAX_SALTS_PER_PARTITION = 8
 
 
 def lookup(
@@ -24,29 +26,37 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, to ``table``.
 
-    Callers pass the bounds that they have already counted. A small ``table_rows`` allows a broadcast
-    and a small ``rows_per_key`` a plain join. Otherwise the keys are counted, and each hot key,
-    null included, is salted over as many tasks as it needs.
+    Callers pass the upper bounds that they have already counted. A small ``table_rows`` allows a
+    broadcast and a small ``rows_per_key`` a plain join. Otherwise the keys are counted and salted.
     """
     spark = rows.sparkSession
-    task_rows = TASK_ROWS.of(spark)
     if table_rows is not None and table_rows <= BROADCAST_ROWS.of(spark):
         return rows.join(F.broadcast(table), on, how)
-    if rows_per_key is not None and rows_per_key <= task_rows:
+    if rows_per_key is not None and rows_per_key <= HOT_KEY_ROWS.of(spark):
         return rows.join(table, on, how)
+    return salted_join(rows, table, on, how, rows.groupBy(quoted(on)).count())
 
-    ways = rows.groupBy(F.col(quoted(on)).alias("_hot_key")).agg(F.expr(f"ceil(count(*) / {task_rows}) AS _ways"))
-    hot, hot_keys = counted(ways.where("_ways > 1"))
+
+def salted_join(rows: DataFrame, table: DataFrame, on: str, how: str, key_counts: DataFrame) -> DataFrame:
+    """Join with every hot key of ``rows``, null included, spread over as many tasks as it needs.
+
+    ``key_counts`` has two columns: a key and its number of rows.
+    """
+    spark = rows.sparkSession
+    hot_rows = HOT_KEY_ROWS.of(spark)
+    hot, hot_keys = counted(key_counts.toDF("_hot_key", "_rows").where(f"_rows > {hot_rows}"))
     if not hot_keys:
         return rows.join(table, on, how)
-    hottest = F.broadcast(hot.orderBy(F.desc("_ways"), "_hot_key").limit(MAX_SALTED_KEYS))
+    hottest = F.broadcast(hot.orderBy(F.desc("_rows"), "_hot_key").limit(MAX_SALTED_KEYS))
+    most_salts = MAX_SALTS_PER_PARTITION * shuffle_partitions(spark)
+    salts = f"if(_rows IS NULL, 1, least(ceil({MAX_SALTS_PER_PARTITION} * _rows / {hot_rows}), {most_salts}))"
 
     def with_salt(side: DataFrame, salt: str) -> DataFrame:
         marked = side.join(hottest, F.expr(f"{quoted(on)} <=> _hot_key"), "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_ways")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_rows")
 
-    salted = with_salt(rows, f"pmod(xxhash64({', '.join(map(quoted, rows.columns))}), coalesce(_ways, 1))")
-    repeated = with_salt(table, "explode(sequence(0, coalesce(_ways, 1) - 1))")
+    salted = with_salt(rows, f"pmod(xxhash64({', '.join(map(quoted, rows.columns))}), {salts})")
+    repeated = with_salt(table, f"explode(sequence(0, {salts} - 1))")
     return salted.join(repeated, [on, "_salt"], how).drop("_salt")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from twinsift.kernels.batches import even_blocks
 from twinsift.kernels.weighing import weigh
 from twinsift.operators.copies import Copies
 from twinsift.scratch import measured
@@ -77,7 +78,8 @@ class TermOrder:
         holders, vector_count = self.holders, self.vector_count
         groups = bags.groups.drop("fingerprint")
         schema = StructType([*groups.drop("terms", "weights").schema, *StructType.fromDDL(VECTOR_COLUMNS)])
-        weighed = groups.mapInArrow(
-            lambda batches: (weigh(batch, holders.value, vector_count, orderings) for batch in batches), schema
-        )
-        return TermVectors.store(weighed)
+
+        def weigh_blocks(batches):
+            return (weigh(block, holders.value, vector_count, orderings) for block in even_blocks(batches, 2048))
+
+        return TermVectors.store(groups.mapInArrow(weigh_blocks, schema))

@@ -8,59 +8,80 @@ grid of tiles that spread over the cluster. No row is left out, and only wanted
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from twinsift.kernels.scoring import BOTH, LEFT, RIGHT, Cosines, Keep, score_tiles
+from twinsift.kernels.keep import Keep
+from twinsift.kernels.scoring import BOTH, LEFT, RIGHT, Cosines, score_tiles
 from twinsift.operators.skew import lookup
-from twinsift.scratch import counted
+from twinsift.scratch import measured
 from twinsift.session import TILE_ROWS
 
+SCORE = "score double"
+
 
 def side_counts() -> list[Column]:
     """Aggregates over postings: the rows on either side."""
     return [F.expr(f"count_if(side != {RIGHT}) AS left_rows"), F.expr(f"count_if(side != {LEFT}) AS right_rows")]
 
 
-def only_crowded(buckets: DataFrame) -> DataFrame:
-    """Of buckets with their side counts, those that exceed one tile."""
-    return buckets.where(f"greatest(left_rows, right_rows) > {TILE_ROWS.of(buckets.sparkSession)}")
-
-
-def assign_tiles(postings: DataFrame, crowded: DataFrame | None, crowded_count: int) -> DataFrame:
-    """Give every posting its ``tile``. One in a crowded bucket goes to a row or column of the grid."""
-    if not crowded_count:
-        return postings.withColumn("tile", F.col("bucket"))
-    tile_rows = TILE_ROWS.of(postings.sparkSession)
-    grids = crowded.selectExpr(
-        "bucket", f"ceil(left_rows / {tile_rows}) AS _height", f"ceil(right_rows / {tile_rows}) AS _width"
-    )
-    own = f"pmod(xxhash64(id), coalesce(if(side = {RIGHT}, _width, _height), 1))"
-    opposite = f"explode(sequence(0, coalesce(if(side = {RIGHT}, _height, _width), 1) - 1))"
+@dataclass(frozen=True)
+class CrowdedBuckets:
+    """The stored ``rows`` of the buckets that exceed one tile, their ``count``, and the longest side of a grid."""
+
+    rows: DataFrame | None = None
+    count: int = 0
+    largest_grid: int = 1
+
+    @classmethod
+    def among(cls, buckets: DataFrame) -> CrowdedBuckets:
+        """Pick them from buckets with their side counts, and add ``grid_height`` and ``grid_width``."""
+        tile_rows = TILE_ROWS.of(buckets.sparkSession)
+        sides = {"grid_height": "left_rows", "grid_width": "right_rows"}
+        grids = buckets.withColumns({name: F.expr(f"ceil({rows} / {tile_rows})") for name, rows in sides.items()})
+        longer_side = F.greatest("grid_height", "grid_width")
+        rows, sizes = measured(grids.where(longer_side > 1), count=F.count("*"), largest=F.max(longer_side))
+        return cls(rows, sizes["count"], sizes["largest"] or 1)
+
+
+def assign_tiles(postings: DataFrame, crowded: CrowdedBuckets) -> DataFrame:
+    """Give every posting its ``tile``. One in a crowded bucket goes to a whole row or column of the grid.
+
+    Also adds the tile's ``grid_row`` and the bucket's ``grid_height``.
+    """
+    if not crowded.count:
+        return postings.selectExpr("*", "bucket AS tile", "0L AS grid_row", "1L AS grid_height")
+    grids = crowded.rows.select("bucket", "grid_height", "grid_width")
+    own = f"pmod(xxhash64(id), if(side = {RIGHT}, grid_width, grid_height))"
+    opposite = f"explode(sequence(0, if(side = {RIGHT}, grid_height, grid_width) - 1))"
+    # Rows that meet each other need only half of the grid: off its diagonal they take one side.
     side = f"CASE WHEN side != {BOTH} OR _own = _opposite THEN side WHEN _own < _opposite THEN {LEFT} ELSE {RIGHT} END"
-    tile = f"if(side = {RIGHT}, xxhash64(bucket, _opposite, _own), xxhash64(bucket, _own, _opposite))"
+    row, column = f"if(side = {RIGHT}, _opposite, _own)", f"if(side = {RIGHT}, _own, _opposite)"
     return (
-        lookup(postings, grids, "bucket", "left", table_rows=crowded_count)
-        .where("coalesce(least(_height, _width), 1) > 0")
+        lookup(postings, grids, "bucket", "left", table_rows=crowded.count)
+        .fillna(1, ["grid_height", "grid_width"])
+        .where("grid_height > 0 AND grid_width > 0")
         .selectExpr("*", f"{own} AS _own", f"{opposite} AS _opposite")
         .withColumn("side", F.expr(side))
-        .selectExpr(*postings.columns, f"{tile} AS tile")
+        .selectExpr("*", f"xxhash64(bucket, {row}, {column}) AS tile", f"{row} AS grid_row")
+        .select(*postings.columns, "tile", "grid_row", "grid_height")
     )
 
 
 def tiled(postings: DataFrame) -> DataFrame:
     """Measure the buckets and assign tiles."""
-    return assign_tiles(postings, *counted(only_crowded(postings.groupBy("bucket").agg(*side_counts()))))
+    return assign_tiles(postings, CrowdedBuckets.among(postings.groupBy("bucket").agg(*side_counts())))
 
 
-def pair_schema(rows: DataFrame, carry: Sequence[str]) -> StructType:
+def pair_schema(rows: DataFrame, carry: Sequence[str], values: str = SCORE) -> StructType:
     fields = [
         StructField(f"{side}_{name}", rows.schema[name].dataType) for side in ("left", "right") for name in carry
     ]
-    return StructType([*fields, StructField("score", DoubleType())])
+    return StructType([*fields, *StructType.fromDDL(values)])
 
 
 def matches_in_tiles(
@@ -70,13 +91,14 @@ def matches_in_tiles(
     threshold: float,
     keep: Keep,
     carry: Sequence[str] = (),
+    values: str = SCORE,
 ) -> DataFrame:
-    """``left_id``, ``right_id`` and ``score`` of the kept matches, with both sides' ``carry`` columns."""
+    """The kept pairs: ``id`` and the ``carry`` columns of both sides, then the ``values`` that ``keep`` gives."""
     carry = ["id", *carry]
     score = partial(score_tiles, cosines=cosines, threshold=threshold, keep=keep, carry=carry)
     return (
         tiles.selectExpr("tile", "side", "reach", *carry, *vector_columns)
         .repartition("tile")
         .sortWithinPartitions("tile", "side", F.desc("reach"))
-        .mapInArrow(score, pair_schema(tiles, carry))
+        .mapInArrow(score, pair_schema(tiles, carry, values))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from twinsift.entities import Entity
 from twinsift.functions.text import combined_text, quoted, terms
-from twinsift.kernels.scoring import Keep, every_pair
+from twinsift.kernels.keep import Keep, every_pair
 from twinsift.operators.copies import Copies, collapse
 from twinsift.operators.prefix_join import PrefixJoin, prefix_join
 from twinsift.operators.term_vectors import TermOrder, TermVectors
@@ -30,10 +30,12 @@ def tokenized(records: DataFrame, entity: Entity, *columns: Column | str) -> Dat
 def token_groups(records: DataFrame, apart: Sequence[str] = (), aggregates: Sequence[Column] = ()) -> Copies:
     """Collapse records with equal terms and equal ``apart`` columns.
 
+    Records and groups get ``has_terms``, so that later joins need not carry the terms themselves.
     A ``weights`` column, with one value for each element of ``terms``, replaces plain counting.
     """
-    content = [*apart, *(name for name in ("terms", "weights") if name in records.columns)]
-    return collapse(records, content, aggregates, {"occurrences": F.expr("sum(size(terms))")})
+    content = [*apart, "has_terms", *(name for name in ("terms", "weights") if name in records.columns)]
+    flagged = records.withColumn("has_terms", F.expr("size(terms) > 0"))
+    return collapse(flagged, content, aggregates, {"occurrences": F.expr("sum(size(terms))")})
 
 
 class TokenIndex:
@@ -64,11 +66,15 @@ class TokenIndex:
     def vectors(self) -> TermVectors:
         return self.order.vectors(self.copies)
 
-    def pairs(self, threshold: float, keep: Keep = every_pair, carry: Sequence[str] = ()) -> DataFrame:
-        """Each pair of different groups that reaches the threshold, once and in either order."""
+    def join(self, threshold: float) -> PrefixJoin:
+        """The join of the groups with each other, measured once per threshold."""
         if threshold not in self._joins:
             self._joins[threshold] = prefix_join(self.vectors, threshold, scope=self.scope)
-        return self._joins[threshold].pairs(keep, carry)
+        return self._joins[threshold]
+
+    def pairs(self, threshold: float, keep: Keep = every_pair, carry: Sequence[str] = ()) -> DataFrame:
+        """Each pair of different groups that reaches the threshold, once and in either order."""
+        return self.join(threshold).pairs(keep, carry)
 
     def pairs_from(
         self, condition: str, threshold: float, keep: Keep = every_pair, carry: Sequence[str] = ()
@@ -86,7 +92,7 @@ class TokenIndex:
     def own_pairs(self, carry: Sequence[str] = (), min_copies: int = 2) -> DataFrame:
         """Each group whose members match one another, paired with itself, in the layout of ``pairs``."""
         columns = [f"{name} AS {side}_{name}" for side in ("left", "right") for name in ("id", *carry)]
-        matching = self.copies.groups.where(f"copies >= {min_copies} AND size(terms) > 0")
+        matching = self.copies.groups.where(f"copies >= {min_copies} AND has_terms")
         return matching.selectExpr(*columns, "1D AS score")
 
     def weighted_pairs(self, threshold: float) -> DataFrame:

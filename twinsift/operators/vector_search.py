@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from twinsift.entities import require_num_results
+from twinsift.functions.picks import in_sample
 from twinsift.kernels.batches import even_blocks, matrix_as_lists, unit_matrix
 from twinsift.kernels.cells import nearest_cells
 from twinsift.kernels.cosines import dense_cosines
-from twinsift.kernels.scoring import BOTH, LEFT, RIGHT, Keep, best_of_each, best_of_left, every_pair
+from twinsift.kernels.keep import Keep, best, both_ways, every_pair
+from twinsift.kernels.scoring import BOTH, LEFT, RIGHT
 from twinsift.operators.copies import Copies, collapse
 from twinsift.operators.frames import smaller_id_first
 from twinsift.operators.nearest import candidates
@@ -65,8 +67,9 @@ class Cells:
             return cls([])
         levels = math.ceil(math.log(wanted, MAX_CENTERS))
         centers = math.ceil(wanted ** (1 / levels))
-        share = min(TRAINING_ROWS_PER_CENTER * centers / copies.count, 1.0)
-        sample = materialize(copies.groups.select("vector").sample(share, seed))
+        sample = copies.groups.where(in_sample("id", TRAINING_ROWS_PER_CENTER * centers / copies.count))
+        # In one sorted partition, the same sample always gives the same centers.
+        sample = materialize(sample.select("id", "vector").repartition(1).sortWithinPartitions("id"))
         cells = cls([])
         for _ in range(levels):
             offsets = cells.place(sample).select(array_to_vector(F.col("offset")).alias("features"))
@@ -123,12 +126,12 @@ class VectorIndex:
         spare = self.placed.orderBy("id").limit(num_results).withColumn("cells", F.expr(f"array({SPARE_CELL}L)"))
         asking = self.placed if queries is None else queries
         asking = asking.withColumn("cells", F.expr(f"concat(cells, array({SPARE_CELL}L))"))
-        found = search_cells(asking, self.placed.union(spare), keep=best_of_left(num_results))
+        found = search_cells(asking, self.placed.union(spare), keep=best(num_results))
         return candidates(found, self.copies, num_results, show)
 
-    def pairs(self, threshold: float) -> DataFrame:
+    def pairs(self, threshold: float, keep: Keep = every_pair) -> DataFrame:
         """Pairs of groups that reach the threshold, smaller id left, own pairs included. One may come twice."""
-        return smaller_id_first(search_cells(self.placed, self.placed, threshold))
+        return smaller_id_first(search_cells(self.placed, self.placed, threshold, keep))
 
     def record_pairs(self, threshold: float) -> DataFrame:
         """The pairs of records that reach the threshold: ``left_id`` below ``right_id``, and ``score``."""
@@ -153,10 +156,10 @@ def exact_nearest(copies: Copies, num_results: int, queries: DataFrame | None =
     require_num_results(num_results)
     if queries is None:
         own = copies.groups.selectExpr("id AS left_id", "id AS right_id", "1D AS score")
-        found = _score(_postings(copies.groups, BOTH), ANY_SCORE, best_of_each(num_results)).union(own)
+        found = _score(_postings(copies.groups, BOTH), ANY_SCORE, both_ways(best(num_results))).union(own)
     else:
         postings = _postings(queries, LEFT).union(_postings(copies.groups, RIGHT))
-        found = _score(postings, ANY_SCORE, best_of_left(num_results))
+        found = _score(postings, ANY_SCORE, best(num_results))
     return candidates(found, copies, num_results)
 
 

@@ -43,7 +43,7 @@ def _units(index: TokenIndex, rejected: DataFrame) -> DataFrame:
     A group is one unit unless two of its members were judged different. Then one of the two moves to
     the group's next part, until no part holds such a pair. That leaves few parts even in a huge group.
     """
-    members = materialize(index.copies.members().selectExpr("id", "if(size(terms) = 0, id, group_id) AS group_id"))
+    members = materialize(index.copies.members().selectExpr("id", "if(has_terms, group_id, id) AS group_id"))
     inside = with_both_records(rejected.select("left_id", "right_id"), members).where("left_group_id = right_group_id")
     clashes, clash_count = counted(inside.select("left_id", "right_id"))
     if not clash_count:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from twinsift.entities import CUSTOMERS, DEFAULT_NUM_RESULTS, PROVIDERS
 from twinsift.functions.text import column_texts, terms
+from twinsift.kernels.keep import both_ways, first_by
 from twinsift.operators.clustering import group_components
 from twinsift.operators.frames import grid
 from twinsift.operators.matches import match_counts
@@ -16,6 +17,8 @@ from twinsift.plans.records import read_tokenized
 from twinsift.scratch import materialize, measured
 from twinsift.sources.inputs import read_input
 
+AFTER_ALL_DAYS = 2**31
+
 
 def lost_records_audit(spark: SparkSession, data_dir: str, num_results: int = DEFAULT_NUM_RESULTS) -> DataFrame:
     """Customer clusters that the standard gold rule thins out or removes altogether.
@@ -84,16 +87,17 @@ def field_disagreement(spark: SparkSession, data_dir: str, threshold: float = 0.
 
 def duplicate_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """By month of creation, how many new customers repeated one that already existed. Undated ones come last."""
-    age = F.expr("struct(created_date IS NULL AS undated, created_date, customer_id) AS age")
-    index = TokenIndex(read_tokenized(spark, data_dir, CUSTOMERS, age), aggregates=[F.expr("min(age) AS oldest")])
-    preceded = index.pairs(CUSTOMERS.threshold, carry=["oldest"]).selectExpr(
-        "if(left_oldest > right_oldest, left_id, right_id) AS id"
-    )
-    originals = index.copies.groups.where("size(terms) > 0").join(preceded.distinct(), "id", "left_anti")
+    day = F.expr(f"coalesce(unix_date(created_date), {AFTER_ALL_DAYS}) AS day")
+    of_oldest = ["min(day) AS day", "min_by(id, struct(day, id)) AS oldest", "min(created_date) AS created_date"]
+    customers = read_tokenized(spark, data_dir, CUSTOMERS, "created_date", day)
+    index = TokenIndex(customers, aggregates=list(map(F.expr, of_oldest)))
+    oldest_matches = index.pairs(CUSTOMERS.threshold, both_ways(first_by("day", "oldest")), ["day", "oldest"])
+    preceded = oldest_matches.where("(right_day, right_oldest) < (left_day, left_oldest)").selectExpr("left_id AS id")
+    originals = index.copies.groups.where("has_terms").join(preceded.distinct(), "id", "left_anti")
 
     # Every record with tokens is a repeat, except the oldest member of a group that no match precedes.
-    counted_in = index.copies.records.selectExpr("age.created_date", "1 AS records", "int(size(terms) > 0) AS repeats")
-    counted_out = originals.selectExpr("oldest.created_date", "0 AS records", "-1 AS repeats")
+    counted_in = index.copies.records.selectExpr("created_date", "1 AS records", "int(has_terms) AS repeats")
+    counted_out = originals.selectExpr("created_date", "0 AS records", "-1 AS repeats")
     months = (
         counted_in.union(counted_out)
         .groupBy(F.trunc("created_date", "month").alias("created_month"))

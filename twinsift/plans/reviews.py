@@ -12,6 +12,7 @@ from twinsift.entities import CUSTOMERS, PROVIDERS, REPORT_THRESHOLDS
 from twinsift.functions.scores import highest_reached, token_score
 from twinsift.functions.text import column_texts, squeezed
 from twinsift.operators.frames import grid, smaller_id_first
+from twinsift.operators.matches import best_earlier_matches
 from twinsift.operators.sampling import sample_record_pairs
 from twinsift.operators.token_index import TokenIndex
 from twinsift.plans.records import REVIEWS, read_tokenized, usable_reviews
@@ -27,11 +28,7 @@ def review_queue(spark: SparkSession, data_dir: str, min_score: float = 0.85, le
     index = TokenIndex(read_tokenized(spark, data_dir, CUSTOMERS))
     decided = smaller_id_first(read_input(spark, data_dir, REVIEWS).where("is_match IS NOT NULL"))
     # A later copy scores 1 against its group's first member, so only first members can be in the queue.
-    best_earlier = (
-        smaller_id_first(index.pairs(min_score))
-        .groupBy("right_id")
-        .agg(F.expr("min_by(left_id, struct(-score, left_id)) AS left_id"), F.expr("max(score) AS search_score"))
-    )
+    best_earlier = best_earlier_matches(index, min_score).toDF("right_id", "left_id", "search_score")
     order = [F.desc("search_score"), "left_id", "right_id"]
     queue = (
         best_earlier.where(F.col("search_score") < CUSTOMERS.threshold)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from twinsift.entities import DEFAULT_NUM_RESULTS, PROVIDERS, REPORT_THRESHOLDS
 from twinsift.functions.scores import token_score, vector_score
+from twinsift.kernels.keep import both_ways, first_by
 from twinsift.models.vector_space import Projection, divide_into_cells
 from twinsift.operators.copies import collapse
 from twinsift.operators.frames import grid
@@ -64,7 +65,7 @@ def vector_dedupe(spark: SparkSession, data_dir: str, target: Target | None = No
     vectors = _provider_vectors(spark, data_dir).join(providers.selectExpr("provider_id AS id"), "id", "left_semi")
     index = VectorIndex.build(vectors)
     earliest = (
-        index.pairs(PROVIDERS.threshold)
+        index.pairs(PROVIDERS.threshold, both_ways(first_by("id")))
         .groupBy(F.expr("right_id AS group_id"))
         .agg(F.expr("min(left_id) AS earliest_id"), F.expr("min_by(score, left_id) AS score"))
     )

@@ -26,6 +26,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class Limit:
     """A size that a session setting can override. Limits shape the plan; exact results never change."""
@@ -39,7 +43,9 @@ class Limit:
 
 # Rows per side of one tile of a similarity search.
 TILE_ROWS = Limit("spark.twinsift.tileRows", 4096)
-# Rows of one join key, or edges of one graph, that a single task may take.
-TASK_ROWS = Limit("spark.twinsift.taskRows", 500_000)
+# Rows of one join key above which it is salted.
+HOT_KEY_ROWS = Limit("spark.twinsift.hotKeyRows", 50_000)
+# Edges of one graph that a single task may take.
+TASK_EDGES = Limit("spark.twinsift.taskEdges", 500_000)
 # Narrow rows that may be broadcast, once they have been counted.
 BROADCAST_ROWS = Limit("spark.twinsift.broadcastRows", 2_000_000)
