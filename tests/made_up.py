@@ -154,7 +154,8 @@ def _vectors(chance, key, ids):
         vectors += [[value + chance.gauss(0, 0.15) for value in base] for _ in range(chance.choice([1, 1, 3]))]
     first = vectors[0]
     broken = [None, [], [0.0] * 64, first[:63], *[[bad, *first[1:]] for bad in (None, float("nan"), float("inf"))]]
-    vectors = [*broken, *[first] * 6, [2 * value for value in first], [-value for value in first], *vectors]
+    zeroed = [[zero, *first[1:]] for zero in (0.0, -0.0)]
+    vectors = [*broken, *zeroed, *[first] * 6, [2 * value for value in first], [-value for value in first], *vectors]
     return [{key: record_id, "embedding": vector} for record_id, vector in zip(ids, vectors)]
 
 

@@ -71,6 +71,16 @@ def test_learned_resolution_is_accurate(spark, medium_tables):
         assert label[cluster_id] == cluster_id <= key and size == sizes[cluster_id] and (bags[key] or size == 1)
 
 
+def test_learned_resolution_keeps_every_odd_customer_once(spark, odd_tables, tmp_path):
+    rows = read_table(odd_tables, CUSTOMERS.name)
+    rows += [{"customer_id": 7000, "first_name": "only"}, {"customer_id": 7001, "last_name": "only"}]
+    write_table(tmp_path, CUSTOMERS.name, rows)
+    shutil.copy(f"{odd_tables}/match_reviews.parquet", tmp_path)
+    found, bags = learning.learned_customer_resolution(spark, tmp_path).collect(), token_bags(rows, CUSTOMERS)
+    assert sorted(row.customer_id for row in found) == sorted(bags)
+    assert all(row.cluster_size == 1 for row in found if not bags[row.customer_id])
+
+
 def test_agreement_model_needs_no_verdicts(spark, target, medium_tables, tmp_path):
     unlabelled = with_altered_reviews(medium_tables, tmp_path, lambda review: review | {"is_match": None})
     scored = learning.unsupervised_match_model(spark, unlabelled, target)

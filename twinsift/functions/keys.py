@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from twinsift.functions.text import quoted
 
 
-def fingerprint(columns: Sequence[str]) -> Column:
-    """A 128-bit, never null key of the columns' values. Null differs from every value, column by column."""
-    parts = ", ".join(f"{quoted(name)}, isnull({quoted(name)})" for name in columns)
+def fingerprint_of(expressions: Sequence[str]) -> Column:
+    """A 128-bit, never null key of the values of SQL expressions. In each, null differs from every value."""
+    parts = ", ".join(f"{value}, isnull({value})" for value in expressions)
     return F.expr(f"named_struct('high', xxhash64(0, {parts}), 'low', xxhash64(1, {parts}))")
+
+
+def fingerprint(columns: Sequence[str]) -> Column:
+    return fingerprint_of([quoted(name) for name in columns])

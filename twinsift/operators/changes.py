@@ -49,21 +49,15 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFram
 
 def compare_snapshots(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """One row per key on which two snapshots differ: ``change_kind`` and an update's ``changed_columns``."""
-    require_columns("The new snapshot", new.dtypes, old.dtypes)
-    before, after = (
-        snapshot.select(quoted(key), F.struct("*").alias(name)) for snapshot, name in ((old, "old"), (new, "new"))
-    )
-    differing = [
-        F.when(F.expr(f"NOT old.{quoted(name)} <=> new.{quoted(name)}"), name) for name in old.columns
-    ]
+    require_columns("The new snapshot", sorted(new.dtypes), sorted(old.dtypes))
+    record = F.struct(*map(quoted, old.columns))
+    before, after = old.select(quoted(key), record.alias("old")), new.select(quoted(key), record.alias("new"))
+    kind = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END"
+    differing = [F.when(F.expr(f"NOT old.{quoted(name)} <=> new.{quoted(name)}"), name) for name in old.columns]
     return (
         before.join(after, key, "full")
         .where("NOT old <=> new")
-        .select(
-            quoted(key),
-            F.expr("CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END")
-            .alias("change_kind"),
-            F.when(F.expr("old IS NOT NULL AND new IS NOT NULL"), F.array_compact(F.array(*differing)))
-            .alias("changed_columns"),
-        )
+        .withColumn("change_kind", F.expr(kind))
+        .withColumn("changed_columns", F.when(F.col("change_kind") == "updated", F.array_compact(F.array(*differing))))
+        .drop("old", "new")
     )

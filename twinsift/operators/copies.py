@@ -8,8 +8,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from twinsift.functions.keys import fingerprint
+from twinsift.functions.keys import fingerprint_of
 from twinsift.operators.frames import first_per_key, prefixed
 from twinsift.operators.skew import salted_join
 from twinsift.scratch import measured
@@ -69,19 +70,20 @@ class Copies:
         values = [name for name in group_pairs.columns if name not in ("left_id", "right_id")]
         slices = (
             self.members()
+            .where("copies > 1")
             .groupBy("group_id", F.expr(f"pmod(xxhash64(id), ceil(copies / {slice_rows})) AS part"))
             .agg(F.collect_list("id").alias("members"))
             .withColumnRenamed("group_id", "id")
         )
         blocks = group_pairs
         for side in ("left", "right"):
-            blocks = blocks.join(prefixed(slices, side), f"{side}_id")
+            blocks = blocks.join(prefixed(slices, side), f"{side}_id", "left")
             if self.largest > slice_rows:
                 parts = [name for name in blocks.columns if name.endswith(("_id", "_part"))]
                 blocks = blocks.repartition(shuffle_partitions(spark), *parts)
         return (
-            blocks.withColumn("one", F.explode("left_members"))
-            .withColumn("other", F.explode("right_members"))
+            blocks.withColumn("one", F.expr("explode(coalesce(left_members, array(left_id)))"))
+            .withColumn("other", F.expr("explode(coalesce(right_members, array(right_id)))"))
             .where("left_id != right_id OR one < other")
             .selectExpr("least(one, other) AS left_id", "greatest(one, other) AS right_id", *values)
         )
@@ -94,15 +96,18 @@ def collapse(
     measures: Mapping[str, Column] | None = None,
 ) -> Copies:
     """Group ``records`` by the ``content`` columns. ``aggregates`` add columns to every group."""
+    # A hash skips the nulls inside a struct, so its text form has to tell where they are.
+    parts = [f"to_json({name})" if isinstance(records.schema[name].dataType, StructType) else name for name in content]
+    content_key = fingerprint_of(parts)
     groups, found = measured(
         records.groupBy(*content)
         .agg(F.expr("min(id) AS id"), F.expr("count(*) AS copies"), *aggregates)
-        .withColumn("fingerprint", fingerprint(content)),
+        .withColumn("fingerprint", content_key),
         record_count=F.sum("copies"),
         count=F.count("*"),
         largest=F.max("copies"),
         **(measures or {}),
     )
     found = {name: value or 0 for name, value in found.items()}
-    keyed = records.withColumn("fingerprint", fingerprint(content))
+    keyed = records.withColumn("fingerprint", content_key)
     return Copies(keyed, groups, found.pop("record_count"), found.pop("count"), found.pop("largest"), found)

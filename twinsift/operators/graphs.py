@@ -23,38 +23,48 @@ from twinsift.session import TASK_EDGES
 
 @dataclass(frozen=True)
 class Graph:
-    """Stored ``edges``, smaller id left, with their ``component`` and its number of ``component_edges``."""
+    """A graph whose components are known and measured.
+
+    Attributes:
+        edges: The smaller id on the left, with the ``component`` and its number of ``component_edges``.
+        labels: Each node's ``id`` and ``component``.
+        largest: The most edges in one component.
+    """
 
     edges: DataFrame
     labels: DataFrame
     largest: int
 
     @classmethod
-    def of(cls, edges: DataFrame) -> Graph:
+    def of(cls, edges: DataFrame, labels: DataFrame | None = None) -> Graph:
         edges, edge_count = counted(smaller_id_first(edges))
-        labels = materialize(components_of_stored(edges, edge_count))
+        if labels is None:
+            labels = materialize(components_of_stored(edges, edge_count))
         per_node = edges.groupBy(F.expr("left_id AS id")).count().join(labels, "id")
-        sizes = per_node.groupBy("component").agg(F.expr("sum(count) AS component_edges"))
-        sized = lookup(labels.withColumnRenamed("id", "left_id"), sizes, "component", rows_per_key=2 * edge_count)
-        edges, found = measured(
-            lookup(edges, sized, "left_id", rows_per_key=edge_count), largest=F.max("component_edges")
+        sizes, found = measured(
+            per_node.groupBy("component").agg(F.expr("sum(count) AS component_edges")),
+            largest=F.max("component_edges"),
         )
-        return cls(edges, labels, found["largest"] or 0)
+        largest = found["largest"] or 0
+        sized = lookup(labels.toDF("left_id", "component"), sizes, "component", rows_per_key=largest + 1)
+        return cls(lookup(edges, sized, "left_id", rows_per_key=largest), labels, largest)
+
+    @property
+    def node_type(self) -> str:
+        return id_type(self.edges, "left_id")
 
     @property
     def task_edges(self) -> int:
         return TASK_EDGES.of(self.edges.sparkSession)
 
     def small_part(self) -> DataFrame:
+        """The edges of the components that fit into a task."""
         return self.edges.where(f"component_edges <= {self.task_edges}")
 
     def large_part(self) -> DataFrame | None:
+        """The other edges, or None if there are none."""
         return self.edges.where(f"component_edges > {self.task_edges}") if self.largest > self.task_edges else None
 
-    @property
-    def node_type(self) -> str:
-        return id_type(self.edges, "left_id")
-
 
 def covered_nodes(graph: Graph) -> DataFrame:
     """The nodes that are not centers, where a center is a node without a smaller center next to it.
@@ -106,7 +116,8 @@ def constrained_components(graph: Graph, bars: DataFrame) -> DataFrame:
     """
     columns = ["left_id", "right_id", "score"]
     inner_bars = with_both_records(bars, graph.labels).where("left_component = right_component")
-    barred = Graph.of(graph.edges.select(*columns).union(inner_bars.withColumn("score", F.lit(None)).select(*columns)))
+    unscored = inner_bars.withColumn("score", F.lit(None))
+    barred = Graph.of(graph.edges.select(*columns).union(unscored.select(*columns)), graph.labels)
 
     schema = f"id {graph.node_type}, label {graph.node_type}"
     labels = per_component(barred.small_part(), merge_unless_barred, schema)

@@ -74,15 +74,18 @@ def scored(pairs: str, counts: str) -> str:
 def matches_of_counts(counts: str, threshold: float) -> str:
     """Directed pairs of different ids that reach the threshold.
 
-    Only pairs that share one of their rarer tokens are scored: the most common tokens of a record,
-    up to a share ``threshold`` squared of its squared length, cannot make a match alone.
+    Pairs are scored only if they share a token at which a match is still possible: counting that
+    token and all more common ones, their shares of squared length multiply to the squared threshold.
     """
+    needed = threshold**2 - 1e-4
     return f"""(
         WITH counts AS MATERIALIZED (SELECT *, count(*) OVER (PARTITION BY token) AS holders FROM {counts}),
         rarer AS MATERIALIZED (
-            SELECT id, token FROM counts
-            QUALIFY sum(n * n) OVER (PARTITION BY id ORDER BY holders DESC, token) >= {threshold**2 - 1e-4} * squares),
-        sharing AS (SELECT x.id AS a, y.id AS b FROM rarer x JOIN rarer y USING (token) WHERE x.id <> y.id)
+            SELECT id, token, sum(n * n) OVER (PARTITION BY id ORDER BY holders DESC, token) / squares AS share
+            FROM counts QUALIFY share >= {needed}),
+        sharing AS (
+            SELECT x.id AS a, y.id AS b FROM rarer x JOIN rarer y USING (token)
+            WHERE x.id <> y.id AND x.share * y.share >= {needed})
         SELECT * FROM {scored("sharing", "counts")} WHERE score >= {threshold})"""
 
 
