@@ -6,8 +6,9 @@ import pyarrow as pa
 import pytest
 
 from tests.expected import components, matching_pairs
-from tests.made_up import term_records
+from tests.made_up import term_records, write_table
 from twinsift.operators.refresh import refreshed_best_matches, refreshed_clusters, refreshed_hiders, within_reach
+from twinsift.plans.changes import cluster_id_changes
 
 THRESHOLD = 0.9
 
@@ -61,3 +62,11 @@ def test_a_refresh_reports_exactly_the_differences(spark, changed, refresh, comp
     moved = sorted(key for key in old | new if old.get(key) != new.get(key))
     found = refresh(stored, term_records(spark, NEW), changed, THRESHOLD).collect()
     assert sorted(found) == [(key, *old.get(key, absent), *new.get(key, absent)) for key in moved]
+
+
+def test_a_later_run_sees_a_change_that_undoes_an_earlier_one(spark, target, tmp_path):
+    write_table(tmp_path, "customer_profiles", [{"customer_id": key, "first_name": "same"} for key in (1, 2)])
+    for change_id, (name, moved) in enumerate([("other", (2, 1, 2)), ("same", (2, 2, 1))]):
+        change = {"change_id": change_id, "customer_id": 2, "change_type": "update", "first_name": name}
+        write_table(tmp_path, "customer_changes", [change], part=change_id)
+        assert cluster_id_changes(spark, tmp_path, target).collect() == [moved]

@@ -6,6 +6,8 @@ from unittest.mock import Mock
 import pytest
 
 from twinsift import scratch
+from twinsift.parallel import together
+from twinsift.sources import files
 from twinsift.sources.inputs import SchemaMismatch
 from twinsift.sources.tables import KeyedTable
 from twinsift.sources.target import Target
@@ -98,6 +100,14 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert scratch.shared_folder(spark) in scratch.materialize(spark.range(3)).inputFiles()[0]
 
 
+def test_a_scratch_space_frees_only_what_was_made_in_it(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scratch_space(spark):
+        (inside,) = together(spark, lambda: scratch.materialize(spark.range(3)).inputFiles()[0])
+        assert files.exists(spark, inside)
+    assert not files.exists(spark, inside) and outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

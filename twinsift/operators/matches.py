@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from twinsift.kernels.keep import among_smaller_ids, best, both_ways, first_by, tallies
 from twinsift.operators.copies import Copies
+from twinsift.operators.frames import first_per_key
 from twinsift.operators.skew import lookup
 from twinsift.operators.token_index import TokenIndex, token_groups
 from twinsift.scratch import measured
@@ -62,24 +63,30 @@ def earliest_matches(index: TokenIndex, threshold: float, among: str | None = No
     )
 
 
-def result_lists(found: DataFrame, targets: Copies, length: int, show: Sequence[str] = ()) -> DataFrame:
-    """Turn directed pairs of groups into each left group's list of best records.
+def ranked_results(found: DataFrame, members: DataFrame, length: int) -> DataFrame:
+    """Turn directed pairs of groups into each left group's best records, ties to the smaller id.
 
-    Returns ``group_id`` and ``results``: up to ``length`` structs of ``id``, ``score`` and the
-    ``show`` columns of the target records, best first with ties to the smaller id. A pair may be
-    found several times. The searches have cut each group's pairs per block, so no left id is hot.
+    Returns ``group_id``, ``place`` from 1 to ``length``, ``score`` and the columns of the right groups'
+    ``members``. A pair may be found several times. The searches have cut each group's pairs
+    per block, so no left id is hot; a right id can be.
     """
+
+    def leading(rows: DataFrame, tie_break: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("left_id").orderBy(F.desc("score"), tie_break))
+        return rows.withColumn("place", place).where(f"place <= {length}")
+
     once = found.repartition("left_id").groupBy("left_id", "right_id").agg(F.max("score").alias("score"))
-    place = F.row_number().over(Window.partitionBy("left_id").orderBy(F.desc("score"), "right_id"))
-    leading = once.withColumn("place", place).where(f"place <= {length}")
-    leading, sizes = measured(leading, lists=F.expr("count_if(place = 1)"))
-    members = targets.first_members(length, show).withColumnRenamed("group_id", "right_id")
-    entry = f"struct(-score AS place, {', '.join(['id', 'score', *show])})"
-    return (
-        lookup(leading, members, "right_id", rows_per_key=sizes["lists"])
-        .groupBy(F.expr("left_id AS group_id"))
-        .agg(F.expr(f"slice(sort_array(collect_list({entry})), 1, {length}) AS results"))
-    )
+    groups, sizes = measured(leading(once, "right_id"), lists=F.expr("count_if(place = 1)"))
+    # Only a group's smallest ids can win a tie for the places in a list.
+    first_members = first_per_key(members.withColumnRenamed("group_id", "right_id"), ["right_id"], ["id"], length)
+    records = lookup(groups, first_members, "right_id", rows_per_key=sizes["lists"])
+    return leading(records, "id").drop("right_id").withColumnRenamed("left_id", "group_id")
+
+
+def result_lists(found: DataFrame, targets: Copies, length: int) -> DataFrame:
+    """``ranked_results`` as one row per ``group_id``, with ``results`` of ``id`` and ``score``, best first."""
+    ranked = ranked_results(found, targets.members().select("group_id", "id"), length)
+    return ranked.groupBy("group_id").agg(F.expr("sort_array(collect_list(struct(place, id, score))) AS results"))
 
 
 def best_matches(index: TokenIndex, threshold: float, length: int, among: str | None = None) -> DataFrame:

@@ -20,13 +20,15 @@ from twinsift.kernels.keep import best, both_ways
 from twinsift.kernels.scoring import score_windows
 from twinsift.operators.copies import Copies
 from twinsift.operators.frames import union_all
-from twinsift.operators.matches import result_lists
+from twinsift.operators.matches import ranked_results
 from twinsift.operators.numbering import with_row_number
 from twinsift.operators.prefix_join import prefix_join
+from twinsift.operators.skew import lookup
 from twinsift.operators.term_vectors import TermOrder, TermVectors
 from twinsift.operators.tiles import pair_schema
 from twinsift.operators.token_index import token_groups
 from twinsift.parallel import together
+from twinsift.scratch import materialize
 
 WINDOW_ROWS = 512
 BASE_ORDERINGS = 4
@@ -62,15 +64,13 @@ def candidates(found: DataFrame, copies: Copies, num_results: int, show: Sequenc
     one. Each ``show`` column appears as ``original_<name>`` and ``potential_duplicate_<name>``.
     """
     shown = ["id", *show]
+    members = materialize(copies.members().select("group_id", *shown))
+    originals = members.withColumnsRenamed({name: f"original_{name}" for name in shown})
     return (
-        copies.members(result_lists(found, copies, num_results, show))
-        .selectExpr(*shown, "explode(results) AS result")
-        .where("result.id != id")
-        .selectExpr(
-            *[f"{name} AS original_{name}" for name in shown],
-            *[f"result.{name} AS potential_duplicate_{name}" for name in shown],
-            "result.score AS search_score",
-        )
+        lookup(originals, ranked_results(found, members, num_results), "group_id", rows_per_key=copies.largest)
+        .where("id != original_id")
+        .withColumnsRenamed({"score": "search_score"} | {name: f"potential_duplicate_{name}" for name in shown})
+        .select(*[f"{side}_{name}" for side in ("original", "potential_duplicate") for name in shown], "search_score")
     )
 
 
@@ -107,17 +107,16 @@ def _landmarks(vectors: TermVectors, count: int) -> pa.Table:
     also resemble each other through their common words alone, and the most typical text of a kind
     is then the best neighbour of very many.
     """
-    landmarks = vectors.rows.select("id", "terms", "weights").orderBy("id").limit(count)
+    ids = vectors.rows.select("id").orderBy("id").limit(count)
     if not vectors.are_short:
-        landmarks = landmarks.unionByName(vectors.rows.join(_typical_ids(vectors), "id").select(*landmarks.columns))
-    return landmarks.toArrow()
+        ids = ids.union(_typical_ids(vectors))
+    return vectors.rows.join(F.broadcast(ids), "id", "left_semi").select("id", "terms", "weights").toArrow()
 
 
 def _typical_ids(vectors: TermVectors) -> DataFrame:
     """The texts made most of common words, shared out over kinds of text by their heaviest term."""
-    texts = vectors.rows.where("has_terms").selectExpr(
-        "id", "common_mass", "element_at(terms, int(array_position(weights, array_max(weights)))) AS kind"
-    )
+    heaviest = "element_at(terms, int(array_position(weights, array_max(weights))))"
+    texts = materialize(vectors.rows.where("has_terms").selectExpr("id", "common_mass", f"{heaviest} AS kind"))
     place = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("common_mass"), "id"))
     leaders = texts.withColumn("place", place).where(f"place <= {TYPICAL_TEXTS}")
     shares = leaders.join(texts.groupBy("kind").count(), "kind")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from twinsift.kernels.keep import spanning_links
 from twinsift.kernels.scoring import MASS_TOLERANCE
+from twinsift.operators.clustering import cluster_records
 from twinsift.operators.components import connected_components
 from twinsift.operators.frames import prefixed
 from twinsift.operators.matches import best_matches, earliest_matches
@@ -74,8 +75,13 @@ def refreshed_hiders(stored: DataFrame, current: DataFrame, changed: DataFrame,
     return _differences(_revisited(stored, index, changed), new)
 
 
+def cluster_table(index: TokenIndex, threshold: float) -> DataFrame:
+    """``id`` and ``cluster_id`` of all records."""
+    return cluster_records(index, threshold).select("id", "cluster_id")
+
+
 def refreshed_clusters(stored: DataFrame, current: DataFrame, changed: DataFrame, threshold: float) -> DataFrame:
-    """Refresh a table of ``id`` and ``cluster_id``.
+    """Refresh a ``cluster_table``.
 
     A cluster with a changed member may split, so all its members are stale. Any other cluster can
     only fuse, and takes part as a single node under its old id.

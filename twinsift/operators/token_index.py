@@ -8,7 +8,6 @@ after its smallest id, and pairs are pairs of groups unless a function says othe
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,16 +55,10 @@ class TokenIndex:
     ):
         self.scope = list(scope)
         self.copies = token_groups(records, [*scope, *apart], aggregates)
+        self.order = TermOrder.learn(self.copies)
+        self.vectors = self.order.vectors(self.copies)
         self._joins: dict[float, PrefixJoin] = {}
 
-    @cached_property
-    def order(self) -> TermOrder:
-        return TermOrder.learn(self.copies)
-
-    @cached_property
-    def vectors(self) -> TermVectors:
-        return self.order.vectors(self.copies)
-
     def join(self, threshold: float) -> PrefixJoin:
         """The join of the groups with each other, measured once per threshold."""
         if threshold not in self._joins:

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.entities import CUSTOMERS, Entity
 from twinsift.operators.changes import apply_changes, compare_snapshots, deciding_changes, not_yet_applied, unchanged
-from twinsift.operators.clustering import cluster_records
+from twinsift.operators.frames import not_among
 from twinsift.operators.matches import search
-from twinsift.operators.refresh import as_merge, best_match_table, refreshed_best_matches, refreshed_clusters
+from twinsift.operators.refresh import (
+    as_merge,
+    best_match_table,
+    cluster_table,
+    refreshed_best_matches,
+    refreshed_clusters,
+)
 from twinsift.operators.token_index import TokenIndex, tokenized
 from twinsift.scratch import materialize
 from twinsift.sources.inputs import read_input
@@ -71,32 +79,42 @@ def match_new_customers(spark: SparkSession, data_dir: str, threshold: float = 0
     )
 
 
-def _after_feed(customers: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The terms of the current customers, and the ids whose terms the feed has set, altered or removed."""
-    changed = tokenized(changes, CUSTOMERS.ignoring("last_change_id", DELETED), DELETED)
-    before = tokenized(customers.join(changes, CUSTOMERS.key, "left_semi"), CUSTOMERS, F.lit(False).alias(DELETED))
-    changed = materialize(changed.join(before, ["id", "terms", DELETED], "left_anti"))
-    return apply_changes(tokenized(customers, CUSTOMERS), changed, "id"), changed.select("id")
+def _follow_feed(
+    target: Target,
+    data_dir: str,
+    name: str,
+    compute: Callable[[TokenIndex, float], DataFrame],
+    refresh: Callable[[DataFrame, DataFrame, DataFrame, float], DataFrame],
+) -> DataFrame:
+    """Compute a stored search result if it is missing, refresh it from the feed, and return what changed.
+
+    The terms that the result rests on are stored beside it, each with the batch that last changed
+    them. Whatever is newer than the result's own last batch is still to be done, also after a stop.
+    """
+    customers, changes = _customers_and_changes(target.spark, data_dir)
+    basis, results = (target.keyed_table("analysis", table, ["id"]) for table in (f"{name}_terms", name))
+    basis.create(tokenized(customers, CUSTOMERS, F.expr("0L AS changed_in")))
+    if not results.exists():
+        results.create(compute(TokenIndex(basis.read().drop("changed_in")), CUSTOMERS.threshold))
+
+    batch = basis.log.next_batch()
+    delivered = tokenized(changes, CUSTOMERS.ignoring("last_change_id", DELETED), DELETED)
+    effective = not_among(materialize(delivered), basis.read(keep_deleted=True), delivered.columns)
+    basis.merge(effective.withColumn("changed_in", F.expr(f"{batch}L")), batch)
+
+    changed = basis.read(keep_deleted=True).where(f"changed_in >= {results.log.next_batch()}").select("id")
+    current = basis.read().drop("changed_in")
+    moved = materialize(refresh(results.read(), current, materialize(changed), CUSTOMERS.threshold))
+    results.merge(as_merge(moved), batch)
+    return moved.withColumnRenamed("id", CUSTOMERS.key)
 
 
 def incremental_match_refresh(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
     """Bring the stored best matches up to date with the feed, and list the customers whose match changed."""
-    customers, changes = _customers_and_changes(spark, data_dir)
-    table = or_scratch(spark, target).keyed_table("analysis", "customer_best_matches", ["id"])
-    if not table.exists():
-        table.create(best_match_table(TokenIndex(tokenized(customers, CUSTOMERS)), CUSTOMERS.threshold))
-    moved = materialize(refreshed_best_matches(table.read(), *_after_feed(customers, changes), CUSTOMERS.threshold))
-    table.merge(as_merge(moved))
-    return moved.withColumnRenamed("id", CUSTOMERS.key)
+    target = or_scratch(spark, target)
+    return _follow_feed(target, data_dir, "customer_best_matches", best_match_table, refreshed_best_matches)
 
 
 def cluster_id_changes(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
     """Bring the stored clusters up to date with the feed, and list the customers whose cluster id moved."""
-    customers, changes = _customers_and_changes(spark, data_dir)
-    table = or_scratch(spark, target).keyed_table("gold", "customer_clusters", ["id"])
-    if not table.exists():
-        clusters = cluster_records(TokenIndex(tokenized(customers, CUSTOMERS)), CUSTOMERS.threshold)
-        table.create(clusters.select("id", "cluster_id"))
-    moved = materialize(refreshed_clusters(table.read(), *_after_feed(customers, changes), CUSTOMERS.threshold))
-    table.merge(as_merge(moved))
-    return moved.withColumnRenamed("id", CUSTOMERS.key)
+    return _follow_feed(or_scratch(spark, target), data_dir, "customer_cluster_ids", cluster_table, refreshed_clusters)

@@ -69,12 +69,12 @@ def learned_customer_resolution(spark: SparkSession, data_dir: str, target: Targ
     """
     target = or_scratch(spark, target)
     people, dummies = _profiles_and_dummies(spark, data_dir)
-    index = TokenIndex(people.withColumn("terms", identity_terms()), apart=["profile"])
-    matcher, candidates = together(
+    matcher, index = together(
         spark,
         lambda: _learn_and_store(_examples(spark, data_dir, people), dummies, target),
-        lambda: index.pairs(CANDIDATE_SCORE, carry=["profile"]).unionByName(index.own_pairs(["profile"])),
+        lambda: TokenIndex(people.withColumn("terms", identity_terms()), apart=["profile"]),
     )
+    candidates = index.pairs(CANDIDATE_SCORE, carry=["profile"]).unionByName(index.own_pairs(["profile"]))
     links = candidates.withColumn("features", pair_features()).withColumn("chance", matcher.probability())
     members = index.copies.members(connected_components(links.where("chance >= 0.5")).toDF("group_id", "component"))
     clusters = members.selectExpr("id AS customer_id", "coalesce(component, id) AS cluster_id")

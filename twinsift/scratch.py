@@ -9,15 +9,19 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.sources import files
+from twinsift.sources.files import TemporaryFolder
 
-_roots: dict[str, str] = {}
+_roots: dict[str, TemporaryFolder] = {}
 _roots_lock = threading.Lock()
+_space: ContextVar[str | None] = ContextVar("scratch_space", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,13 +35,30 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def new_folder(spark: SparkSession) -> str:
-    """An unused path in this application's own scratch folder, which goes when the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     with _roots_lock:
         application = spark.sparkContext.applicationId
         if application not in _roots:
-            _roots[application] = files.make_temporary_folder(spark, shared_folder(spark))
-        return f"{_roots[application]}/{uuid.uuid4().hex}"
+            _roots[application] = TemporaryFolder(spark, shared_folder(spark))
+            _roots[application].remove_on_exit()
+        return _roots[application].path
+
+
+def new_folder(spark: SparkSession) -> str:
+    """An unused scratch path. It lasts until the current ``scratch_space`` or the application ends."""
+    return f"{_space.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Free what is materialized inside once the block ends. For steps that store all their results in tables."""
+    folder = TemporaryFolder(spark, _application_folder(spark))
+    outer = _space.set(folder.path)
+    try:
+        yield
+    finally:
+        _space.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

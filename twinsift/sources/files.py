@@ -35,10 +35,16 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder under ``parent``. That folder, and nothing else, is removed on exit."""
-    path = f"{parent}/twinsift-{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return qualified(spark, path)
+class TemporaryFolder:
+    """A new folder under ``parent``. It is the only kind of path that the library ever deletes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = qualified(spark, f"{parent}/twinsift-{uuid.uuid4().hex}")
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+
+    def remove_on_exit(self) -> None:
+        self._file_system.deleteOnExit(self._location)

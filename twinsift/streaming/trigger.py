@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from twinsift.scratch import scratch_space
 from twinsift.sources.target import Target
 
 FILES_PER_BATCH = 1000
@@ -21,8 +22,13 @@ START = 0
 
 def process_available(stream: DataFrame, target: Target, name: str, handle: Callable[[DataFrame, int], object]) -> None:
     """Call ``handle`` with each new batch and its number. Progress is kept in the target under ``name``."""
+
+    def handle_epoch(rows: DataFrame, epoch: int) -> None:
+        with scratch_space(target.spark):
+            handle(rows, START + 1 + epoch)
+
     query = (
-        stream.writeStream.foreachBatch(lambda rows, epoch: handle(rows, START + 1 + epoch))
+        stream.writeStream.foreachBatch(handle_epoch)
         .option("checkpointLocation", target.path("streams", name))
         .trigger(availableNow=True)
         .start()
