@@ -8,7 +8,7 @@ from tests.expected import cosine, tokens_of
 from twinsift.entities import BUILT_IN, Entity
 from twinsift.functions.keys import fingerprint
 from twinsift.functions.parsing import parse_date, parse_int
-from twinsift.functions.scores import highest_reached, token_score
+from twinsift.functions.scores import highest_reached, token_score, token_vector
 from twinsift.functions.text import combined_text, terms, tokens, trigram_terms
 from twinsift.sources.schemas import column_names
 
@@ -45,7 +45,8 @@ def test_trigrams_count_code_points_once(spark):
 
 def test_token_score_is_the_cosine_of_counts(spark):
     texts = ["a b b c", "B, b; A c", "a a b b b b c c", "c d", "x", ""]
-    scores = evaluate(spark, texts, "string", lambda _: token_score(terms("value"), terms(F.lit(texts[0]))))
+    vectors = token_vector(terms("value")), token_vector(terms(F.lit(texts[0])))
+    scores = evaluate(spark, texts, "string", lambda _: token_score(*vectors))
     assert scores == [cosine(Counter(tokens_of(text)), Counter(tokens_of(texts[0]))) for text in texts]
     assert scores[:3] == [1.0] * 3
 

@@ -88,15 +88,19 @@ def test_vector_dedupe_drops_exactly_the_later_twins(spark, target, odd_tables):
     assert sorted(row.provider_id for row in gold.collect()) == sorted(ids - dropped)
 
 
-def test_score_comparison_lists_what_either_score_finds(spark, odd_tables):
-    bags, units = token_bags(read_table(odd_tables, "providers"), PROVIDERS), provider_vectors(odd_tables)
+def test_score_comparison_lists_what_either_score_finds(spark, odd_tables, tmp_path):
+    for table in ("providers", "provider_vectors"):
+        rows = read_table(odd_tables, table)
+        twins = [row | {"provider_id": row["provider_id"] + 10**6} for row in rows if row["provider_id"] % 3 == 0]
+        write_table(tmp_path, table, rows + twins)
+    bags, units = token_bags(read_table(tmp_path, "providers"), PROVIDERS), provider_vectors(tmp_path)
     finders = {(True, True): "both", (True, False): "text", (False, True): "vector"}
     expected = []
     for a, b in combinations(sorted(bags), 2):
         scores = cosine(bags[a], bags[b]), round(units[a] @ units[b], 9) if a in units and b in units else None
         if found_by := finders.get(tuple((score or 0) >= 0.95 for score in scores)):
             expected.append((a, b, *scores, found_by))
-    assert sorted(vectors.score_model_comparison(spark, odd_tables).collect()) == expected
+    assert sorted(vectors.score_model_comparison(spark, tmp_path).collect()) == expected
 
 
 @pytest.mark.parametrize("tables", ["odd_tables", "medium_tables"])

@@ -22,23 +22,22 @@ def squared_norm(sorted_terms: Column | str) -> Column:
     return F.aggregate(sorted_terms, start, step, lambda state: state["total"])
 
 
-def token_score(left_terms: Column | str, right_terms: Column | str) -> Column:
-    """The cosine of two records' token counts; 0 if either has no token."""
-    left, right = squared_norm(left_terms), squared_norm(right_terms)
-    dot = (squared_norm(F.sort_array(F.concat(left_terms, right_terms))) - left - right) / 2
-    cosine = F.try_divide(dot, F.sqrt(left.cast("double") * right))
-    return F.coalesce(F.round(cosine, SCORE_DECIMALS), F.lit(0.0))
+def token_vector(sorted_terms: Column | str) -> Column:
+    """A record's terms with their squared norm, which is then computed once per record and not per pair."""
+    return F.named_struct(F.lit("terms"), sorted_terms, F.lit("squares"), squared_norm(sorted_terms))
 
 
-def dot_product(left: Column | str, right: Column | str) -> Column:
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def token_score(left: Column, right: Column) -> Column:
+    """The cosine of two ``token_vector`` columns; 0 if either has no token."""
+    squares_of_sum = squared_norm(F.sort_array(F.concat(left["terms"], right["terms"])))
+    dot = (squares_of_sum - left["squares"] - right["squares"]) / 2
+    cosine = F.try_divide(dot, F.sqrt(left["squares"].cast("double") * right["squares"]))
+    return F.coalesce(F.round(cosine, SCORE_DECIMALS), F.lit(0.0))
 
 
-def vector_score(left: Column | str, right: Column | str) -> Column:
-    """The cosine of two dense vectors in double precision; null if either is missing."""
-    lengths = F.sqrt(dot_product(left, left) * dot_product(right, right))
-    return F.round(F.try_divide(dot_product(left, right), lengths), SCORE_DECIMALS)
+def dot_product(left: str, right: str, width: int) -> Column:
+    """Of two short array columns, in double precision. Written out term by term, it runs as generated code."""
+    return F.expr(" + ".join(f"double({left}[{place}]) * {right}[{place}]" for place in range(width)))
 
 
 def highest_reached(score: str, thresholds: Sequence[float]) -> Column:

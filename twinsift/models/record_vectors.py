@@ -8,6 +8,7 @@ is learned: how well a token tells records apart, judged by how many hold it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ UNSEEN_WEIGHT = 0.5
 class RecordEmbedder:
     """The stored ``weight`` of every ``term`` that several records held."""
 
+    WIDTH: ClassVar[int] = 64
+
     table: Table
 
     def learn(self, records: DataFrame) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.entities import CONTACTS, CUSTOMERS, PROVIDERS, REPORT_THRESHOLDS
-from twinsift.functions.scores import token_score
+from twinsift.functions.scores import token_score, token_vector
 from twinsift.functions.text import digits
 from twinsift.operators.clustering import (
     cluster_around_centers,
@@ -63,7 +63,7 @@ def cluster_cohesion(spark: SparkSession, data_dir: str, threshold: float = PROV
         "cluster_id",
         "match_count",
         "hops",
-        token_score("terms", "survivor_terms").alias("survivor_score"),
+        token_score(token_vector("terms"), token_vector("survivor_terms")).alias("survivor_score"),
     )
     return (
         index.copies.members(per_group)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinsift.entities import CUSTOMERS, PROVIDERS, REPORT_THRESHOLDS
-from twinsift.functions.scores import highest_reached, token_score
+from twinsift.functions.scores import highest_reached, token_score, token_vector
 from twinsift.functions.text import column_texts, squeezed
 from twinsift.operators.frames import grid, smaller_id_first
 from twinsift.operators.matches import best_earlier_matches
@@ -52,8 +52,9 @@ def review_sample(
 
 def _scored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable reviews counted by token ``score``: ``review_count`` and ``match_count``."""
-    reviews = usable_reviews(spark, data_dir, read_tokenized(spark, data_dir, CUSTOMERS))
-    return reviews.groupBy(token_score("left_terms", "right_terms").alias("score")).agg(
+    customers = read_tokenized(spark, data_dir, CUSTOMERS).select("id", token_vector("terms").alias("tokens"))
+    reviews = usable_reviews(spark, data_dir, customers)
+    return reviews.groupBy(token_score(reviews.left_tokens, reviews.right_tokens).alias("score")).agg(
         F.count("*").alias("review_count"), F.count_if("is_match").alias("match_count")
     )
 

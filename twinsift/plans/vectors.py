@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.entities import DEFAULT_NUM_RESULTS, PROVIDERS, REPORT_THRESHOLDS
-from twinsift.functions.scores import token_score, vector_score
+from twinsift.functions.scores import SCORE_DECIMALS, dot_product, token_score, token_vector
 from twinsift.kernels.keep import both_ways, first_by
 from twinsift.models.vector_space import Projection, divide_into_cells
 from twinsift.operators.copies import collapse
-from twinsift.operators.frames import grid
+from twinsift.operators.frames import grid, union_all
 from twinsift.operators.skew import with_both_records
 from twinsift.operators.token_index import TokenIndex
 from twinsift.operators.vector_search import Cells, VectorIndex, exact_nearest, usable_vectors
@@ -110,27 +110,36 @@ def search_recall_audit(
 
 
 def score_model_comparison(spark: SparkSession, data_dir: str, threshold: float = PROVIDERS.threshold) -> DataFrame:
-    """The provider pairs that token scores or vector scores call duplicates, with both scores."""
-    texts = read_tokenized(spark, data_dir, PROVIDERS)
-    vectors = _provider_vectors(spark, data_dir).join(texts, "id", "left_semi")
-    by_text, by_vector = together(
-        spark,
-        lambda: TokenIndex(texts).record_pairs(threshold),
-        lambda: VectorIndex.build(vectors).record_pairs(threshold),
-    )
-    pairs = by_text.union(by_vector).select("left_id", "right_id").distinct()
+    """The provider pairs that token scores or vector scores call duplicates, with both scores.
+
+    Providers equal in both text and vector are scored once. Each search gives one of the two scores,
+    so only the other is computed pair by pair.
+    """
+    providers = read_tokenized(spark, data_dir, PROVIDERS).join(_provider_vectors(spark, data_dir), "id", "left")
+    alike = collapse(providers, ["terms", "vector"])
+    texts, vectors = alike.groups.select("id", "terms"), alike.groups.select("id", "vector")
+
+    def found_by_text() -> DataFrame:
+        own = alike.groups.where("copies > 1 AND size(terms) > 0").selectExpr("id", "id", "1D")
+        sized = vectors.withColumn("length", F.sqrt(dot_product("vector", "vector", VECTOR_WIDTH)))
+        pairs = with_both_records(TokenIndex(texts).record_pairs(threshold).union(own), sized)
+        cosine = dot_product("left_vector", "right_vector", VECTOR_WIDTH) / (pairs.left_length * pairs.right_length)
+        return pairs.withColumns({"text_score": pairs.score, "vector_score": F.round(cosine, SCORE_DECIMALS)})
+
+    def found_by_vector_alone() -> DataFrame:
+        own = alike.groups.where("copies > 1 AND vector IS NOT NULL").selectExpr("id", "id", "1D")
+        sized = texts.select("id", token_vector("terms").alias("tokens"))
+        pairs = with_both_records(VectorIndex.build(vectors.dropna()).record_pairs(threshold).union(own), sized)
+        scores = {"text_score": token_score(pairs.left_tokens, pairs.right_tokens), "vector_score": pairs.score}
+        # Stored first, or the filter would compute the costly score a second time.
+        scored = materialize(pairs.withColumns(scores).drop("left_tokens", "right_tokens"))
+        return scored.where(F.col("text_score") < threshold)
+
     text_reaches, vector_reaches = F.col("text_score") >= threshold, F.col("vector_score") >= threshold
     found_by = F.when(text_reaches & vector_reaches, "both").when(text_reaches, "text").otherwise("vector")
-    return (
-        with_both_records(pairs, texts.join(vectors, "id", "left"))
-        .select(
-            "left_id",
-            "right_id",
-            token_score("left_terms", "right_terms").alias("text_score"),
-            vector_score("left_vector", "right_vector").alias("vector_score"),
-        )
-        .withColumn("found_by", found_by)
-    )
+    columns = ["left_id", "right_id", "text_score", "vector_score", found_by.alias("found_by")]
+    found = together(spark, found_by_text, found_by_vector_alone)
+    return alike.record_pairs(union_all(pairs.select(*columns) for pairs in found))
 
 
 def vector_index_cells(
