@@ -110,20 +110,23 @@ def first_by(*order: str) -> Keep:
 
 
 def tallies(thresholds: Sequence[float]) -> Keep:
-    """Per left row and threshold, as ``partners``, the sum of ``copies`` over its matches at that threshold.
+    """Per left row and threshold, the ``copies`` of its matches summed as ``partners``, and ``has_earlier``.
 
-    A tally pairs the row with itself and carries the threshold in place of a score.
+    That flag says whether one of them has a smaller id. A tally pairs the row with itself and
+    carries the threshold in place of a score.
     """
 
-    def tally(block: Block, rows: np.ndarray, cosines: np.ndarray, threshold: float) -> Found:
-        partners = np.einsum("ij,j", reaches(cosines, threshold), block.of_rights("copies"))
-        rows = rows[partners > 0]
-        return {"left": rows, "right": rows, "score": np.full(len(rows), threshold), "partners": partners[partners > 0]}
-
     def keep(block: Block) -> Found:
         matched = np.flatnonzero(block.matches.any(axis=1))
         cosines = block.cosines[matched] * block.matches[matched]
-        return combined(tally(block, block.lefts[matched], cosines, threshold) for threshold in thresholds)
+        is_earlier = block.of_rights("id") < block.mirrored().of_rights("id")[matched, None]
+        rows, copies, parts = block.lefts[matched], block.of_rights("copies"), []
+        for threshold in thresholds:
+            reached = reaches(cosines, threshold)
+            tally = {"partners": np.einsum("ij,j", reached, copies), "has_earlier": (reached & is_earlier).any(axis=1)}
+            parts.append({"left": rows, "right": rows, "score": np.full(len(rows), threshold)} | tally)
+        found = combined(parts)
+        return {name: column[found["partners"] > 0] for name, column in found.items()}
 
     return keep
 

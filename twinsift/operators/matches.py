@@ -20,16 +20,21 @@ from twinsift.scratch import measured
 
 
 def match_counts_by_threshold(index: TokenIndex, thresholds: Sequence[float]) -> DataFrame:
-    """Per ``threshold`` and group with a match: ``group_id``, ``member_count`` and each member's ``match_count``."""
-    join = index.join(min(thresholds))
-    outside = join.pairs(both_ways(tallies(thresholds)), ["copies"], "score double, partners bigint")
-    inside = index.own_pairs(["copies"]).withColumns(
-        {"score": F.explode(F.lit(list(thresholds))), "partners": F.expr("left_copies - 1")}
+    """Per ``threshold`` and group with a match: ``group_id``, ``member_count`` and each member's ``match_count``.
+
+    ``has_earlier`` is true if the group matches one of smaller id.
+    """
+    join, values = index.join(min(thresholds)), "score double, partners bigint, has_earlier boolean"
+    outside = join.pairs(both_ways(tallies(thresholds)), ["copies"], values)
+    inside = (
+        index.own_pairs(["copies"])
+        .withColumn("score", F.explode(F.lit(list(thresholds))))
+        .selectExpr("*", "left_copies - 1 AS partners", "false AS has_earlier")
     )
     return (
         outside.unionByName(inside)
         .groupBy(F.expr("score AS threshold"), F.expr("left_id AS group_id"), F.expr("left_copies AS member_count"))
-        .agg(F.sum("partners").alias("match_count"))
+        .agg(F.sum("partners").alias("match_count"), F.bool_or("has_earlier").alias("has_earlier"))
     )
 
 

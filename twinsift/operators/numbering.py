@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,13 +25,10 @@ def ordered_ranges(rows: DataFrame, order: Sequence[Column | str], keep: Sequenc
 
 
 def _with_offsets(ranges: DataFrame, weight: str) -> DataFrame:
-    """Add the total weight of all earlier ranges. The broadcast has one row per shuffle partition."""
-    offsets = (
-        ranges.groupBy("_range")
-        .agg(F.expr(f"sum({weight}) AS total"))
-        .selectExpr("_range", "sum(total) OVER (ORDER BY _range) - total AS _offset")
-    )
-    return ranges.join(F.broadcast(offsets), "_range")
+    """Add the total weight of all earlier ranges. One number per shuffle partition is collected."""
+    totals = dict(ranges.groupBy("_range").agg(F.expr(f"sum({weight})")).collect())
+    offsets = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
+    return ranges.withColumn("_offset", F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]"))
 
 
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str, keep: Sequence[str] = ()) -> DataFrame:

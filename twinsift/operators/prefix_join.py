@@ -29,7 +29,7 @@ from twinsift.operators.frames import union_all
 from twinsift.operators.skew import lookup
 from twinsift.operators.term_vectors import TermVectors
 from twinsift.operators.tiles import SCORE, CrowdedBuckets, assign_tiles, matches_in_tiles, side_counts
-from twinsift.scratch import counted, materialize
+from twinsift.scratch import counted, measured
 from twinsift.session import BROADCAST_ROWS, TILE_ROWS
 
 # While all vectors together fill no more than this many tile sides, no bucket can overwhelm a task.
@@ -131,9 +131,10 @@ def _bucket_costs(postings: DataFrame, needed: float) -> DataFrame:
         F.expr("count(*) AS postings"),
         F.expr("avg(size(terms)) AS mean_terms"),
         F.expr(f"avg(int(reach * reach >= {needed}D)) AS scored_share"),
+        F.expr("max(reach) AS best_reach"),
     )
     cost = f"mean_terms * (postings * {shuffle}D + scored_share * left_rows * right_rows) AS cost"
-    return sums.selectExpr("parent", "bucket", "left_rows", "right_rows", cost)
+    return sums.selectExpr("parent", "bucket", "left_rows", "right_rows", "postings", "best_reach", cost)
 
 
 def _split_while_it_pays(postings: DataFrame, needed: float) -> Iterator[tuple[DataFrame, CrowdedBuckets]]:
@@ -143,7 +144,7 @@ def _split_while_it_pays(postings: DataFrame, needed: float) -> Iterator[tuple[D
         if not crowded.count:
             break
         children = _split(lookup(postings, crowded.rows, "bucket", "left_semi", table_rows=crowded.count), needed)
-        child_costs = materialize(_bucket_costs(children, needed))
+        child_costs, sizes = measured(_bucket_costs(children, needed), postings=F.sum("postings"))
         cheaper, cheaper_count = counted(
             child_costs.groupBy(F.col("parent").alias("bucket"))
             .agg(F.sum("cost").alias("split_cost"))
@@ -159,5 +160,17 @@ def _split_while_it_pays(postings: DataFrame, needed: float) -> Iterator[tuple[D
             lookup(rows, cheaper.toDF("parent"), "parent", "left_semi", table_rows=cheaper_count)
             for rows in (children, child_costs)
         )
+        postings = _without_hopeless(postings, child_costs, sizes["postings"], needed)
         crowded = CrowdedBuckets.among(child_costs)
     yield postings, crowded
+
+
+def _without_hopeless(postings: DataFrame, buckets: DataFrame, posting_count: int, needed: float) -> DataFrame:
+    """Spare the shuffle those postings that could not match even the best partner in their bucket.
+
+    Scoring would skip them anyway, so it is enough to check the buckets that hold more than a share
+    of all postings, which bounds the broadcast.
+    """
+    sizeable = buckets.where(f"postings > {posting_count // BROADCAST_ROWS.of(postings.sparkSession) + 1}")
+    checked = postings.join(F.broadcast(sizeable.select("bucket", "best_reach")), "bucket", "left")
+    return checked.where(f"reach * coalesce(best_reach, 1) >= {needed}D").select(*postings.columns)

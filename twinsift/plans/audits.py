@@ -103,6 +103,7 @@ def duplicate_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.trunc("created_date", "month").alias("created_month"))
         .agg(F.sum("records").alias("record_count"), F.sum("repeats").alias("repeat_count"))
     )
+    # The window sees one row per calendar month.
     return months.withColumns(
         {
             "percent_repeats": F.expr("100 * repeat_count / record_count"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,8 +99,10 @@ def describe_token_index(index: SearchIndex) -> DataFrame:
     )
 
 
-def silver_combined_text(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
-    """Write every entity's silver table and return each record's combined text."""
+def silver_combined_text(
+    spark: SparkSession, data_dir: str, target: Target | None = None, entities: Sequence[Entity] = ()
+) -> DataFrame:
+    """Write the silver tables, by default of all built-in entities in the folder, and return each record's text."""
     target = or_scratch(spark, target)
 
     def write(entity: Entity) -> DataFrame:
@@ -106,7 +110,7 @@ def silver_combined_text(spark: SparkSession, data_dir: str, target: Target | No
         stored = target.table("silver", entity.name).store(silver)
         return labelled(entity.name, stored.selectExpr(f"{entity.key} AS record_id", "combined_data"))
 
-    return union_all(for_each(spark, write, delivered_entities(spark, data_dir)))
+    return union_all(for_each(spark, write, entities or delivered_entities(spark, data_dir)))
 
 
 def index_sync(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from twinsift.sources.files import TemporaryFolder
 
-_roots: dict[str, TemporaryFolder] = {}
+_roots: dict[tuple[str, str], TemporaryFolder] = {}
 _roots_lock = threading.Lock()
 _space: ContextVar[str | None] = ContextVar("scratch_space", default=None)
 
@@ -36,12 +36,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _application_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    key = spark.sparkContext.applicationId, parent
     with _roots_lock:
-        application = spark.sparkContext.applicationId
-        if application not in _roots:
-            _roots[application] = TemporaryFolder(spark, shared_folder(spark))
-            _roots[application].remove_on_exit()
-        return _roots[application].path
+        if key not in _roots:
+            _roots[key] = TemporaryFolder(spark, parent)
+            _roots[key].remove_on_exit()
+        return _roots[key].path
 
 
 def new_folder(spark: SparkSession) -> str:
