@@ -123,9 +123,9 @@ def _bucket_costs(postings: DataFrame, needed: float) -> DataFrame:
     """Per bucket its rows and the ``cost`` of shuffling and scoring it, counted in term comparisons.
 
     One of two partners must have a reach of at least the threshold, so only that share of a
-    bucket's pairs is ever scored.
+    bucket's pairs is ever scored. In a grid, a posting is shuffled once for each of its tiles.
     """
-    shuffle = SHUFFLE_COST_IN_TILES * TILE_ROWS.of(postings.sparkSession)
+    tile_rows = TILE_ROWS.of(postings.sparkSession)
     sums = postings.groupBy("parent", "bucket").agg(
         *side_counts(),
         F.expr("count(*) AS postings"),
@@ -133,7 +133,9 @@ def _bucket_costs(postings: DataFrame, needed: float) -> DataFrame:
         F.expr(f"avg(int(reach * reach >= {needed}D)) AS scored_share"),
         F.expr("max(reach) AS best_reach"),
     )
-    cost = f"mean_terms * (postings * {shuffle}D + scored_share * left_rows * right_rows) AS cost"
+    pairs = "double(left_rows) * right_rows"
+    shuffled = f"greatest(postings, {pairs} / {tile_rows})"
+    cost = f"mean_terms * ({shuffled} * {SHUFFLE_COST_IN_TILES * tile_rows}D + scored_share * {pairs}) AS cost"
     return sums.selectExpr("parent", "bucket", "left_rows", "right_rows", "postings", "best_reach", cost)
 
 
