@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -64,10 +64,19 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a fresh scan."""
-    spark = rows.sparkSession
+    return _written(rows, new_folder(rows.sparkSession))
+
+
+def only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and free everything that it materialized on the way."""
     folder = new_folder(spark)
+    with scratch_space(spark):
+        return _written(compute(), folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
