@@ -12,7 +12,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from twinsift.llm.kernels.texts import DIGIT, LOWER, UPPER, binary_column, byte_set, raw_bytes, regrouped
 
@@ -48,17 +48,23 @@ class BacktrackingEncoder:
         for token in self.ranks:
             self.automaton.add_word(token, token)
         self.automaton.make_automaton()
-        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.pattern = regex.compile(SPLIT_PATTERN)
+        self.strict_pattern = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
         self.compatible = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         return [packed(self.encode(text)) for text in texts]
 
     def encode(self, text: bytes) -> list[int]:
-        pieces = self.split(text.decode("utf-8", "surrogateescape"))
-        latin = [piece.encode("utf-8", "surrogateescape").decode("latin-1") for piece in pieces]
+        latin = [piece.encode().decode("latin-1") for piece in self._split(text.decode("utf-8", "replace"))]
         return [self.ranks[token] for piece in latin for token in self._tokens(piece)]
 
+    def _split(self, text: str) -> list[str]:
+        """The quick engine takes the newest characters for letters, which tokenizer libraries do not yet."""
+        if text.isascii() or text.isprintable():
+            return self.pattern.findall(text)
+        return [piece for piece, _ in self.strict_pattern.pre_tokenize_str(text)]
+
     def _tokens(self, piece: str) -> list[str]:
         if piece in self.ranks:
             return [piece]
