@@ -20,6 +20,8 @@ PUNCTUATION = {'"': QUOTE, ",": PAUSE, ":": PAUSE, ";": STOP, ".": STOP, "!": ST
 REACH = 4
 # A lexicon entry such as ``idio*`` stands for all words that begin with so many characters.
 STEM_LENGTHS = range(4, 9)
+# In training, further uses of one entry in one text say nothing new.
+COUNTED_USES = 4
 
 SPELLINGS = (("n['’]t\\b", " not"), ("[“”„«»]", '"'), (r"[^\x00-\x7f\p{L}\p{M}\p{N}]", " "))
 # Digits and signs that are written for letters to slip past filters.
@@ -92,11 +94,11 @@ class Tokens:
             yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
         yield self.distinct
 
-    def holders(self, entry_of_token: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of row and entry, given an entry number or null for each distinct token."""
+    def uses(self, entry_of_token: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The row and entry of every counted use, sorted, given an entry number or null for each distinct token."""
         entries = entry_of_token.fill_null(-1).to_numpy()[self.codes]
         pairs = np.sort((self.rows << 32 | entries)[entries >= 0])
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        pairs = pairs[pairs != np.append(np.full(COUNTED_USES, -1), pairs)[: len(pairs)]]
         return pairs >> 32, pairs & 0xFFFFFFFF
 
 
@@ -134,18 +136,20 @@ def match_clauses(texts: pa.Array, grammar: Transducer, lexicon: dict[str, tuple
 
 
 def count_entries(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """For every word and stem, in how many toxic texts and in how many texts at all it occurs."""
+    """For every word and stem: its uses, those in toxic texts, and the number of these texts."""
     for batch in batches:
         for some in row_slices(batch.column("text")):
             tokens, toxic = Tokens(batch.column("text")[some]), values(batch, "label")[some] == 1
             for spelled in map(pc.dictionary_encode, tokens.spellings()):
-                rows, held = tokens.holders(spelled.indices)
-                counts = [np.bincount(part, minlength=len(spelled.dictionary)) for part in (held[toxic[rows]], held)]
-                yield pa.record_batch([spelled.dictionary, *counts], names=["entry", "toxic", "texts"])
+                rows, used = tokens.uses(spelled.indices)
+                is_first = np.diff(rows << 32 | used, prepend=-1) > 0
+                kinds = used, used[toxic[rows]], used[toxic[rows] & is_first]
+                counts = [np.bincount(kind, minlength=len(spelled.dictionary)) for kind in kinds]
+                yield pa.record_batch([spelled.dictionary, *counts], names=["entry", "uses", "toxic_uses", "texts"])
 
 
-def held_entries(texts: pa.Array, entries: list[str]) -> pa.Array:
-    """For each text, the numbers of the entries that it holds."""
+def used_entries(texts: pa.Array, entries: list[str]) -> pa.Array:
+    """For each text, the number of the entry behind each counted use."""
     tokens = Tokens(texts)
-    rows, held = np.hstack([tokens.holders(pc.index_in(spelled, pa.array(entries))) for spelled in tokens.spellings()])
-    return as_lists(row_starts(rows, len(texts)), held[np.argsort(rows, kind="stable")].astype(np.int32))
+    rows, used = np.hstack([tokens.uses(pc.index_in(spelled, pa.array(entries))) for spelled in tokens.spellings()])
+    return as_lists(row_starts(rows, len(texts)), used[np.argsort(rows, kind="stable")].astype(np.int32))

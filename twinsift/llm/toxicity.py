@@ -6,6 +6,7 @@ lexicon, and set how much matched weight makes a text of a given length toxic.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 
 from twinsift.kernels.batches import entries, joined
 from twinsift.llm.corpus import attach, limit_batches, one_label_each, text_function
-from twinsift.llm.kernels.clauses import INSULT, count_entries, held_entries, match_clauses
+from twinsift.llm.kernels.clauses import INSULT, STEM_LENGTHS, count_entries, match_clauses, used_entries
 from twinsift.llm.toxicity_grammar import BASE_LEXICON, abuse_grammar
 from twinsift.operators.frames import spread
 from twinsift.scratch import measured
 
 MAX_LEARNED_ENTRIES = 5000
+# The chance that a text is labelled toxic for no visible reason, and the texts that any entry explains by luck.
+UNEXPLAINED, CREDIT_BY_CHANCE = 0.005, 0.2
 # The inputs of the score, from a text's matches.
 SIGNALS = ("1d", "ln(weight + 0.05)", "log1p(n_words / 100)")
 UNTRAINED_COEFFICIENTS = (0.0, 3.0, -1.0)
@@ -78,7 +81,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled_rows: int
         role, known_weight = lexicon.get(entry, (INSULT, 0.0))
         lexicon[entry] = role, max(weight, known_weight)
     matched = examples.select("label", ToxicityModel(lexicon).matches(spark)).select("label", "matches.*")
-    table = np.array(sorted(matched.selectExpr("label", *SIGNALS).collect()))
+    rows = matched.where("weight > 0").selectExpr("label", *SIGNALS).collect()
+    table = np.array(sorted(rows)).reshape(-1, 1 + len(SIGNALS))
     return ToxicityModel(lexicon, _calibrate(table[:, 1:], table[:, 0]))
 
 
@@ -86,30 +90,40 @@ def _learn_insults(examples: DataFrame, toxic_share: float) -> dict[str, float]:
     """Weights for the words and stems that are typical of toxic texts and not just their bystanders."""
     spark = examples.sparkSession
     limit_batches(spark)
-    counts = examples.mapInArrow(count_entries, "entry string, toxic long, texts long")
-    counts = counts.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
-    excess = (F.col("toxic") / (F.col("texts") + 1) - toxic_share) / (1 - toxic_share)
-    typical = counts.where((F.col("toxic") >= 2) & (excess >= 0.4))
-    candidates = typical.orderBy(-excess * F.sqrt("toxic"), "entry").limit(MAX_LEARNED_ENTRIES).collect()
+    counts = examples.mapInArrow(count_entries, "entry string, uses long, toxic_uses long, texts long")
+    counts = counts.groupBy("entry").agg(*[F.sum(name).alias(name) for name in counts.columns[1:]])
+    excess = (F.col("toxic_uses") / (F.col("uses") + 1) - toxic_share) / (1 - toxic_share)
+    typical = counts.where((F.col("texts") >= 2) & (excess >= 0.4)).orderBy(-excess * F.sqrt("texts"), "entry")
+    candidates = _without_idle_stems(typical.limit(MAX_LEARNED_ENTRIES).drop("texts").collect())
     if not candidates:
         return {}
-    names, _, texts = zip(*candidates)
-    held = text_function(spark, partial(held_entries, entries=list(names)), "array<int>")
-    holdings = examples.where("label = 1").select("doc_id", held("text").alias("held")).toArrow().sort_by("doc_id")
-    causes = _noisy_or(*entries(joined(holdings.to_batches()), "held"), np.array(texts))
+    names, uses, _ = zip(*candidates)
+    used = text_function(spark, partial(used_entries, entries=list(names)), "array<int>")
+    toxic = examples.where("label = 1").select("doc_id", used("text").alias("used")).toArrow().sort_by("doc_id")
+    causes = _noisy_or(*entries(joined(toxic.to_batches()), "used"), np.array(uses))
     return {name: round(min(1.0, 4 * cause), 4) for name, cause in zip(names, causes.tolist()) if cause >= 0.05}
 
 
-def _noisy_or(toxic_rows: np.ndarray, held: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """The chance that each entry alone makes a text toxic, by expectation maximisation.
+def _without_idle_stems(candidates: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """Drop stems that owe nearly all their toxic uses to one longer entry, so "pathetic" does not taint "path"."""
+    most_by_one: Counter[str] = Counter()
+    for entry, _, toxic_uses in candidates:
+        for stem in {f"{entry[:length]}*" for length in STEM_LENGTHS} - {entry}:
+            most_by_one[stem] = max(most_by_one[stem], toxic_uses)
+    return [candidate for candidate in candidates if most_by_one[candidate[0]] < 0.8 * candidate[2]]
+
+
+def _noisy_or(toxic_rows: np.ndarray, used: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """The chance that one use of each entry makes a text toxic, by expectation maximisation with a sparse prior.
 
     The entries of a toxic text compete to explain it. That silences the rare words of a toxic text
     with many copies, which plain counts would take for insults.
     """
-    causes = np.bincount(held, minlength=len(texts)) / (texts + 20)
-    for _ in range(60):
-        explained = -np.expm1(np.bincount(toxic_rows, np.log1p(-causes[held])))
-        causes = causes * np.bincount(held, 1 / (explained[toxic_rows] + 0.001), len(texts)) / (texts + 2)
+    causes = np.bincount(used, minlength=len(uses)) / (uses + 20)
+    for _ in range(40):
+        explained = -np.expm1(np.bincount(toxic_rows, np.log1p(-causes[used])))
+        credit = causes * np.bincount(used, 1 / (explained[toxic_rows] + UNEXPLAINED), len(uses))
+        causes = np.maximum(credit - CREDIT_BY_CHANCE, 0) / (uses + 1)
     return causes
 
 
