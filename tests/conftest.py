@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         # On tables this small, the optimizing compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -37,14 +38,33 @@ def target(spark, tmp_path):
     return Target(spark, f"test_{uuid.uuid4().hex[:8]}", str(tmp_path / "target"))
 
 
+def given_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_tables():
+    return given_tables("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def damaged_tables():
+    """A copy of the given tables with nulls, repeated rows and repeated keys."""
+    if not Path(given_tables("odd")).is_dir():
+        pytest.skip("TEST_DATA_DIR holds no folder named odd")
+    return given_tables("odd")
 
 
 @pytest.fixture(scope="session")
