@@ -20,7 +20,8 @@ from twinsift.llm.corpus import text_function
 from twinsift.llm.kernels.quality import STATISTICS, Scorer, text_statistics
 from twinsift.scratch import measured
 
-RIDGE = 1e-4
+# The pull of the weights towards zero. It is doubled at this many trusted documents, and stronger with fewer.
+RIDGE, FEW_TRUSTED = 1e-4, 500
 STEP = 1.5
 # Statistics that hardly vary among trusted texts are measured in steps of at least this.
 SMALLEST_SCALE = 0.04
@@ -59,15 +60,16 @@ class QualityTrainer:
         With no trusted document there is nothing to learn, and every text with a word scores 0.5.
         """
         scorer = Scorer.undecided(np.array(self.summary["centre"]), np.array(self.summary["scale"]))
-        share = prior or 0.5
-        for number in range(passes if self.summary["trusted"] else 0):
+        share, trusted = prior or 0.5, self.summary["trusted"]
+        ridge = RIDGE * (1 + FEW_TRUSTED / max(trusted, 1))
+        for number in range(passes if trusted else 0):
             good, corpus = self._averages(scorer)
             if number and prior is None:
-                share = estimate_prior(good["histogram"], corpus["histogram"], self.summary["trusted"])
-            gradient = RIDGE * scorer.weights - share * good["gradient"]
+                share = estimate_prior(good["histogram"], corpus["histogram"], trusted)
+            gradient = ridge * scorer.weights - share * good["gradient"]
             if corpus["scores"][0] >= share * good["scores"][0]:
                 gradient += corpus["gradient"] - share * good["gradient"]
-            curvature = corpus["curvature"].reshape(len(gradient), -1) + RIDGE * np.eye(len(gradient))
+            curvature = corpus["curvature"].reshape(len(gradient), -1) + ridge * np.eye(len(gradient))
             scorer = replace(scorer, weights=scorer.weights - STEP * np.linalg.solve(curvature, gradient))
         return QualityModel(scorer, share)
 
