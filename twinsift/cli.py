@@ -26,7 +26,6 @@ from twinsift.models.pretrained import load_text_model
 from twinsift.operators.search_methods import DEFAULT_SEARCH, SearchMethod, TokenSearch
 from twinsift.plans.analyze import analyze
 from twinsift.plans.dedupe import dedupe
-from twinsift.plans.demo import write_sample_domain
 from twinsift.plans.detect import detect
 from twinsift.plans.full_run import STAGES, FullRun
 from twinsift.plans.setup import setup
@@ -72,8 +71,6 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("name", help="module and function, such as plans.golden.golden_customers")
     job.add_argument("--options", type=json.loads, default={}, help="further arguments as a JSON object")
     job.add_argument("--output", help="new folder for the result; without it the first rows are shown")
-    samples = command("samples", parents=[data], help="write sample customer tables")
-    samples.add_argument("--customers", type=int, default=100)
     return parser
 
 
@@ -113,8 +110,6 @@ def run_job(target: Target, options: argparse.Namespace) -> DataFrame | None:
 
 def execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     """Carry out a parsed command and return what there is to show."""
-    if options.command == "samples":
-        return write_sample_domain(spark, options.data, options.customers)
     target = Target(spark, options.target, options.location)
     if options.command == "job":
         return run_job(target, options)

@@ -1,4 +1,4 @@
-"""Choices from fixed lists, in rotation or by chance. Chance comes from a row's key, so a retried task repeats it."""
+"""Choices in rotation or by chance. Chance comes from a row's key, so a retried task repeats it."""
 
 from __future__ import annotations
 
@@ -13,16 +13,6 @@ def in_rotation(choices: Sequence, turn: str) -> Column:
     return F.get(F.array(*map(F.lit, choices)), F.expr(f"int(pmod({turn}, {len(choices)}))"))
 
 
-def by_chance(choices: Sequence, key: str, purpose: str) -> Column:
-    """A random entry. Draws for different purposes are independent."""
-    return in_rotation(choices, f"xxhash64({key}, {purpose!r})")
-
-
-def random_int(low: int, high: int, key: str, purpose: str) -> Column:
-    """A random whole number from ``low`` to ``high``, both included."""
-    return F.expr(f"int({low} + pmod(xxhash64({key}, {purpose!r}), {high - low + 1}))")
-
-
 def in_sample(key: str, share: float) -> str:
     """A SQL condition that holds for about this share of the keys, in any row order and partitioning."""
     return f"abs(xxhash64({key}, 'sample') / pow(2, 63)) <= {share}D"

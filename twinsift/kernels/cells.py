@@ -5,6 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+
+from twinsift.kernels.batches import Batches, even_blocks, unit_matrix
+
+# Sums are whole numbers of this many parts, so that they do not depend on the order of rows or tasks.
+SUM_PARTS = 2**20
 
 
 def nearest_cells(vectors: np.ndarray, codebooks: Sequence[np.ndarray], count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -20,3 +26,14 @@ def nearest_cells(vectors: np.ndarray, codebooks: Sequence[np.ndarray], count: i
         beam, center = np.divmod(best, len(centers))
         cells, offsets = cells[rows, beam] * len(centers) + center, offsets[rows, beam] - centers[center]
     return cells, offsets[:, 0]
+
+
+def center_sums(batches: Batches, codebooks: Sequence[np.ndarray]) -> Batches:
+    """For each center of the last codebook, the sum and then the count of the leftovers that lie nearest to it."""
+    *earlier, centers = codebooks
+    sums = np.zeros((len(centers), centers.shape[1] + 1), np.int64)
+    for block in even_blocks(batches, 1024):
+        leftovers = nearest_cells(unit_matrix(block), earlier, 1)[1]
+        nearest = ((centers**2).sum(axis=1) - 2 * leftovers @ centers.T).argmin(axis=1)
+        np.add.at(sums, nearest, np.rint(np.c_[leftovers, np.ones(len(block))] * SUM_PARTS).astype(np.int64))
+    yield pa.record_batch({"place": np.flatnonzero(sums), "value": sums[sums != 0]})

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from twinsift.kernels.batches import values
@@ -17,6 +18,10 @@ from twinsift.kernels.graphs import roots
 
 # Scores are whole numbers of this many parts, which is rounding to nine decimals.
 SCORE_PARTS = 1e9
+# What the rules ``tallies`` and ``field_tallies`` give beside the two rows.
+TALLY = "score double, partners bigint, has_earlier boolean"
+FIELD_TALLY = """
+    score double, field bigint, pairs bigint, both_null bigint, any_null bigint, same_text bigint, same_tokens bigint"""
 
 
 @dataclass(frozen=True)
@@ -77,6 +82,29 @@ def among_smaller_ids(keep: Keep) -> Keep:
     return narrowed
 
 
+def across(name: str, keep: Keep) -> Keep:
+    """Apply a rule to only the matches whose rows differ in a column."""
+
+    def narrowed(block: Block) -> Found:
+        codes = pd.factorize(np.concatenate([block.of_rights(name), block.mirrored().of_rights(name)]))[0]
+        rights, lefts = np.split(codes, [len(block.rights)])
+        return keep(replace(block, matches=block.matches & (lefts[:, None] != rights)))
+
+    return narrowed
+
+
+def strongest_per(*names: str) -> Keep:
+    """The best match for each combination of the left and right rows' values in some columns."""
+
+    def keep(block: Block) -> Found:
+        found = pd.DataFrame(every_pair(block)).sort_values("score", ascending=False)
+        ends = [block.rows.select(names).take(found[side].to_numpy()).to_pandas() for side in ("left", "right")]
+        is_first = ~pd.concat(ends, axis=1, ignore_index=True).duplicated().to_numpy(bool)
+        return {name: found[name].to_numpy()[is_first] for name in found}
+
+    return keep
+
+
 def best(count: int) -> Keep:
     """Each left row's ``count`` best matches, ties to the smaller id."""
 
@@ -131,6 +159,43 @@ def tallies(thresholds: Sequence[float]) -> Keep:
     return keep
 
 
+def field_tallies(block: Block) -> Found:
+    """Per field, how many of the matching pairs of records agree on it in which way.
+
+    Rows carry their ``copies`` and, per field, ``text_hashes`` and ``token_hashes``, in which 0 stands for null.
+    """
+    left, right, _ = every_pair(block).values()
+    copies = values(block.rows, "copies")
+    texts, tokens = (
+        block.rows.column(name).flatten().to_numpy().reshape(len(copies), -1).T
+        for name in ("text_hashes", "token_hashes")
+    )
+    pairs, sums = copies[left] * copies[right], []
+    for text, token in zip(texts, tokens):
+        one, other = text[left], text[right]
+        cases = (one == 0) & (other == 0), (one == 0) | (other == 0), one == other, token[left] == token[right]
+        sums.append([pairs.sum(), *(pairs[case].sum() for case in cases)])
+    row = np.repeat(block.lefts[0], len(sums))
+    counts = dict(zip(("pairs", "both_null", "any_null", "same_text", "same_tokens"), np.array(sums).T))
+    return {"left": row, "right": row, "score": np.zeros(len(sums)), "field": np.arange(len(sums))} | counts
+
+
+def summed_unless(flag: str, *names: str) -> Keep:
+    """Every match with a flagged right row. Of the others, only ``summed_<name>`` per left row, paired with itself."""
+
+    def keep(block: Block) -> Found:
+        is_listed = block.of_rights(flag)
+        listed, summed = every_pair(replace(block, matches=block.matches & is_listed)), block.matches & ~is_listed
+        matched = np.flatnonzero(summed.any(axis=1))
+        sums = {"left": block.lefts[matched], "right": block.lefts[matched], "score": np.zeros(len(matched))}
+        for name in names:
+            sums[f"summed_{name}"] = summed[matched] @ block.of_rights(name)
+            listed[f"summed_{name}"] = np.zeros(len(listed["left"]), np.int64)
+        return combined([listed, sums])
+
+    return keep
+
+
 def spanning_links(thresholds: Sequence[float]) -> Keep:
     """Per threshold, just enough links to connect the same rows as all matches do.
 
@@ -152,5 +217,25 @@ def spanning_links(thresholds: Sequence[float]) -> Keep:
     return keep
 
 
+def spanning_unless(flag: str) -> Keep:
+    """Just enough links to connect the unflagged rows as their matches among each other do.
+
+    A flagged row keeps its matches with other flagged rows, and its best match with each such connected part.
+    """
+
+    def keep(block: Block) -> Found:
+        rows, flagged = np.arange(block.rows.num_rows), values(block.rows, flag)
+        one, other, cosines = every_pair(block).values()
+        is_free = ~flagged[one] & ~flagged[other]
+        root = roots(len(rows), one[is_free], other[is_free])
+        linked = rows[root != rows]
+        rest = np.flatnonzero(~is_free)[np.argsort(-cosines[~is_free])]
+        rest = rest[np.unique(root[one[rest]] * len(rows) + root[other[rest]], return_index=True)[1]]
+        spanning = {"left": root[linked], "right": linked, "score": np.ones(len(linked))}
+        return combined([spanning, {"left": one[rest], "right": other[rest], "score": cosines[rest]}])
+
+    return keep
+
+
 def _cells(block: Block, rows: np.ndarray, columns: np.ndarray) -> Found:
     return {"left": block.lefts[rows], "right": block.rights[columns], "score": block.cosines[rows, columns]}

@@ -8,8 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from twinsift.kernels.batches import Batches, even_blocks, joined, values, whole_groups
-from twinsift.kernels.cosines import sparse_cosines
-from twinsift.kernels.keep import SCORE_PARTS, Block, Found, Keep, best, combined, in_parts, reaches
+from twinsift.kernels.keep import SCORE_PARTS, Block, Found, Keep, combined, in_parts, reaches
 
 # A row's side in its tile. BOTH rows meet each other; LEFT rows meet RIGHT rows.
 BOTH, LEFT, RIGHT = 0, 1, 2
@@ -34,14 +33,13 @@ def score_tiles(batches: Batches, cosines: Cosines, threshold: float, keep: Keep
             yield _pairs(tiles, combined(found), carry)
 
 
-def score_windows(batches: Batches, window_rows: int, landmarks: pa.Table, count: int) -> Batches:
-    """Give each row its best neighbours among the rows sorted next to it and the landmarks."""
-    for window in even_blocks(batches, window_rows):
-        rows = joined([window, *landmarks.cast(window.schema).to_batches()])
-        rights = np.unique(values(rows, "id"), return_index=True)[1]
-        scores = sparse_cosines(window, rows.take(rights))
-        block = Block(rows, np.arange(window.num_rows), rights, scores, np.ones(scores.shape, bool))
-        yield _pairs(rows, best(count)(block), ["id"])
+def score_against(batches: Batches, few: pa.Table, cosines: Cosines, keep: Keep) -> Batches:
+    """Score every row against the same few."""
+    for lefts in even_blocks(batches, MAX_BLOCK_ROWS):
+        for rights in even_blocks(few.cast(lefts.schema).to_batches(), MAX_BLOCK_ROWS):
+            rows, scores = joined([lefts, rights]), cosines(lefts, rights)
+            block = Block(rows, *np.split(np.arange(len(rows)), [len(lefts)]), scores, np.ones(scores.shape, bool))
+            yield _pairs(rows, keep(block), ["id"])
 
 
 def _blocks(tiles: pa.RecordBatch, needed_reach: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -2,21 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import count, islice
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from twinsift.kernels.batches import as_lists, entries, matrix_as_lists, row_starts
-
-SORT_KEY_TERMS = 8
-# A term counts as common once this share of all vectors holds it.
-COMMON_SHARE = 0.02
+from twinsift.kernels.batches import as_lists, entries, joined, matrix_as_lists, row_starts
 
 
-def weigh(batch: pa.RecordBatch, holders: pd.Series, vector_count: int, orderings: int) -> pa.RecordBatch:
+def weigh(batch: pa.RecordBatch, holders: pd.Series, vector_count: int) -> pa.RecordBatch:
     """Replace ``terms`` (and optional ``weights``, one per occurrence) by the columns of a term vector.
 
     ``holders`` gives the number of vectors that hold a term; an unlisted term counts as held once.
@@ -29,14 +22,11 @@ def weigh(batch: pa.RecordBatch, holders: pd.Series, vector_count: int, ordering
 
     held_by = holders.reindex(terms, fill_value=1).to_numpy()
     order = np.argsort(rows * (vector_count + 2) + held_by, kind="stable")
-    terms, weights, held_by = terms[order], weights[order], held_by[order]
+    terms, weights = terms[order], weights[order]
     weights = weights / np.sqrt(np.bincount(rows, weights**2))[rows]
 
-    mass = weights**2
     starts = row_starts(rows, batch.num_rows)
-    before = np.concatenate([[0], np.cumsum(mass)])
-    common_mass = np.bincount(rows, mass * (held_by >= COMMON_SHARE * vector_count), batch.num_rows)
-    keys = _sort_keys(rows, starts, terms, islice(_priorities(terms, mass, held_by, vector_count), orderings))
+    before = np.concatenate([[0], np.cumsum(weights**2)])
     columns = {name: batch.column(name) for name in batch.schema.names if name not in ("terms", "weights")}
     return pa.record_batch(
         columns
@@ -44,8 +34,6 @@ def weigh(batch: pa.RecordBatch, holders: pd.Series, vector_count: int, ordering
             "terms": as_lists(starts, terms),
             "weights": as_lists(starts, weights),
             "mass_from": as_lists(starts, (before[starts[1:]][rows] - before[:-1]).astype(np.float32)),
-            "common_mass": common_mass.astype(np.float32),
-            "sort_keys": keys,
         }
     )
 
@@ -58,31 +46,21 @@ def summed_directions(batch: pa.RecordBatch) -> pa.ListArray:
     return matrix_as_lists((sums / np.linalg.norm(sums, axis=1, keepdims=True)).astype(np.float32))
 
 
-def _priorities(terms: np.ndarray, mass: np.ndarray, held_by: np.ndarray, vector_count: int) -> Iterator[np.ndarray]:
-    """Ways to rank a vector's terms, lowest first: rarest, most common, and then by weighted min-hashing.
+def band_paths(batch: pa.RecordBatch, bands: int, band_length: int) -> pa.RecordBatch:
+    """Per non-empty vector and band, a ``path``: hashes of the band's first 0, 1, 2 ... weighted min-hashes.
 
-    Unlisted terms are mostly shared with no one, so only every other min-hash takes them into account.
+    A min-hash is a race among all of a vector's terms, which each wins by its share of the squared length.
     """
-    unlisted = np.where(held_by > 1, 0, np.inf)
-    yield held_by + unlisted
-    yield 1 / (held_by * mass) + unlisted
-    importance, hashes = mass * np.log1p(vector_count / held_by), terms
-    for number in count():
-        hashes = pd.util.hash_array(hashes)
-        draw = np.log(2.0**64 / (hashes + 1.0)) / importance
-        yield draw if number % 2 else draw + unlisted
-
-
-def _sort_keys(rows: np.ndarray, starts: np.ndarray, terms: np.ndarray, priorities: Iterable[np.ndarray]) -> pa.Array:
-    """Per vector and priority, a binary key made of its leading terms. Similar vectors tend to sort together."""
-    priorities, row_count = list(priorities), len(starts) - 1
-    place = np.arange(len(terms)) - starts[rows]
-    leading = place < SORT_KEY_TERMS
-    keys = np.zeros((row_count, len(priorities), SORT_KEY_TERMS), np.int32)
-    for number, priority in enumerate(priorities):
-        # Non-negative floats sort like their bits, which lets one integer sort order rows and terms.
-        order = np.argsort(rows << 32 | priority.astype(np.float32).view(np.int32), kind="stable")
-        keys[rows[leading], number, place[leading]] = terms[order[leading]]
-    key_type = pa.binary(keys.itemsize * SORT_KEY_TERMS)
-    flat = pa.Array.from_buffers(key_type, row_count * len(priorities), [None, pa.py_buffer(keys.tobytes())])
-    return as_lists(np.arange(row_count + 1) * len(priorities), flat.cast(pa.binary()))
+    rows, terms = entries(batch, "terms")
+    starts, mass = row_starts(rows, batch.num_rows)[:-1], entries(batch, "weights")[1].astype(np.float32) ** 2
+    codes, hashes = pd.factorize(terms)
+    names, paths = terms & 0xFFFFFFFF, np.zeros((bands, batch.num_rows, 1 + band_length), np.int64)
+    for band in range(bands):
+        for depth in range(band_length):
+            hashes = pd.util.hash_array(hashes + 1)
+            times = np.log(2.0**64 / (hashes + 1.0)).astype(np.float32)[codes] / mass
+            # Non-negative floats sort like their bits, so the smallest number carries the winner's name.
+            winners = np.minimum.reduceat(times.view(np.int32).astype(np.int64) << 32 | names, starts) & 0xFFFFFFFF
+            paths[band, :, depth + 1] = pd.util.hash_array(paths[band, :, depth] + winners + ((band + 1) << 32))
+    repeated = joined([batch.drop_columns(["terms", "weights"])] * bands)
+    return repeated.append_column("path", matrix_as_lists(paths.reshape(-1, 1 + band_length)))

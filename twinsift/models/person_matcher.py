@@ -1,8 +1,8 @@
 """A matcher for customer records, learned from verdicts.
 
-Records become *profiles* of cleaned values, in which dummies such as "Unknown" or 000-000-0000 count
-as missing. A logistic regression then weighs how two profiles compare, field by field. Every feature
-is symmetric, so a pair gets the same probability in either order.
+Records become *profiles* of cleaned values, each with its *rarity*, so that dummies such as "Unknown"
+or 000-000-0000 count for next to nothing. A logistic regression then weighs how two profiles compare,
+field by field. Every feature is symmetric, so a pair gets the same probability in either order.
 """
 
 from __future__ import annotations
@@ -18,32 +18,42 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.text import column_texts, digits, squeezed
 from twinsift.operators.frames import grid
-from twinsift.scratch import materialize
+from twinsift.operators.skew import lookup
+from twinsift.scratch import counted, materialize
 from twinsift.sources.tables import Table
 
 IDENTIFYING_FIELDS = ("first_name", "last_name", "date_of_birth", "email", "phone")
 DESCRIPTIVE_FIELDS = ("middle_name", "gender", "status")
-# A value is a dummy if this share of all records, and at least this many, hold it. The share bounds their number.
-DUMMY_SHARE, DUMMY_MIN_HOLDERS = 0.008, 8
+# A value counts in full up to this many times the usual number of holders in its field, and ever less beyond.
+FULLY_RARE = 4
 # Values within this many edits count as misspellings of each other.
 TYPO_EDITS = 2
 # The strength of the pull of all weights towards zero.
 PENALTY = 0.01
 
 
-def _features() -> dict[str, str]:
-    """Conditions on ``left_profile`` and ``right_profile`` by name. One that is null counts as false."""
+def _judged_by(field: str) -> str:
+    return "name" if field.endswith("_name") else field
+
+
+def _features() -> dict[str, tuple[str, str]]:
+    """By name, conditions on ``left_profile`` and ``right_profile`` and what each is worth if it is true."""
 
     def near(one: str, other: str) -> str:
         return f"levenshtein(left_profile.{one}, right_profile.{other}, {TYPO_EDITS}) >= 0"
 
+    def worth(name: str) -> str:
+        rarity = f"{_judged_by(name)}_rarity"
+        return f"least(left_profile.{rarity}, right_profile.{rarity})" if name in IDENTIFYING_FIELDS else "1D"
+
     features = {}
     for name in IDENTIFYING_FIELDS + DESCRIPTIVE_FIELDS:
-        features[f"{name}_equal"] = f"left_profile.{name} = right_profile.{name}"
-        features[f"{name}_differs"] = f"left_profile.{name} != right_profile.{name}"
-    features |= {f"{name}_near": near(name, name) for name in IDENTIFYING_FIELDS}
-    features["names_swapped"] = f"{near('first_name', 'last_name')} AND {near('last_name', 'first_name')}"
-    features["middle_initial_equal"] = "left(left_profile.middle_name, 1) = left(right_profile.middle_name, 1)"
+        features[f"{name}_equal"] = f"left_profile.{name} = right_profile.{name}", worth(name)
+        features[f"{name}_differs"] = f"left_profile.{name} != right_profile.{name}", worth(name)
+    features |= {f"{name}_near": (near(name, name), worth(name)) for name in IDENTIFYING_FIELDS}
+    swapped = f"{near('first_name', 'last_name')} AND {near('last_name', 'first_name')}"
+    features["names_swapped"] = swapped, worth("last_name")
+    features["middle_initial_equal"] = "left(left_profile.middle_name, 1) = left(right_profile.middle_name, 1)", "1D"
     return features
 
 
@@ -51,11 +61,11 @@ FEATURES = _features()
 
 
 def pair_features() -> Column:
-    return F.expr(f"array({', '.join(f'if({test}, 1D, 0D)' for test in FEATURES.values())})")
+    return F.expr(f"array({', '.join(f'if({test}, {worth}, 0D)' for test, worth in FEATURES.values())})")
 
 
 def _cleaned(customers: DataFrame) -> DataFrame:
-    """``id`` and the cleaned fields. Phones lose their country code; names are dummies only as a whole."""
+    """``id`` and the cleaned fields. Phones lose their country code; names are rare or not as a whole."""
     fields = IDENTIFYING_FIELDS + DESCRIPTIVE_FIELDS
     texts = dict(zip(fields, column_texts(customers, fields))) | {"phone": F.right(digits("phone"), F.lit(10))}
     values = [squeezed(text).alias(name) for name, text in texts.items()]
@@ -63,45 +73,44 @@ def _cleaned(customers: DataFrame) -> DataFrame:
     return cleaned.withColumn("name", F.concat_ws(" ", "first_name", "last_name"))
 
 
-def _judged_by(field: str) -> str:
-    return "name" if field.endswith("_name") else field
-
-
-def find_dummies(customers: DataFrame) -> list[str]:
-    """The cleaned names, birth dates, e-mail addresses and phone numbers that too many records hold."""
-    least = max(DUMMY_SHARE * customers.count(), DUMMY_MIN_HOLDERS)
-    judged = sorted(set(map(_judged_by, IDENTIFYING_FIELDS)))
-    counts = _cleaned(customers).select(F.explode(F.array(*judged)).alias("value")).dropna().groupBy("value").count()
-    return sorted(row.value for row in counts.where(f"count >= {least}").collect())
-
-
-def profiles(customers: DataFrame, dummies: Sequence[str]) -> DataFrame:
-    """``id`` and ``profile``, a struct of the cleaned fields."""
-    identifying = [
-        F.when(~F.col(_judged_by(name)).isin(list(dummies)), F.col(name)).alias(name) for name in IDENTIFYING_FIELDS
-    ]
-    return _cleaned(customers).select("id", F.struct(*identifying, *DESCRIPTIVE_FIELDS).alias("profile"))
-
-
-def identity_terms() -> Column:
-    """One term per identifying value of ``profile``. First and last name share a kind, in case they are swapped."""
-    hashes = ", ".join(
-        f"if(profile.{name} IS NULL, NULL, xxhash64('{_judged_by(name)}', profile.{name}))"
+def profiles(customers: DataFrame) -> DataFrame:
+    """``id`` and ``profile``, a struct of the cleaned fields and of rarities from 0 to 1, in tenths.
+
+    The usual number of holders is that of the median value. So a birth date may have thousands in a
+    large table, while a phone number with as many says nothing.
+    """
+    cleaned, kinds = materialize(_cleaned(customers)), sorted(set(map(_judged_by, IDENTIFYING_FIELDS)))
+    holders = materialize(cleaned.unpivot([], kinds, "kind", "value").dropna().groupBy("kind", "value").count())
+    usual = F.broadcast(holders.groupBy("kind").agg(F.median("count").alias("usual")))
+    rarity = F.expr(f"round({FULLY_RARE} * usual / count, 1)")
+    common, common_count = counted(holders.join(usual, "kind").withColumn("rarity", rarity).where("rarity < 1"))
+    for kind in kinds:
+        rarities = common.where(F.col("kind") == kind).selectExpr(f"value AS {kind}", f"rarity AS {kind}_rarity")
+        cleaned = lookup(cleaned, rarities, kind, "left", table_rows=common_count).fillna(1.0, f"{kind}_rarity")
+    profile = F.struct(*IDENTIFYING_FIELDS, *DESCRIPTIVE_FIELDS, *[f"{kind}_rarity" for kind in kinds])
+    return cleaned.select("id", profile.alias("profile"))
+
+
+def with_identity_terms(people: DataFrame) -> DataFrame:
+    """Add one term per identifying value, weighed by rarity. The two names share a kind, as they get swapped."""
+    values = ", ".join(
+        f"""struct(xxhash64('{_judged_by(name)}', profile.{name}) AS term,
+                   if(profile.{name} IS NULL, 0, sqrt(profile.{_judged_by(name)}_rarity)) AS weight)"""
         for name in IDENTIFYING_FIELDS
     )
-    return F.expr(f"sort_array(array_distinct(array_compact(array({hashes}))))")
+    weighed = F.expr(f"sort_array(array_distinct(filter(array({values}), value -> value.weight > 0)))")
+    return people.withColumns({"terms": weighed["term"], "weights": weighed["weight"]})
 
 
 @dataclass(frozen=True)
 class PersonMatcher:
-    """The dummies to ignore, and log odds as an ``intercept`` plus one of ``weights`` per feature."""
+    """Log odds as an ``intercept`` plus one of ``weights`` per feature."""
 
-    dummies: Sequence[str]
     intercept: float
     weights: Sequence[float]
 
     @classmethod
-    def learn(cls, examples: DataFrame, dummies: Sequence[str]) -> PersonMatcher:
+    def learn(cls, examples: DataFrame) -> PersonMatcher:
         """Fit on rows with ``features`` and ``is_match``. Equal examples are counted first and fitted once."""
         tallies = examples.groupBy("features", "is_match").count()
         # One blank example of each class keeps the fit finite when verdicts are few or all alike.
@@ -112,18 +121,18 @@ class PersonMatcher:
         )
         regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=PENALTY, tol=0.01)
         fit = regression.fit(points)
-        return cls(list(dummies), fit.intercept, fit.coefficients.toArray().tolist())
+        return cls(fit.intercept, fit.coefficients.toArray().tolist())
 
     @classmethod
     def load(cls, table: Table) -> PersonMatcher:
         stored = table.read().first()
         if stored.features != list(FEATURES):
             raise ValueError(f"{table.name} was learned on other features; learn it again")
-        return cls(stored.dummies, stored.intercept, stored.weights)
+        return cls(stored.intercept, stored.weights)
 
     def save(self, table: Table) -> None:
         row = asdict(self) | {"features": list(FEATURES)}
-        schema = "dummies array<string>, intercept double, weights array<double>, features array<string>"
+        schema = "intercept double, weights array<double>, features array<string>"
         table.overwrite(table.spark.createDataFrame(pa.Table.from_pylist([row]), schema))
 
     def probability(self, features: str = "features") -> Column:

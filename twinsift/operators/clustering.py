@@ -12,7 +12,6 @@ from twinsift.kernels.keep import spanning_links
 from twinsift.kernels.scoring import BOTH, LEFT, RIGHT
 from twinsift.operators.components import components_of_stored, connected_components
 from twinsift.operators.frames import both_directions
-from twinsift.operators.graphs import Graph, covered_nodes
 from twinsift.operators.skew import lookup
 from twinsift.operators.tiles import tiled
 from twinsift.operators.token_index import TokenIndex
@@ -75,26 +74,6 @@ def with_cluster_sizes(clusters: DataFrame) -> DataFrame:
     return lookup(stored, sizes, "cluster_id", rows_per_key=row_count).select(*clusters.columns, "cluster_size")
 
 
-def cluster_around_centers(index: TokenIndex, threshold: float) -> DataFrame:
-    """``id``, ``center_id`` and ``center_score``. A record is a center if it matches no smaller center.
-
-    Any other record gets its best matching center, ties to the smaller id; a center has no score.
-    """
-    graph = Graph.of(index.pairs(threshold))
-    covered = covered_nodes(graph).toDF("right_id")
-    links = both_directions(graph.edges.select("left_id", "right_id", "score"))
-    best = (
-        lookup(links, covered, "right_id", "left_anti", rows_per_key=graph.largest)
-        .groupBy(F.expr("left_id AS group_id"))
-        .agg(F.expr("min_by(right_id, struct(-score, right_id)) AS center"), F.expr("max(score) AS score"))
-    )
-    return index.copies.members(best).selectExpr(
-        "id",
-        "if(has_terms, coalesce(center, group_id), id) AS center_id",
-        "coalesce(score, if(id > group_id AND has_terms, 1D, NULL)) AS center_score",
-    )
-
-
 def cluster_statistics(index: TokenIndex, thresholds: Sequence[float]) -> DataFrame:
     """Per threshold: the number of clusters, lone records, the largest size and the pairs within clusters.
 

@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from twinsift.functions.keys import fingerprint_of
 from twinsift.operators.frames import prefixed
-from twinsift.operators.skew import salted_join
-from twinsift.scratch import measured
+from twinsift.operators.skew import lookup, salted_join
+from twinsift.scratch import materialize, measured
 from twinsift.session import HOT_KEY_ROWS, TILE_ROWS, shuffle_partitions
 
 
@@ -68,9 +68,9 @@ class Copies:
             .agg(F.collect_list("id").alias("members"))
             .withColumnRenamed("group_id", "id")
         )
-        blocks = group_pairs
+        blocks = materialize(group_pairs)
         for side in ("left", "right"):
-            blocks = blocks.join(prefixed(slices, side), f"{side}_id", "left")
+            blocks = lookup(blocks, prefixed(slices, side), f"{side}_id", "left", rows_per_key=self.count)
             if self.largest > slice_rows:
                 parts = [name for name in blocks.columns if name.endswith(("_id", "_part"))]
                 blocks = blocks.repartition(shuffle_partitions(spark), *parts)

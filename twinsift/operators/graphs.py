@@ -98,13 +98,12 @@ def hops_from_smallest(graph: Graph) -> DataFrame:
     if (large := graph.large_part()) is not None:
         steps = both_directions(large.select("left_id", "right_id")).toDF("id", "neighbour")
         frontier, size = counted(large.selectExpr("component AS id").distinct())
-        previous = frontier
         while size:
             levels.append(frontier.withColumn("hops", F.lit(len(levels) - 1)))
+            # Steps onto settled nodes are dropped for good, so the stored list shrinks with every level.
+            steps = materialize(lookup(steps, frontier.toDF("neighbour"), "neighbour", "left_anti", table_rows=size))
             reached = lookup(steps, frontier, "id", "left_semi", table_rows=size).selectExpr("neighbour AS id")
-            # In an undirected graph a neighbour lies at most one level back.
-            new = reached.distinct().join(previous.union(frontier), "id", "left_anti")
-            previous, (frontier, size) = frontier, counted(new)
+            frontier, size = counted(reached.distinct())
     return union_all(levels)
 
 

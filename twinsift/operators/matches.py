@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinsift.kernels.keep import among_smaller_ids, best, both_ways, first_by, tallies
+from twinsift.kernels.keep import TALLY, among_smaller_ids, best, both_ways, first_by, tallies
 from twinsift.operators.copies import Copies
 from twinsift.operators.frames import first_per_key
 from twinsift.operators.skew import lookup
@@ -24,8 +24,7 @@ def match_counts_by_threshold(index: TokenIndex, thresholds: Sequence[float]) ->
 
     ``has_earlier`` is true if the group matches one of smaller id.
     """
-    join, values = index.join(min(thresholds)), "score double, partners bigint, has_earlier boolean"
-    outside = join.pairs(both_ways(tallies(thresholds)), ["copies"], values)
+    outside = index.join(min(thresholds)).pairs(both_ways(tallies(thresholds)), ["copies"], TALLY)
     inside = (
         index.own_pairs(["copies"])
         .withColumn("score", F.explode(F.lit(list(thresholds))))
@@ -68,6 +67,12 @@ def earliest_matches(index: TokenIndex, threshold: float, among: str | None = No
     )
 
 
+def best_groups(found: DataFrame, length: int) -> DataFrame:
+    """Of directed pairs of groups, which may repeat, each left group's best ``length`` with their ``place``."""
+    once = found.repartition("left_id").groupBy("left_id", "right_id").agg(F.max("score").alias("score"))
+    return _leading(once, "right_id", length)
+
+
 def ranked_results(found: DataFrame, members: DataFrame, length: int) -> DataFrame:
     """Turn directed pairs of groups into each left group's best records, ties to the smaller id.
 
@@ -75,17 +80,11 @@ def ranked_results(found: DataFrame, members: DataFrame, length: int) -> DataFra
     ``members``. A pair may be found several times. The searches have cut each group's pairs
     per block, so no left id is hot; a right id can be.
     """
-
-    def leading(rows: DataFrame, tie_break: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("left_id").orderBy(F.desc("score"), tie_break))
-        return rows.withColumn("place", place).where(f"place <= {length}")
-
-    once = found.repartition("left_id").groupBy("left_id", "right_id").agg(F.max("score").alias("score"))
-    groups, sizes = measured(leading(once, "right_id"), lists=F.expr("count_if(place = 1)"))
+    groups, sizes = measured(best_groups(found, length), lists=F.expr("count_if(place = 1)"))
     # Only a group's smallest ids can win a tie for the places in a list.
     first_members = first_per_key(members.withColumnRenamed("group_id", "right_id"), ["right_id"], ["id"], length)
     records = lookup(groups, first_members, "right_id", rows_per_key=sizes["lists"])
-    return leading(records, "id").drop("right_id").withColumnRenamed("left_id", "group_id")
+    return _leading(records, "id", length).drop("right_id").withColumnRenamed("left_id", "group_id")
 
 
 def result_lists(found: DataFrame, targets: Copies, length: int) -> DataFrame:
@@ -117,6 +116,11 @@ def search(
     return _without(groups.members(result_lists(found, index.copies, room)), other_than or "NULL", length)
 
 
+def _leading(rows: DataFrame, tie_break: str, length: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("left_id").orderBy(F.desc("score"), tie_break))
+    return rows.withColumn("place", place).where(f"place <= {length}")
+
+
 def _without(listed: DataFrame, unwanted_id: str, length: int) -> DataFrame:
     others = f"filter(coalesce(results, array()), result -> NOT result.id <=> {unwanted_id})"
     return listed.withColumn("results", F.expr(f"slice({others}, 1, {length})"))

@@ -1,41 +1,42 @@
 """Every record's most similar records, with no minimum score.
 
-Above a chosen score the search is exact. Below it, an exact answer would take a comparison of all
-with all, so the remaining places go to the best records that sort close by in any of several
-orderings. That part costs the same per record at any table size, apart from a slowly growing number
-of orderings. All scores are true scores, and the same records always give the same candidates.
+From a chosen score upward the search is exact. Below it, an exact answer would take a comparison of
+all with all, so lists that are still open are filled from hash buckets (Bawa et al., "LSH forest",
+2005). Each band of a record's signature is a run of weighted min-hashes over all its terms, and its
+bucket is named by as much of the band as it takes to leave few records. Records that agree on a whole
+band therefore meet in a table of any size. Buckets are scored in full, in tiles if they are hot. All
+scores are true scores, and the same records always give the same candidates.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.entities import require_num_results
+from twinsift.kernels.batches import even_blocks
+from twinsift.kernels.cosines import sparse_cosines
 from twinsift.kernels.keep import best, both_ways
-from twinsift.kernels.scoring import score_windows
+from twinsift.kernels.scoring import BOTH, LEFT, RIGHT
+from twinsift.kernels.weighing import band_paths
 from twinsift.operators.copies import Copies
-from twinsift.operators.frames import union_all
-from twinsift.operators.matches import ranked_results
-from twinsift.operators.numbering import with_row_number
+from twinsift.operators.frames import id_type, union_all
+from twinsift.operators.matches import best_groups, ranked_results
 from twinsift.operators.prefix_join import prefix_join
 from twinsift.operators.skew import lookup
 from twinsift.operators.term_vectors import TermOrder, TermVectors
-from twinsift.operators.tiles import pair_schema
+from twinsift.operators.tiles import CrowdedBuckets, assign_tiles, matches_in_tiles, matches_with_smallest, side_counts
 from twinsift.operators.token_index import token_groups
 from twinsift.parallel import together
-from twinsift.scratch import materialize
+from twinsift.scratch import counted, materialize
 
-WINDOW_ROWS = 512
-BASE_ORDERINGS = 4
-# Beyond this many distinct records, every fourfold growth adds an ordering.
-BASE_ORDERING_ROWS = 500_000
-# How many typical texts every long text is compared with.
-TYPICAL_TEXTS = 256
+BANDS, BAND_LENGTH = 4, 8
+# A bucket with more records than this is divided by the next min-hash of its band, while there is one.
+BUCKET_ROWS = 1024
+TERMS = ("terms", "weights")
 
 
 def nearest_records(
@@ -48,12 +49,26 @@ def nearest_records(
     """
     require_num_results(num_results)
     groups = token_groups(records)
-    extra_orderings = math.ceil(math.log(max(groups.count / BASE_ORDERING_ROWS, 1), 4))
-    vectors = TermOrder.learn(groups).vectors(groups, BASE_ORDERINGS + extra_orderings)
-    searches = [lambda: _sorted_neighbours(vectors, num_results)]
-    if exact_from is not None:
-        searches.append(lambda: prefix_join(vectors, exact_from).pairs(both_ways(best(num_results))))
-    return candidates(union_all(together(records.sparkSession, *searches)), groups, num_results, show)
+    vectors = TermOrder.learn(groups).vectors(groups)
+    own = vectors.rows.selectExpr("id AS left_id", "id AS right_id", "double(has_terms) AS score")
+    return candidates(_neighbours(vectors, None, num_results, exact_from).union(own), groups, num_results, show)
+
+
+def nearest_to_queries(
+    records: DataFrame, queries: DataFrame, num_results: int, exact_from: float | None, show: Sequence[str] = ()
+) -> DataFrame:
+    """The best records for each query: ``query_id``, ``place``, ``id``, the ``show`` columns and ``score``.
+
+    Queries have ``id`` and ``terms`` like the records. Neither side is searched within itself.
+    """
+    require_num_results(num_results)
+    stored, asked = token_groups(records), token_groups(queries)
+    order = TermOrder.learn(stored)
+    found = _neighbours(order.vectors(stored), order.vectors(asked), num_results, exact_from)
+    ranked = ranked_results(found, stored.members().select("group_id", "id", *show), num_results)
+    askers = asked.members().selectExpr("group_id", "id AS query_id")
+    answers = lookup(askers, ranked, "group_id", rows_per_key=asked.largest)
+    return answers.select("query_id", "place", "id", *show, "score")
 
 
 def candidates(found: DataFrame, copies: Copies, num_results: int, show: Sequence[str] = ()) -> DataFrame:
@@ -74,50 +89,49 @@ def candidates(found: DataFrame, copies: Copies, num_results: int, show: Sequenc
     )
 
 
-def _sorted_neighbours(vectors: TermVectors, count: int) -> DataFrame:
-    """Each vector's best neighbours within its windows.
-
-    Windows are cut by global position. That keeps them equally large under any skew, and makes them
-    depend on the data alone, not on its partitioning.
-    """
-    spark = vectors.rows.sparkSession
-    window_rows = max(WINDOW_ROWS, 4 * count)
-    keys = vectors.rows.selectExpr("posexplode(sort_keys) AS (ordering, sort_key)", "id")
-    positions, landmarks = together(
-        spark,
-        lambda: with_row_number(keys, keys.columns, "position", keep=["id"]),
-        lambda: spark.sparkContext.broadcast(_landmarks(vectors, count)),
-    )
-    return (
-        positions.join(vectors.rows, "id")
-        .repartition(F.expr(f"(position - 1) DIV {window_rows}"))
-        .sortWithinPartitions("position")
-        .select("id", "terms", "weights")
-        .mapInArrow(
-            lambda batches: score_windows(batches, window_rows, landmarks.value, count),
-            pair_schema(vectors.rows, ["id"]),
+def _neighbours(vectors: TermVectors, queries: TermVectors | None, count: int, exact_from: float | None) -> DataFrame:
+    """Directed pairs among which are each query's best vectors. Without queries, the vectors ask for each other."""
+    spark, unfilled = vectors.rows.sparkSession, (queries or vectors).rows
+    keep = best(count) if queries else both_ways(best(count))
+    if exact_from is None:
+        found, placed = [], _place(vectors, queries)
+    else:
+        lists, placed = together(
+            spark,
+            lambda: materialize(best_groups(prefix_join(vectors, exact_from, queries).pairs(keep), count)),
+            lambda: _place(vectors, queries),
+        )
+        filled = lists.where(F.col("place") == (count if queries else count - 1)).selectExpr("left_id AS id")
+        found, unfilled = [lists.drop("place")], unfilled.join(filled, "id", "left_anti")
+        asking = placed.where(f"side != {RIGHT}").join(filled, "id", "left_anti")
+        wanted, wanted_count = counted(asking.select("bucket").distinct())
+        placed = lookup(placed, wanted, "bucket", "left_semi", table_rows=wanted_count)
+
+    contents = union_all(rows.selectExpr("id", "side", "1D AS reach", *TERMS) for rows in _sides(vectors, queries))
+    crowded = CrowdedBuckets.among(placed.groupBy("bucket").agg(*side_counts()))
+    tiles = assign_tiles(placed.join(contents, ["id", "side"]), crowded)
+    nearby = matches_in_tiles(tiles, TERMS, sparse_cosines, 0, keep)
+    return union_all([*found, nearby, matches_with_smallest(unfilled, vectors.rows, TERMS, sparse_cosines, count)])
+
+
+def _sides(vectors: TermVectors, queries: TermVectors | None) -> list[DataFrame]:
+    sides = {LEFT: queries, RIGHT: vectors} if queries else {BOTH: vectors}
+    return [source.rows.where("has_terms").withColumn("side", F.lit(side)) for side, source in sides.items()]
+
+
+def _place(vectors: TermVectors, queries: TermVectors | None) -> DataFrame:
+    """``id``, ``side`` and ``bucket``: in each band, the first step of a vector's path that is not crowded."""
+    sign = partial(band_paths, bands=BANDS, band_length=BAND_LENGTH)
+    paths = materialize(
+        union_all(rows.select("id", "side", *TERMS) for rows in _sides(vectors, queries)).mapInArrow(
+            lambda batches: map(sign, even_blocks(batches, 1024)),
+            f"id {id_type(vectors.rows)}, side int, path array<bigint>",
         )
     )
-
-
-def _landmarks(vectors: TermVectors, count: int) -> pa.Table:
-    """The few vectors that every window sees.
-
-    The smallest ids win all ties at score 0, and with them every list is sure to fill. Long texts
-    also resemble each other through their common words alone, and the most typical text of a kind
-    is then the best neighbour of very many.
-    """
-    ids = vectors.rows.select("id").orderBy("id").limit(count)
-    if not vectors.are_short:
-        ids = ids.union(_typical_ids(vectors))
-    return vectors.rows.join(F.broadcast(ids), "id", "left_semi").select("id", "terms", "weights").toArrow()
-
-
-def _typical_ids(vectors: TermVectors) -> DataFrame:
-    """The texts made most of common words, shared out over kinds of text by their heaviest term."""
-    heaviest = "element_at(terms, int(array_position(weights, array_max(weights))))"
-    texts = materialize(vectors.rows.where("has_terms").selectExpr("id", "common_mass", f"{heaviest} AS kind"))
-    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("common_mass"), "id"))
-    leaders = texts.withColumn("place", place).where(f"place <= {TYPICAL_TEXTS}")
-    shares = leaders.join(texts.groupBy("kind").count(), "kind")
-    return shares.orderBy(F.expr("place / count"), "id").limit(TYPICAL_TEXTS).select("id")
+    steps = paths.selectExpr("*", "posexplode(path) AS (depth, bucket)")
+    sizes = steps.where(f"side != {LEFT} AND depth < {BAND_LENGTH}").groupBy("bucket").count()
+    crowded, crowded_count = counted(sizes.where(f"count > {BUCKET_ROWS}").select("bucket"))
+    roomy = steps.selectExpr("id", "side", "depth", "bucket", "path[1] AS band")
+    roomy = lookup(roomy, crowded, "bucket", "left_anti", table_rows=crowded_count)
+    firsts = roomy.repartition("id").groupBy("id", "side", "band").agg(F.min_by("bucket", "depth").alias("bucket"))
+    return materialize(firsts.drop("band").distinct())

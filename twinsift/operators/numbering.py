@@ -45,10 +45,14 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], weight: s
     return ranges.select(*rows.columns, (F.col("_offset") + F.sum(weight).over(so_far)).alias(name))
 
 
+def highest_key(rows: DataFrame, key: str) -> int:
+    """The value above which new keys begin."""
+    return max(rows.agg(F.max(key)).first()[0] or 0, 0)
+
+
 def with_new_keys(rows: DataFrame, key: str, existing: DataFrame) -> DataFrame:
     """Put a key in front that is positive, unique and above all in ``existing``. Keys have gaps.
 
     The keys are settled when the rows are written, so store the result before using it twice.
     """
-    highest = max(existing.agg(F.max(key)).first()[0] or 0, 0)
-    return rows.select((F.monotonically_increasing_id() + (highest + 1)).alias(key), "*")
+    return rows.select((F.monotonically_increasing_id() + (highest_key(existing, key) + 1)).alias(key), "*")

@@ -32,7 +32,7 @@ from twinsift.operators.tiles import SCORE, CrowdedBuckets, assign_tiles, matche
 from twinsift.scratch import counted, measured
 from twinsift.session import BROADCAST_ROWS, TILE_ROWS
 
-# While all vectors together fill no more than this many tile sides, no bucket can overwhelm a task.
+# While short vectors together fill no more than this many tile sides, no bucket can overwhelm a task.
 UNMEASURED_TILES = 8
 # After this many splits a crowded bucket is tiled as it is.
 MAX_SPLITS = 5
@@ -68,7 +68,8 @@ def prefix_join(
     sides = {BOTH: vectors} if queries is None else {LEFT: queries, RIGHT: vectors}
     postings = {side: _unsplit(source.rows, side, scope) for side, source in sides.items()}
     # For short vectors the first split always pays. Long texts would be posted hundreds of times.
-    if all(source.are_short for source in sides.values()):
+    are_short = all(source.are_short for source in sides.values())
+    if are_short:
         postings = {side: _split(rows, needed) for side, rows in postings.items()}
 
     spark = vectors.rows.sparkSession
@@ -76,7 +77,7 @@ def prefix_join(
         asked = F.broadcast(postings[LEFT].select("bucket"))
         postings[RIGHT] = postings[RIGHT].join(asked, "bucket", "left_semi")
 
-    if max(source.count for source in sides.values()) <= UNMEASURED_TILES * TILE_ROWS.of(spark):
+    if are_short and max(source.count for source in sides.values()) <= UNMEASURED_TILES * TILE_ROWS.of(spark):
         return PrefixJoin(threshold, assign_tiles(union_all(postings.values()), CrowdedBuckets()))
     levels = list(_split_while_it_pays(union_all(postings.values()), needed))
     tiles = union_all(assign_tiles(rows, crowded) for rows, crowded in levels)

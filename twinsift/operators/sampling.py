@@ -3,59 +3,98 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Collection, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.functions.scores import highest_reached
+from twinsift.kernels.keep import TALLY, among_smaller_ids, both_ways, tallies
 from twinsift.operators.copies import Copies
-from twinsift.operators.frames import both_directions, prefixed
+from twinsift.operators.frames import prefixed
 from twinsift.operators.numbering import with_row_number, with_running_total
+from twinsift.operators.prefix_join import prefix_join
+from twinsift.operators.token_index import TokenIndex
 from twinsift.scratch import materialize
 
+# The pairs of records behind a pair of groups, or behind a group paired with itself.
+RECORD_PAIRS = "if(left_id = right_id, left_copies * (left_copies - 1) DIV 2, left_copies * right_copies)"
 
-def sample_record_pairs(copies: Copies, weighted_pairs: DataFrame, stratum: str, size: int, seed: int) -> DataFrame:
-    """Draw ``size`` different record pairs per stratum, each equally likely, or all if there are fewer.
 
-    The record pairs behind ``weighted_pairs`` are numbered by arithmetic alone, numbers are drawn,
-    and only those are turned into records. Adds ``stratum_pairs``, the stratum's exact size. There
-    must be few strata. The same records give the same sample in any row order.
-    """
-    spark = weighted_pairs.sparkSession
-    oriented = both_directions(weighted_pairs).where("left_id <= right_id").distinct()
-    order = [stratum, F.xxhash64("left_id", "right_id"), "left_id", "right_id"]
-    numbered = materialize(with_running_total(oriented, order, "record_pairs", "pairs_so_far"))
+def sample_record_pairs(index: TokenIndex, bands: Sequence[float], size: int, seed: int) -> DataFrame:
+    """Draw ``size`` different record pairs per score ``band``, each equally likely, or all if there are fewer.
 
-    draws: dict[int, int] = {}
+    Pairs are counted under their later group and numbered by arithmetic alone. Numbers are drawn, and
+    only the few groups that they fall to have their matches listed. ``band_pairs`` is a band's exact
+    size. The same records give the same sample in any row order.
+    """
+    counts = _numbered(_pairs_per_group(index, sorted(bands)), ["band", "left_id"])
+    band_sizes: dict[int, int] = {}
     chance, start = random.Random(seed), 0
-    for end in sorted(row[1] for row in numbered.groupBy(stratum).max("pairs_so_far").collect()):
-        draws |= dict.fromkeys(chance.sample(range(start, end), min(size, end - start)), end - start)
+    for end in sorted(row[1] for row in counts.groupBy("band").max("pairs_so_far").collect()):
+        band_sizes |= dict.fromkeys(chance.sample(range(start, end), min(size, end - start)), end - start)
         start = end
-    drawn = spark.createDataFrame(
-        pa.table({"draw": list(draws), "stratum_pairs": list(draws.values())}), "draw bigint, stratum_pairs bigint"
+    hits = materialize(_drawn(counts, band_sizes))
+
+    # Numbered among the pairs of the hit groups alone, each draw moves up by the groups left out.
+    rows = hits.collect()
+    groups = sorted({(row.band, row.left_id, row.record_pairs) for row in rows})
+    starts = dict(zip((group[:2] for group in groups), accumulate((group[2] for group in groups), initial=0)))
+    draws = {starts[row.band, row.left_id] + row.number: band_sizes[row.draw] for row in rows}
+    pairs = (
+        prefix_join(index.vectors, min(bands), index.vectors.having(hits.selectExpr("left_id AS id").distinct()))
+        .pairs(carry=["copies"])
+        .where("right_id <= left_id")
+        .withColumns({"band": highest_reached("score", bands), "record_pairs": F.expr(RECORD_PAIRS)})
+        .join(F.broadcast(hits), ["band", "left_id"], "left_semi")
+    )
+    return _as_records(index.copies, _numbered(pairs, ["band", "left_id", "right_id"]), draws)
+
+
+def _pairs_per_group(index: TokenIndex, bands: Sequence[float]) -> DataFrame:
+    """The ``record_pairs`` per ``band`` and ``left_id``. What reaches a band is taken off the one below it."""
+    lower = f"get(array({', '.join(f'{band}D' for band in bands)}), place - 2)"
+    outside = (
+        index.join(bands[0])
+        .pairs(both_ways(among_smaller_ids(tallies(bands))), ["copies"], TALLY)
+        .withColumn("place", F.array_position(F.lit(list(map(float, bands))), F.col("score")).cast("int"))
+        .withColumn("pairs", F.expr("left_copies * partners"))
+        .selectExpr("left_id", f"stack(2, score, pairs, {lower}, -pairs) AS (band, pairs)")
     )
+    inside = index.own_pairs(["copies"]).selectExpr("left_id", f"{bands[-1]}D", RECORD_PAIRS)
+    return outside.union(inside).dropna().groupBy("band", "left_id").agg(F.sum("pairs").alias("record_pairs"))
 
+
+def _numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    return materialize(with_running_total(materialize(rows), order, "record_pairs", "pairs_so_far"))
+
+
+def _drawn(numbered: DataFrame, draws: Collection[int]) -> DataFrame:
+    """One row per ``draw``, with its ``number`` among the record pairs of the row that it falls to."""
     numbers = f"cast(array({', '.join(map(str, draws))}) AS array<bigint>)"
     inside = f"filter({numbers}, draw -> draw >= pairs_so_far - record_pairs AND draw < pairs_so_far)"
+    hit = numbered.selectExpr("*", f"explode({inside}) AS draw")
+    return hit.withColumn("number", F.expr("draw - pairs_so_far + record_pairs"))
+
+
+def _as_records(copies: Copies, numbered: DataFrame, draws: dict[int, int]) -> DataFrame:
+    """The record pairs with the drawn numbers. ``draws`` gives the size of each one's band."""
+    sizes = pa.table({"draw": list(draws), "band_pairs": list(draws.values())})
     # Within one group, members sit in a circle, and pairs are numbered by seat and distance.
     around = "(left_place + number DIV left_copies + 1) % left_copies"
     chosen = materialize(
-        numbered.selectExpr("*", f"explode({inside}) AS draw")
-        .join(F.broadcast(drawn), "draw")
-        .withColumn("number", F.expr("draw - pairs_so_far + record_pairs"))
+        _drawn(numbered, draws)
+        .join(F.broadcast(numbered.sparkSession.createDataFrame(sizes, "draw bigint, band_pairs bigint")), "draw")
         .withColumn("left_place", F.expr("number % left_copies"))
         .withColumn("right_place", F.expr(f"if(left_id = right_id, {around}, number DIV left_copies)"))
     )
     seats = _seats(copies, chosen.selectExpr("explode(array(left_id, right_id)) AS group_id"))
     for side in ("left", "right"):
         chosen = prefixed(seats, side).join(F.broadcast(chosen), [f"{side}_id", f"{side}_place"])
-    return chosen.selectExpr(
-        "least(left_member, right_member) AS left_id",
-        "greatest(left_member, right_member) AS right_id",
-        stratum,
-        "score",
-        "stratum_pairs",
-    )
+    ends = "least(left_member, right_member) AS left_id", "greatest(left_member, right_member) AS right_id"
+    return chosen.selectExpr(*ends, "band", "score", "band_pairs")
 
 
 def _seats(copies: Copies, group_ids: DataFrame) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from twinsift.entities import REPORT_THRESHOLDS
 from twinsift.functions.text import terms
-from twinsift.operators.frames import spread
 from twinsift.operators.nearest import nearest_records
 from twinsift.operators.vector_search import VectorIndex, usable_vectors
 
@@ -19,10 +19,10 @@ class TokenSearch:
     """Score by the cosine of token counts, which needs no model.
 
     Candidates are exact from ``exact_from`` upward, or from the entity's threshold if that is lower,
-    so gold tables carry no search error. None gives a purely approximate search, for long texts.
+    so report counts and gold tables carry no search error. None searches hash buckets only, for long texts.
     """
 
-    exact_from: float | None = 0.90
+    exact_from: float | None = min(REPORT_THRESHOLDS)
     name: str = "token"
 
     def with_vectors(self, texts: DataFrame) -> DataFrame:
@@ -37,21 +37,23 @@ class TokenSearch:
 class ModelSearch:
     """Score by the cosine of a text model's vectors, with an approximate search.
 
-    ``embed`` turns a text column into an array column of ``width`` numbers. ``name`` becomes part of
-    the index table's name, so that the vectors of different models are never mixed.
+    ``with_vectors`` adds a ``vector`` of ``width`` numbers to rows with ``id`` and ``combined_data``.
+    ``name`` becomes part of the index table's name, so that the vectors of different models are never mixed.
     """
 
     name: str
-    embed: Callable[[Column], Column]
+    with_vectors: Callable[[DataFrame], DataFrame]
     width: int = 1024
 
-    def with_vectors(self, texts: DataFrame) -> DataFrame:
-        return spread(texts).withColumn("vector", self.embed(F.col("combined_data")))
-
     def candidates(self, index: DataFrame, num_results: int, threshold: float | None) -> DataFrame:
         vectors = usable_vectors(index, "id", "vector", self.width, "combined_data")
         return VectorIndex.build(vectors).nearest(num_results, ["combined_data"])
 
 
+def plain_name(model: str) -> str:
+    """A model's name as it can stand in that of a table."""
+    return re.sub(r"[^a-z0-9]+", "_", model.lower())
+
+
 SearchMethod = TokenSearch | ModelSearch
 DEFAULT_SEARCH = TokenSearch()

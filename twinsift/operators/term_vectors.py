@@ -15,10 +15,8 @@ from twinsift.kernels.weighing import weigh
 from twinsift.operators.copies import Copies
 from twinsift.scratch import measured
 
-VECTOR_COLUMNS = """
-    terms array<bigint>, weights array<double>, mass_from array<float>, common_mass float,
-    sort_keys array<binary>"""
-# Vectors count as short up to this root mean square number of terms.
+VECTOR_COLUMNS = "terms array<bigint>, weights array<double>, mass_from array<float>"
+# Vectors count as short up to this root mean square number of terms. That shapes plans, never results.
 SHORT_VECTOR_TERMS = 128
 MAX_LISTED_TERMS = 200_000
 
@@ -27,9 +25,8 @@ MAX_LISTED_TERMS = 200_000
 class TermVectors:
     """One vector per group of copies.
 
-    Beside the group's own columns, ``rows`` holds its distinct ``terms``, their ``weights``, per term
-    the squared length from there on (``mass_from``), the squared length on common terms
-    (``common_mass``), and ``sort_keys`` that bring similar vectors together.
+    Beside the group's own columns, ``rows`` holds its distinct ``terms``, their ``weights``, and per
+    term the squared length from there on (``mass_from``).
     """
 
     rows: DataFrame
@@ -47,6 +44,13 @@ class TermVectors:
         )
         return cls(stored, sizes["count"], sizes["terms"], sizes["mean_square"] <= SHORT_VECTOR_TERMS**2)
 
+    def having(self, chosen: DataFrame) -> TermVectors:
+        """The vectors whose ``id`` is in ``chosen``, with its further columns."""
+        return self.store(self.rows.join(chosen, "id"))
+
+    def without(self, others: DataFrame) -> TermVectors:
+        return self.store(self.rows.join(others, "id", "left_anti"))
+
 
 @dataclass(frozen=True)
 class TermOrder:
@@ -73,13 +77,13 @@ class TermOrder:
         holders = pd.Series(listed["count"].to_numpy(), index=listed["term"].to_numpy())
         return cls(spark.sparkContext.broadcast(holders), bags.count)
 
-    def vectors(self, bags: Copies, orderings: int = 0) -> TermVectors:
-        """Weigh and order the groups' terms, and give each vector ``orderings`` sort keys."""
+    def vectors(self, bags: Copies) -> TermVectors:
+        """Weigh and order the groups' terms."""
         holders, vector_count = self.holders, self.vector_count
         groups = bags.groups.drop("fingerprint")
         schema = StructType([*groups.drop("terms", "weights").schema, *StructType.fromDDL(VECTOR_COLUMNS)])
 
         def weigh_blocks(batches):
-            return (weigh(block, holders.value, vector_count, orderings) for block in even_blocks(batches, 2048))
+            return (weigh(block, holders.value, vector_count) for block in even_blocks(batches, 2048))
 
         return TermVectors.store(groups.mapInArrow(weigh_blocks, schema))

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from twinsift.kernels.keep import Keep
-from twinsift.kernels.scoring import BOTH, LEFT, RIGHT, Cosines, score_tiles
+from twinsift.kernels.keep import Keep, best
+from twinsift.kernels.scoring import BOTH, LEFT, RIGHT, Cosines, score_against, score_tiles
 from twinsift.operators.skew import lookup
 from twinsift.scratch import measured
 from twinsift.session import TILE_ROWS
@@ -102,3 +102,13 @@ def matches_in_tiles(
         .sortWithinPartitions("tile", "side", F.desc("reach"))
         .mapInArrow(score, pair_schema(tiles, carry, values))
     )
+
+
+def matches_with_smallest(
+    queries: DataFrame, stored: DataFrame, vector_columns: Sequence[str], cosines: Cosines, count: int
+) -> DataFrame:
+    """Each query with the ``count`` smallest stored ids, which win all ties and are sure to fill its list."""
+    columns = ["id", *vector_columns]
+    few = stored.select(*columns).orderBy("id").limit(count).toArrow()
+    score = partial(score_against, few=few, cosines=cosines, keep=best(count))
+    return queries.select(*columns).mapInArrow(score, pair_schema(queries, ["id"]))

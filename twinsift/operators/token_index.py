@@ -69,6 +69,10 @@ class TokenIndex:
         """Each pair of different groups that reaches the threshold, once and in either order."""
         return self.join(threshold).pairs(keep, carry)
 
+    def join_with(self, per_group: DataFrame, threshold: float) -> PrefixJoin:
+        """The join among the groups whose ``id`` is in ``per_group``, which can carry its further columns."""
+        return prefix_join(self.vectors.having(per_group), threshold, scope=self.scope)
+
     def pairs_from(
         self, condition: str, threshold: float, keep: Keep = every_pair, carry: Sequence[str] = ()
     ) -> DataFrame:
@@ -88,12 +92,6 @@ class TokenIndex:
         matching = self.copies.groups.where(f"copies >= {min_copies} AND has_terms")
         return matching.selectExpr(*columns, "1D AS score")
 
-    def weighted_pairs(self, threshold: float) -> DataFrame:
-        """``pairs`` and ``own_pairs`` together, with the number of ``record_pairs`` that each stands for."""
-        pairs = self.pairs(threshold, carry=["copies"]).unionByName(self.own_pairs(["copies"]))
-        among = "left_copies * (left_copies - 1) DIV 2"
-        return pairs.selectExpr("*", f"if(left_id = right_id, {among}, left_copies * right_copies) AS record_pairs")
-
     def record_pairs(self, threshold: float) -> DataFrame:
         """Every matching pair of records: ``left_id`` below ``right_id``, and ``score``."""
         return self.copies.record_pairs(self.pairs(threshold).unionByName(self.own_pairs()))

@@ -9,38 +9,36 @@ the codebooks, the only thing broadcast, stay a few hundred rows.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from twinsift.entities import require_num_results
-from twinsift.functions.picks import in_sample
-from twinsift.kernels.batches import even_blocks, matrix_as_lists, unit_matrix
-from twinsift.kernels.cells import nearest_cells
+from twinsift.kernels.batches import even_blocks, joined, matrix_as_lists, unit_matrix
+from twinsift.kernels.cells import center_sums, nearest_cells
 from twinsift.kernels.cosines import dense_cosines
 from twinsift.kernels.keep import Keep, best, both_ways, every_pair
 from twinsift.kernels.scoring import BOTH, LEFT, RIGHT
 from twinsift.operators.copies import Copies, collapse
 from twinsift.operators.frames import smaller_id_first
 from twinsift.operators.nearest import candidates
-from twinsift.operators.tiles import matches_in_tiles, tiled
-from twinsift.scratch import materialize
-from twinsift.sources.tables import Table
+from twinsift.operators.tiles import matches_in_tiles, matches_with_smallest, tiled
+from twinsift.scratch import counted, materialize
+from twinsift.sources.tables import DELETED, KeyedTable, Table
 
 # The intended number of distinct vectors in a cell.
 CELL_ROWS = 256
 MAX_CENTERS = 256
 # How many cells a vector searches, for each codebook.
-PROBES_PER_CODEBOOK = 8
-TRAINING_ROWS_PER_CENTER = 64
-SPARE_CELL = -1
+DEFAULT_PROBES = 8
+LLOYD_STEPS = 3
 ANY_SCORE = -1.0
 
 
@@ -55,49 +53,47 @@ def usable_vectors(rows: DataFrame, key: str, column: str, width: int, *others:
 
 @dataclass(frozen=True)
 class Cells:
-    """A division of the unit sphere into cells."""
+    """A division of the unit sphere into cells, and how many of them a vector searches per codebook."""
 
     codebooks: Sequence[np.ndarray]
+    probes: int = DEFAULT_PROBES
 
     @classmethod
-    def learn(cls, copies: Copies, seed: int = 0) -> Cells:
-        """Learn enough cells for the distinct vectors, from a sample whose size the centers bound."""
-        wanted = copies.count / CELL_ROWS
-        if wanted <= PROBES_PER_CODEBOOK:
-            return cls([])
-        levels = math.ceil(math.log(wanted, MAX_CENTERS))
-        centers = math.ceil(wanted ** (1 / levels))
-        sample = copies.groups.where(in_sample("id", TRAINING_ROWS_PER_CENTER * centers / copies.count))
-        # In one sorted partition, the same sample always gives the same centers.
-        sample = materialize(sample.select("id", "vector").repartition(1).sortWithinPartitions("id"))
-        cells = cls([])
-        for _ in range(levels):
-            offsets = cells.place(sample).select(array_to_vector(F.col("offset")).alias("features"))
-            model = KMeans(k=centers, initMode="random", maxIter=4, seed=seed).fit(offsets)
-            cells = cls([*cells.codebooks, np.array(model.clusterCenters())])
-        return cells
+    def learn(cls, copies: Copies, probes: int = DEFAULT_PROBES) -> Cells:
+        """Learn enough cells for the distinct vectors, by k-means passes over all of them."""
+        wanted = max(copies.count / CELL_ROWS, 1)
+        levels = max(math.ceil(math.log(wanted, MAX_CENTERS)), 1)
+        vectors, codebooks = copies.groups.select("id", "vector"), []
+        for level in range(levels if copies.count else 0):
+            seeds = vectors.orderBy(F.xxhash64(F.lit(level), "id"), "id").limit(math.ceil(wanted ** (1 / levels)))
+            codebooks.append(nearest_cells(unit_matrix(joined(seeds.toArrow().to_batches())), codebooks, 1)[1])
+            for _ in range(LLOYD_STEPS):
+                codebooks[-1] = _moved_centers(vectors, codebooks)
+        return cls(codebooks, probes)
 
     @classmethod
-    def load(cls, table: Table) -> Cells:
-        return cls([np.array(row.centers) for row in table.read().orderBy("level").collect()])
+    def load(cls, table: Table, probes: int = DEFAULT_PROBES) -> Cells:
+        return cls([np.array(row.centers) for row in table.read().orderBy("level").collect()], probes)
 
     def save(self, table: Table) -> None:
         books = pa.table({"level": range(len(self.codebooks)), "centers": [book.tolist() for book in self.codebooks]})
         table.overwrite(table.spark.createDataFrame(books, "level int, centers array<array<double>>"))
 
+    @property
+    def version(self) -> int:
+        return zlib.crc32(b"".join(book.tobytes() for book in self.codebooks), self.probes)
+
     def place(self, rows: DataFrame) -> DataFrame:
-        """Add the ``cells`` that each ``vector`` searches, its own first, and its ``offset`` from that one."""
+        """Add the ``cells`` that each ``vector`` searches, its own first."""
         codebooks = rows.sparkSession.sparkContext.broadcast(self.codebooks)
-        probes = PROBES_PER_CODEBOOK * len(self.codebooks)
+        probes = self.probes * len(self.codebooks)
 
         def add_cells(batches):
             for block in even_blocks(batches, 512):
-                cells, offsets = nearest_cells(unit_matrix(block), codebooks.value, probes)
-                block = block.append_column("cells", matrix_as_lists(cells))
-                yield block.append_column("offset", matrix_as_lists(offsets))
+                cells, _ = nearest_cells(unit_matrix(block), codebooks.value, probes)
+                yield block.append_column("cells", matrix_as_lists(cells))
 
-        added = StructType.fromDDL("cells array<bigint>, offset array<double>")
-        return rows.mapInArrow(add_cells, StructType([*rows.schema, *added]))
+        return rows.mapInArrow(add_cells, StructType([*rows.schema, *StructType.fromDDL("cells array<bigint>")]))
 
 
 @dataclass(frozen=True)
@@ -105,29 +101,29 @@ class VectorIndex:
     """Records with ``id`` and ``vector``; ``placed`` has one row per distinct vector, with its ``cells``."""
 
     copies: Copies
-    cells: Cells
     placed: DataFrame
 
     @classmethod
-    def build(cls, records: DataFrame, cells: Cells | None = None) -> VectorIndex:
-        """Place the records in the given cells, or in new ones if there are none or far too few."""
+    def build(cls, records: DataFrame, probes: int = DEFAULT_PROBES) -> VectorIndex:
         copies = collapse(records, ["vector"])
-        if cells is None or copies.count > 4 * CELL_ROWS * math.prod(map(len, cells.codebooks)):
-            cells = Cells.learn(copies)
-        return cls(copies, cells, materialize(cells.place(copies.groups.select("id", "vector")).drop("offset")))
+        return cls(copies, materialize(Cells.learn(copies, probes).place(copies.groups.select("id", "vector"))))
+
+    @classmethod
+    def of_placed(cls, records: DataFrame) -> VectorIndex:
+        """The index of records that have their ``cells`` already."""
+        copies = collapse(records, ["vector"], [F.min("cells").alias("cells")])
+        return cls(copies, copies.groups.select("id", "vector", "cells"))
 
     def nearest(self, num_results: int, show: Sequence[str] = (), queries: DataFrame | None = None) -> DataFrame:
         """Duplicate candidates, for all records or only for those behind some rows of ``placed``.
 
-        An outlier's cells may be almost empty, so every query also searches a spare cell that holds
-        enough vectors to fill its list.
+        An outlier's cells may be almost empty, so every query also meets enough vectors to fill its list.
         """
         require_num_results(num_results)
-        spare = self.placed.orderBy("id").limit(num_results).withColumn("cells", F.expr(f"array({SPARE_CELL}L)"))
         asking = self.placed if queries is None else queries
-        asking = asking.withColumn("cells", F.expr(f"concat(cells, array({SPARE_CELL}L))"))
-        found = search_cells(asking, self.placed.union(spare), keep=best(num_results))
-        return candidates(found, self.copies, num_results, show)
+        found = search_cells(asking, self.placed, keep=best(num_results))
+        fillers = matches_with_smallest(asking, self.placed, ["vector"], dense_cosines, num_results)
+        return candidates(found.union(fillers), self.copies, num_results, show)
 
     def pairs(self, threshold: float, keep: Keep = every_pair) -> DataFrame:
         """Pairs of groups that reach the threshold, smaller id left, own pairs included. One may come twice."""
@@ -139,6 +135,35 @@ class VectorIndex:
         return self.copies.record_pairs(once)
 
 
+@dataclass(frozen=True)
+class StoredVectors:
+    """An index that lasts: its ``codebooks``, and ``rows`` with each record's ``id``, ``vector`` and ``cells``."""
+
+    codebooks: Table
+    rows: KeyedTable
+
+    def refresh(self, vectors: DataFrame, probes: int = DEFAULT_PROBES, relearn: bool = False) -> DataFrame:
+        """Make the index hold just these vectors and return its rows. Only what has changed is placed and written.
+
+        The cells are learned once. Pass ``relearn`` when the table has outgrown them.
+        """
+        cells = Cells.load(self.codebooks, probes) if self.codebooks.exists() and not relearn else Cells([])
+        if not cells.codebooks:
+            cells = Cells.learn(collapse(vectors, ["vector"]), probes)
+            cells.save(self.codebooks)
+        current = vectors.selectExpr("id", "vector", f"{cells.version}L AS version")
+        if not self.rows.exists():
+            self.rows.create(cells.place(current))
+            return self.rows.read()
+        stored = self.rows.read().selectExpr("id", "struct(vector, version) AS stored")
+        differing = current.join(stored, "id", "full").where("NOT struct(vector, version) <=> stored")
+        differing, count = counted(differing.select(*current.columns))
+        if count:
+            upserts, gone = cells.place(differing.where("vector IS NOT NULL")), differing.where("vector IS NULL")
+            self.rows.merge(upserts.unionByName(gone, allowMissingColumns=True).withColumn(DELETED, F.isnull("vector")))
+        return self.rows.read()
+
+
 def search_cells(
     queries: DataFrame, stored: DataFrame, threshold: float = ANY_SCORE, keep: Keep = every_pair
 ) -> DataFrame:
@@ -163,6 +188,16 @@ def exact_nearest(copies: Copies, num_results: int, queries: DataFrame | None =
     return candidates(found, copies, num_results)
 
 
+def _moved_centers(vectors: DataFrame, codebooks: Sequence[np.ndarray]) -> np.ndarray:
+    """One k-means pass for the last codebook. What is collected has the size of that codebook."""
+    centers = codebooks[-1]
+    parts = vectors.select("vector").mapInArrow(partial(center_sums, codebooks=codebooks), "place bigint, value bigint")
+    totals = parts.groupBy("place").sum("value").toArrow()
+    sums = np.zeros((len(centers), centers.shape[1] + 1))
+    sums.flat[totals[0].to_numpy()] = totals[1].to_numpy()
+    return np.where(sums[:, -1:] > 0, sums[:, :-1] / np.maximum(sums[:, -1:], 1), centers)
+
+
 def _postings(vectors: DataFrame, side: int, bucket: str = "0L") -> DataFrame:
     return vectors.selectExpr("id", "vector", f"{side} AS side", "1D AS reach", f"{bucket} AS bucket")
 

@@ -7,6 +7,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.kernels.keep import spanning_unless
+from twinsift.operators.components import connected_components, merge_nodes, relabel
 from twinsift.operators.frames import prefixed, smaller_id_first, union_all
 from twinsift.operators.graphs import Graph, constrained_components
 from twinsift.operators.skew import lookup, with_both_records
@@ -17,23 +19,32 @@ from twinsift.scratch import counted, materialize
 def cluster_with_verdicts(index: TokenIndex, threshold: float, verdicts: DataFrame) -> DataFrame:
     """``id`` and ``cluster_id``, given one ``is_match`` verdict per pair of ``left_id`` and ``right_id``.
 
-    Confirmed pairs are the strongest links, then matches by falling score. No cluster holds a rejected
-    pair, each is connected, and two clusters with a link between them are kept apart by a rejection.
+    No cluster holds a rejected pair, each is connected, and two clusters with a link between them are
+    kept apart by a rejection. Matching records that no rejection names always stay together, so their
+    pairs are never listed. Of the other links, confirmed pairs come first, then matches by falling score.
     """
-    units = materialize(_units(index, verdicts.where("NOT is_match")))
-    judged = with_both_records(verdicts, units.select("id", "unit")).where("left_unit != right_unit")
-    judged = materialize(judged.selectExpr("left_unit AS left_id", "right_unit AS right_id", "is_match"))
+    rejected, bound = verdicts.where("NOT is_match"), index.copies.record_count
+    units = materialize(_units(index, rejected))
+    named = rejected.selectExpr("explode(array(left_id, right_id)) AS id", "true AS is_disputed").distinct()
+    groups = units.join(named, "id", "left").groupBy(F.expr("group_id AS id"))
+    join = index.join_with(groups.agg(F.expr("count(is_disputed) > 0 AS is_disputed")), threshold)
+    found = materialize(join.pairs(spanning_unless("is_disputed"), ["is_disputed"]))
+    is_disputed = F.expr("left_is_disputed OR right_is_disputed")
+    settled = materialize(connected_components(found.where(~is_disputed)).toDF("id", "label"))
 
-    matches = index.pairs(threshold).unionByName(index.own_pairs())
+    matches = found.where(is_disputed).select("left_id", "right_id", "score").unionByName(index.own_pairs())
     heads = units.where("id = unit").selectExpr("group_id AS id", "unit")
     for side in ("left", "right"):
-        matches = matches.join(prefixed(heads, side), f"{side}_id")
-    matches = matches.selectExpr("left_unit AS left_id", "right_unit AS right_id", "score").where("left_id != right_id")
-    confirmed = judged.where("is_match").selectExpr("left_id", "right_id", "2D AS score")
+        matches = lookup(matches, prefixed(heads, side), f"{side}_id", rows_per_key=index.copies.count)
+    matches = merge_nodes(matches.selectExpr("left_unit AS left_id", "right_unit AS right_id", "score"), settled, bound)
 
-    graph = Graph.of(smaller_id_first(matches.union(confirmed)).distinct())
-    labels = constrained_components(graph, judged.where("NOT is_match")).withColumnRenamed("id", "unit")
-    labelled = lookup(units, labels, "unit", "left", rows_per_key=index.copies.largest)
+    units = materialize(relabel(units.select("id", "unit"), settled, ["unit"], index.copies.largest))
+    judged = with_both_records(verdicts, units).where("left_unit != right_unit")
+    judged = materialize(judged.selectExpr("left_unit AS left_id", "right_unit AS right_id", "is_match"))
+    confirmed = judged.where("is_match").selectExpr("left_id", "right_id", "2D AS score")
+    links = smaller_id_first(matches.union(confirmed)).groupBy("left_id", "right_id").agg(F.max("score").alias("score"))
+    labels = constrained_components(Graph.of(links), judged.where("NOT is_match")).withColumnRenamed("id", "unit")
+    labelled = lookup(units, labels, "unit", "left", rows_per_key=bound)
     return labelled.selectExpr("id", "coalesce(component, unit) AS cluster_id")
 
 

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinsift.entities import CUSTOMERS, DEFAULT_NUM_RESULTS, PROVIDERS
-from twinsift.functions.text import column_texts, terms
-from twinsift.kernels.keep import both_ways, first_by
+from twinsift.functions.text import column_texts, tokens
+from twinsift.kernels.keep import FIELD_TALLY, both_ways, field_tallies, first_by
 from twinsift.operators.clustering import group_components
-from twinsift.operators.frames import grid
+from twinsift.operators.frames import grid, spread
 from twinsift.operators.matches import match_counts
-from twinsift.operators.overlap import shared_values
 from twinsift.operators.token_index import TokenIndex, tokenized
 from twinsift.plans.records import read_tokenized
-from twinsift.scratch import materialize, measured
 from twinsift.sources.inputs import read_input
 
 AFTER_ALL_DAYS = 2**31
@@ -44,45 +44,36 @@ def lost_records_audit(spark: SparkSession, data_dir: str, num_results: int = DE
 def field_disagreement(spark: SparkSession, data_dir: str, threshold: float = 0.90) -> DataFrame:
     """Per column, how the two values of matching providers compare, to see which fields are unreliable.
 
-    Pairs of records are never listed. Each group counts its members per *trait* of a column (null,
-    filled, this exact text, these tokens), and the pairs that share a trait are a product of counts.
+    Pairs are never listed: each task counts those that it finds.
     """
-    providers = read_input(spark, data_dir, PROVIDERS.name)
+    providers = spread(read_input(spark, data_dir, PROVIDERS.name))
     columns = PROVIDERS.content_columns(providers.columns)
-    texts = F.map_from_arrays(F.lit(columns), F.array(*column_texts(providers, columns))).alias("texts")
-    index = TokenIndex(tokenized(providers, PROVIDERS, texts))
-    pairs, sizes = measured(index.weighted_pairs(threshold), count=F.count("*"), total=F.sum("record_pairs"))
-
-    paired = pairs.selectExpr("explode(array(left_id, right_id)) AS group_id", "true AS is_paired").distinct()
-    of_filled = "map('filled', 0L, 'text', xxhash64(text), 'tokens', xxhash64(text_terms))"
-    traits = materialize(
-        index.copies.members(paired)
-        .where("is_paired")
-        .selectExpr("group_id", "explode(texts) AS (column_name, text)")
-        .withColumn("text_terms", terms("text"))
-        .selectExpr("*", f"explode(if(text IS NULL, map('empty', 0L), {of_filled})) AS (trait, hash)")
-        .groupBy(F.expr("group_id AS id"), F.expr("struct(column_name, trait, hash) AS value"))
-        .count()
-    )
-    agreeing = (
-        shared_values(pairs, traits, sizes["count"])
-        .groupBy("value.column_name")
-        .pivot("value.trait", ["empty", "filled", "text", "tokens"])
-        .agg(F.expr("sum(if(left_id = right_id, one_count * (one_count - 1) DIV 2, one_count * other_count))"))
+
+    def hashes(name: str, form: Callable[[Column], Column]) -> Column:
+        texts = F.array(*column_texts(providers, columns))
+        return F.transform(texts, lambda text: F.when(text.isNull(), 0).otherwise(F.xxhash64(form(text)))).alias(name)
+
+    forms = {"text_hashes": lambda text: text, "token_hashes": lambda text: F.sort_array(tokens(text))}
+    index = TokenIndex(tokenized(providers, PROVIDERS, *map(hashes, forms, forms.values())), apart=list(forms))
+    between = index.join(threshold).pairs(field_tallies, ["copies", *forms], FIELD_TALLY)
+    within = (
+        index.copies.groups.where("has_terms AND copies > 1")
+        .selectExpr("copies * (copies - 1) DIV 2 AS pairs", "posexplode(text_hashes) AS (field, hash)")
+        .selectExpr("field", "pairs", "if(hash = 0, pairs, 0) AS both_null")
+        .selectExpr("*", "both_null AS any_null", "pairs AS same_text", "pairs AS same_tokens")
     )
-    return (
-        grid(spark, "column_name", columns)
-        .join(agreeing, "column_name", "left")
-        .fillna(0)
-        .selectExpr(
-            "column_name",
-            "empty AS both_null",
-            f"{sizes['total'] or 0} - empty - filled AS one_null",
-            "text AS identical",
-            "tokens - text AS cosmetic",
-            "filled - tokens AS different",
+    counts = (
+        within.union(between.select(*within.columns))
+        .groupBy(F.get(F.lit(columns), F.col("field").cast("int")).alias("column_name"))
+        .agg(
+            F.expr("sum(both_null) AS both_null"),
+            F.expr("sum(any_null - both_null) AS one_null"),
+            F.expr("sum(same_text - both_null) AS identical"),
+            F.expr("sum(same_tokens - same_text) AS cosmetic"),
+            F.expr("sum(pairs - same_tokens - any_null + both_null) AS different"),
         )
     )
+    return grid(spark, "column_name", columns).join(counts, "column_name", "left").fillna(0)
 
 
 def duplicate_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from twinsift.entities import CUSTOMERS, Entity
 from twinsift.operators.changes import apply_changes, compare_snapshots, deciding_changes, not_yet_applied, unchanged
-from twinsift.operators.frames import not_among
 from twinsift.operators.matches import search
 from twinsift.operators.refresh import (
     as_merge,
@@ -19,6 +18,7 @@ from twinsift.operators.refresh import (
     refreshed_clusters,
 )
 from twinsift.operators.token_index import TokenIndex, tokenized
+from twinsift.plans.index import stored_token_index
 from twinsift.scratch import materialize
 from twinsift.sources.inputs import read_input
 from twinsift.sources.tables import DELETED, KeyedTable
@@ -66,11 +66,14 @@ def snapshot_changes(spark: SparkSession, data_dir: str, target: Target | None =
     return or_scratch(spark, target).table("silver", "customer_snapshot_changes").store(differences)
 
 
-def match_new_customers(spark: SparkSession, data_dir: str, threshold: float = 0.85, num_results: int = 4) -> DataFrame:
-    """Look up the feed's new customers among the existing ones. Rank 0 marks one without a match."""
+def match_new_customers(
+    spark: SparkSession, data_dir: str, target: Target | None = None, threshold: float = 0.85, num_results: int = 4
+) -> DataFrame:
+    """Look up the feed's new customers in the stored index of the existing ones. Rank 0 marks one without a match."""
     customers, changes = _customers_and_changes(spark, data_dir)
     arrivals = changes.where(f"NOT {DELETED}").join(customers, CUSTOMERS.key, "left_anti").select(*customers.columns)
-    listed = search(TokenIndex(tokenized(customers, CUSTOMERS)), tokenized(arrivals, CUSTOMERS), threshold, num_results)
+    existing = stored_token_index(or_scratch(spark, target), CUSTOMERS, customers)
+    listed = search(existing, tokenized(arrivals, CUSTOMERS), threshold, num_results)
     return listed.selectExpr("id", "posexplode_outer(results) AS (place, result)").selectExpr(
         "id AS customer_id",
         "coalesce(place + 1, 0) AS match_rank",
@@ -88,22 +91,27 @@ def _follow_feed(
 ) -> DataFrame:
     """Compute a stored search result if it is missing, refresh it from the feed, and return what changed.
 
-    The terms that the result rests on are stored beside it, each with the batch that last changed
-    them. Whatever is newer than the result's own last batch is still to be done, also after a stop.
+    The terms that the result rests on are stored beside it, each with its deciding change and the
+    batch that last altered them. Whatever is newer than the result's own last batch is still to be
+    done, also after a stop. A change that arrives after a newer one is ignored.
     """
     customers, changes = _customers_and_changes(target.spark, data_dir)
     basis, results = (target.keyed_table("analysis", table, ["id"]) for table in (f"{name}_terms", name))
-    basis.create(tokenized(customers, CUSTOMERS, F.expr("0L AS changed_in")))
+    basis.create(unchanged(tokenized(customers, CUSTOMERS, F.expr("0L AS changed_in"))))
     if not results.exists():
-        results.create(compute(TokenIndex(basis.read().drop("changed_in")), CUSTOMERS.threshold))
+        results.create(compute(TokenIndex(basis.read().select("id", "terms")), CUSTOMERS.threshold))
 
     batch = basis.log.next_batch()
-    delivered = tokenized(changes, CUSTOMERS.ignoring("last_change_id", DELETED), DELETED)
-    effective = not_among(materialize(delivered), basis.read(keep_deleted=True), delivered.columns)
-    basis.merge(effective.withColumn("changed_in", F.expr(f"{batch}L")), batch)
+    stored = basis.read(keep_deleted=True)
+    delivered = tokenized(changes, CUSTOMERS.ignoring("last_change_id", DELETED), "last_change_id", DELETED)
+    newer = materialize(not_yet_applied(delivered, stored, "id"))
+    state = f"struct(terms, {DELETED})"
+    before = stored.join(newer, "id", "left_semi").selectExpr("id", "changed_in", f"{state} AS before")
+    changed_in = F.expr(f"if({state} <=> before, changed_in, {batch}L)")
+    basis.merge(newer.join(before, "id", "left").withColumn("changed_in", changed_in).drop("before"), batch)
 
     changed = basis.read(keep_deleted=True).where(f"changed_in >= {results.log.next_batch()}").select("id")
-    current = basis.read().drop("changed_in")
+    current = basis.read().select("id", "terms")
     moved = materialize(refresh(results.read(), current, materialize(changed), CUSTOMERS.threshold))
     results.merge(as_merge(moved), batch)
     return moved.withColumnRenamed("id", CUSTOMERS.key)

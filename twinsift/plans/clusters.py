@@ -10,14 +10,9 @@ from pyspark.sql import functions as F
 from twinsift.entities import CONTACTS, CUSTOMERS, PROVIDERS, REPORT_THRESHOLDS
 from twinsift.functions.scores import token_score, token_vector
 from twinsift.functions.text import digits
-from twinsift.operators.clustering import (
-    cluster_around_centers,
-    cluster_by_links,
-    cluster_statistics,
-    with_cluster_sizes,
-)
+from twinsift.operators.clustering import cluster_by_links, cluster_statistics, with_cluster_sizes
 from twinsift.operators.frames import smaller_id_first
-from twinsift.operators.graphs import Graph, hops_from_smallest
+from twinsift.operators.match_graph import cluster_around_centers, hops_to_smallest
 from twinsift.operators.matches import match_counts
 from twinsift.operators.overlap import without_placeholders
 from twinsift.operators.skew import lookup
@@ -49,16 +44,15 @@ def center_clusters(spark: SparkSession, data_dir: str, threshold: float = PROVI
 def cluster_cohesion(spark: SparkSession, data_dir: str, threshold: float = PROVIDERS.threshold) -> DataFrame:
     """Expose over-merged provider clusters: the links and the score between each member and the survivor."""
     index = TokenIndex(read_tokenized(spark, data_dir, PROVIDERS))
-    graph = Graph.of(index.pairs(threshold))
     groups = (
         match_counts(index, threshold)
         .withColumnRenamed("group_id", "id")
-        .join(graph.labels.join(hops_from_smallest(graph), "id"), "id", "left")
+        .join(hops_to_smallest(index, threshold), "id", "left")
         .join(index.copies.groups.select("id", "terms"), "id")
         .withColumn("cluster_id", F.coalesce("component", "id"))
     )
     survivors = index.copies.groups.selectExpr("id AS cluster_id", "terms AS survivor_terms")
-    per_group = lookup(groups, survivors, "cluster_id", rows_per_key=graph.largest + 1).select(
+    per_group = lookup(groups, survivors, "cluster_id", rows_per_key=index.copies.count).select(
         F.expr("id AS group_id"),
         "cluster_id",
         "match_count",

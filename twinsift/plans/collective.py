@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from twinsift.entities import IDENTIFIERS, LOCATIONS, PROVIDERS, Entity
 from twinsift.functions.scores import SCORE_DECIMALS
+from twinsift.kernels.keep import across, strongest_per
 from twinsift.operators.clustering import cluster_records
 from twinsift.operators.components import connected_components, merge_nodes, relabel
 from twinsift.operators.frames import empty, labelled, union_all
 from twinsift.operators.overlap import shared_values
-from twinsift.operators.skew import lookup, with_both_records
+from twinsift.operators.skew import lookup
 from twinsift.operators.token_index import TokenIndex
 from twinsift.parallel import for_each
 from twinsift.plans.records import read_tokenized
@@ -37,7 +38,7 @@ class Evidence:
     Attributes:
         provider_pairs: Provider nodes that come close to matching, with their ``score``.
         child_pairs: Child nodes that match once their ``left_owner`` and ``right_owner`` are one.
-        holdings: Which ``owner`` holds which child ``node`` of which ``entity_name``.
+        holdings: Which ``owner`` holds which child ``node`` of which ``entity_name``, and its ``rarity``.
         rows: The number of rows in the largest of the three.
     """
 
@@ -63,9 +64,9 @@ class Evidence:
         pairs = merge_nodes(self.provider_pairs, labels, self.rows)
         pairs = materialize(pairs.groupBy("left_id", "right_id").agg(F.max("score").alias("score")))
         held = relabel(self.holdings, labels, ["owner", "node"], self.rows)
-        held = materialize(held.selectExpr("owner AS id", "node AS value", "entity_name").distinct())
+        held = materialize(held.selectExpr("owner AS id", "node AS value", "entity_name", "rarity").distinct())
         bonuses = [
-            f"if(bool_or(one_entity_name = '{entity.name}'), {bonus}D, 0)"
+            f"max(if(one_entity_name = '{entity.name}', {bonus}D * least(one_rarity, other_rarity), 0))"
             for entity, bonus in SHARED_CHILD_BONUS.items()
         ]
         return (
@@ -77,17 +78,18 @@ class Evidence:
         )
 
 
-def collective_resolution(spark: SparkSession, data_dir: str, max_holders: int = 20) -> DataFrame:
+def collective_resolution(spark: SparkSession, data_dir: str, few_holders: int = 10) -> DataFrame:
     """Resolve providers, locations and identifiers together, so that matches in one table help the others.
 
-    Two providers gain score by sharing a resolved location or identifier, unless more than
-    ``max_holders`` providers hold it. Two child records gain score by belonging to one resolved
-    provider. Returns every record with its ``cluster_id`` and the ``text_cluster_id`` from text alone.
+    Two providers gain score by sharing a resolved location or identifier: in full up to ``few_holders``
+    providers, and beyond that in inverse proportion to their number. Two child records gain score by
+    belonging to one resolved provider. Returns every record with its ``cluster_id`` and the
+    ``text_cluster_id`` from text alone.
     """
     entities = (PROVIDERS, *SHARED_CHILD_BONUS)
     indexes = for_each(spark, lambda each: TokenIndex(read_tokenized(spark, data_dir, each, "provider_id")), entities)
     nodes = for_each(spark, lambda pair: _text_nodes(*pair), zip(entities, indexes))
-    labels = _gather_evidence(indexes[0], nodes[0], union_all(nodes[1:]), max_holders).settle()
+    labels = _gather_evidence(indexes[0], nodes[0], union_all(nodes[1:]), few_holders).settle()
 
     record_count = max(index.copies.record_count for index in indexes)
     records = materialize(relabel(union_all(nodes).drop("terms"), labels, ["node"], record_count))
@@ -103,9 +105,10 @@ def _text_nodes(entity: Entity, index: TokenIndex) -> DataFrame:
     return materialize(nodes.withColumnRenamed("cluster_id", "text_cluster_id"))
 
 
-def _gather_evidence(index: TokenIndex, providers: DataFrame, children: DataFrame, max_holders: int) -> Evidence:
+def _gather_evidence(index: TokenIndex, providers: DataFrame, children: DataFrame, few_holders: int) -> Evidence:
     lowest = round(PROVIDERS.threshold - sum(SHARED_CHILD_BONUS.values()), SCORE_DECIMALS)
-    near = with_both_records(index.pairs(lowest), providers.select("id", "node"))
+    join = index.join_with(providers.select("id", "node"), lowest)
+    near = join.pairs(across("node", strongest_per("node")), ["node"])
     provider_pairs, pair_count = counted(_between_nodes(near, "score"))
 
     # No provider can grow beyond its family: its component when every close pair is a link.
@@ -115,8 +118,8 @@ def _gather_evidence(index: TokenIndex, providers: DataFrame, children: DataFram
     children, child_count = counted(lookup(children, owners, "provider_id"))
 
     held = children.select("entity_name", "owner", "family", "node").distinct()
-    telling = held.groupBy("node").count().where(f"count <= {max_holders}")
-    holdings = lookup(held.where("family IS NOT NULL"), telling, "node", "left_semi", rows_per_key=child_count)
+    rarities = held.groupBy("node").agg(F.expr(f"least({few_holders} / count(*), 1D) AS rarity"))
+    holdings = lookup(held.where("family IS NOT NULL"), rarities, "node", rows_per_key=child_count)
     holdings, holding_count = counted(holdings.drop("family"))
     near_misses = for_each(children.sparkSession, lambda entity: _near_misses(children, entity), SHARED_CHILD_BONUS)
     child_pairs, child_pair_count = counted(union_all(near_misses))
@@ -127,7 +130,8 @@ def _near_misses(children: DataFrame, entity: Entity) -> DataFrame:
     """The child pairs that a common owner would lift over the threshold. Only one family can have such an owner."""
     records = children.where(F.col("entity_name") == entity.name).withColumn("family", F.coalesce("family", "owner"))
     index = TokenIndex(records, scope=["family"], apart=["owner", "node"])
-    pairs = index.pairs(round(entity.threshold - SAME_OWNER_BONUS, SCORE_DECIMALS), carry=["owner", "node"])
+    keep = across("node", strongest_per("owner", "node"))
+    pairs = index.pairs(round(entity.threshold - SAME_OWNER_BONUS, SCORE_DECIMALS), keep, ["owner", "node"])
     return _between_nodes(pairs, "left_owner", "right_owner").distinct()
 
 

@@ -160,13 +160,14 @@ def unified_customer_view(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.expr("max(if(is_primary, address_id, NULL)) AS primary_id"), F.expr("max(address_id) AS any_id"))
     )
-    cents = "bigint(round(if(abs(transaction_amount) < double('inf'), double(transaction_amount) * 100, NULL)))"
+    cents = "round(if(abs(transaction_amount) < double('inf'), double(transaction_amount) * 100, 0))"
     payments = (
         read_input(spark, data_dir, TRANSACTIONS.name)
         .groupBy("customer_id")
         .agg(
             F.expr("count(*) AS payments"),
-            F.expr(f"sum({cents}) AS cents"),
+            F.expr(f"try_sum(try_cast({cents} AS decimal(28))) AS cents"),
+            F.expr(f"max(abs({cents})) AS largest"),
             F.expr("max(transaction_date) AS latest"),
         )
     )
@@ -178,7 +179,8 @@ def unified_customer_view(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("count(*) AS member_count"),
             F.expr("coalesce(max(primary_id), max(any_id)) AS main_address_id"),
             F.expr("coalesce(sum(payments), 0) AS transaction_count"),
-            F.expr("coalesce(sum(cents), 0) AS total_cents"),
+            # The casts fail for a known customer's amount beyond 64 bits, and never see that of an unknown one.
+            F.expr("bigint(coalesce(sum(if(bigint(largest) > 0, cents, 0)), 0)) AS total_cents"),
             F.expr("max(latest) AS last_transaction_date"),
         )
     )

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.entities import CUSTOMERS, Entity
+from twinsift.entities import CUSTOMERS, DEFAULT_NUM_RESULTS, Entity
 from twinsift.functions.scores import squared_norm
-from twinsift.functions.text import combined_text, quoted
+from twinsift.functions.text import combined_text, quoted, terms
 from twinsift.operators.changes import deciding_changes, not_yet_applied, unchanged
 from twinsift.operators.frames import labelled, union_all
+from twinsift.operators.nearest import nearest_to_queries
 from twinsift.operators.search_methods import DEFAULT_SEARCH, SearchMethod
+from twinsift.operators.token_index import TokenIndex
 from twinsift.parallel import for_each
 from twinsift.plans.records import delivered_entities
 from twinsift.scratch import counted
@@ -28,23 +31,47 @@ def with_combined_data(records: DataFrame, entity: Entity) -> DataFrame:
     return records.withColumn("combined_data", combined_text(records, entity.content_columns(records.columns)))
 
 
-class SearchIndex:
+def keyed_texts(records: DataFrame, entity: Entity) -> DataFrame:
+    """``id`` and ``combined_data`` of the raw records that have a key."""
+    key = quoted(entity.key)
+    return with_combined_data(records.where(f"{key} IS NOT NULL"), entity).selectExpr(f"{key} AS id", "combined_data")
+
+
+def change_texts(feed: DataFrame, entity: Entity) -> DataFrame:
+    """``change_id``, ``change_type``, and the ``id`` and ``combined_data`` of the record after the change."""
+    content = entity.content_columns([name for name in feed.columns if name not in FEED_COLUMNS])
+    text = combined_text(feed, content).alias("combined_data")
+    return feed.select("change_id", "change_type", F.col(quoted(entity.key)).alias("id"), text)
+
+
+class StoredIndex:
     """An entity's stored ``id``, ``combined_data``, ``vector`` and ``last_change_id``.
 
-    It follows either snapshots or a change feed. Either way only new and changed texts are embedded
-    and only changed rows are written, in one step that a stop cannot split.
+    Only new and changed texts are embedded and only changed rows are written, in one step that a stop
+    cannot split. Jobs share an index only if they follow the same source with the same method, key
+    and exclusions.
     """
 
+    FOLLOWS: str
+
     def __init__(self, target: Target, entity: Entity, method: SearchMethod = DEFAULT_SEARCH):
         self.entity, self.method = entity, method
-        self.table = target.keyed_table("silver", f"{entity.name}_{method.name}_index", ["id"])
+        columns = zlib.crc32(repr([entity.key, entity.exclusion, *sorted(entity.exclude)]).encode())
+        name = f"{entity.name}_{method.name}_{self.FOLLOWS}_index_{columns:08x}"
+        self.table = target.keyed_table("silver", name, ["id"])
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def create(self, records: DataFrame) -> None:
         """Index the raw records, unless there is an index already."""
-        self.table.create(self.method.with_vectors(unchanged(self._texts(records))))
+        self.table.create(self.method.with_vectors(unchanged(keyed_texts(records, self.entity))))
+
+
+class SnapshotIndex(StoredIndex):
+    """An index of the raw records as they were last seen."""
+
+    FOLLOWS = "snapshot"
 
     def refresh(self, records: DataFrame) -> None:
         """Create the index, or make the existing one describe this snapshot of the raw records."""
@@ -53,7 +80,7 @@ class SearchIndex:
             return
         stored = self.read().selectExpr("id", "combined_data AS stored_data", "last_change_id")
         differing, count = counted(
-            self._texts(records)
+            keyed_texts(records, self.entity)
             .join(stored, "id", "full")
             .where("NOT combined_data <=> stored_data")
             .selectExpr("id", "combined_data", "last_change_id", f"combined_data IS NULL AS {DELETED}")
@@ -62,15 +89,15 @@ class SearchIndex:
             upserts = self.method.with_vectors(differing.where(f"NOT {DELETED}"))
             self.table.merge(upserts.unionByName(differing.where(DELETED), allowMissingColumns=True))
 
+
+class FeedIndex(StoredIndex):
+    """An index of the raw records with all changes of a feed applied."""
+
+    FOLLOWS = "feed"
+
     def sync(self, feed: DataFrame) -> int:
         """Apply the changes that are newer than what is stored. Returns the number of records touched."""
-        columns = [name for name in feed.columns if name not in FEED_COLUMNS]
-        texts = feed.select(
-            "change_id",
-            "change_type",
-            F.col(quoted(self.entity.key)).alias("id"),
-            combined_text(feed, self.entity.content_columns(columns)).alias("combined_data"),
-        )
+        texts = change_texts(feed, self.entity)
         stored = self.table.read(keep_deleted=True)
         pending = not_yet_applied(deciding_changes(texts, "id", ["id", "combined_data"]), stored, "id")
         pending, count = counted(pending)
@@ -82,13 +109,31 @@ class SearchIndex:
             self.table.merge(reused.unionByName(fresh).unionByName(pending.where(DELETED), allowMissingColumns=True))
         return count
 
-    def _texts(self, records: DataFrame) -> DataFrame:
-        key = quoted(self.entity.key)
-        silver = with_combined_data(records.where(f"{key} IS NOT NULL"), self.entity)
-        return silver.selectExpr(f"{key} AS id", "combined_data")
 
+def stored_token_index(target: Target, entity: Entity, records: DataFrame) -> TokenIndex:
+    """The records prepared for lookups from their stored index, so that only changed ones are tokenized again."""
+    index = SnapshotIndex(target, entity)
+    index.refresh(records)
+    return TokenIndex(index.read().selectExpr("id", "vector AS terms"))
 
-def describe_token_index(index: SearchIndex) -> DataFrame:
+
+def search_index(
+    target: Target, entity: Entity, queries: DataFrame, num_results: int = DEFAULT_NUM_RESULTS
+) -> DataFrame:
+    """Look up ``queries``, with ``id`` and ``text``, in an entity's synced index. Nothing else is read or written.
+
+    Gives each ``query_id`` its best records with ``place``, ``id``, ``combined_data`` and ``score``.
+    Query ids must be of the same type as the entity's key.
+    """
+    index = FeedIndex(target, entity)
+    if not index.table.exists():
+        raise LookupError(f"{target.name} has no synced index of {entity.name}")
+    records = index.read().withColumnRenamed("vector", "terms")
+    asked = queries.select("id", terms("text").alias("terms"))
+    return nearest_to_queries(records, asked, num_results, DEFAULT_SEARCH.exact_from, ["combined_data"])
+
+
+def describe_token_index(index: StoredIndex) -> DataFrame:
     """A token index in readable form: each record's text, number of tokens and vector length."""
     return index.read().select(
         F.col("id").alias(index.entity.key),
@@ -115,7 +160,27 @@ def silver_combined_text(
 
 def index_sync(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
     """Build the customers' index if it is missing, then bring it up to date from the change feed."""
-    index = SearchIndex(or_scratch(spark, target), CUSTOMERS)
+    index = FeedIndex(or_scratch(spark, target), CUSTOMERS)
     index.create(read_input(spark, data_dir, CUSTOMERS.name))
     index.sync(read_input(spark, data_dir, "customer_changes"))
     return describe_token_index(index)
+
+
+def stored_index_search(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+    """Sync the customers' index, then find the other current customers who are closest to each change's text."""
+    target = or_scratch(spark, target)
+    index_sync(spark, data_dir, target)
+    changes = change_texts(read_input(spark, data_dir, "customer_changes"), CUSTOMERS).where("change_type != 'delete'")
+    queries = changes.selectExpr("change_id AS id", "id AS customer_id", "combined_data AS text").distinct()
+    return (
+        search_index(target, CUSTOMERS, queries)
+        .join(queries.selectExpr("id AS query_id", "customer_id"), "query_id")
+        .where("id != customer_id")
+        .selectExpr(
+            "query_id AS change_id",
+            "customer_id",
+            "id AS potential_duplicate_id",
+            "combined_data AS potential_duplicate_combined_data",
+            "score AS search_score",
+        )
+    )

@@ -45,9 +45,9 @@ def merge_until_stable(spark: SparkSession, data_dir: str, threshold: float = CU
             break
         grown = records.join(moves, "id").groupBy(F.expr("cluster_id AS id")).agg(*merged)
         grown, grown_count = counted(grown.withColumn("terms", record_terms))
-        records = records.join(moves, "id", "left_anti").unionByName(grown)
+        records = materialize(records.join(moves, "id", "left_anti").unionByName(grown))
         searched = within_reach(records.select("id", "terms"), grown, grown_count, threshold)
-        clusters = lookup(clusters, moves, "id", "left", table_rows=move_count).selectExpr(
-            "customer_id", "coalesce(cluster_id, id) AS id", f"if(cluster_id IS NULL, last_round, {step}) AS last_round"
-        )
+        moved = lookup(clusters, moves, "id", "left", table_rows=move_count)
+        last_round = f"if(cluster_id IS NULL, last_round, {step}) AS last_round"
+        clusters = materialize(moved.selectExpr("customer_id", "coalesce(cluster_id, id) AS id", last_round))
     return clusters.withColumnRenamed("id", "cluster_id")

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from twinsift.entities import CUSTOMERS
 from twinsift.functions.text import column_texts, squeezed
+from twinsift.kernels.keep import across, best, both_ways, every_pair
 from twinsift.models.field_agreement import AgreementModel, agreement
-from twinsift.models.person_matcher import PersonMatcher, find_dummies, identity_terms, pair_features, profiles
-from twinsift.operators.clustering import with_cluster_sizes
+from twinsift.models.person_matcher import PersonMatcher, pair_features, profiles, with_identity_terms
+from twinsift.operators.clustering import cluster_by_links, with_cluster_sizes
 from twinsift.operators.components import connected_components
 from twinsift.operators.frames import first_per_key, smaller_id_first, union_all
 from twinsift.operators.skew import with_both_records
@@ -30,10 +31,8 @@ MATCHER_TABLE = "person_matcher"
 CANDIDATE_SCORE = 0.55
 
 
-def _profiles_and_dummies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    customers = read_input(spark, data_dir, CUSTOMERS.name)
-    dummies = find_dummies(customers)
-    return materialize(profiles(customers, dummies)), dummies
+def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(profiles(read_input(spark, data_dir, CUSTOMERS.name)))
 
 
 def _examples(spark: SparkSession, data_dir: str, people: DataFrame) -> DataFrame:
@@ -46,17 +45,17 @@ def _examples(spark: SparkSession, data_dir: str, people: DataFrame) -> DataFram
     )
 
 
-def _learn_and_store(examples: DataFrame, dummies: list[str], target: Target) -> PersonMatcher:
-    matcher = PersonMatcher.learn(examples.where("NOT is_held_out"), dummies)
+def _learn_and_store(examples: DataFrame, target: Target) -> PersonMatcher:
+    matcher = PersonMatcher.learn(examples.where("NOT is_held_out"))
     matcher.save(target.table("analysis", MATCHER_TABLE))
     return matcher
 
 
 def pair_match_classifier(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
     """Learn and store a matcher from the stewards' verdicts, and score the held-out reviews with it."""
-    people, dummies = _profiles_and_dummies(spark, data_dir)
+    people = _profiles(spark, data_dir)
     examples = _examples(spark, data_dir, people)
-    matcher = _learn_and_store(examples, dummies, or_scratch(spark, target))
+    matcher = _learn_and_store(examples, or_scratch(spark, target))
     scored = examples.where("is_held_out").withColumn("match_probability", matcher.probability())
     predicted = "match_probability >= 0.5 AS predicted_match"
     return scored.selectExpr("review_id", "is_match", "match_probability", predicted)
@@ -66,17 +65,26 @@ def learned_customer_resolution(spark: SparkSession, data_dir: str, target: Targ
     """Group all customers into persons by a learned matcher instead of a fixed threshold.
 
     Even equal profiles are one person only if the matcher says so, which keeps placeholders apart.
+    Each profile's closest candidate is judged first. That connects most of a crowd of near copies, and
+    the other candidates are judged only where they could still join two groups.
     """
     target = or_scratch(spark, target)
-    people, dummies = _profiles_and_dummies(spark, data_dir)
+    people = _profiles(spark, data_dir)
     matcher, index = together(
         spark,
-        lambda: _learn_and_store(_examples(spark, data_dir, people), dummies, target),
-        lambda: TokenIndex(people.withColumn("terms", identity_terms()), apart=["profile"]),
+        lambda: _learn_and_store(_examples(spark, data_dir, people), target),
+        lambda: TokenIndex(with_identity_terms(people), apart=["profile"]),
     )
-    candidates = index.pairs(CANDIDATE_SCORE, carry=["profile"]).unionByName(index.own_pairs(["profile"]))
-    links = candidates.withColumn("features", pair_features()).withColumn("chance", matcher.probability())
-    members = index.copies.members(connected_components(links.where("chance >= 0.5")).toDF("group_id", "component"))
+
+    def accepted(pairs: DataFrame) -> DataFrame:
+        judged = pairs.withColumn("features", pair_features()).withColumn("chance", matcher.probability())
+        return judged.where("chance >= 0.5").select("left_id", "right_id")
+
+    closest = index.pairs(CANDIDATE_SCORE, both_ways(best(1)), ["profile"]).unionByName(index.own_pairs(["profile"]))
+    links = materialize(accepted(closest))
+    join = index.join_with(cluster_by_links(index.copies.groups.select("id"), links), CANDIDATE_SCORE)
+    links = links.union(accepted(join.pairs(across("cluster_id", every_pair), ["profile", "cluster_id"])))
+    members = index.copies.members(connected_components(links).toDF("group_id", "component"))
     clusters = members.selectExpr("id AS customer_id", "coalesce(component, id) AS cluster_id")
     return target.table("gold", "learned_customer_clusters").store(with_cluster_sizes(clusters))
 
@@ -111,7 +119,7 @@ def active_review_selection(
     The first questions are a random draw. Returns one row per question: its ``step``, the pair, its
     ``match_probability`` when asked, the answer, and the ``held_out_f1`` after that step.
     """
-    people, dummies = _profiles_and_dummies(spark, data_dir)
+    people = _profiles(spark, data_dir)
     examples = _examples(spark, data_dir, people)
     pair = ["left_id", "right_id"]
     answers = materialize(first_per_key(examples.where("NOT is_held_out"), pair, [F.desc("review_id")]))
@@ -125,7 +133,7 @@ def active_review_selection(
             chosen = pool.orderBy(F.xxhash64(*pair), *pair).limit(questions).withColumn("match_probability", F.lit(0.5))
         answered = answers.select(*pair, "is_match").join(F.broadcast(chosen), pair)
         asked.append(materialize(answered.withColumn("step", F.lit(step))))
-        matchers.append(PersonMatcher.learn(union_all(asked), dummies))
+        matchers.append(PersonMatcher.learn(union_all(asked)))
     matchers[-1].save(or_scratch(spark, target).table("analysis", f"active_{MATCHER_TABLE}"))
 
     f1_scores = examples.where("is_held_out").select(*map(_f1, matchers)).first()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from twinsift.entities import LICENSES
 from twinsift.functions.keys import fingerprint
 from twinsift.functions.parsing import is_filled, parse_date, parse_int
-from twinsift.operators.frames import not_among
+from twinsift.operators.frames import not_among, union_all
 from twinsift.operators.numbering import with_new_keys
 from twinsift.parallel import together
 from twinsift.scratch import materialize
@@ -42,6 +42,18 @@ def split_deliveries(intake: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed, judged.where("reject_reason != ''")
 
 
+def streamed_licenses(target: Target) -> BatchTable:
+    """The keyed rows that each batch of the intake stream has brought, with their ``batch_name``."""
+    return target.batch_table("bronze", "streamed_licenses")
+
+
+def with_license_keys(target: Target, accepted: DataFrame) -> DataFrame:
+    """Give new keys, also above those that a stopped stream has handed out but not yet moved to the bronze table."""
+    tables = (target.table("bronze", LICENSES.name), streamed_licenses(target))
+    issued = union_all(table.read().select(LICENSES.key) for table in tables if table.exists())
+    return with_new_keys(accepted, LICENSES.key, issued)
+
+
 def append_licenses(target: Target, intake: DataFrame, skip_loaded: bool = False) -> None:
     """Append every accepted row, repeats included, to the bronze licence table under a new key.
 
@@ -56,7 +68,7 @@ def append_licenses(target: Target, intake: DataFrame, skip_loaded: bool = False
         rejected = rejected.exceptAll(quarantine.read())
     together(
         target.spark,
-        lambda: bronze.append(with_new_keys(accepted, LICENSES.key, bronze.read())),
+        lambda: bronze.append(with_license_keys(target, accepted)),
         lambda: quarantine.append(rejected),
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinsift.entities import CUSTOMERS, PROVIDERS, REPORT_THRESHOLDS
-from twinsift.functions.scores import highest_reached, token_score, token_vector
+from twinsift.functions.scores import token_score, token_vector
 from twinsift.functions.text import column_texts, squeezed
 from twinsift.operators.frames import grid, smaller_id_first
 from twinsift.operators.matches import best_earlier_matches
@@ -45,9 +45,7 @@ def review_sample(
 ) -> DataFrame:
     """An even sample of provider pairs from each score band, for people to judge where the threshold belongs."""
     index = TokenIndex(read_tokenized(spark, data_dir, PROVIDERS))
-    pairs = index.weighted_pairs(min(bands)).withColumn("band", highest_reached("score", bands))
-    sample = sample_record_pairs(index.copies, pairs, "band", size, seed)
-    return sample.withColumnsRenamed({"score": "search_score", "stratum_pairs": "band_pairs"})
+    return sample_record_pairs(index, bands, size, seed).withColumnRenamed("score", "search_score")
 
 
 def _scored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

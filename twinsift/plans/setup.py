@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from twinsift.entities import CORE_PROVIDER_ENTITIES, CUSTOMER_DOMAIN, LICENSES, Entity
+from twinsift.entities import CORE_PROVIDER_ENTITIES, CUSTOMER_DOMAIN, CUSTOMERS, LICENSES, Entity
 from twinsift.functions.keys import fingerprint
 from twinsift.functions.text import quoted
 from twinsift.operators.frames import labelled, union_all
+from twinsift.operators.numbering import highest_key, with_new_keys
 from twinsift.operators.profiling import profile_columns
 from twinsift.parallel import for_each
 from twinsift.plans.licenses import INTAKE, append_licenses
-from twinsift.sources.inputs import has_input, read_checked_input
-from twinsift.sources.schemas import SCHEMAS
+from twinsift.sources.inputs import has_input, input_path, read_checked_input, read_input, require_declared
+from twinsift.sources.schemas import SCHEMAS, column_names
 from twinsift.sources.target import Target, or_scratch
 
 log = logging.getLogger(__name__)
@@ -59,11 +60,32 @@ def append_records(target: Target, entity: Entity, rows: DataFrame, skip_loaded:
     bronze.append(rows)
 
 
+def append_keyless(target: Target, entity: Entity, delivery: DataFrame, skip_loaded: bool = False) -> None:
+    """Append rows that have no key yet to a declared entity's bronze table, under new keys above all earlier ones.
+
+    Omitted columns stay null. A delivery with a key of its own or with other columns or types is
+    refused. With ``skip_loaded``, a row is appended only as often as it is still missing.
+    """
+    if entity.key.lower() in map(str.lower, delivery.columns):
+        raise KeyViolation(f"{entity.name} hands out {entity.key} itself, so a delivery must not bring one")
+    create_tables(target, [entity])
+    bronze = target.table("bronze", entity.name)
+    rows = bronze.aligned(delivery).drop(entity.key)
+    if skip_loaded:
+        rows = rows.exceptAll(bronze.read().drop(entity.key))
+    bronze.append(with_new_keys(rows, entity.key, bronze.read()))
+
+
 def load_entity(target: Target, entity: Entity, data_dir: str, skip_loaded: bool = False) -> None:
-    """Append what the data folder holds for an entity. Licences may come as untyped deliveries."""
+    """Append what the data folder holds for an entity, with or without keys. Licences may come as untyped text."""
     spark = target.spark
     if has_input(spark, data_dir, entity.name):
-        append_records(target, entity, read_checked_input(spark, data_dir, entity.name), skip_loaded)
+        delivered = spark.read.option("mergeSchema", True).parquet(input_path(data_dir, entity.name))
+        if entity.name in SCHEMAS and entity.key not in delivered.columns:
+            append_keyless(target, entity, delivered, skip_loaded)
+        else:
+            require_declared(entity.name, delivered)
+            append_records(target, entity, delivered, skip_loaded)
     elif entity.name == LICENSES.name and has_input(spark, data_dir, INTAKE):
         create_tables(target, [entity])
         append_licenses(target, read_checked_input(spark, data_dir, INTAKE), skip_loaded)
@@ -95,3 +117,19 @@ def provider_setup_load(spark: SparkSession, data_dir: str, target: Target | Non
     target = or_scratch(spark, target)
     setup(target, (*CORE_PROVIDER_ENTITIES, LICENSES), data_dir)
     return target.table("bronze", LICENSES.name).read()
+
+
+def keyless_delivery_load(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+    """Load the customers, then the feed's inserts twice over as deliveries without keys.
+
+    Returns the bronze table with each row's ``load_number``, which its key tells: 0, 1 or 2.
+    """
+    target = or_scratch(spark, target)
+    setup(target, [CUSTOMERS], data_dir)
+    key, *fields = column_names(CUSTOMERS.name)
+    delivery = read_input(spark, data_dir, "customer_changes").where("change_type = 'insert'").select(*fields)
+    bronze, load_number = target.table("bronze", CUSTOMERS.name), F.lit(0)
+    for _ in range(2):
+        load_number += (F.col(key) > highest_key(bronze.read(), key)).cast("int")
+        append_keyless(target, CUSTOMERS, delivery)
+    return bronze.read().withColumn("load_number", load_number)

@@ -6,31 +6,44 @@ are neither searched for nor found.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.entities import DEFAULT_NUM_RESULTS, PROVIDERS, REPORT_THRESHOLDS
+from twinsift.entities import DEFAULT_NUM_RESULTS, PROVIDERS, REPORT_THRESHOLDS, Entity
 from twinsift.functions.scores import SCORE_DECIMALS, dot_product, token_score, token_vector
 from twinsift.kernels.keep import both_ways, first_by
 from twinsift.models.vector_space import Projection, divide_into_cells
 from twinsift.operators.copies import collapse
-from twinsift.operators.frames import grid, union_all
+from twinsift.operators.frames import empty, grid, union_all
 from twinsift.operators.skew import with_both_records
 from twinsift.operators.token_index import TokenIndex
-from twinsift.operators.vector_search import Cells, VectorIndex, exact_nearest, usable_vectors
+from twinsift.operators.vector_search import DEFAULT_PROBES, StoredVectors, VectorIndex, exact_nearest, usable_vectors
 from twinsift.parallel import together
+from twinsift.plans.analyze import analyze
+from twinsift.plans.dedupe import dedupe
+from twinsift.plans.index import keyed_texts
 from twinsift.plans.records import read_tokenized
-from twinsift.scratch import materialize
+from twinsift.scratch import materialize, scratch_space
 from twinsift.sources.inputs import read_input
 from twinsift.sources.target import Target, or_scratch
 
+log = logging.getLogger(__name__)
+
+VECTOR_TABLE = "provider_vectors"
 VECTOR_WIDTH = 64
 
 
-def _provider_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_vectors(read_input(spark, data_dir, "provider_vectors"), PROVIDERS.key, "embedding", VECTOR_WIDTH)
+def _provider_vectors(spark: SparkSession, data_dir: str, table: str = VECTOR_TABLE) -> DataFrame:
+    return usable_vectors(read_input(spark, data_dir, table), PROVIDERS.key, "embedding", VECTOR_WIDTH)
+
+
+def stored_vectors(target: Target, name: str) -> StoredVectors:
+    rows = target.keyed_table("silver", f"{name}_index", ["id"])
+    return StoredVectors(target.table("silver", f"{name}_codebooks"), rows)
 
 
 def vector_top_k_exact(spark: SparkSession, data_dir: str, num_results: int = DEFAULT_NUM_RESULTS) -> DataFrame:
@@ -40,30 +53,96 @@ def vector_top_k_exact(spark: SparkSession, data_dir: str, num_results: int = DE
 
 
 def vector_detect(
-    spark: SparkSession, data_dir: str, target: Target | None = None, num_results: int = DEFAULT_NUM_RESULTS
+    spark: SparkSession,
+    data_dir: str,
+    target: Target | None = None,
+    num_results: int = DEFAULT_NUM_RESULTS,
+    probes: int = DEFAULT_PROBES,
+    relearn: bool = False,
 ) -> DataFrame:
-    """Duplicate candidates among providers by approximate search over their vectors.
+    """Duplicate candidates among all delivered vectors, by approximate search. More ``probes`` find more.
 
-    The cells and the placed vectors are stored. A later run keeps the cells while they suit the
-    table's size, and ``search_cells`` can look new vectors up among the stored ones.
+    The index is stored. A later run updates what has changed, and ``search_cells`` can look new vectors up in it.
     """
     target = or_scratch(spark, target)
-    codebooks = target.table("silver", "provider_vector_codebooks")
-    index = VectorIndex.build(_provider_vectors(spark, data_dir), Cells.load(codebooks) if codebooks.exists() else None)
-    candidates, *_ = together(
-        spark,
-        lambda: target.table("silver", "provider_vector_candidates").store(index.nearest(num_results)),
-        lambda: target.table("silver", "provider_vector_index").overwrite(index.placed),
-        lambda: index.cells.save(codebooks),
+    placed = stored_vectors(target, VECTOR_TABLE).refresh(_provider_vectors(spark, data_dir), probes, relearn)
+    candidates = VectorIndex.of_placed(placed).nearest(num_results)
+    return target.table("silver", "provider_vector_candidates").store(candidates)
+
+
+def detect_by_vectors(
+    target: Target, entity: Entity, vectors: DataFrame, source: str, num_results: int = DEFAULT_NUM_RESULTS
+) -> bool:
+    """The detection stage on supplied vectors with ``id`` and ``vector``; False if the entity's table is missing.
+
+    It overwrites the entity's ordinary candidate table, so the later stages need not know about vectors.
+    ``source`` names the stored index. Vectors of unknown records are ignored.
+    """
+    records = target.records(entity)
+    if records is None:
+        log.warning("Skipping detection for %s: its table does not exist", entity.name)
+        return False
+    texts = keyed_texts(records, entity)
+    with scratch_space(target.spark):
+        placed = stored_vectors(target, f"{entity.name}_{source}").refresh(vectors.join(texts, "id", "left_semi"))
+        index = VectorIndex.of_placed(placed.join(texts, "id"))
+        target.candidates(entity).overwrite(index.nearest(num_results, ["combined_data"]))
+    return True
+
+
+def vector_analyze(
+    spark: SparkSession,
+    data_dir: str,
+    target: Target | None = None,
+    vector_table: str = VECTOR_TABLE,
+    thresholds: Sequence[float] = REPORT_THRESHOLDS,
+) -> DataFrame:
+    """Detect duplicate providers by their vectors and report on them at every threshold."""
+    target = or_scratch(spark, target).reading(data_dir)
+    detect_by_vectors(target, PROVIDERS, _provider_vectors(spark, data_dir, vector_table), vector_table)
+    return analyze(target, [PROVIDERS], thresholds)
+
+
+def vector_threshold_gold(
+    spark: SparkSession,
+    data_dir: str,
+    target: Target | None = None,
+    vector_table: str = VECTOR_TABLE,
+    threshold: float | None = PROVIDERS.threshold,
+) -> DataFrame:
+    """Write the standard gold table from vector candidates, and count each provider's candidates and gold rows."""
+    target = or_scratch(spark, target).reading(data_dir)
+    entity, vectors = replace(PROVIDERS, threshold=threshold), _provider_vectors(spark, data_dir, vector_table)
+    skipped = empty(spark, "provider_id bigint, has_vector boolean, candidate_count bigint, gold_copies bigint")
+    if not detect_by_vectors(target, entity, vectors, vector_table):
+        return skipped
+    originals = materialize(target.candidates(entity).read().select("original_id"))
+    if not dedupe(target, [entity]):
+        return skipped
+    sources = {
+        "bronze": target.records(entity).select(entity.key),
+        "vector": vectors.select("id"),
+        "candidate": originals,
+        "gold": target.table("gold", entity.name).read().select(entity.key),
+    }
+    return (
+        union_all(ids.toDF(entity.key).withColumn("source", F.lit(source)) for source, ids in sources.items())
+        .groupBy(entity.key)
+        .agg(
+            F.expr("bool_or(source = 'vector') AS has_vector"),
+            F.expr("count_if(source = 'candidate') AS candidate_count"),
+            F.expr("count_if(source = 'gold') AS gold_copies"),
+        )
     )
-    return candidates
 
 
-def vector_dedupe(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
+def vector_dedupe(
+    spark: SparkSession, data_dir: str, target: Target | None = None, probes: int = DEFAULT_PROBES
+) -> DataFrame:
     """Drop providers whose vector nearly equals that of a smaller id, and say for each which one that is."""
     providers = read_input(spark, data_dir, PROVIDERS.name)
     vectors = _provider_vectors(spark, data_dir).join(providers.selectExpr("provider_id AS id"), "id", "left_semi")
-    index = VectorIndex.build(vectors)
+    index = VectorIndex.build(vectors, probes)
     earliest = (
         index.pairs(PROVIDERS.threshold, both_ways(first_by("id")))
         .groupBy(F.expr("right_id AS group_id"))

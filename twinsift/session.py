@@ -52,3 +52,5 @@ HOT_KEY_ROWS = Limit("spark.twinsift.hotKeyRows", 50_000)
 TASK_EDGES = Limit("spark.twinsift.taskEdges", 500_000)
 # Narrow rows that may be broadcast, once they have been counted.
 BROADCAST_ROWS = Limit("spark.twinsift.broadcastRows", 2_000_000)
+# Matches per record, on average, up to which a graph of matches is listed edge by edge.
+LISTED_MATCHES = Limit("spark.twinsift.listedMatches", 32)

@@ -28,10 +28,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_checked_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table after making sure that its files hold exactly the declared columns."""
+    rows = spark.read.option("mergeSchema", True).parquet(input_path(data_dir, name))
+    require_declared(name, rows)
+    return rows
+
+
+def require_declared(name: str, rows: DataFrame) -> None:
     if name in SCHEMAS:
-        found = spark.read.option("mergeSchema", True).parquet(input_path(data_dir, name)).dtypes
-        require_columns(name, found, column_types(name))
-    return read_input(spark, data_dir, name)
+        require_columns(name, rows.dtypes, column_types(name))
 
 
 def require_columns(name: str, found: list[tuple[str, str]], declared: list[tuple[str, str]]) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from twinsift.functions.text import quoted
 from twinsift.sources import files
 from twinsift.sources.inputs import require_columns
 
@@ -27,14 +28,9 @@ class Table:
         self.spark, self.name, self.folder = spark, name, folder
 
     def exists(self) -> bool:
-        if self.spark.catalog.tableExists(self.name):
-            return True
-        if not self._has("_SUCCESS") or self._has("_DROPPED"):
-            return False
-        self.spark.catalog.createTable(self.name, path=self.folder, source="parquet")
-        if any(column.isPartition for column in self.spark.catalog.listColumns(self.name)):
-            self.spark.catalog.recoverPartitions(self.name)
-        return True
+        if not self._is_complete() and self._successor._is_complete():
+            self._take_over()
+        return self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
@@ -45,25 +41,32 @@ class Table:
             self.spark.catalog.createTable(self.name, self._inherited_folder(), "parquet", schema)
 
     def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Replace the table and return the number of rows written."""
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.format("parquet")
-        if folder := self._inherited_folder():
-            writer = writer.option("path", folder)
-        writer.saveAsTable(self.name, mode="overwrite", partitionBy=list(partition_by) or None)
-        return written.get["rows"]
+        """Replace the table and return the number of rows written.
+
+        The old rows stay until the new ones are complete, and an exchange that is interrupted is
+        finished the next time that anyone asks whether the table exists.
+        """
+        if not self.exists():
+            return self._write(rows, partition_by)
+        written = self._successor._write(rows, partition_by)
+        self._take_over()
+        return written
 
     def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table and read it back."""
         self.overwrite(rows, partition_by)
         return self.read()
 
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """The rows in this table's columns, by name. Omitted columns are null; unknown or mistyped ones are refused."""
+        stored = self.read().dtypes
+        given = dict(rows.dtypes)
+        require_columns(f"The data for {self.name}", list((dict(stored) | given).items()), stored)
+        values = [F.col(quoted(name)) if name in given else F.lit(None).cast(kind) for name, kind in stored]
+        return rows.select(*values).toDF(*dict(stored))
+
     def append(self, rows: DataFrame) -> None:
-        """Append by column name. Omitted columns stay null; unknown or mistyped ones are refused."""
-        stored = self.read()
-        aligned = stored.limit(0).unionByName(rows, allowMissingColumns=True)
-        require_columns(f"The data for {self.name}", aligned.dtypes, stored.dtypes)
-        aligned.write.insertInto(self.name)
+        self.aligned(rows).write.insertInto(self.name)
 
     def drop(self) -> None:
         """Drop the table. The catalog keeps the files of a re-registered one, so those are marked."""
@@ -71,6 +74,42 @@ class Table:
         if self._has("_SUCCESS"):
             files.touch(self.spark, f"{self.folder}/_DROPPED")
 
+    @property
+    def _successor(self) -> Table:
+        return Table(self.spark, f"{self.name}__next", f"{self.folder}__next")
+
+    def _is_complete(self) -> bool:
+        if self.spark.catalog.tableExists(self.name):
+            return True
+        if not self._has("_SUCCESS") or self._has("_DROPPED"):
+            return False
+        self.spark.catalog.createTable(self.name, path=self.folder, source="parquet")
+        if self._partition_columns():
+            self.spark.catalog.recoverPartitions(self.name)
+        return True
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> int:
+        written = Observation()
+        writer = rows.observe(written, F.count("*").alias("rows")).write.format("parquet")
+        if folder := self._inherited_folder():
+            writer = writer.option("path", folder)
+        writer.saveAsTable(self.name, mode="overwrite", partitionBy=list(partition_by) or None)
+        return written.get["rows"]
+
+    def _take_over(self) -> None:
+        """Become the successor. The catalog can move only a plain table of its own; any other is copied."""
+        successor = self._successor
+        partition_by = successor._partition_columns()
+        self.drop()
+        if partition_by or self._inherited_folder() or successor._inherited_folder():
+            self._write(successor.read(), partition_by)
+            successor.drop()
+        else:
+            self.spark.sql(f"ALTER TABLE {successor.name} RENAME TO {'.'.join(self.name.split('.')[-2:])}")
+
+    def _partition_columns(self) -> list[str]:
+        return [column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition]
+
     def _has(self, marker: str) -> bool:
         return files.exists(self.spark, f"{self.folder}/{marker}")
 

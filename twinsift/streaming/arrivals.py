@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.entities import PROVIDERS, TRANSACTIONS
+from twinsift.entities import LICENSES, PROVIDERS, TRANSACTIONS
 from twinsift.functions.keys import fingerprint
-from twinsift.operators.frames import empty
+from twinsift.operators.frames import empty, not_among
 from twinsift.operators.refresh import within_reach
 from twinsift.operators.token_index import TokenIndex, tokenized
 from twinsift.parallel import together
 from twinsift.plans.exact import first_of_equal_rows
-from twinsift.plans.licenses import BAD_DATE, BAD_NUMBER, INTAKE, split_deliveries
+from twinsift.plans.licenses import BAD_DATE, BAD_NUMBER, INTAKE, split_deliveries, streamed_licenses, with_license_keys
+from twinsift.plans.setup import create_tables
 from twinsift.sources.inputs import stream_input
 from twinsift.sources.schemas import SCHEMAS, column_names
 from twinsift.sources.tables import BATCH
@@ -71,16 +72,26 @@ def stream_exact_duplicates(
 def stream_license_intake(
     spark: SparkSession, data_dir: str, target: Target | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Type or quarantine licence rows as their files arrive, and sum up what is stored per delivery."""
+    """Append licences to the bronze table or quarantine them as their files arrive, and sum up each delivery.
+
+    A batch's keys are settled before its rows are appended, so a repeated batch adds only what is missing.
+    """
     target = or_scratch(spark, target)
-    licenses = target.batch_table("bronze", "streamed_licenses")
+    create_tables(target, [LICENSES])
+    bronze, licenses = target.table("bronze", LICENSES.name), streamed_licenses(target)
     quarantine = target.batch_table("bronze", "streamed_license_quarantine")
 
-    def load(intake: DataFrame, batch: int) -> None:
+    def record(intake: DataFrame, batch: int) -> None:
         accepted, rejected = split_deliveries(intake)
-        together(spark, lambda: licenses.append(accepted, batch), lambda: quarantine.append(rejected, batch))
+        keyed = with_license_keys(target, accepted)
+        together(spark, lambda: licenses.append(keyed, batch), lambda: quarantine.append(rejected, batch))
+
+    def load(intake: DataFrame, batch: int) -> None:
+        record(intake, batch)
+        arrived = licenses.read_batches(batch, batch).drop(BATCH, "batch_name")
+        bronze.append(not_among(arrived, bronze.read(), [LICENSES.key]))
 
-    load(empty(spark, SCHEMAS[INTAKE]), START)
+    record(empty(spark, SCHEMAS[INTAKE]), START)
     process_available(stream_input(spark, data_dir, INTAKE, files_per_batch), target, "license_intake", load)
     return (
         licenses.read()

@@ -14,7 +14,7 @@ from twinsift.operators.matches import earliest_matches, search
 from twinsift.operators.refresh import as_merge, refreshed_hiders
 from twinsift.operators.token_index import TokenIndex, tokenized
 from twinsift.plans.changes import FEED
-from twinsift.plans.index import SearchIndex, describe_token_index
+from twinsift.plans.index import FeedIndex, describe_token_index, stored_token_index
 from twinsift.scratch import materialize
 from twinsift.sources.inputs import read_input, stream_input
 from twinsift.sources.schemas import column_names
@@ -37,7 +37,7 @@ def stream_index_sync(
 ) -> DataFrame:
     """Keep the customers' search index in step with the feed, and return the index."""
     target = or_scratch(spark, target)
-    index = SearchIndex(target, CUSTOMERS)
+    index = FeedIndex(target, CUSTOMERS)
     index.create(read_input(spark, data_dir, CUSTOMERS.name))
     feed = stream_input(spark, data_dir, FEED, files_per_batch)
     process_available(feed, target, "index_sync", lambda changes, _: index.sync(changes))
@@ -49,7 +49,7 @@ def stream_match_arrivals(
 ) -> DataFrame:
     """Store for each registration, as it arrives, its best match among the other existing customers."""
     target = or_scratch(spark, target)
-    existing = TokenIndex(tokenized(read_input(spark, data_dir, CUSTOMERS.name), CUSTOMERS))
+    existing = stored_token_index(target, CUSTOMERS, read_input(spark, data_dir, CUSTOMERS.name))
     results = target.batch_table("analysis", "registration_matches")
     results.append(empty(spark, "change_id bigint, customer_id bigint, existing_id bigint, search_score double"), START)
 
