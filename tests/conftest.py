@@ -3,9 +3,11 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyarrow.parquet import read_metadata
 
 from tests import made_up
-from twinsift.session import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_EDGES, TILE_ROWS, build_session
+from twinsift import scratch
+from twinsift.session import BROADCAST_ROWS, HOT_KEY_ROWS, LISTED_MATCHES, TASK_EDGES, TILE_ROWS, build_session
 from twinsift.sources.target import Target
 
 
@@ -28,11 +30,26 @@ def spark(tmp_path_factory):
 def cramped(spark):
     """A session with limits so low that small inputs take the ways meant for huge ones."""
     session = spark.newSession()
-    for limit, value in ((TILE_ROWS, 8), (HOT_KEY_ROWS, 20), (TASK_EDGES, 20), (BROADCAST_ROWS, 400)):
+    limits = {TILE_ROWS: 8, HOT_KEY_ROWS: 20, TASK_EDGES: 20, BROADCAST_ROWS: 400, LISTED_MATCHES: 2}
+    for limit, value in limits.items():
         session.conf.set(limit.setting, str(value))
     return session
 
 
+@pytest.fixture
+def scratch_writes(monkeypatch):
+    """Every intermediate result from now on: the rows as planned, and their number."""
+    writes, write = [], scratch._written
+
+    def watched(rows, folder):
+        stored = write(rows, folder)
+        writes.append((rows, sum(read_metadata(path).num_rows for path in stored.inputFiles())))
+        return stored
+
+    monkeypatch.setattr(scratch, "_written", watched)
+    return writes
+
+
 @pytest.fixture
 def target(spark, tmp_path):
     return Target(spark, f"test_{uuid.uuid4().hex[:8]}", str(tmp_path / "target"))

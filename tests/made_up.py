@@ -81,7 +81,7 @@ def _edited(chance, row):
     return row | {column: chance.choice([text[1:], "x" + text, text.upper(), None, f"{text} {word(chance)}"])}
 
 
-def _entity(chance, name, owner_ids=None):
+def entity_rows(chance, name, owner_ids=None):
     key, *columns = column_types(name)
     owner = columns.pop(0)[0] if owner_ids else None
     first_text = next(column for column, kind in columns if kind == "string")
@@ -161,14 +161,14 @@ def _vectors(chance, key, ids):
 
 def odd_tables():
     chance = random.Random(7)
-    customers, providers = _entity(chance, "customer_profiles"), _entity(chance, "providers")
+    customers, providers = entity_rows(chance, "customer_profiles"), entity_rows(chance, "providers")
     customer_ids, provider_ids = [row["customer_id"] for row in customers], [row["provider_id"] for row in providers]
     children = {f"customer_{name}": customer_ids for name in ("addresses", "contacts", "preferences", "transactions")}
     children |= {f"provider_{name}": provider_ids for name in ("locations", "identifiers")}
     return {
         "customer_profiles": customers,
         "providers": providers,
-        **{name: _entity(chance, name, owner_ids) for name, owner_ids in children.items()},
+        **{name: entity_rows(chance, name, owner_ids) for name, owner_ids in children.items()},
         "customer_changes": _changes(chance, customers),
         "match_reviews": _reviews(chance, customers),
         "license_intake": _licenses(chance),

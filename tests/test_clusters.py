@@ -3,6 +3,8 @@
 from collections import Counter, defaultdict
 from itertools import count
 
+import pytest
+
 from tests.expected import assert_obeys_bars, components, matching_pairs, token_bags, tokens_of
 from tests.made_up import read_table, write_table
 from twinsift.entities import CUSTOMERS, PROVIDERS
@@ -15,7 +17,8 @@ def words(prefix, number):
     return " ".join(f"{prefix}{place}" for place in range(number))
 
 
-def test_center_clusters_equal_a_greedy_pass(spark, odd_tables):
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_center_clusters_equal_a_greedy_pass(request, session, odd_tables):
     bags = token_bags(read_table(odd_tables, "providers"), PROVIDERS)
     scores = matching_pairs(bags, 0.95)
     centers = []
@@ -26,7 +29,7 @@ def test_center_clusters_equal_a_greedy_pass(spark, odd_tables):
     for key in bags.keys() - set(centers):
         score, center = min((-scores.get((min(key, center), max(key, center)), 0), center) for center in centers)
         expected.add((key, center, -score))
-    assert sorted(center_clusters(spark, odd_tables).collect()) == sorted(expected)
+    assert sorted(center_clusters(request.getfixturevalue(session), odd_tables).collect()) == sorted(expected)
 
 
 def test_constrained_clusters_keep_their_laws(spark, odd_tables):

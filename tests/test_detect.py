@@ -4,9 +4,10 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
-from tests.expected import assert_same_rows, cosine, exact_candidates, recall, rows_of, run_sql, token_bags
+from tests.expected import assert_same_rows, cosine, exact_candidates, recall, rows_of, run_sql, token_bags, tokens_of
 from tests.made_up import read_table, write_table
 from twinsift.entities import BUILT_IN, CUSTOMERS, SPECIALITIES, Entity
+from twinsift.operators import nearest, term_vectors
 from twinsift.operators.changes import unchanged
 from twinsift.operators.search_methods import ModelSearch
 from twinsift.plans.changes import merge_feed
@@ -19,7 +20,7 @@ from twinsift.plans.detect import (
     provider_detect,
     single_table_detect,
 )
-from twinsift.plans.index import SearchIndex, describe_token_index
+from twinsift.plans.index import FeedIndex, SnapshotIndex, describe_token_index, search_index, stored_index_search
 from twinsift.plans.index_sql import COMBINED_TEXTS, CURRENT_INDEX
 from twinsift.sources.inputs import read_input
 
@@ -40,14 +41,14 @@ def assert_close_to_exact(rows, bags, num_results, sure_from, least_recall):
 
 @pytest.mark.parametrize("tables", ["odd_tables", "medium_tables"])
 @pytest.mark.parametrize(("job", "entity_count"), [(customer_detect, 4), (provider_detect, 3)])
-def test_candidates_are_exact_from_ninety_percent(spark, request, tables, job, entity_count):
+def test_candidates_are_exact_from_the_lowest_report_threshold(spark, request, tables, job, entity_count):
     folder = request.getfixturevalue(tables)
     rows = job(spark, folder).collect()
     names = {row.entity_name for row in rows}
     assert len(names) == entity_count
     for name in names:
         bags = token_bags(read_table(folder, name), BUILT_IN[name])
-        assert_close_to_exact([row for row in rows if row.entity_name == name], bags, 4, 0.90, 1.0)
+        assert_close_to_exact([row for row in rows if row.entity_name == name], bags, 4, 0.75, 1.0)
     texts = {tuple(row.values()) for row in run_sql(folder, COMBINED_TEXTS).to_pylist()}
     assert all(row[:3] in texts and (row[0], *row[3:5]) in texts for row in rows)
 
@@ -55,7 +56,7 @@ def test_candidates_are_exact_from_ninety_percent(spark, request, tables, job, e
 def test_a_deep_list_for_one_table(spark, medium_tables):
     entity = Entity(CUSTOMERS.name, "customer_id", "customer_id,created_date")
     bags = token_bags(read_table(medium_tables, entity.name), entity)
-    assert_close_to_exact(single_table_detect(spark, medium_tables).collect(), bags, 50, 0.90, 1.0)
+    assert_close_to_exact(single_table_detect(spark, medium_tables).collect(), bags, 50, 0.75, 1.0)
 
 
 @pytest.mark.parametrize("tables", ["odd_tables", "medium_tables"])
@@ -79,8 +80,8 @@ def test_tiny_tables_get_exact_candidates_and_missing_ones_are_skipped(target, t
 
 def test_refreshing_an_index_embeds_only_changed_texts(spark, target):
     def refresh(version, *rows):
-        marking = ModelSearch("marking", lambda text: F.array(F.lit(version)), 1)
-        index = SearchIndex(target, Entity("things", "code", "code"), marking)
+        marking = ModelSearch("marking", lambda texts: texts.withColumn("vector", F.array(F.lit(version))), 1)
+        index = SnapshotIndex(target, Entity("things", "code", "code"), marking)
         index.refresh(spark.createDataFrame(rows, "code string, name string"))
         return index
 
@@ -93,7 +94,7 @@ def test_refreshing_an_index_embeds_only_changed_texts(spark, target):
 
 def test_a_feed_can_be_applied_in_pieces_out_of_order_and_again(spark, target, odd_tables):
     customers, feed = read_input(spark, odd_tables, CUSTOMERS.name), read_input(spark, odd_tables, "customer_changes")
-    index, table = SearchIndex(target, CUSTOMERS), target.keyed_table("silver", "current", [CUSTOMERS.key])
+    index, table = FeedIndex(target, CUSTOMERS), target.keyed_table("silver", "current", [CUSTOMERS.key])
     index.create(customers)
     table.create(unchanged(customers))
     for piece in ("change_id > 700", "change_id < 400", "change_id BETWEEN 300 AND 800"):
@@ -103,3 +104,27 @@ def test_a_feed_can_be_applied_in_pieces_out_of_order_and_again(spark, target, o
     assert index.sync(feed) == 0 and rows_of(describe_token_index(index)) == before
     assert_same_rows(describe_token_index(index), run_sql(odd_tables, CURRENT_INDEX))
     assert_same_rows(table.read(), run_sql(odd_tables, MERGED_CUSTOMERS))
+
+
+def test_neither_tiles_nor_the_list_of_terms_alter_candidates(spark, cramped, small_tables, monkeypatch):
+    monkeypatch.setattr(nearest, "BUCKET_ROWS", 12)
+    expected = rows_of(long_text_detect(spark, small_tables))
+    monkeypatch.setattr(term_vectors, "MAX_LISTED_TERMS", 10)
+    assert rows_of(long_text_detect(cramped, small_tables)) == expected
+
+
+@pytest.mark.parametrize("tables", ["odd_tables", "small_tables"])
+def test_queries_find_their_best_current_customers_in_the_stored_index(spark, target, request, tables):
+    folder = request.getfixturevalue(tables)
+    texts = {row["customer_id"]: row["combined_data"] for row in run_sql(folder, CURRENT_INDEX).to_pylist()}
+    bags, expected = {key: Counter(tokens_of(text)) for key, text in texts.items()}, set()
+    for change in (change for change in read_table(folder, "customer_changes") if change["change_type"] != "delete"):
+        ((own, query),) = token_bags([change], CUSTOMERS.ignoring("change_id", "change_type", "changed_at")).items()
+        best = sorted((-cosine(query, bag), key) for key, bag in bags.items())[:4]
+        expected |= {(change["change_id"], own, key, texts[key], -score) for score, key in best if key != own}
+    assert rows_of(stored_index_search(spark, folder, target)) == Counter(expected)
+
+    log = FeedIndex(target, CUSTOMERS).table.log
+    batches = log.batches()
+    assert search_index(target, CUSTOMERS, spark.sql("SELECT 1L AS id, 'x' AS text"), 2).count() == 2
+    assert log.batches() == batches

@@ -8,7 +8,6 @@ from tests.expected import exact_candidates, matching_pairs, rows_of, token_bags
 from tests.made_up import read_table, write_table
 from twinsift.entities import BUILT_IN, CORE_ENTITIES, PROVIDERS
 from twinsift.functions.text import terms
-from twinsift.operators.token_index import TokenIndex
 from twinsift.plans.quality import column_profile
 from twinsift.plans.reviews import SCORE_BANDS, review_sample
 from twinsift.plans.tuning import duplicate_rate_estimate, estimate_duplicate_rate
@@ -41,7 +40,7 @@ def test_the_duplicate_rate_of_a_large_table_is_close(spark):
     family = "if(id < 16000, id DIV 2, id)"
     text = f"if(id < 4000, 'same', concat(repeat(concat('f', {family}, ' '), 2), 'own', id))"
     records = spark.range(40_000).selectExpr("id", f"{text} AS text").select("id", terms("text").alias("terms"))
-    assert estimate_duplicate_rate(TokenIndex(records), 0.8).first() == (40_000, pytest.approx(40, abs=2))
+    assert estimate_duplicate_rate(records, 0.8).first() == (40_000, pytest.approx(40, abs=2))
 
 
 def test_review_sample_draws_true_pairs_per_band_in_any_row_order(spark, odd_tables, tmp_path):

@@ -1,12 +1,15 @@
 import json
+import random
 from collections import Counter
 from dataclasses import replace
 
 import pytest
 
-from tests.expected import assert_same_rows, rows_of, run_sql
+from tests import made_up
+from tests.expected import assert_same_rows, exact_candidates, rows_of, run_sql, token_bags
+from tests.made_up import write_table
 from twinsift import cli
-from twinsift.entities import CORE_PROVIDER_ENTITIES, LOCATIONS, PROVIDERS, SPECIALITIES
+from twinsift.entities import CORE_PROVIDER_ENTITIES, PROVIDER_DOMAIN, LOCATIONS, PROVIDERS, SPECIALITIES
 from twinsift.plans import full_run
 from twinsift.plans.dedupe import gold_copies
 from twinsift.plans.dedupe_sql import PROVIDER_GOLD_COPIES, PROVIDER_RUN_SUMMARY
@@ -60,6 +63,19 @@ def test_a_run_survives_failures_between_a_stage_and_its_record(target, odd_tabl
     assert not any(restarted.candidates(entity).exists() for entity in CORE_PROVIDER_ENTITIES)
 
 
+def test_all_twelve_provider_entities_pass_through_the_four_stages(target, tmp_path):
+    chance = random.Random(0)
+    tables = {entity: made_up.entity_rows(chance, entity.name, [1, 2, 3]) for entity in PROVIDER_DOMAIN}
+    for entity, rows in tables.items():
+        write_table(tmp_path, entity.name, rows)
+    summary = {row.entity_name: row[1:] for row in FullRun(target, PROVIDER_DOMAIN, tmp_path).start().collect()}
+    for entity, rows in tables.items():
+        exact = exact_candidates(token_bags(rows, entity), 4)
+        duplicates = {key for (key, _), score in exact.items() if score >= entity.threshold}
+        gold = [key for (key, _), score in exact.items() if score < entity.threshold]
+        assert summary[entity.name] == ("done", len(rows), len(exact), len(duplicates), 13, len(gold), len(set(gold)))
+
+
 def execute(spark, *arguments):
     return cli.execute(spark, cli.build_parser().parse_args(map(str, arguments)))
 
@@ -75,11 +91,12 @@ def test_commands_take_any_table_through_the_stages(spark, target):
     assert rows_of(spark.table(f"{target.name}_gold.{target.name}_people")) == {rows[2]: 1}
 
 
-def test_commands_run_on_sample_data(spark, target, tmp_path):
+def test_commands_run_on_a_data_folder(spark, target, tmp_path):
     described = tmp_path / "entities.json"
     described.write_text(json.dumps([{"name": "customer_contacts", "key": "contact_id", "threshold": 0.99}]))
     common = ["--target", target.name, "--location", target.location, "--data", tmp_path / "data"]
-    execute(spark, "samples", "--data", tmp_path / "data", "--customers", 20)
+    write_table(tmp_path / "data", "customer_profiles", [{"customer_id": key} for key in range(20)])
+    write_table(tmp_path / "data", "customer_contacts", [{"contact_id": key, "customer_id": key} for key in range(20)])
     summary = execute(spark, "run", *common, "--entities", described)
     assert summary.collect() == [("customer_contacts", "done", 20, 60, 0, 13, 60, 20)]
     assert execute(spark, "job", "plans.quality.foreign_key_orphans", *common).count() == 0

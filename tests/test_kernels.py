@@ -46,7 +46,7 @@ def test_roots_are_the_smallest_connected_nodes(edges):
 def test_sparse_cosines_equal_a_dense_product():
     chance = np.random.default_rng(1)
     bags = [sorted(chance.zipf(1.3, chance.integers(0, 15)) % 5000) for _ in range(300)]
-    vectors = weigh(pa.record_batch({"terms": bags}), pd.Series({1: 200, 2: 100}), len(bags), 3)
+    vectors = weigh(pa.record_batch({"terms": bags}), pd.Series({1: 200, 2: 100}), len(bags))
     counts = np.array([np.bincount(np.array(bag, int), minlength=5000) for bag in bags])
     units = counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)
     np.testing.assert_allclose(sparse_cosines(vectors.slice(100), vectors), units[100:] @ units.T, atol=1e-12)

@@ -41,7 +41,7 @@ def test_classifier_is_accurate_and_can_be_loaded_again(spark, target, medium_ta
     assert f1((row.predicted_match, row.is_match) for row in rows) >= 0.90
 
     matcher = PersonMatcher.load(target.table("analysis", learning.MATCHER_TABLE))
-    people = profiles(read_input(spark, medium_tables, CUSTOMERS.name), matcher.dummies)
+    people = profiles(read_input(spark, medium_tables, CUSTOMERS.name))
     pairs = usable_reviews(spark, medium_tables, people).withColumn("features", pair_features())
     chances = dict(pairs.select("review_id", matcher.probability()).collect())
     assert all(row.match_probability == chances[row.review_id] for row in rows)

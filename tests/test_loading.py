@@ -1,18 +1,24 @@
-import random
 from collections import Counter
 
 import pytest
 
 from tests.expected import assert_same_rows, rows_of, run_sql
 from tests.made_up import write_table
-from twinsift.entities import CUSTOMER_DOMAIN, CUSTOMERS, LICENSES, PROVIDER_DOMAIN
-from twinsift.plans import demo
+from twinsift.entities import CUSTOMER_DOMAIN, CUSTOMERS, LICENSES, METRICS, PROVIDER_DOMAIN
 from twinsift.plans.defaults import assign_default_preferences, backfill_customer_contacts
 from twinsift.plans.defaults_sql import MISSING_CONTACTS
 from twinsift.plans.licenses import merge_licenses
 from twinsift.plans.licenses_sql import ACCEPTED_LICENSES, DISTINCT_LICENSES
-from twinsift.plans.setup import KeyViolation, create_tables, provider_setup_load, setup
-from twinsift.sources.inputs import SchemaMismatch, read_checked_input, read_input
+from twinsift.plans.setup import (
+    KeyViolation,
+    append_keyless,
+    create_tables,
+    keyless_delivery_load,
+    load_entity,
+    provider_setup_load,
+    setup,
+)
+from twinsift.sources.inputs import SchemaMismatch, read_input
 from twinsift.sources.schemas import column_types
 from twinsift.sources.target import LAYERS
 
@@ -80,33 +86,24 @@ def test_default_preferences_are_stored_under_unique_keys(spark, target, odd_tab
     assert set(rows_of(stored.select("preference_id")).values()) == {1}
 
 
-def test_sample_domain_has_the_declared_tables(spark, tmp_path):
-    demo.write_sample_domain(spark, tmp_path, 1000)
-    tables = {entity.name: read_checked_input(spark, tmp_path, entity.name).toPandas() for entity in CUSTOMER_DOMAIN}
-    assert all(sorted(table.iloc[:, 0]) == list(range(1, 1001)) for table in tables.values())
-    second = tables["customer_profiles"].set_index("customer_id").loc[2]
-    assert (second.email, second.phone) == ("bbauer2@example.com", "+12145550101")
-    assert str(second.date_of_birth) == "1978-04-04"
-    assert tables["customer_addresses"].is_primary.mean() == pytest.approx(0.7, abs=0.05)
-    assert tables["customer_transactions"].transaction_amount.between(50, 1000).all()
-    contacts = tables["customer_contacts"]
-    assert contacts.contact_value.str.contains("@").equals(contacts.contact_type == "Email")
-
-
-@pytest.mark.parametrize(
-    ("job", "table"),
-    [
-        (demo.sample_customers, "customer_profiles"),
-        (demo.sample_addresses, "customer_addresses"),
-        (demo.sample_contacts, "customer_contacts"),
-        (demo.sample_transactions, "customer_transactions"),
-    ],
-)
-def test_a_stand_in_keeps_the_keys_and_nothing_else(spark, odd_tables, tmp_path, job, table):
-    keys = [name for name, _ in column_types(table) if name.endswith("_id")]
-    real_keys = [row.asDict() for row in read_input(spark, odd_tables, table).select(*keys).collect()]
-    write_table(tmp_path, table, random.Random(0).sample(real_keys, len(real_keys)))
-    stand_in = job(spark, odd_tables)
-    assert stand_in.dtypes == column_types(table)
-    assert rows_of(stand_in.select(*keys)) == Counter(tuple(row.values()) for row in real_keys)
-    assert rows_of(stand_in) == rows_of(job(spark, tmp_path))
+def test_each_keyless_load_gets_keys_above_all_earlier_ones(spark, odd_tables):
+    stored = keyless_delivery_load(spark, odd_tables)
+    loads = [stored.where(f"load_number = {number}").drop("load_number") for number in range(3)]
+    inserts = read_input(spark, odd_tables, "customer_changes").where("change_type = 'insert'")
+    fields = loads[0].columns[1:]
+    assert rows_of(loads[0]) == rows_of(read_input(spark, odd_tables, CUSTOMERS.name))
+    assert rows_of(loads[1].select(fields)) == rows_of(loads[2].select(fields)) == rows_of(inserts.select(fields))
+    keys = [key for _, key in sorted(stored.select("load_number", "customer_id").collect())]
+    assert keys == sorted(set(keys))
+
+
+def test_a_keyless_delivery_may_omit_columns_but_not_bring_keys_or_other_types(spark, target, tmp_path):
+    delivery = spark.range(2).selectExpr("'visits' AS metric_name")
+    delivery.write.parquet(str(tmp_path / f"{METRICS.name}.parquet"))
+    for skip_loaded in (False, True):
+        load_entity(target, METRICS, tmp_path, skip_loaded)
+    with pytest.raises(KeyViolation):
+        append_keyless(target, METRICS, delivery.selectExpr("*", f"1L AS {METRICS.key}"))
+    with pytest.raises(SchemaMismatch):
+        append_keyless(target, METRICS, delivery.selectExpr("*", "1 AS provider_id"))
+    assert rows_of(target.records(METRICS).select("provider_id", "metric_name")) == {(None, "visits"): 2}

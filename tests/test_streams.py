@@ -8,7 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests.expected import assert_same_rows, run_sql
 from tests.made_up import read_table, write_table
+from twinsift.entities import LICENSES
 from twinsift.plans import pairs_sql
+from twinsift.plans.detect import detect
+from twinsift.plans.licenses_sql import ACCEPTED_LICENSES
 from twinsift.streaming import arrivals, arrivals_sql, customers, customers_sql
 from twinsift.streaming.trigger import process_available
 
@@ -46,6 +49,10 @@ def test_order_batch_cuts_and_restarts_do_not_matter(spark, target, odd_tables,
 
     write_table(tmp_path, table, rows[2::3], 2)
     assert_same_rows(job(spark, tmp_path, target, files_per_batch=1), run_sql(tmp_path, statement))
+    if job is arrivals.stream_license_intake:
+        bronze = target.records(LICENSES)
+        assert_same_rows(bronze.drop(LICENSES.key), run_sql(tmp_path, ACCEPTED_LICENSES))
+        assert detect(target, [LICENSES])[0].record_count == bronze.select(LICENSES.key).distinct().count()
 
 
 def test_days_are_utc_in_any_session_time_zone(spark, odd_tables):

@@ -9,7 +9,7 @@ from twinsift import scratch
 from twinsift.parallel import together
 from twinsift.sources import files
 from twinsift.sources.inputs import SchemaMismatch
-from twinsift.sources.tables import KeyedTable
+from twinsift.sources.tables import KeyedTable, Table
 from twinsift.sources.target import Target
 
 
@@ -60,6 +60,28 @@ def test_tables_are_found_again_by_a_new_catalog(spark, target):
     assert last.store(frame(spark, (3, "c"))).collect() == [(3, "c")]
 
 
+@pytest.mark.parametrize("partition_by", [[], ["value"]])
+def test_a_failed_overwrite_leaves_the_old_table(spark, target, partition_by):
+    target.table("gold", "things").overwrite(frame(spark, (1, "a")), partition_by)
+    for key, place in enumerate([target, after_restart(target)], start=1):
+        table = place.table("gold", "things")
+        with pytest.raises(Exception, match="lost"):
+            table.overwrite(failing(frame(spark, (9, "z"))), partition_by)
+        assert table.exists() and table.read().collect() == [(key, "a")]
+        assert table.store(table.read().selectExpr("key + 1 AS key", "value"), partition_by).first() == (key + 1, "a")
+
+
+def test_an_interrupted_exchange_is_finished_later(spark, target, monkeypatch):
+    table = target.table("gold", "things")
+    table.overwrite(frame(spark, (1, "a")))
+    assert table.store(frame(spark, (2, "b"))).collect() == [(2, "b")]
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_take_over", Table.drop)
+        table.overwrite(frame(spark, (3, "c")))
+    later = after_restart(target).table("gold", "things")
+    assert later.exists() and later.read().collect() == [(3, "c")]
+
+
 def test_a_batch_is_stored_once_and_a_failed_one_not_at_all(spark, target):
     table = target.batch_table("silver", "things")
     table.append(frame(spark, (1, "a")), 0)

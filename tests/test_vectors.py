@@ -1,3 +1,4 @@
+from collections import Counter
 from hashlib import md5
 from itertools import combinations
 from statistics import mean
@@ -10,6 +11,7 @@ from tests.expected import (
     cosine,
     exact_vector_candidates,
     recall,
+    rows_of,
     run_sql,
     token_bags,
     unit_vectors,
@@ -35,6 +37,7 @@ def many_vectors(tmp_path_factory):
     folder = tmp_path_factory.mktemp("vectors")
     rows = [{"provider_id": key, "embedding": list(vector)} for key, vector in enumerate(noisy)]
     write_table(folder, "provider_vectors", rows)
+    write_table(folder, "providers", [{"provider_id": key} for key in range(len(rows))])
     return folder
 
 
@@ -58,12 +61,55 @@ def test_cells_find_the_close_neighbours(spark, target, many_vectors, monkeypatc
     assert mean(found.values()) >= mean(exact.values()) - 0.10
     assert all(abs(score - units[a] @ units[b]) < 1e-9 for (a, b), score in found.items())
 
-    cells = Cells.load(target.table("silver", "provider_vector_codebooks"))
+    stored = vectors.stored_vectors(target, vectors.VECTOR_TABLE)
+    cells = Cells.load(stored.codebooks)
     query = cells.place(spark.createDataFrame([(-1, units[77].tolist())], "id bigint, vector array<float>"))
-    hits = search_cells(query, target.table("silver", "provider_vector_index").read(), 0.999).collect()
+    hits = search_cells(query, stored.rows.read(), 0.999).collect()
     assert len(cells.codebooks) == codebook_count and hits == [(-1, 77, 1.0)]
 
 
+def test_dedupe_and_comparison_miss_few_pairs_over_many_cells(spark, many_vectors, monkeypatch):
+    monkeypatch.setattr(vector_search, "CELL_ROWS", 16)
+    matrix = np.array(list(provider_vectors(many_vectors).values()))
+    pairs = set(map(tuple, np.argwhere(np.triu((matrix @ matrix.T).round(9) >= 0.95, 1)).tolist()))
+    dropped = vectors.vector_dedupe(spark, many_vectors).select("duplicate_of", "provider_id").dropna().collect()
+    assert set(dropped) <= pairs and len(dropped) >= 0.98 * len({later for _, later in pairs}) > 100
+    listed = {row[:2] for row in vectors.score_model_comparison(spark, many_vectors).collect()}
+    assert listed <= pairs and len(listed) >= 0.95 * len(pairs)
+
+
+def test_the_stored_index_rewrites_only_what_changed(spark, target):
+    def refresh(*rows):
+        placed = stored.refresh(spark.createDataFrame(list(rows), "id bigint, vector array<float>"))
+        assert sorted(placed.select("id", "vector").collect()) == list(rows)
+
+    stored = vectors.stored_vectors(target, "things")
+    refresh()
+    refresh((1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 1.0]))
+    for _ in range(2):
+        refresh((1, [1.0, 0.0]), (2, [0.0, 2.0]), (4, [1.0, 1.0]))
+    assert stored.rows.log.batches() == [0, 1, 2]
+    assert sorted(row.id for row in stored.rows.log.read_batches(2, 2).collect()) == [2, 3, 4]
+
+
+def test_report_and_gold_from_vectors_equal_brute_force(spark, target, odd_tables):
+    ids = sorted(row["provider_id"] for row in read_table(odd_tables, "providers"))
+    units = {key: vector for key, vector in provider_vectors(odd_tables).items() if key in ids}
+    exact = exact_vector_candidates(units, 4)
+    for row in vectors.vector_analyze(spark, odd_tables, target).collect():
+        duplicates = {a for (a, _), score in exact.items() if score >= row.threshold}
+        assert (row.duplicate_count, row.total_record_count) == (len(duplicates), len(ids))
+    assert {(row[0], row[2]): row[4] for row in target.candidates(PROVIDERS).read().collect()} == exact
+
+    scores = {key: [score for (a, _), score in exact.items() if a == key] for key in ids}
+    copies = {key: sum(score < 0.95 for score in own) if own else 1 for key, own in scores.items()}
+    found = vectors.vector_threshold_gold(spark, odd_tables, target).collect()
+    assert sorted(found) == [(key, key in units, len(scores[key]), copies[key]) for key in ids]
+    bronze = rows_of(target.reading(odd_tables).records(PROVIDERS))
+    assert rows_of(target.table("gold", "providers").read()) == Counter({row: copies[row[0]] for row in bronze})
+    assert not target.candidates(PROVIDERS).exists()
+
+
 def test_recall_audit_counts_the_probes_neighbours(spark, many_vectors):
     units = provider_vectors(many_vectors)
     probes = set(sorted(units, key=lambda key: md5(str(key).encode()).digest())[:1000])
