@@ -68,7 +68,7 @@ def _pairs_per_group(index: TokenIndex, bands: Sequence[float]) -> DataFrame:
 
 
 def _numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    return materialize(with_running_total(materialize(rows), order, "record_pairs", "pairs_so_far"))
+    return with_running_total(materialize(rows), order, "record_pairs", "pairs_so_far")
 
 
 def _drawn(numbered: DataFrame, draws: Collection[int]) -> DataFrame:

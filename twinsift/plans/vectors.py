@@ -129,10 +129,13 @@ def vector_threshold_gold(
         union_all(ids.toDF(entity.key).withColumn("source", F.lit(source)) for source, ids in sources.items())
         .groupBy(entity.key)
         .agg(
+            F.expr("bool_or(source = 'bronze') AS is_known"),
             F.expr("bool_or(source = 'vector') AS has_vector"),
             F.expr("count_if(source = 'candidate') AS candidate_count"),
             F.expr("count_if(source = 'gold') AS gold_copies"),
         )
+        .where("is_known")
+        .drop("is_known")
     )
 
 
