@@ -25,6 +25,8 @@ LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[^/]*|\.(txt|md|rst|lesser)
 BLOCK_END = r"\n\s*\n"
 PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
 UNRECOGNISED = "NOASSERTION"
+# English function words, which nearly every text has and which therefore make poor cues.
+FUNCTION_WORDS = "a and any are as at be by for from in is it not of or that the this to was with".split()
 
 
 class TemplateVectors:
@@ -47,7 +49,8 @@ class TemplateVectors:
         """Words without which no passage can reach the threshold. Long words are taken first, as they are rare."""
         cues: set[str] = set()
         for vector in self.vectors:
-            for word in sorted((term for term in vector if " " not in term), key=lambda word: (-len(word), word)):
+            words = (term for term in vector if " " not in term)
+            for word in sorted(words, key=lambda word: (word in FUNCTION_WORDS, -len(word), word)):
                 without = [weight for term, weight in vector.items() if cues.isdisjoint(term.split())]
                 if hypot(*without) < threshold * hypot(*vector.values()):
                     break
@@ -83,7 +86,7 @@ def scan_licenses(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie in (0, 1]")
     vectors = TemplateVectors(templates)
-    scanned = materialize(_cued_passages(files, vectors.cue_words(threshold)))
+    scanned = materialize(_likely_passages(files, vectors, threshold))
     passages = scanned.select("file", F.explode("passages").alias("passage")).withColumn("digest", F.md5("passage"))
     matches = _matches(passages.drop("file").distinct(), vectors, threshold)
     own = attach(passages.drop("passage"), matches, "digest").groupBy("file").agg(F.max("match").alias("own"))
@@ -103,28 +106,45 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), F.lit(WORD), 0)
 
 
-def _cued_passages(files: DataFrame, cue_words: list[str]) -> DataFrame:
-    """Number the files, mark the licence files, and keep of each text the passages that could match."""
-    cues = F.split(F.lit(" ".join(cue_words)), " ")
+def _terms(text: Column) -> Column:
+    def with_pairs(words: Column) -> Column:
+        later = F.slice(words, 2, F.size(words))
+        return F.concat(words, F.transform(later, lambda word, place: F.concat_ws(" ", words[place], word)))
+
+    return F.transform(F.array(_words(text)), with_pairs)[0]
+
+
+def _likely_passages(files: DataFrame, vectors: TemplateVectors, threshold: float) -> DataFrame:
+    """Number the files, mark the licence files, and keep of each text the passages that could match.
+
+    Such a passage has a cue word, and enough of its squared length could lie on terms of the templates.
+    """
+    cues, vocabulary = (F.split(F.lit(",".join(some)), ",") for some in (vectors.cue_words(threshold), vectors.rarity))
+
+    def is_familiar(terms: Column) -> Column:
+        known, unknown = F.size(F.array_intersect(terms, vocabulary)), F.size(F.array_except(terms, vocabulary))
+        most = known * (1 + F.log((F.size(terms) - unknown) / F.greatest(known, F.lit(1)))) ** 2
+        return most >= threshold**2 * (most + unknown)
+
+    def is_likely(piece: Column) -> Column:
+        return F.arrays_overlap(_words(piece), cues) & F.exists(F.array(_terms(piece)), is_familiar)
+
     governs = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
     whole = F.array(F.when(governs, F.col("text")))
     pieces = F.array_distinct(F.concat(whole, *[F.split("text", end) for end in ("\n", PARAGRAPH_END, BLOCK_END)]))
-    cued = F.filter(pieces, lambda piece: F.arrays_overlap(_words(piece), cues))
     return files.select(
         F.monotonically_increasing_id().alias("file"),
         *("doc_id", "repo", "path"),
         governs.alias("governs"),
-        F.when(F.arrays_overlap(_words(F.col("text")), cues), cued).alias("passages"),
+        F.when(F.arrays_overlap(_words(F.col("text")), cues), F.filter(pieces, is_likely)).alias("passages"),
     )
 
 
 def _matches(passages: DataFrame, vectors: TemplateVectors, threshold: float) -> DataFrame:
     """The ``match`` of each distinct passage that has one. Its ``wording`` is the cosine times the template's norm."""
-    pairs = "transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))"
     terms = (
         passages.repartition("digest")
-        .select("digest", _words(F.col("passage")).alias("words"))
-        .selectExpr("digest", f"explode(concat(words, {pairs})) AS term")
+        .select("digest", F.explode(_terms(F.col("passage"))).alias("term"))
         .groupBy("digest", "term")
         .count()
         .join(F.broadcast(vectors.postings(passages.sparkSession)), "term", "left")
