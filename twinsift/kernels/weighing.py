@@ -47,7 +47,7 @@ def summed_directions(batch: pa.RecordBatch) -> pa.ListArray:
 
 
 def band_paths(batch: pa.RecordBatch, bands: int, band_length: int) -> pa.RecordBatch:
-    """Per non-empty vector and band, a ``path``: hashes of the band's first 0, 1, 2 ... weighted min-hashes.
+    """Per non-empty vector and ``band``, a ``path``: hashes of the band's first 0, 1, 2 ... weighted min-hashes.
 
     A min-hash is a race among all of a vector's terms, which each wins by its share of the squared length.
     """
@@ -63,4 +63,5 @@ def band_paths(batch: pa.RecordBatch, bands: int, band_length: int) -> pa.Record
             winners = np.minimum.reduceat(times.view(np.int32).astype(np.int64) << 32 | names, starts) & 0xFFFFFFFF
             paths[band, :, depth + 1] = pd.util.hash_array(paths[band, :, depth] + winners + ((band + 1) << 32))
     repeated = joined([batch.drop_columns(["terms", "weights"])] * bands)
+    repeated = repeated.append_column("band", pa.array(np.repeat(np.arange(bands), batch.num_rows)))
     return repeated.append_column("path", matrix_as_lists(paths.reshape(-1, 1 + band_length)))

@@ -31,7 +31,8 @@ from twinsift.operators.term_vectors import TermOrder, TermVectors
 from twinsift.operators.tiles import CrowdedBuckets, assign_tiles, matches_in_tiles, matches_with_smallest, side_counts
 from twinsift.operators.token_index import token_groups
 from twinsift.parallel import together
-from twinsift.scratch import counted, materialize
+from twinsift.scratch import materialize, measured
+from twinsift.session import TILE_ROWS
 
 BANDS, BAND_LENGTH = 4, 8
 # A bucket with more records than this is divided by the next min-hash of its band, while there is one.
@@ -91,47 +92,51 @@ def candidates(found: DataFrame, copies: Copies, num_results: int, show: Sequenc
 
 def _neighbours(vectors: TermVectors, queries: TermVectors | None, count: int, exact_from: float | None) -> DataFrame:
     """Directed pairs among which are each query's best vectors. Without queries, the vectors ask for each other."""
-    spark, unfilled = vectors.rows.sparkSession, (queries or vectors).rows
-    keep = best(count) if queries else both_ways(best(count))
+    sides = {LEFT: queries, RIGHT: vectors} if queries else {BOTH: vectors}
+    rows = union_all(
+        source.rows.where("has_terms").selectExpr("id", f"{side} AS side", *TERMS) for side, source in sides.items()
+    )
+    unfilled, keep = (queries or vectors).rows, best(count) if queries else both_ways(best(count))
     if exact_from is None:
-        found, placed = [], _place(vectors, queries)
+        placed, crowded = _place(rows)
+        found, postings = [], placed.join(rows, ["id", "side"])
     else:
-        lists, placed = together(
-            spark,
+        lists, (placed, crowded) = together(
+            rows.sparkSession,
             lambda: materialize(best_groups(prefix_join(vectors, exact_from, queries).pairs(keep), count)),
-            lambda: _place(vectors, queries),
+            lambda: _place(rows),
         )
-        filled = lists.where(F.col("place") == (count if queries else count - 1)).selectExpr("left_id AS id")
-        found, unfilled = [lists.drop("place")], unfilled.join(filled, "id", "left_anti")
-        asking = placed.where(f"side != {RIGHT}").join(filled, "id", "left_anti")
-        wanted, wanted_count = counted(asking.select("bucket").distinct())
-        placed = lookup(placed, wanted, "bucket", "left_semi", table_rows=wanted_count)
-
-    contents = union_all(rows.selectExpr("id", "side", "1D AS reach", *TERMS) for rows in _sides(vectors, queries))
-    crowded = CrowdedBuckets.among(placed.groupBy("bucket").agg(*side_counts()))
-    tiles = assign_tiles(placed.join(contents, ["id", "side"]), crowded)
+        filled = lists.where(F.col("place") == (count if queries else count - 1)).selectExpr("left_id AS id", "place")
+        found, unfilled, keep = [lists.drop("place")], unfilled.join(filled, "id", "left_anti"), best(count)
+        # Every stored vector can be found, but only one with an open list asks.
+        asks, is_found = f"if(side != {RIGHT} AND place IS NULL, {LEFT}, NULL)", f"if(side != {LEFT}, {RIGHT}, NULL)"
+        postings = placed.join(rows.join(filled, "id", "left"), ["id", "side"])
+        postings = postings.withColumn("side", F.expr(f"explode(array({asks}, {is_found}))")).where("side IS NOT NULL")
+    tiles = assign_tiles(postings.withColumn("reach", F.lit(1.0)), crowded)
     nearby = matches_in_tiles(tiles, TERMS, sparse_cosines, 0, keep)
     return union_all([*found, nearby, matches_with_smallest(unfilled, vectors.rows, TERMS, sparse_cosines, count)])
 
 
-def _sides(vectors: TermVectors, queries: TermVectors | None) -> list[DataFrame]:
-    sides = {LEFT: queries, RIGHT: vectors} if queries else {BOTH: vectors}
-    return [source.rows.where("has_terms").withColumn("side", F.lit(side)) for side, source in sides.items()]
-
-
-def _place(vectors: TermVectors, queries: TermVectors | None) -> DataFrame:
-    """``id``, ``side`` and ``bucket``: in each band, the first step of a vector's path that is not crowded."""
+def _place(rows: DataFrame) -> tuple[DataFrame, CrowdedBuckets]:
+    """Each vector's ``bucket`` per band, the first undivided step of its path, and the hot ones among them."""
     sign = partial(band_paths, bands=BANDS, band_length=BAND_LENGTH)
-    paths = materialize(
-        union_all(rows.select("id", "side", *TERMS) for rows in _sides(vectors, queries)).mapInArrow(
-            lambda batches: map(sign, even_blocks(batches, 1024)),
-            f"id {id_type(vectors.rows)}, side int, path array<bigint>",
-        )
+    schema = f"id {id_type(rows)}, side int, band bigint, path array<bigint>"
+    paths = materialize(rows.mapInArrow(lambda batches: map(sign, even_blocks(batches, 1024)), schema))
+    # All bands start in the same bucket, so only the first counts that step.
+    steps = paths.selectExpr("*", "posexplode(path) AS (depth, bucket)").where("depth > 0 OR band = 0")
+    is_hot = F.expr(f"NOT is_divided AND greatest(left_rows, right_rows) > {TILE_ROWS.of(rows.sparkSession)}")
+    large, found = measured(
+        steps.groupBy("bucket", "depth")
+        .agg(*side_counts())
+        .withColumn("is_divided", F.expr(f"right_rows > {BUCKET_ROWS} AND depth < {BAND_LENGTH}"))
+        .where(F.col("is_divided") | is_hot),
+        count=F.count("*"),
+        hot=F.count_if(is_hot),
     )
-    steps = paths.selectExpr("*", "posexplode(path) AS (depth, bucket)")
-    sizes = steps.where(f"side != {LEFT} AND depth < {BAND_LENGTH}").groupBy("bucket").count()
-    crowded, crowded_count = counted(sizes.where(f"count > {BUCKET_ROWS}").select("bucket"))
-    roomy = steps.selectExpr("id", "side", "depth", "bucket", "path[1] AS band")
-    roomy = lookup(roomy, crowded, "bucket", "left_anti", table_rows=crowded_count)
-    firsts = roomy.repartition("id").groupBy("id", "side", "band").agg(F.min_by("bucket", "depth").alias("bucket"))
-    return materialize(firsts.drop("band").distinct())
+    placed = steps.selectExpr("id", "side", "bucket", "get(path, depth - 1) AS parent")
+    for step in ("parent", "bucket"):
+        divided = large.where("is_divided").selectExpr(f"bucket AS {step}", f"true AS {step}_is_divided")
+        placed = lookup(placed, divided, step, "left", table_rows=found["count"])
+    placed = placed.where("(parent IS NULL OR parent_is_divided) AND bucket_is_divided IS NULL")
+    crowded = CrowdedBuckets.among(large.where(is_hot)) if found["hot"] else CrowdedBuckets()
+    return placed.select("id", "side", "bucket"), crowded
