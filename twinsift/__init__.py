@@ -2,12 +2,15 @@
 
 from twinsift.entities import Entity
 from twinsift.models.pretrained import load_text_model
+from twinsift.models.word_pieces import load_piece_model
 from twinsift.operators.search_methods import ModelSearch, TokenSearch
 from twinsift.plans.analyze import analyze
 from twinsift.plans.dedupe import dedupe
 from twinsift.plans.detect import detect
 from twinsift.plans.full_run import FullRun
-from twinsift.plans.setup import setup
+from twinsift.plans.index import search_index
+from twinsift.plans.setup import append_keyless, setup
+from twinsift.plans.vectors import detect_by_vectors
 from twinsift.session import build_session
 from twinsift.sources.target import Target
 
@@ -18,9 +21,13 @@ __all__ = [
     "Target",
     "TokenSearch",
     "analyze",
+    "append_keyless",
     "build_session",
     "dedupe",
     "detect",
+    "detect_by_vectors",
+    "load_piece_model",
     "load_text_model",
+    "search_index",
     "setup",
 ]
