@@ -21,7 +21,7 @@ from twinsift.llm.kernels.quality import STATISTICS, Scorer, text_statistics
 from twinsift.scratch import measured
 
 # The pull of the weights towards zero. It is doubled at this many trusted documents, and stronger with fewer.
-RIDGE, FEW_TRUSTED = 1e-4, 500
+RIDGE, FEW_TRUSTED = 3e-5, 2000
 STEP = 1.5
 # Statistics that hardly vary among trusted texts are measured in steps of at least this.
 SMALLEST_SCALE = 0.04
