@@ -8,10 +8,11 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from twinsift.llm.kernels.texts import in_slices
 from twinsift.operators.skew import lookup
-from twinsift.scratch import counted
+from twinsift.scratch import measured
 
 Built = TypeVar("Built")
 
@@ -41,9 +42,22 @@ def one_label_each(labels: DataFrame) -> DataFrame:
 def attach(
     rows: DataFrame, table: DataFrame, on: str, how: str = "inner", rows_per_key: int | None = None
 ) -> DataFrame:
-    """Join to a table that is stored and counted first: broadcast if it is small, and salted if a key is hot."""
-    table, table_rows = counted(table)
-    return lookup(rows, table, on, how, rows_per_key, table_rows)
+    """Join to a table that is stored and weighed first: broadcast if it is small, and salted if a key is hot."""
+    table, found = measured(table, weight=total_weight(table))
+    return lookup(rows, table, on, how, rows_per_key, found["weight"])
+
+
+def total_weight(table: DataFrame) -> Column:
+    """An aggregate for a table's size in values of eight bytes, each of which counts as a narrow row."""
+
+    def weight(value: Column, kind: DataType) -> Column:
+        if isinstance(kind, StructType):
+            return sum(weight(value[field.name], field.dataType) for field in kind)
+        if isinstance(kind, ArrayType):
+            return F.greatest(F.size(value), F.lit(1))
+        return F.greatest(F.ceil(F.octet_length(value) / 8), F.lit(1)) if kind == StringType() else F.lit(1)
+
+    return F.coalesce(F.sum(sum(weight(F.col(field.name), field.dataType) for field in table.schema)), F.lit(0))
 
 
 def limit_batches(spark: SparkSession) -> None:

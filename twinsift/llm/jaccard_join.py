@@ -72,7 +72,7 @@ def _components(texts: DataFrame, shingling: Shingling) -> DataFrame:
         size=F.count("*"),
         segments=F.sum("summary.segments"),
     )
-    distinct = lookup(texts, sets.select("row_key"), "row_key", rows_per_key=1, table_rows=found["size"])
+    distinct = lookup(texts, sets.select("row_key"), "row_key", rows_per_key=1, table_rows=2 * found["size"])
     suspects = _screen(distinct, sets, found["segments"] or 0, shingling)
     suspects = attach(texts, suspects, "row_key", rows_per_key=1).drop("row_key").dropDuplicates(["doc_id"])
     components = connected_components(_SegmentJoin(*counted(suspects), shingling).links())
@@ -126,7 +126,7 @@ class _SegmentJoin:
             .agg(F.count("*").alias("parts"), F.sum("holders").alias("holders"), F.first("shingles").alias("shingles"))
         )
         neighbours = materialize(_deletion_neighbours(lists))
-        probes, probe_count = counted(_allocate(postings.drop("shingles"), lists, neighbours))
+        probes, probe_count = counted(_allocate(postings.drop("shingles"), lists, neighbours, self.count))
         if not probe_count:
             return leader_links
         # A set whose probes are all free has no partner outside its linked part, so it need not be found either.
@@ -138,7 +138,8 @@ class _SegmentJoin:
         """Each set's ``part``, and the links to leaders. A list is led by the set whose segments are most shared."""
         ranked = self._with(postings, self.suspects.select("doc_id", "shared"), "doc_id")
         heads = ranked.groupBy("key").agg(F.expr("min(struct(-shared AS rank, doc_id)) AS head"), F.expr("count(*) n"))
-        votes = attach(postings, heads.where("n > 1").drop("n"), "key").groupBy("doc_id", "head").count()
+        nominees = attach(postings, heads.where("n > 1").drop("n"), "key", rows_per_key=self.count)
+        votes = nominees.groupBy("doc_id", "head").count()
         elected = votes.groupBy("doc_id").agg(F.expr("min(struct(-count, head)).head.doc_id AS leader"))
         followers = materialize(
             self.suspects.join(elected, "doc_id", "left").selectExpr("doc_id", "coalesce(leader, doc_id) AS part")
@@ -177,8 +178,8 @@ class _SegmentJoin:
         )
 
     def _with(self, rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
-        """Join to a narrow table with at most one row per suspect."""
-        return lookup(rows, table, on, table_rows=self.count)
+        """Join to a table with at most five values per suspect."""
+        return lookup(rows, table, on, table_rows=5 * self.count)
 
 
 def _deletion_neighbours(lists: DataFrame) -> DataFrame:
@@ -189,7 +190,7 @@ def _deletion_neighbours(lists: DataFrame) -> DataFrame:
     return both_directions(pairs.selectExpr("left_key", "left_parts", "key AS right_key", "parts AS right_parts"))
 
 
-def _allocate(postings: DataFrame, lists: DataFrame, neighbours: DataFrame) -> DataFrame:
+def _allocate(postings: DataFrame, lists: DataFrame, neighbours: DataFrame, set_count: int) -> DataFrame:
     """The probes that cost something, after each set has passed over its ``spare`` dearest ones.
 
     A probe costs the number of parts that it leads to. Level 2 ranks as no cheaper than level 1 of the
@@ -201,7 +202,7 @@ def _allocate(postings: DataFrame, lists: DataFrame, neighbours: DataFrame) -> D
                              struct(2 AS level, beside AS cost, greatest(same, beside) AS rank)))"""
     dearest_first = Window.partitionBy("doc_id", "guest").orderBy(F.desc("rank"), F.desc("level"), "key")
     return (
-        attach(postings, costs, "key")
+        attach(postings, costs, "key", rows_per_key=set_count)
         .selectExpr("*", "if(part.linked OR holders = parts, parts - 1, parts) AS same")
         .where("same > 0 OR beside > 0")
         .selectExpr("doc_id", "guest", "spare", "part", "key", levels)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.llm.corpus import attach, row_key
+from twinsift.llm.corpus import attach, row_key, total_weight
 from twinsift.operators.frames import union_all
 from twinsift.operators.skew import lookup
 from twinsift.scratch import materialize, measured, only_result
@@ -36,7 +36,8 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = 1, min_length:
 
     removals = only_result(documents.sparkSession, per_document)
     rows = documents.select(F.struct("*").alias("row"), row_key())
-    marked = lookup(rows, removals, "row_key", "left", rows_per_key=1, table_rows=removals.count())
+    (weight,) = removals.select(total_weight(removals)).first()
+    marked = lookup(rows, removals, "row_key", "left", rows_per_key=1, table_rows=weight)
     shortened = """transform(array(split(row.text, '\\n')), lines ->
         array_join(transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i]), '\\n'))[0]"""
     changed = (
@@ -178,5 +179,5 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
 
 def _joined(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """Join rows to a summary of them, whose count of ``holders`` tells whether a key needs salting."""
-    groups, found = measured(groups, size=F.count("*"), hottest=F.max("holders"))
-    return lookup(rows, groups.drop("holders"), key, rows_per_key=found["hottest"], table_rows=found["size"])
+    groups, found = measured(groups, weight=total_weight(groups), hottest=F.max("holders"))
+    return lookup(rows, groups.drop("holders"), key, rows_per_key=found["hottest"], table_rows=found["weight"])
