@@ -35,7 +35,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         docs, left = materialize(stage(spark, docs, tmp_path)), left - set(planted)
         rows = {row.doc_id: row for row in docs.collect()}
         assert docs.dtypes == columns and rows.keys() == left
-    assert rows[383].text == texts[383].partition("\n")[2] and all(len(row.text) == row.n_chars for row in rows.values())
+    assert rows[383].text == texts[383].partition("\n")[2]
+    assert all(len(row.text) == row.n_chars for row in rows.values())
     assert_clashes_kept(rows.values())
     assert {row.doc_id for row in corpus_pipeline.STAGES[-1][1](spark, docs, tmp_path).collect()} == left
 

@@ -44,7 +44,7 @@ def test_links_are_true_and_nearly_all_found(request, planted, session, settings
 
 
 def test_odd_rows(spark):
-    alike = [(1, [1.0, 2.0], 0), (1, [1.0, 2.0], 0), (2, [1.0, 2.0], 0), (3, [1e-200, 2e-200], 0), (4, [1e200, 2e200], 0)]
+    alike = [(key, [x, 2 * x], 0) for key, x in [(1, 1.0), (1, 1.0), (2, 1.0), (3, 1e-200), (4, 1e200)]]
     unusable = [None, [], [0.0, 0.0], [None, 2.0], [math.nan, 2.0], [math.inf, 2.0]] * 2
     apart = [(5, [1.0, 2.0], 1), (6, [1.0, 2.0], None), (7, [1.0, 2.0], None), (8, [1.0, 2.0, 0.0], 0)]
     apart += [(key, vector, 0) for key, vector in enumerate(unusable, start=9)]

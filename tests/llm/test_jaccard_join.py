@@ -8,7 +8,7 @@ import pytest
 from tests.expected import components
 from tests.llm.frames import assert_clashes_kept, documents
 from tests.made_up import read_table
-from twinsift.llm.jaccard_join import jaccard_components, without_near_duplicates
+from twinsift.llm.jaccard_join import jaccard_components, jaccard_pairs, without_near_duplicates
 from twinsift.llm.jobs import near_duplicate_documents
 from twinsift.llm.kernels import shingles
 
@@ -18,11 +18,15 @@ def shingle_set(text, width):
     return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
 
 
+def similar_pairs(sets, threshold):
+    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sorted(sets), 2))
+    shares = ((a, b, Fraction(both, len(sets[a]) + len(sets[b]) - both)) for a, b, both in overlaps if both)
+    return {(a, b): float(share) for a, b, share in shares if 100 * share >= round(100 * threshold)}
+
+
 def brute_force(rows, width, threshold):
-    sets, share = {key: shingle_set(text, width) for key, text in rows}, Fraction(str(threshold))
-    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
-    links = [(a, b) for a, b, both in overlaps if both and both >= share * (len(sets[a]) + len(sets[b]) - both)]
-    return sorted((key, len(sets[key]), smallest) for key, smallest in components(sets, links).items())
+    sets = {key: shingle_set(text, width) for key, text in rows}
+    return sorted((key, len(sets[key]), name) for key, name in components(sets, similar_pairs(sets, threshold)).items())
 
 
 def families(width, threshold, seed):
@@ -49,10 +53,15 @@ def test_components_equal_brute_force(request, session, width, threshold):
     assert sorted(found.collect()) == brute_force(rows, width, threshold)
 
 
-def test_deletion_probes_make_up_for_too_few_segments(spark, monkeypatch):
+def test_no_pair_is_lost_even_if_deletion_probes_must_make_up_for_too_few_segments(spark, monkeypatch):
     monkeypatch.setattr(shingles, "SPARE_SHARE", -0.5)
     rows = families(1, 0.8, seed=9)
-    assert sorted(jaccard_components(documents(spark, rows), 1, 0.8).collect()) == brute_force(rows, 1, 0.8)
+    sets = {key: frozenset(shingle_set(text, 1)) for key, text in rows}
+    names = {content: key for key, content in sorted(sets.items(), reverse=True) if content}
+    pairs, members = jaccard_pairs(documents(spark, rows), 1, 0.8)
+    expected = similar_pairs({key: content for content, key in names.items()}, 0.8)
+    assert sorted(pairs.collect()) == [(*pair, share) for pair, share in expected.items()]
+    assert sorted(members.collect()) == [(key, len(content), names.get(content, key)) for key, content in sets.items()]
 
 
 def test_all_documents_equal_brute_force(spark, medium_tables):

@@ -14,7 +14,8 @@ MIT, APACHE = "Released under the MIT License.", "Licensed under the Apache Lice
 
 
 def scan(spark, rows):
-    return scan_licenses(with_clashes(frame(spark, "doc_id long, repo string, path string, text string", rows))).collect()
+    files = frame(spark, "doc_id long, repo string, path string, text string", rows)
+    return scan_licenses(with_clashes(files)).collect()
 
 
 def test_every_template_is_recognised_inside_a_header_comment(spark):

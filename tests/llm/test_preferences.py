@@ -22,7 +22,7 @@ def test_prompts_completions_and_masks_equal_plain_rendering(spark):
     pairs = [[start + chance.choices(SAID, k=chance.randint(0, 3)) for _ in "cr"] for start in starts]
     result = formatted(spark, pairs)
     for (chosen, rejected), row in zip(pairs, result.collect(), strict=True):
-        shared = max(count for count in range(min(len(chosen), len(rejected)) + 1) if chosen[:count] == rejected[:count])
+        shared = max(n for n in range(min(len(chosen), len(rejected)) + 1) if chosen[:n] == rejected[:n])
         assert (row.shared_turns, row.prompt) == (shared, rendered(chosen[:shared]))
         for side, turns in (("chosen", chosen[shared:]), ("rejected", rejected[shared:])):
             assert row[side] == rendered(turns)

@@ -16,7 +16,7 @@ def brute_force(rows, is_query, k):
     found = []
     for key, query in vectors.items():
         if is_query(key):
-            others = ((other, vector) for other, vector in vectors.items() if other != key and len(vector) == len(query))
+            others = (other for other in vectors.items() if other[0] != key and len(other[1]) == len(query))
             best = sorted((-math.sumprod(query, vector), other) for other, vector in others)[:k]
             found += [(key, rank, other, -score) for rank, (score, other) in enumerate(best, start=1)]
     return found

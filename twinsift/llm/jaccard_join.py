@@ -15,9 +15,11 @@ the cheapest probes, which passes over empty segments and boilerplate.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +37,8 @@ DOCUMENT_LOAD = 250
 KEYS_PER_BUCKET = 1_000_000
 LINKS = "left_id long, right_id long"
 
+Comparison = Callable[[pa.Table], pa.Table]
+
 
 def jaccard_components(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach.
@@ -46,11 +50,20 @@ def jaccard_components(documents: DataFrame, width: int = 5, threshold: float =
     A null, empty or blank text has no shingles and links with nothing. Rows without an id are left
     out. Of rows with one id, the one with the most shingles counts. Other columns are ignored.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("width must be positive and threshold must lie in (0, 1]")
-    shingling = Shingling(width, Fraction(threshold).limit_denominator(100_000))
-    texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text", row_key())
-    return only_result(documents.sparkSession, lambda: _components(texts, shingling))
+    shingling = _shingling(width, threshold)
+    return only_result(documents.sparkSession, lambda: _components(documents, shingling))
+
+
+def jaccard_pairs(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and the documents behind each set. See ``jaccard_components``.
+
+    A set is named after the smallest id that has it. Links have ``left_id`` below ``right_id`` and their
+    ``similarity``; documents have ``doc_id``, ``n_shingles`` and ``set_id``. A group of near copies has
+    as many links as pairs, so prefer components where those are enough.
+    """
+    described, sets, join = _prepare(documents, _shingling(width, threshold))
+    names = sets.where("copies > 1").selectExpr("summary", "row_key.id AS name")
+    return join.every_link(), _named(described, names, "set_id")
 
 
 def without_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -60,7 +73,15 @@ def without_near_duplicates(documents: DataFrame, width: int = 5, threshold: flo
     return attach(rows, surplus, "doc_id", "left_anti", rows_per_key=1).select("row.*")
 
 
-def _components(texts: DataFrame, shingling: Shingling) -> DataFrame:
+def _shingling(width: int, threshold: float) -> Shingling:
+    if width < 1 or not 0 < threshold <= 1:
+        raise ValueError("width must be positive and threshold must lie in (0, 1]")
+    return Shingling(width, Fraction(threshold).limit_denominator(100_000))
+
+
+def _prepare(rows: DataFrame, shingling: Shingling) -> tuple[DataFrame, DataFrame, _SegmentJoin]:
+    """Steps 1 and 2: the documents with the ``summary`` of their set, the distinct sets, and the join of those left."""
+    texts = rows.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text", row_key())
     summary = "struct<n_shingles long, high long, low long, segments long, slack long, guest_slack long>"
     describe = text_function(texts.sparkSession, shingling.describe, summary)
     described = texts.select("doc_id", F.struct(describe("text").alias("summary"), "row_key").alias("row"))
@@ -75,16 +96,23 @@ def _components(texts: DataFrame, shingling: Shingling) -> DataFrame:
     distinct = lookup(texts, sets.select("row_key"), "row_key", rows_per_key=1, table_rows=2 * found["size"])
     suspects = _screen(distinct, sets, found["segments"] or 0, shingling)
     suspects = attach(texts, suspects, "row_key", rows_per_key=1).drop("row_key").dropDuplicates(["doc_id"])
-    components = connected_components(_SegmentJoin(*counted(suspects), shingling).links())
-    grouped = (
+    return documents, sets, _SegmentJoin(*counted(suspects), shingling)
+
+
+def _components(documents: DataFrame, shingling: Shingling) -> DataFrame:
+    described, sets, join = _prepare(documents, shingling)
+    names = (
         sets.selectExpr("summary", "row_key.id AS id", "copies")
-        .join(components, "id", "left")
+        .join(connected_components(join.connecting_links()), "id", "left")
         .where("copies > 1 OR component IS NOT NULL")
-        .selectExpr("summary", "coalesce(component, id) AS component")
-    )
-    return attach(documents, grouped, "summary", "left").selectExpr(
-        "doc_id", "summary.n_shingles", "coalesce(component, doc_id) AS component_id"
+        .selectExpr("summary", "coalesce(component, id) AS name")
     )
+    return _named(described, names, "component_id")
+
+
+def _named(documents: DataFrame, names: DataFrame, column: str) -> DataFrame:
+    named = attach(documents, names, "summary", "left")
+    return named.selectExpr("doc_id", "summary.n_shingles", f"coalesce(name, doc_id) AS {column}")
 
 
 def _screen(texts: DataFrame, sets: DataFrame, segments: int, shingling: Shingling) -> DataFrame:
@@ -111,13 +139,25 @@ class _SegmentJoin:
     def __init__(self, suspects: DataFrame, count: int, shingling: Shingling):
         self.suspects, self.count, self.shingling = suspects, count, shingling
 
-    def links(self) -> DataFrame:
+    def connecting_links(self) -> DataFrame:
         if not self.count:
             return empty(self.suspects.sparkSession, LINKS)
-        texts = spread(self.suspects.select("doc_id", "text"))
-        schema = "doc_id long, guest boolean, spare long, key long, shingles array<long>"
-        postings = materialize(texts.mapInArrow(self.shingling.postings, schema))
+        postings = self._postings()
         parts, leader_links = self._parts(postings.select("doc_id", "key"))
+        return leader_links.unionByName(self._probe(postings, parts, self.shingling.spanning_links, LINKS))
+
+    def every_link(self) -> DataFrame:
+        """Here parts only bundle sets, and their members meet each other too."""
+        postings = self._postings()
+        parts, _ = self._parts(postings.select("doc_id", "key"))
+        bundles = parts.withColumn("part", F.col("part").withField("linked", F.lit(False)))
+        return self._probe(postings, bundles, self.shingling.every_link, f"{LINKS}, similarity double").distinct()
+
+    def _postings(self) -> DataFrame:
+        schema = "doc_id long, guest boolean, spare long, key long, shingles array<long>"
+        return materialize(spread(self.suspects.select("doc_id", "text")).mapInArrow(self.shingling.postings, schema))
+
+    def _probe(self, postings: DataFrame, parts: DataFrame, compare: Comparison, schema: str) -> DataFrame:
         postings = self._with(postings, parts, "doc_id")
         lists = materialize(
             postings.groupBy("key", "part")
@@ -128,11 +168,11 @@ class _SegmentJoin:
         neighbours = materialize(_deletion_neighbours(lists))
         probes, probe_count = counted(_allocate(postings.drop("shingles"), lists, neighbours, self.count))
         if not probe_count:
-            return leader_links
+            return empty(postings.sparkSession, schema)
         # A set whose probes are all free has no partner outside its linked part, so it need not be found either.
         hosts = materialize(probes.select("doc_id", "part").distinct())
         entries = self._with(postings, hosts.select("doc_id"), "doc_id").selectExpr("key", "part AS host").distinct()
-        return leader_links.unionByName(self._verify(hosts, _visits(probes, neighbours, entries)))
+        return self._verify(hosts, _visits(probes, neighbours, entries), compare, schema)
 
     def _parts(self, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each set's ``part``, and the links to leaders. A list is led by the set whose segments are most shared."""
@@ -145,7 +185,7 @@ class _SegmentJoin:
             self.suspects.join(elected, "doc_id", "left").selectExpr("doc_id", "coalesce(leader, doc_id) AS part")
         )
         leaders = followers.selectExpr("part AS doc_id", "part").distinct()
-        links = materialize(self._verify(leaders, followers.where("doc_id != part")))
+        links = materialize(self._verify(leaders, followers.where("doc_id != part"), self.shingling.spanning_links))
         members = materialize(
             followers.join(links.selectExpr("right_id AS doc_id", "true AS linked"), "doc_id", "left").selectExpr(
                 "doc_id", "struct(part AS leader, coalesce(linked, doc_id = part) AS linked) AS name"
@@ -155,7 +195,7 @@ class _SegmentJoin:
         parts = sized.selectExpr("doc_id", "struct(count AS size, name.leader, name.linked) AS part")
         return materialize(parts), links
 
-    def _verify(self, hosts: DataFrame, visitors: DataFrame) -> DataFrame:
+    def _verify(self, hosts: DataFrame, visitors: DataFrame, compare: Comparison, schema: str = LINKS) -> DataFrame:
         """Compare every visitor of a ``part`` with its hosts, in tiles of bounded load."""
         members = hosts.withColumn("host", F.lit(True)).unionByName(visitors.withColumn("host", F.lit(False)))
         members, member_count = counted(self._with(members, self.suspects.select("doc_id", "load"), "doc_id"))
@@ -167,14 +207,13 @@ class _SegmentJoin:
         grids = members.groupBy("part").agg(*slices).where("host_slices > 0 AND visitor_slices > 0")
         placed = self._with(members.drop("load"), grids, "part")
         tile = "if(host, own, other) * visitor_slices + if(host, other, own) AS tile"
-        compare = self.shingling.spanning_links
         return (
             lookup(placed, self.suspects.select("doc_id", "text"), "doc_id", rows_per_key=member_count)
             .selectExpr("*", "pmod(xxhash64(doc_id), if(host, host_slices, visitor_slices)) AS own")
             .selectExpr("*", "explode(sequence(0, if(host, visitor_slices, host_slices) - 1)) AS other")
             .selectExpr("doc_id", "host", "text", "part", tile)
             .groupBy("part", "tile")
-            .applyInArrow(lambda rows: compare(rows), LINKS)
+            .applyInArrow(lambda rows: compare(rows), schema)
         )
 
     def _with(self, rows: DataFrame, table: DataFrame, on: str) -> DataFrame:

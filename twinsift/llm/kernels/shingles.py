@@ -101,16 +101,27 @@ class Shingling:
             yield pa.record_batch(columns)
 
     def spanning_links(self, tile: pa.Table) -> pa.Table:
-        """Compare a tile's hosts with its visitors on their very words, and link what is connected to one host."""
+        """Link whatever a tile's similar pairs connect to one of its hosts."""
+        ids, host, visitor, _ = self._compare(tile)
+        root = ids[roots(len(ids), host, visitor)]
+        return pa.table({"left_id": root[root != ids], "right_id": ids[root != ids]})
+
+    def every_link(self, tile: pa.Table) -> pa.Table:
+        """A tile's similar pairs, smaller id left."""
+        ids, host, visitor, similarity = self._compare(tile)
+        left, right = np.sort([ids[host], ids[visitor]], axis=0)
+        return pa.table({"left_id": left, "right_id": right, "similarity": similarity}).filter(left < right)
+
+    def _compare(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Compare hosts with visitors on their very words: all ids, and the rows and similarity of similar pairs."""
         tile = tile.sort_by([("host", "descending")])
         hosts = int(tile["host"].to_numpy().sum())
-        ids = tile["doc_id"].to_numpy()
         rows, shingles = self._exact_sets(tile["text"].combine_chunks())
         sizes = np.bincount(rows, minlength=len(tile))
         common = _intersections(rows, shingles, hosts, len(tile))
-        host, visitor = np.nonzero(self.below * common >= self.above * (sizes[:hosts, None] + sizes[hosts:] - common))
-        root = ids[roots(len(ids), host, hosts + visitor)]
-        return pa.table({"left_id": root[root != ids], "right_id": ids[root != ids]})
+        union = sizes[:hosts, None] + sizes[hosts:] - common
+        similar = np.nonzero(self.below * common >= self.above * union)
+        return tile["doc_id"].to_numpy(), similar[0], hosts + similar[1], common[similar] / union[similar]
 
     def _needed(self, size: np.ndarray, partner_size: np.ndarray) -> np.ndarray:
         """One more than the number of shingles in which similar sets of these sizes can differ."""
