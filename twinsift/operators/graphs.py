@@ -70,7 +70,8 @@ def covered_nodes(graph: Graph) -> DataFrame:
     """The nodes that are not centers, where a center is a node without a smaller center next to it.
 
     A node's fate depends only on smaller nodes. A large component is thus decided slab by slab from
-    its low ids upward, and each slab's centers cover their neighbours in the rest.
+    its low ids upward, and each slab's centers cover their neighbours in the rest. So do all nodes
+    without a smaller neighbour, which settles any but a chain-like component in a few passes.
     """
     schema = f"id {graph.node_type}"
     covered = [per_component(graph.small_part(), cover_greedily, schema)]
@@ -80,7 +81,9 @@ def covered_nodes(graph: Graph) -> DataFrame:
         cuts = large.groupBy("component").agg(F.percentile_approx("right_id", share, accuracy).alias("cut"))
         large = materialize(lookup(large, cuts, "component"))
         in_slab = materialize(per_component(large.where("right_id < cut"), cover_greedily, schema))
-        leaving = large.where("left_id < cut AND right_id >= cut")
+        preceded = large.selectExpr("right_id AS left_id").distinct()
+        minima = lookup(large.where("left_id >= cut"), preceded, "left_id", "left_anti")
+        leaving = large.where("left_id < cut AND right_id >= cut").unionByName(minima)
         beyond = materialize(
             lookup(leaving, in_slab.toDF("left_id"), "left_id", "left_anti").selectExpr("right_id AS id").distinct()
         )
