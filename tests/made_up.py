@@ -57,6 +57,8 @@ def _value(chance, column, kind):
         return chance.choice([None, date(1900, 1, 1), date(2020, 1, 1) + timedelta(chance.randrange(400))])
     if kind == "boolean":
         return chance.choice([True, True, False, None])
+    if kind == "int":
+        return chance.choice([None, 0, chance.randrange(10**6)])
     if kind == "float":
         return chance.choice([None, 0.0, -0.0, 9.99, 9.99, -0.125, 50.0, float("nan"), chance.randrange(10**5) / 100])
     if chance.random() < 0.12:

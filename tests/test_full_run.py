@@ -5,9 +5,8 @@ from dataclasses import replace
 
 import pytest
 
-from tests import made_up
 from tests.expected import assert_same_rows, exact_candidates, rows_of, run_sql, token_bags
-from tests.made_up import write_table
+from tests.made_up import entity_rows, write_table
 from twinsift import cli
 from twinsift.entities import CORE_PROVIDER_ENTITIES, PROVIDER_DOMAIN, LOCATIONS, PROVIDERS, SPECIALITIES
 from twinsift.plans import full_run
@@ -65,7 +64,7 @@ def test_a_run_survives_failures_between_a_stage_and_its_record(target, odd_tabl
 
 def test_all_twelve_provider_entities_pass_through_the_four_stages(target, tmp_path):
     chance = random.Random(0)
-    tables = {entity: made_up.entity_rows(chance, entity.name, [1, 2, 3]) for entity in PROVIDER_DOMAIN}
+    tables = {entity: entity_rows(chance, entity.name, entity.owner and range(20)) for entity in PROVIDER_DOMAIN}
     for entity, rows in tables.items():
         write_table(tmp_path, entity.name, rows)
     summary = {row.entity_name: row[1:] for row in FullRun(target, PROVIDER_DOMAIN, tmp_path).start().collect()}
