@@ -14,13 +14,24 @@ import pyarrow as pa
 import regex
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
-from twinsift.llm.kernels.texts import DIGIT, LOWER, UPPER, binary_column, byte_set, raw_bytes, regrouped
+from twinsift.llm.kernels.texts import (
+    DIGIT,
+    LOWER,
+    UPPER,
+    binary_column,
+    byte_set,
+    raw_bytes,
+    regrouped,
+    span_hashes,
+    totals,
+)
 
 # How byte-level vocabularies split a text before merging; no token spans two matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-REMEMBERED_WORDS = 600_000
-REMEMBERED_WORD_BYTES = 64
+# The slots of the word cache. Each has room for so many bytes of a word, and of its ids.
+REMEMBERED_WORDS = 1 << 20
+WORD_BYTES, ID_BYTES = 23, 31
 REMEMBERED_PAIRS = 200_000
 WORDS_PER_CALL = 1000
 
@@ -93,11 +104,14 @@ class BacktrackingEncoder:
 
 
 class WordCache:
-    """Encodes texts word by word, cut only where the split pattern cuts too, and remembers recent words."""
+    """Encodes texts word by word, cut only where the split pattern cuts too, and remembers recent words.
+
+    A word's hash names its one slot, so the cache has a fixed size and needs no object per word.
+    """
 
     def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]]):
         self.encode_words = encode_words
-        self.known: dict[bytes, bytes] = {}
+        self.words, self.ids = (np.zeros((REMEMBERED_WORDS, 1 + room), np.uint8) for room in (WORD_BYTES, ID_BYTES))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, bounds = raw_bytes(texts)
@@ -107,19 +121,34 @@ class WordCache:
         cut[bounds] = True
         cuts = np.flatnonzero(cut)
         words = binary_column(data, cuts).dictionary_encode()
-        ids = pa.array(self._ids(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        return regrouped(ids.take(words.indices), np.searchsorted(cuts, bounds))
-
-    def _ids(self, words: list[bytes]) -> list[bytes]:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        ids = list(map(self.known.get, words))
-        missing = [place for place, found in enumerate(ids) if found is None]
-        for place, found in zip(missing, self.encode_words([words[place] for place in missing])):
-            ids[place] = found
-            if len(words[place]) <= REMEMBERED_WORD_BYTES:
-                self.known[words[place]] = found
-        return ids
+        return regrouped(self._ids(words.dictionary).take(words.indices), np.searchsorted(cuts, bounds))
+
+    def _ids(self, words: pa.Array) -> pa.Array:
+        data, bounds = raw_bytes(words)
+        slots, spelled = span_hashes(data, bounds[:-1], bounds[1:]) % len(self.words), _padded(words, WORD_BYTES)
+        is_known = (self.words[slots] == spelled).all(axis=1)
+        known, missing = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        remembered = _unpadded(self.ids[slots[known]])
+        fresh = pa.array(self.encode_words(words.take(missing).to_numpy(zero_copy_only=False).tolist()), pa.binary())
+
+        fresh_ids = _padded(fresh, ID_BYTES)
+        fitting = np.flatnonzero((spelled[missing, 0] <= WORD_BYTES) & (fresh_ids[:, 0] <= ID_BYTES))
+        taken, first = np.unique(slots[missing[fitting]], return_index=True)
+        self.words[taken], self.ids[taken] = spelled[missing[fitting[first]]], fresh_ids[fitting[first]]
+        return pa.concat_arrays([remembered, fresh]).take(np.argsort(np.append(known, missing), kind="stable"))
+
+
+def _padded(contents: pa.Array, room: int) -> np.ndarray:
+    """Binary values as rows of a length and ``room`` bytes. A length beyond that marks a value that does not fit."""
+    data, bounds = raw_bytes(contents)
+    lengths = np.minimum(np.diff(bounds), room + 1).astype(np.uint8)[:, None]
+    windows = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(room, np.uint8)), room)
+    return np.hstack([lengths, windows[bounds[:-1]] * (np.arange(room, dtype=np.uint8) < lengths)])
+
+
+def _unpadded(rows: np.ndarray) -> pa.Array:
+    is_content = np.arange(rows.shape[1] - 1, dtype=np.uint8) < rows[:, :1]
+    return binary_column(rows[:, 1:][is_content], totals(rows[:, 0].astype(np.int64)))
 
 
 def rank_encoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.Array]:

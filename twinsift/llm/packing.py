@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinsift.llm.kernels.bpe import packed
@@ -61,8 +63,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     spark = pieces.sparkSession
     numbered = with_row_number(classed, ["class", "piece.doc_id", "piece.start"], "number")
     placed = (
-        numbered.join(F.broadcast(spark.createDataFrame(classes, "class long, first long, base long")), "class")
-        .join(F.broadcast(spark.createDataFrame(leftovers, "number long, shared long")), "number", "left")
+        numbered.join(_small_table(spark, classes, "class", "first", "base"), "class")
+        .join(_small_table(spark, leftovers, "number", "shared"), "number", "left")
         .withColumn("sequence_id", F.expr("coalesce(shared, base + (number - first) div class)"))
     )
     offset = F.sum("piece.length").over(Window.partitionBy("sequence_id").orderBy("number")) - F.col("piece.length")
@@ -107,3 +109,8 @@ def _layout(class_sizes: dict[int, int], capacity: int) -> tuple[list[tuple], li
         room[first_fit] -= slot
         leftovers.append((piece, sequence + first_fit))
     return classes, leftovers
+
+
+def _small_table(spark: SparkSession, rows: list[tuple], *names: str) -> DataFrame:
+    """Rows of integers, ready to broadcast. As Arrow data they need no further Python workers."""
+    return F.broadcast(spark.createDataFrame(pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names)))
