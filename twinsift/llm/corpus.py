@@ -67,7 +67,7 @@ def limit_batches(spark: SparkSession) -> None:
 
 
 def text_function(spark: SparkSession, step: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[..., Column]:
-    """A column function from a kernel that maps a few megabytes of texts to one value each."""
+    """A column function from a kernel that maps a slice of texts to one value each."""
     limit_batches(spark)
     return F.arrow_udf(lambda texts: in_slices(step, texts), result_type)
 

@@ -32,9 +32,9 @@ from twinsift.scratch import counted, materialize, measured, only_result
 from twinsift.session import Limit
 
 # Shingles per side of one tile of comparisons. A document counts as ``DOCUMENT_LOAD`` more, which bounds the rows.
-TILE_SHINGLES = Limit("spark.twinsift.tileShingles", 300_000)
+TILE_SHINGLES = Limit("spark.twinsift.tileShingles", 100_000)
 DOCUMENT_LOAD = 250
-KEYS_PER_BUCKET = 1_000_000
+KEYS_PER_BUCKET = 400_000
 LINKS = "left_id long, right_id long"
 
 Comparison = Callable[[pa.Table], pa.Table]

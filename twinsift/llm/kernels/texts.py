@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 
 def byte_set(members: bytes) -> np.ndarray:
@@ -43,11 +45,19 @@ def regrouped(pieces: pa.Array, first_pieces: np.ndarray) -> pa.Array:
     return binary_column(data, bounds[first_pieces])
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would otherwise keep every stage's peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def row_slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of rows that hold about ``SLICE_BYTES`` each. A text is never cut."""
     _, bounds = raw_bytes(texts)
     cuts = np.flatnonzero(np.diff(bounds[:-1] // SLICE_BYTES)) + 1
-    return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(texts)]))
+    yield from (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(texts)]))
+    release_memory()
 
 
 def in_slices(step: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
