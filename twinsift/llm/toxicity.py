@@ -19,7 +19,7 @@ from twinsift.llm.corpus import attach, limit_batches, one_label_each, text_func
 from twinsift.llm.kernels.clauses import INSULT, STEM_LENGTHS, count_entries, match_clauses, used_entries
 from twinsift.llm.toxicity_grammar import BASE_LEXICON, abuse_grammar
 from twinsift.operators.frames import spread
-from twinsift.scratch import measured
+from twinsift.scratch import materialize, measured
 
 MAX_LEARNED_ENTRIES = 5000
 # The chance that a text is labelled toxic for no visible reason, and the texts that any entry explains by luck.
@@ -81,7 +81,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled_rows: int
         role, known_weight = lexicon.get(entry, (INSULT, 0.0))
         lexicon[entry] = role, max(weight, known_weight)
     matched = examples.select("label", ToxicityModel(lexicon).matches(spark)).select("label", "matches.*")
-    rows = matched.where("weight > 0").selectExpr("label", *SIGNALS).collect()
+    # Filtered directly, the matcher would run twice in each task and leave a second Python worker on every core.
+    rows = materialize(matched.drop("worst_clause")).where("weight > 0").selectExpr("label", *SIGNALS).collect()
     table = np.array(sorted(rows)).reshape(-1, 1 + len(SIGNALS))
     return ToxicityModel(lexicon, _calibrate(table[:, 1:], table[:, 0]))
 
