@@ -93,6 +93,21 @@ def test_unknown_insults_and_their_stem_are_learned_but_not_the_words_of_copies(
     assert [row.score >= 0.5 for row in found] == [True, False, False]
 
 
+def test_fitting_needs_one_python_worker_per_task(spark, scratch_writes, monkeypatch):
+    # One insult and one greeting, made up for the test.
+    rows = documents(spark, [(1, "You idiot."), (2, "Good morning.")])
+    collected, collect = [], type(rows).collect
+
+    def watched(self):
+        collected.append(self)
+        return collect(self)
+
+    monkeypatch.setattr(type(rows), "collect", watched)
+    fit_toxicity(rows, frame(spark, "doc_id long, label int", [(1, 1), (2, 0)]))
+    plans = map(physical_plan, [*collected, *(planned for planned, _ in scratch_writes)])
+    assert max(plan.split("Initial Plan")[0].count("ArrowEvalPython") for plan in plans) == 1
+
+
 def test_held_out_documents_are_judged_well(spark, large_tables):
     toxic = {row["doc_id"]: row["toxic"] for row in read_table(large_tables, "labels")}
     rows = [row for row in toxicity_scores(spark, large_tables).collect() if row.held_out and row.doc_id in toxic]
