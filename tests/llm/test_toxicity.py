@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -93,6 +94,26 @@ def test_unknown_insults_and_their_stem_are_learned_but_not_the_words_of_copies(
     assert [row.score >= 0.5 for row in found] == [True, False, False]
 
 
+def fitted_beside(spark, long_texts):
+    # "Grumbo" is an insult made up for the test.
+    toxic = [f"grumbo {'and ' * number}" for number in range(6)] + ["snarf", "snarf!", "a snarf", *long_texts]
+    texts = toxic + [f"and a fine day{'.' * number}" for number in range(200)]
+    labels = frame(spark, "doc_id long, label int", [(key, int(key < len(toxic))) for key in range(len(texts))])
+    return fit_toxicity(documents(spark, enumerate(texts)), labels)
+
+
+def test_the_words_of_long_near_copies_crowd_out_no_insult(spark, tight):
+    long = "snarf " + " ".join(map("".join, product("bcdfghjklmnpqrstvwxz", repeat=3)))
+    near_copies = [long + "." * number for number in range(12)]
+    model = fitted_beside(spark, near_copies)
+    assert model.lexicon.keys() - grammar.BASE_LEXICON.keys() == {"grumbo", "snarf"}
+    assert fitted_beside(tight, near_copies) == model
+
+
+def test_copies_of_a_labelled_text_change_nothing(spark):
+    assert fitted_beside(spark, ["quiet bystander"] * 30) == fitted_beside(spark, ["quiet bystander"])
+
+
 def test_fitting_needs_one_python_worker_per_task(spark, scratch_writes, monkeypatch):
     # One insult and one greeting, made up for the test.
     rows = documents(spark, [(1, "You idiot."), (2, "Good morning.")])

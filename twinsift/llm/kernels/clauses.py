@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from twinsift.kernels.batches import Batches, as_lists, row_starts, values
+from twinsift.kernels.batches import Batches, values
 from twinsift.llm.kernels.texts import DIGIT, LOWER, NON_ASCII, binary_column, byte_set, raw_bytes, row_slices
 
 # The alphabet: the roles of words, then punctuation, then the mark that transducers put on a match.
@@ -148,8 +148,13 @@ def count_entries(batches: Batches) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([spelled.dictionary, *counts], names=["entry", "uses", "toxic_uses", "texts"])
 
 
-def used_entries(texts: pa.Array, entries: list[str]) -> pa.Array:
-    """For each text, the number of the entry behind each counted use."""
-    tokens = Tokens(texts)
-    rows, used = np.hstack([tokens.uses(pc.index_in(spelled, pa.array(entries))) for spelled in tokens.spellings()])
-    return as_lists(row_starts(rows, len(texts)), used[np.argsort(rows, kind="stable")].astype(np.int32))
+def used_entries(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """For every text and each of its words and stems: the ``doc_id``, the ``entry`` and the ``times`` it counts."""
+    for batch in batches:
+        for some in row_slices(batch.column("text")):
+            tokens, ids = Tokens(batch.column("text")[some]), batch.column("doc_id")[some]
+            for spelled in map(pc.dictionary_encode, tokens.spellings()):
+                rows, used = tokens.uses(spelled.indices)
+                pairs, times = np.unique(rows << 32 | used, return_counts=True)
+                columns = [ids.take(pairs >> 32), spelled.dictionary.take(pairs & 0xFFFFFFFF), times]
+                yield pa.record_batch(columns, names=["doc_id", "entry", "times"])

@@ -6,22 +6,23 @@ lexicon, and set how much matched weight makes a text of a given length toxic.
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.kernels.batches import entries, joined
+from twinsift.kernels.batches import joined, values
 from twinsift.llm.corpus import attach, limit_batches, one_label_each, text_function
 from twinsift.llm.kernels.clauses import INSULT, STEM_LENGTHS, count_entries, match_clauses, used_entries
 from twinsift.llm.toxicity_grammar import BASE_LEXICON, abuse_grammar
-from twinsift.operators.frames import spread
-from twinsift.scratch import materialize, measured
+from twinsift.operators.frames import id_type, spread
+from twinsift.scratch import counted, materialize, measured
+from twinsift.session import TASK_EDGES
 
-MAX_LEARNED_ENTRIES = 5000
+NOISY_OR_PASSES = 40
 # The chance that a text is labelled toxic for no visible reason, and the texts that any entry explains by luck.
 UNEXPLAINED, CREDIT_BY_CHANCE = 0.005, 0.2
 # The inputs of the score, from a text's matches.
@@ -66,12 +67,14 @@ def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float =
 def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled_rows: int = 40_000) -> ToxicityModel:
     """Learn from at most ``max_labelled_rows`` of the ``labels`` (``doc_id``, ``label``), chosen by a hash of the id.
 
+    Equal texts with the same label count once, and every word and stem of theirs can be learned.
     Unless both classes occur among them, the untrained model is returned.
     """
     spark = documents.sparkSession
     chosen = one_label_each(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled_rows)
     examples = attach(documents.select("doc_id", "text"), chosen, "doc_id", rows_per_key=1)
     examples = examples.groupBy("doc_id", "label").agg(F.max(F.make_valid_utf8("text")).alias("text"))
+    examples = examples.groupBy("label", "text").agg(F.min("doc_id").alias("doc_id"))
     examples, found = measured(examples, toxic_share=F.avg("label"))
     if found["toxic_share"] in (None, 0, 1):
         return ToxicityModel()
@@ -89,45 +92,61 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled_rows: int
 
 def _learn_insults(examples: DataFrame, toxic_share: float) -> dict[str, float]:
     """Weights for the words and stems that are typical of toxic texts and not just their bystanders."""
-    spark = examples.sparkSession
-    limit_batches(spark)
+    limit_batches(examples.sparkSession)
     counts = examples.mapInArrow(count_entries, "entry string, uses long, toxic_uses long, texts long")
     counts = counts.groupBy("entry").agg(*[F.sum(name).alias(name) for name in counts.columns[1:]])
     excess = (F.col("toxic_uses") / (F.col("uses") + 1) - toxic_share) / (1 - toxic_share)
-    typical = counts.where((F.col("texts") >= 2) & (excess >= 0.4)).orderBy(-excess * F.sqrt("texts"), "entry")
-    candidates = _without_idle_stems(typical.limit(MAX_LEARNED_ENTRIES).drop("texts").collect())
-    if not candidates:
-        return {}
-    names, uses, _ = zip(*candidates)
-    used = text_function(spark, partial(used_entries, entries=list(names)), "array<int>")
-    toxic = examples.where("label = 1").select("doc_id", used("text").alias("used")).toArrow().sort_by("doc_id")
-    causes = _noisy_or(*entries(joined(toxic.to_batches()), "used"), np.array(uses))
-    return {name: round(min(1.0, 4 * cause), 4) for name, cause in zip(names, causes.tolist()) if cause >= 0.05}
-
-
-def _without_idle_stems(candidates: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    typical = materialize(counts.where((F.col("texts") >= 2) & (excess >= 0.4)))
+    candidates = _without_idle_stems(typical).selectExpr("entry", "uses", "toxic_uses / (uses + 20) AS cause")
+    schema = f"doc_id {id_type(examples, 'doc_id')}, entry string, times long"
+    used = examples.where("label = 1").mapInArrow(used_entries, schema)
+    insults = _noisy_or(attach(used, candidates, "entry")).where("cause >= 0.05").collect()
+    return {entry: round(min(1.0, 4 * cause), 4) for entry, cause in sorted(insults)}
+
+
+def _without_idle_stems(candidates: DataFrame) -> DataFrame:
     """Drop stems that owe nearly all their toxic uses to one longer entry, so "pathetic" does not taint "path"."""
-    most_by_one: Counter[str] = Counter()
-    for entry, _, toxic_uses in candidates:
-        for stem in {f"{entry[:length]}*" for length in STEM_LENGTHS} - {entry}:
-            most_by_one[stem] = max(most_by_one[stem], toxic_uses)
-    return [candidate for candidate in candidates if most_by_one[candidate[0]] < 0.8 * candidate[2]]
+    stems = ", ".join(f"left(entry, {length}) || '*'" for length in STEM_LENGTHS)
+    owed = candidates.selectExpr(f"explode(array_remove(array({stems}), entry)) AS entry", "toxic_uses")
+    most = owed.groupBy("entry").agg(F.max("toxic_uses").alias("most_by_one"))
+    return candidates.join(most, "entry", "left").where("coalesce(most_by_one, 0) < 0.8d * toxic_uses")
 
 
-def _noisy_or(toxic_rows: np.ndarray, used: np.ndarray, uses: np.ndarray) -> np.ndarray:
+def _noisy_or(used: DataFrame) -> DataFrame:
     """The chance that one use of each entry makes a text toxic, by expectation maximisation with a sparse prior.
 
     The entries of a toxic text compete to explain it. That silences the rare words of a toxic text
-    with many copies, which plain counts would take for insults.
+    with many near copies, which plain counts would take for insults.
+
+    ``used`` has the ``times`` that a toxic ``doc_id`` uses an ``entry``, with the entry's ``uses`` in
+    all texts and a first guess at its ``cause``. A cause of 0 stays 0 and explains nothing, so its rows
+    drop out. Once the rest fit into one task, that task makes the remaining passes, to the same result.
     """
-    causes = np.bincount(used, minlength=len(uses)) / (uses + 20)
-    for _ in range(40):
-        explained = -np.expm1(np.bincount(toxic_rows, np.log1p(-causes[used])))
-        credit = causes * np.bincount(used, 1 / (explained[toxic_rows] + UNEXPLAINED), len(uses))
-        causes = np.maximum(credit - CREDIT_BY_CHANCE, 0) / (uses + 1)
+    for passes_left in range(NOISY_OR_PASSES, 0, -1):
+        used, count = counted(used)
+        if count <= TASK_EDGES.of(used.sparkSession):
+            rest = used.withColumn("passes", F.lit(passes_left)).groupBy("passes")
+            return rest.applyInArrow(_last_passes, "entry string, cause double")
+        texts = used.groupBy("doc_id").agg(F.expr("-expm1(sum(times * log1p(-cause))) AS explained"))
+        credit = F.sum(F.col("times") * F.col("cause") / (F.col("explained") + UNEXPLAINED))
+        cause = ((credit - CREDIT_BY_CHANCE) / (F.max("uses") + 1)).alias("cause")
+        causes = attach(used, texts, "doc_id").groupBy("entry").agg(cause).where("cause > 0")
+        used = attach(used.drop("cause"), causes, "entry")
     return causes
 
 
+def _last_passes(table: pa.Table) -> pa.Table:
+    rows = joined(table.sort_by([("doc_id", "ascending"), ("entry", "ascending")]).to_batches())
+    texts, used = (rows.column(name).dictionary_encode().indices.to_numpy() for name in ("doc_id", "entry"))
+    entries, times = rows.take(np.unique(used, return_index=True)[1]), values(rows, "times")
+    causes, uses = values(entries, "cause"), values(entries, "uses")
+    for _ in range(values(rows, "passes")[0]):
+        explained = -np.expm1(np.bincount(texts, times * np.log1p(-causes[used])))
+        credit = causes * np.bincount(used, times / (explained[texts] + UNEXPLAINED))
+        causes = np.maximum(credit - CREDIT_BY_CHANCE, 0) / (uses + 1)
+    return pa.table({"entry": entries.column("entry"), "cause": causes})
+
+
 def _calibrate(signals: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
     """Logistic regression that is drawn towards the untrained coefficients, so few labels change little."""
     prior = coefficients = np.array(UNTRAINED_COEFFICIENTS)
