@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from statistics import mean
 
@@ -66,6 +67,21 @@ def test_long_texts_are_scored_whole(spark, request, tables):
     assert_close_to_exact(long_text_detect(spark, folder).collect(), bags, 4, 0.95, 0.95)
 
 
+def test_near_duplicates_meet_in_deeply_divided_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(nearest, "BUCKET_ROWS", 4)
+    chance, rows = random.Random(0), []
+    # Pairs of texts, made up for the test, that use a few common words equally often and differ in one word.
+    for pair in range(300):
+        words = [word for word in chance.sample("abcdefghijklmn", 7) for _ in range(chance.randint(8, 12))]
+        for key in (2 * pair, 2 * pair + 1):
+            rows.append({"doc_id": key, "text": " ".join(words + [f"pair{pair}"] * 8 + [f"own{key}"] * 6)})
+    write_table(tmp_path, DOCUMENTS.name, rows)
+    found = {tuple(row[:2]) for row in long_text_detect(spark, str(tmp_path)).collect()}
+    exact = exact_candidates(token_bags(rows, DOCUMENTS), 4)
+    assert sum(score >= 0.95 for score in exact.values()) > 400
+    assert recall(found, exact, 0.95) >= 0.99
+
+
 @pytest.mark.parametrize("names", [[], ["a"], ["a", None], ["a"] * 5])
 def test_tiny_tables_get_exact_candidates_and_missing_ones_are_skipped(target, tmp_path, caplog, names):
     rows = [{"customer_id": key, "first_name": name} for key, name in enumerate(names)]

@@ -46,14 +46,15 @@ def summed_directions(batch: pa.RecordBatch) -> pa.ListArray:
     return matrix_as_lists((sums / np.linalg.norm(sums, axis=1, keepdims=True)).astype(np.float32))
 
 
-def band_paths(batch: pa.RecordBatch, bands: int, band_length: int) -> pa.RecordBatch:
+def band_paths(batch: pa.RecordBatch, bands: int, band_length: int, seed: int = 0) -> pa.RecordBatch:
     """Per non-empty vector and ``band``, a ``path``: hashes of the band's first 0, 1, 2 ... weighted min-hashes.
 
     A min-hash is a race among all of a vector's terms, which each wins by its share of the squared length.
+    Each ``seed`` gives other races.
     """
     rows, terms = entries(batch, "terms")
     starts, mass = row_starts(rows, batch.num_rows)[:-1], entries(batch, "weights")[1].astype(np.float32) ** 2
-    codes, hashes = pd.factorize(terms)
+    codes, hashes = pd.factorize(terms + seed)
     names, paths = terms & 0xFFFFFFFF, np.zeros((bands, batch.num_rows, 1 + band_length), np.int64)
     for band in range(bands):
         for depth in range(band_length):

@@ -6,11 +6,16 @@ all with all, so lists that are still open are filled from hash buckets (Bawa et
 bucket is named by as much of the band as it takes to leave few records. Records that agree on a whole
 band therefore meet in a table of any size. Buckets are scored in full, in tiles if they are hot. All
 scores are true scores, and the same records always give the same candidates.
+
+Without an exact search the buckets must find the near duplicates too, and every division of a bucket
+may part them. So a record gets further bands, the more the deeper its buckets lie, until its chance of
+having missed a near duplicate is as low as it would be in a small table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,7 +24,7 @@ from pyspark.sql import functions as F
 from twinsift.entities import require_num_results
 from twinsift.kernels.batches import even_blocks
 from twinsift.kernels.cosines import sparse_cosines
-from twinsift.kernels.keep import best, both_ways
+from twinsift.kernels.keep import Keep, best, both_ways
 from twinsift.kernels.scoring import BOTH, LEFT, RIGHT
 from twinsift.kernels.weighing import band_paths
 from twinsift.operators.copies import Copies
@@ -37,6 +42,9 @@ from twinsift.session import TILE_ROWS
 BANDS, BAND_LENGTH = 4, 8
 # A bucket with more records than this is divided by the next min-hash of its band, while there is one.
 BUCKET_ROWS = 1024
+# Records that agree on this share of their min-hashes fail to meet with at most this chance. Texts at a
+# cosine of 0.95 agree on about 0.9 if words were added or replaced, and on less if their counts differ.
+NEAR_AGREEMENT, MISS_CHANCE = 0.8, 0.01
 TERMS = ("terms", "weights")
 
 
@@ -46,7 +54,8 @@ def nearest_records(
     """Duplicate candidates among records with ``id`` and ``terms``; see ``candidates`` for the result.
 
     Neighbours that score ``exact_from`` or more are exact. Pass None for long texts, for which an
-    exact search is close to quadratic; equal texts are still always found.
+    exact search is close to quadratic; equal texts are still always found, and near duplicates are
+    missed with a chance whose bound does not grow with the table.
     """
     require_num_results(num_results)
     groups = token_groups(records)
@@ -98,8 +107,7 @@ def _neighbours(vectors: TermVectors, queries: TermVectors | None, count: int, e
     )
     unfilled, keep = (queries or vectors).rows, best(count) if queries else both_ways(best(count))
     if exact_from is None:
-        placed, crowded = _place(rows)
-        found, postings = [], placed.join(rows, ["id", "side"])
+        found = list(_in_enough_bands(rows, keep, count))
     else:
         lists, (placed, crowded) = together(
             rows.sparkSession,
@@ -107,19 +115,46 @@ def _neighbours(vectors: TermVectors, queries: TermVectors | None, count: int, e
             lambda: _place(rows),
         )
         filled = lists.where(F.col("place") == (count if queries else count - 1)).selectExpr("left_id AS id", "place")
-        found, unfilled, keep = [lists.drop("place")], unfilled.join(filled, "id", "left_anti"), best(count)
+        unfilled = unfilled.join(filled, "id", "left_anti")
         # Every stored vector can be found, but only one with an open list asks.
         asks, is_found = f"if(side != {RIGHT} AND place IS NULL, {LEFT}, NULL)", f"if(side != {LEFT}, {RIGHT}, NULL)"
         postings = placed.join(rows.join(filled, "id", "left"), ["id", "side"])
         postings = postings.withColumn("side", F.expr(f"explode(array({asks}, {is_found}))")).where("side IS NOT NULL")
-    tiles = assign_tiles(postings.withColumn("reach", F.lit(1.0)), crowded)
-    nearby = matches_in_tiles(tiles, TERMS, sparse_cosines, 0, keep)
-    return union_all([*found, nearby, matches_with_smallest(unfilled, vectors.rows, TERMS, sparse_cosines, count)])
+        found = [lists.drop("place"), _in_buckets(postings, crowded, best(count))]
+    return union_all([*found, matches_with_smallest(unfilled, vectors.rows, TERMS, sparse_cosines, count)])
+
+
+def _in_enough_bands(rows: DataFrame, keep: Keep, count: int) -> Iterator[DataFrame]:
+    """The best pairs of one set of bands after another, until every vector is down to ``MISS_CHANCE``.
+
+    A near duplicate shares a bucket if it agrees on as many min-hashes as the bucket is deep. Meeting
+    is mutual, so a vector that has had enough bands is needed by no other and leaves the search.
+    """
+    searched, chances = rows, rows.selectExpr("id", "side", "1d AS missed")
+    for seed in itertools.count():
+        placed, crowded = _place(searched, seed)
+        placed = materialize(placed)
+        nearby = _in_buckets(placed.join(rows, ["id", "side"]), crowded, keep)
+        yield materialize(best_groups(nearby, count).drop("place"))
+        chances = chances.union(placed.selectExpr("id", "side", f"1 - pow({NEAR_AGREEMENT}, depth)"))
+        chances, left = measured(
+            chances.groupBy("id", "side").agg(F.product("missed").alias("missed")).where(f"missed > {MISS_CHANCE}"),
+            asking=F.count_if(F.col("side") != RIGHT),
+            stored=F.count_if(F.col("side") != LEFT),
+        )
+        if not (left["asking"] and left["stored"]):
+            return
+        searched = rows.join(chances, ["id", "side"], "left_semi")
+
+
+def _in_buckets(postings: DataFrame, crowded: CrowdedBuckets, keep: Keep) -> DataFrame:
+    tiles = assign_tiles(postings.drop("depth").withColumn("reach", F.lit(1.0)), crowded)
+    return matches_in_tiles(tiles, TERMS, sparse_cosines, 0, keep)
 
 
-def _place(rows: DataFrame) -> tuple[DataFrame, CrowdedBuckets]:
-    """Each vector's ``bucket`` per band, the first undivided step of its path, and the hot ones among them."""
-    sign = partial(band_paths, bands=BANDS, band_length=BAND_LENGTH)
+def _place(rows: DataFrame, seed: int = 0) -> tuple[DataFrame, CrowdedBuckets]:
+    """Each vector's ``bucket`` per band, the first undivided step of its path, with its ``depth``; and the hot ones."""
+    sign = partial(band_paths, bands=BANDS, band_length=BAND_LENGTH, seed=seed)
     schema = f"id {id_type(rows)}, side int, band bigint, path array<bigint>"
     paths = materialize(rows.mapInArrow(lambda batches: map(sign, even_blocks(batches, 1024)), schema))
     # All bands start in the same bucket, so only the first counts that step.
@@ -133,10 +168,10 @@ def _place(rows: DataFrame) -> tuple[DataFrame, CrowdedBuckets]:
         count=F.count("*"),
         hot=F.count_if(is_hot),
     )
-    placed = steps.selectExpr("id", "side", "bucket", "get(path, depth - 1) AS parent")
+    placed = steps.selectExpr("id", "side", "bucket", "depth", "get(path, depth - 1) AS parent")
     for step in ("parent", "bucket"):
         divided = large.where("is_divided").selectExpr(f"bucket AS {step}", f"true AS {step}_is_divided")
         placed = lookup(placed, divided, step, "left", table_rows=found["count"])
     placed = placed.where("(parent IS NULL OR parent_is_divided) AND bucket_is_divided IS NULL")
     crowded = CrowdedBuckets.among(large.where(is_hot)) if found["hot"] else CrowdedBuckets()
-    return placed.select("id", "side", "bucket"), crowded
+    return placed.select("id", "side", "bucket", "depth"), crowded
