@@ -1,7 +1,7 @@
 import random
 
 from tests.llm.frames import assert_clashes_kept, frame, physical_plan, runs_python, with_clashes
-from twinsift.llm.preferences import ChatTemplate, format_preferences, gather_turns
+from twinsift.llm.preferences import ChatTemplate, format_conversations, format_preferences, gather_turns
 
 TURNS = "array<struct<role string, text string>>"
 # These chat turns are made up for the test.
@@ -59,3 +59,24 @@ def test_turn_rows_are_gathered_with_one_shuffle_and_no_python(spark):
     assert sorted(gathered.collect()) == [(1, 0, [("c", "y"), ("a", None), ("b", "x")]), (1, 1, [("d", "z")])]
     plan = physical_plan(format_preferences(gathered.selectExpr("turns AS chosen", "reverse(turns) AS rejected")))
     assert plan.count("Exchange") == 1 and not runs_python(plan)
+
+
+def test_the_pieces_of_a_long_pair_make_up_the_whole_pair(spark, scratch_writes):
+    chance = random.Random(0)
+    starts = [chance.choices(SAID, k=chance.randint(1, 9)) for _ in range(100)]
+    pairs = [[start + chance.choices(SAID, k=chance.randint(0, 5)) for _ in "cr"] for start in starts]
+
+    def turn_rows(side, step):
+        rows = [(key, at * step, *turn) for key, pair in enumerate(pairs) for at, turn in enumerate(pair[side])]
+        return frame(spark, "conv_id long, turn long, role string, text string", rows)
+
+    result = format_conversations(turn_rows(0, 1), turn_rows(1, 100), turns_per_part=3)
+    rows = sorted(result.collect())
+    for key, whole in enumerate(formatted(spark, pairs).collect()):
+        pieces = [row for row in rows if row.conv_id == key]
+        assert {(row.shared_turns, row.trainable) for row in pieces} == {(whole.shared_turns, whole.trainable)}
+        assert all("".join(row[name] for row in pieces) == whole[name] for name in ("prompt", "chosen", "rejected"))
+        for side in ("chosen", "rejected"):
+            answers = [row[side][start:end] for row in pieces for start, end in row[f"{side}_mask"]]
+            assert answers == [whole[side][start:end] for start, end in whole[f"{side}_mask"]]
+    assert not any(runs_python(physical_plan(planned)) for planned, _ in [*scratch_writes, (result, 0)])

@@ -7,6 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.llm.corpus import attach
+from twinsift.scratch import materialize
+
+SIDES = ("chosen", "rejected")
+TURNS_PER_PART = 256
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -63,26 +69,62 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()
     the template's default. Roles are trimmed and lower-cased. Every row stays, repeated or not, with
     its other columns, except that those named here are replaced.
     """
-    sides = ("chosen", "rejected")
-    turns = pairs.select(F.struct("*").alias("row"), *[_tidy(F.col(side), template).alias(side) for side in sides])
-    agree = F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other))
-    forked = turns.withColumn("shared", (F.array_position(F.array_append(agree, False), False) - 1).cast("int"))
-    rests = {side: F.slice(side, F.col("shared") + 1, F.size(side)) for side in sides}
-    answered = [F.array_contains(rest["role"], template.trained_role) for rest in rests.values()]
-    columns = {
-        "shared_turns": F.col("shared"),
-        "prompt": template.render(F.slice("chosen", 1, F.col("shared"))),
-        **{side: template.render(rest) for side, rest in rests.items()},
-        **{f"{side}_mask": template.mask(rest) for side, rest in rests.items()},
-        "trainable": answered[0] & answered[1],
-    }
+    turns = pairs.select(F.struct("*").alias("row"), *[_tidy(F.col(side), template).alias(side) for side in SIDES])
+    forked = turns.withColumn("shared", _common_turns())
+    answered = [F.array_contains(_rest(side)["role"], template.trained_role) for side in SIDES]
+    columns = {"shared_turns": F.col("shared"), **_rendered(template), "trainable": answered[0] & answered[1]}
     row = F.col("row")
     for name, value in columns.items():
         row = row.withField(name, value)
     return forked.select(row.alias("row")).select("row.*")
 
 
-def gather_turns(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
+def format_conversations(
+    chosen: DataFrame,
+    rejected: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_part: int = TURNS_PER_PART,
+) -> DataFrame:
+    """``format_preferences`` for two tables of turn rows, as ``gather_turns`` reads them: one pair per ``conv_id``.
+
+    A pair of up to ``turns_per_part`` turns is one row, and a longer one continues in further rows.
+    Joined in the order of ``part``, their ``prompt``, ``chosen`` and ``rejected`` are those of the whole
+    pair. A mask refers to the piece in its row, and ``shared_turns`` and ``trainable`` to the whole pair.
+    """
+    one, other = (
+        gather_turns(number_turns(turns), turns_per_part).withColumnRenamed("turns", side)
+        for side, turns in zip(SIDES, (chosen, rejected))
+    )
+    tidied = {side: _tidy(F.col(side), template) for side in SIDES}
+    parts = materialize(one.join(other, ["conv_id", "part"], "full").withColumns(tidied))
+    start, common = F.col("part") * turns_per_part, _common_turns()
+    fork = F.coalesce(F.min(F.when(common < turns_per_part, start + common)), F.max(start + common))
+
+    def answered(side: str) -> Column:
+        answers = F.transform(side, lambda turn, at: F.when(turn["role"] == template.trained_role, start + at))
+        return F.coalesce(F.max(F.array_max(answers)) >= fork, F.lit(False))
+
+    trainable = answered("chosen") & answered("rejected")
+    whole = parts.groupBy("conv_id").agg(fork.cast("int").alias("shared_turns"), trainable.alias("trainable"))
+    shared = F.least(F.greatest(F.col("shared_turns") - start, F.lit(0)), F.lit(turns_per_part)).cast("int")
+    pieces = [value.alias(name) for name, value in _rendered(template).items()]
+    forked = attach(parts, whole, "conv_id").withColumn("shared", shared)
+    return forked.select("conv_id", "part", "shared_turns", *pieces, "trainable")
+
+
+def number_turns(turns: DataFrame) -> DataFrame:
+    """The turn rows that ``gather_turns`` keeps, with ``turn`` counting them in its order from 0, without gaps."""
+    parts = materialize(gather_turns(turns))
+    earlier = "sum(size) OVER (PARTITION BY conv_id ORDER BY part) - size AS start"
+    starts = parts.selectExpr("conv_id", "part", "size(turns) AS size").selectExpr("conv_id", "part", earlier)
+    return (
+        parts.join(starts.where("start > 0"), ["conv_id", "part"], "left")
+        .selectExpr("conv_id", "start", "posexplode(turns) AS (at, said)")
+        .selectExpr("conv_id", "coalesce(start, 0) + at AS turn", "said.*")
+    )
+
+
+def gather_turns(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``conv_id``, ``part`` and an array ``turns``.
 
     So that no row grows without bound, an endless conversation continues in a new part every
@@ -95,6 +137,24 @@ def gather_turns(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
     return spoken.groupBy("conv_id", part).agg(F.transform(ordered, lambda one: one.dropFields("turn")).alias("turns"))
 
 
+def _common_turns() -> Column:
+    agree = F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other))
+    return (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
+
+
+def _rest(side: str) -> Column:
+    return F.slice(side, F.col("shared") + 1, F.size(side))
+
+
+def _rendered(template: ChatTemplate) -> dict[str, Column]:
+    """The prompt, completions and masks of two sides whose first ``shared`` turns are the prompt."""
+    return {
+        "prompt": template.render(F.slice("chosen", 1, F.col("shared"))),
+        **{side: template.render(_rest(side)) for side in SIDES},
+        **{f"{side}_mask": template.mask(_rest(side)) for side in SIDES},
+    }
+
+
 def _tidy(turns: Column, template: ChatTemplate) -> Column:
     def one(turn: Column) -> Column:
         role = F.coalesce(F.lower(F.trim(turn["role"])), F.lit(template.default_role))
