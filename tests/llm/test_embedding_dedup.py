@@ -43,6 +43,18 @@ def test_links_are_true_and_nearly_all_found(request, planted, session, settings
     assert ((np.bincount(smallest)[smallest] > 1) == (links > 0)).all()
 
 
+def test_rare_links_are_audited_by_decoys_that_leave_no_trace(spark):
+    # Neighbours on this circle just fail to link, so a decoy between two of them links with both.
+    circle = [(key, [math.cos(key * math.pi / 8), math.sin(key * math.pi / 8)], 0) for key in range(16)]
+    assert search(spark, circle) == [(key, 0, key, True, 1.0) for key in range(16)]
+
+
+def test_a_search_that_cannot_reach_the_recall_fails(spark):
+    rows = [(key, vector, 0) for key, vector in enumerate(np.random.default_rng(0).normal(size=(50, 64)).tolist())]
+    with pytest.raises(RuntimeError, match="recall"):
+        search(spark, rows, GraphSettings(shard_rows=128, beam=128, min_recall=1.01))
+
+
 def test_odd_rows(spark):
     alike = [(key, [x, 2 * x], 0) for key, x in [(1, 1.0), (1, 1.0), (2, 1.0), (3, 1e-200), (4, 1e200)]]
     unusable = [None, [], [0.0, 0.0], [None, 2.0], [math.nan, 2.0], [math.inf, 2.0]] * 2

@@ -6,6 +6,8 @@
 3. Each shard searches its part of the united graph from its medoid, widening the search as long as it
    finds vectors in range. Links are verified in double precision and counted inside the task.
 4. Probe vectors are compared with all others. If recall is too low, the search is repeated more widely.
+   Where few probes have a link, each gets a *decoy* at the threshold, which the search must find too.
+   A decoy stands for no row, so it adds to no count and joins no components.
 
 Vectors within half the linking angle of a centre form its *core*. They all link with each other by the
 triangle inequality, so a huge group of near copies is counted without meeting pair by pair. A shard
@@ -14,15 +16,22 @@ that clustering cannot shrink is cut into slices, each of which is searched for
 
 from __future__ import annotations
 
-import warnings
 from dataclasses import dataclass, replace
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.llm.corpus import attach, is_finite_vector, limit_batches
-from twinsift.llm.kernels.proximity import assign_cells, build_graph, cluster_centres, count_true_links, search_tile
+from twinsift.llm.kernels.proximity import (
+    assign_cells,
+    build_graph,
+    cluster_centres,
+    count_true_links,
+    decoys_beside,
+    search_tile,
+)
 from twinsift.operators.components import connected_components
 from twinsift.operators.frames import union_all
 from twinsift.operators.skew import lookup
@@ -31,7 +40,6 @@ from twinsift.session import shuffle_partitions
 
 MAX_CELLS = 256
 ASSIGNED_PER_TASK = 8192
-SEARCH_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -45,6 +53,7 @@ class GraphSettings:
     sample_rows_per_centre: int = 32
     audit_probes: int = 1000
     min_recall: float = 0.95
+    min_linked_probes: int = 200
 
 
 def embedding_duplicates(vectors: DataFrame, threshold: float, settings: GraphSettings = GraphSettings()) -> DataFrame:
@@ -52,7 +61,9 @@ def embedding_duplicates(vectors: DataFrame, threshold: float, settings: GraphSe
 
     Two rows link if their ``label`` is equal and not null and the cosine of their ``embedding`` is at
     least ``threshold``. A component is named after its smallest id, which is the one kept. The recall
-    is the share of their true links that the probes found on average, or null if they have none.
+    is the share of their true links that the probes found on average, or that of their decoys if it is
+    lower, and null if neither have any. The search is widened until that reaches ``min_recall``; if it
+    does not even with a beam as wide as a shard, a ``RuntimeError`` is raised.
 
     Vectors that are null, empty or zero, or hold null or non-finite components, link with nothing, and
     only vectors of equal length meet. Rows without an id are left out. Of rows with one id, that with
@@ -98,17 +109,28 @@ def _duplicates(vectors: DataFrame, threshold: float, settings: GraphSettings) -
 def _audited_links(nodes: DataFrame, threshold: float, settings: GraphSettings) -> tuple[DataFrame, float | None]:
     """Rows of ``id``, some of its ``links`` and a connected ``root``, with the recall measured on the probes."""
     probes = nodes.orderBy(F.xxhash64("id", F.lit("audit")), "id").limit(settings.audit_probes).toArrow()
-    counts = nodes.mapInArrow(partial(count_true_links, probes=probes, threshold=threshold), "id long, true_links long")
-    truth = materialize(counts.groupBy("id").agg(F.sum("true_links").alias("true_links")))
-    for _ in range(SEARCH_ATTEMPTS):
-        found = only_result(nodes.sparkSession, partial(_links, nodes, threshold, settings))
+    truth, linked_probes = counted(_true_links(nodes, probes, threshold).withColumn("is_decoy", F.lit(False)))
+    searched = nodes
+    if linked_probes < settings.min_linked_probes and len(turned := decoys_beside(probes, threshold)):
+        decoys = nodes.sparkSession.createDataFrame(turned).coalesce(1)
+        decoys = materialize(decoys.selectExpr("xxhash64(id, 'decoy') AS id", "group", "0L AS copies", "vector"))
+        planted = _true_links(nodes, decoys.toArrow(), threshold).withColumn("is_decoy", F.lit(True))
+        searched, truth = nodes.unionByName(decoys), materialize(truth.union(planted))
+    while True:
+        found = only_result(nodes.sparkSession, partial(_links, searched, threshold, settings))
         probed = found.join(F.broadcast(truth), "id").groupBy("id").agg(F.sum("links").alias("links"))
-        recall = truth.join(probed, "id", "left").selectExpr("avg(coalesce(links, 0) / true_links)").first()[0]
+        share = F.expr("avg(coalesce(links, 0) / true_links) AS share")
+        recall = truth.join(probed, "id", "left").groupBy("is_decoy").agg(share).agg(F.min("share")).first()[0]
         if recall is None or recall >= settings.min_recall:
-            return found, recall
+            return found.join(F.broadcast(truth.where("is_decoy")), "id", "left_anti"), recall
+        if settings.beam >= settings.shard_rows:
+            raise RuntimeError(f"The widest search reached a recall of only {recall:.3f}")
         settings = replace(settings, overlap=settings.overlap + 2, beam=2 * settings.beam)
-    warnings.warn(f"The search reached a recall of only {recall:.3f}", stacklevel=2)
-    return found, recall
+
+
+def _true_links(nodes: DataFrame, probes: pa.Table, threshold: float) -> DataFrame:
+    counts = nodes.mapInArrow(partial(count_true_links, probes=probes, threshold=threshold), "id long, true_links long")
+    return counts.groupBy("id").agg(F.sum("true_links").alias("true_links"))
 
 
 def _links(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
@@ -133,7 +155,8 @@ def _links(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataF
         .applyInArrow(lambda rows: search_tile(rows, threshold, beam), "id long, links long, root long")
     )
     in_cores = homes.where("core IS NOT NULL").join(nodes, "id").select("id", "core", "copies")
-    cores = in_cores.groupBy("core").agg(F.sum("copies").alias("size"), F.min("id").alias("root"))
+    root = F.expr("min(if(copies > 0, id, NULL)) AS root")
+    cores = in_cores.groupBy("core").agg(F.sum("copies").alias("size"), root)
     return searched.unionByName(attach(in_cores, cores, "core").selectExpr("id", "size - copies AS links", "root"))
 
 

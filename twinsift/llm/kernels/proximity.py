@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from twinsift.kernels.batches import Batches, as_lists, entries, joined, matrix_as_lists, row_starts, values
 from twinsift.kernels.graphs import roots
@@ -17,6 +18,8 @@ QUERY_STEP = 256
 EXPANSION_STEP = 20_000
 # The search runs in single precision, so it looks this far below the threshold; doubles then decide.
 SEARCH_MARGIN = 1e-3
+# A decoy lies this far above the threshold, so that rounding cannot undo its link.
+DECOY_MARGIN = 1e-6
 
 
 def cluster_centres(sample: pa.Table, threshold: float) -> pa.Table:
@@ -72,7 +75,7 @@ def build_graph(shard: pa.Table, degree: int) -> pa.Table:
 def search_tile(tile: pa.Table, threshold: float, beam: int) -> pa.Table:
     """Search a tile's graph for its visitors, or for its own nodes. Gives link counts and enough links to connect.
 
-    A pair counts only in the first shard that holds both, and not at all within one core.
+    A pair counts only in the first shard that holds both, and not at all within one core. Decoys connect nothing.
     """
     rows = _sorted(tile, "id")
     ids, points, copies = values(rows, "id"), _unit(rows), values(rows, "copies")
@@ -89,7 +92,8 @@ def search_tile(tile: pa.Table, threshold: float, beam: int) -> pa.Table:
     linked = linked[np.ix_(involved, involved)]
     verified = points[involved] @ points[involved].T >= threshold
     linked = (linked | linked.T) & verified & verified.T & ~_counted_elsewhere(rows.take(involved))
-    root = roots(len(involved), *np.nonzero(np.triu(linked)))
+    is_real = copies[involved] > 0
+    root = roots(len(involved), *np.nonzero(np.triu(linked) & is_real & is_real[:, None]))
     return pa.table({"id": ids[involved], "links": linked @ copies[involved], "root": ids[involved[root]]})
 
 
@@ -104,6 +108,20 @@ def count_true_links(batches: Batches, probes: pa.Table, threshold: float) -> It
             yield pa.record_batch({"id": asking.column("id"), "true_links": links}).filter(links > 0)
 
 
+def decoys_beside(probes: pa.Table, threshold: float) -> pa.Table:
+    """The probes, each turned in a random direction until it only just links with where it was."""
+    cosine, turned = threshold + DECOY_MARGIN, []
+    # On a line, or at a threshold of 1, there is no room to turn.
+    probes = probes.filter((pc.list_value_length(probes["vector"]).to_numpy() > 1) & (cosine < 1))
+    for probe in filter(len, probes.to_batches(1)):
+        (point,) = _unit(probe)
+        aside = np.random.default_rng(point.view(np.uint32)).normal(size=len(point))
+        aside -= (aside @ point) * point
+        turned.append(cosine * point + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside))
+    vectors = pa.array(turned, pa.list_(pa.float64())).cast(pa.list_(pa.float32()))
+    return probes.select(["id", "group"]).append_column("vector", vectors)
+
+
 def _range_search(queries, points, graph, itself: np.ndarray, threshold: float, beam: int) -> np.ndarray:
     """Greedy search from the medoid for all queries in step, then on from every node in range until none is new."""
     medoid = (points @ points.sum(axis=0)).argmax()
