@@ -50,6 +50,20 @@ def scratch_writes(monkeypatch):
     return writes
 
 
+@pytest.fixture
+def task_inputs(spark, monkeypatch):
+    """The rows that are handed to each Arrow step from now on."""
+    frame = type(spark.range(0))
+    inputs, map_in_arrow = [], frame.mapInArrow
+
+    def watched(rows, *arguments):
+        inputs.append(rows)
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    return inputs
+
+
 @pytest.fixture
 def target(spark, tmp_path):
     return Target(spark, f"test_{uuid.uuid4().hex[:8]}", str(tmp_path / "target"))
