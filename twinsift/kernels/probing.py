@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from twinsift.kernels.batches import Batches, entries, row_starts, values
+from twinsift.kernels.batches import Batches, entries, ranges, row_starts, values
 from twinsift.kernels.keep import reaches
 from twinsift.kernels.scoring import MASS_TOLERANCE
 from twinsift.kernels.weighing import weigh
@@ -33,7 +33,7 @@ def matched_probes(batches: Batches, probes: pa.RecordBatch, threshold: float) -
         step = 1
         while len(waiting := np.flatnonzero((first < end) & is_open[owners])):
             taken = np.minimum((end - first)[waiting], min(step, max(STEP_PAIRS // len(waiting), 1)))
-            probe, row = np.repeat(owners[waiting], taken), rows[order[_ranges(first[waiting], taken)]]
+            probe, row = np.repeat(owners[waiting], taken), rows[order[ranges(first[waiting], taken)]]
             is_other = values(probes, "id")[probe] != values(records, "id")[row]
             is_open[probe[is_other & reaches(_row_cosines(probes.take(probe), records.take(row)), threshold)]] = False
             first[waiting] += taken
@@ -50,7 +50,7 @@ def _leading_pairs(vectors: pa.RecordBatch, threshold: float) -> tuple[np.ndarra
     # Mass falls along a vector, so this number rises along the batch and can be searched.
     ends = np.searchsorted(2 * rows - mass_from, 2 * rows[firsts] - needed + mass[firsts], "right")
     counts = np.minimum(ends, row_starts(rows, len(vectors))[rows[firsts] + 1]) - firsts - 1
-    one, other = np.append(np.repeat(firsts, counts), alone), np.append(_ranges(firsts + 1, counts), alone)
+    one, other = np.append(np.repeat(firsts, counts), alone), np.append(ranges(firsts + 1, counts), alone)
     return rows[one], terms[one] * 31 + terms[other]
 
 
@@ -60,7 +60,3 @@ def _row_cosines(left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
     partners = pd.Index(right_terms + right_rows).get_indexer(left_terms + left_rows)
     products = entries(left, "weights")[1] * entries(right, "weights")[1][partners] * (partners >= 0)
     return np.bincount(left_rows, products, len(left))
-
-
-def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
