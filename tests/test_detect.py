@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.expected import assert_same_rows, cosine, exact_candidates, recall, rows_of, run_sql, token_bags, tokens_of
-from tests.made_up import read_table, write_table
+from tests.made_up import read_table, term_records, write_table
 from twinsift.entities import BUILT_IN, CUSTOMERS, SPECIALITIES, Entity
 from twinsift.operators import nearest, term_vectors
 from twinsift.operators.changes import unchanged
@@ -144,3 +144,23 @@ def test_queries_find_their_best_current_customers_in_the_stored_index(spark, ta
     batches = log.batches()
     assert search_index(target, CUSTOMERS, spark.sql("SELECT 1L AS id, 'x' AS text"), 2).count() == 2
     assert log.batches() == batches
+
+
+@pytest.mark.parametrize("with_queries", [False, True])
+def test_tasks_divide_buckets_as_a_count_of_all_records_would(spark, monkeypatch, scratch_writes, with_queries):
+    monkeypatch.setattr(nearest, "BUCKET_ROWS", 6)
+    session, chance = spark.newSession(), random.Random(0)
+    session.conf.set("spark.twinsift.tileRows", "16")
+    bags = {key: Counter(f"w{chance.randrange(80)}" for _ in range(7)) for key in range(1500)}
+    bags |= {key: Counter({"crowd": 9, f"own{key}": 1}) for key in range(1500, 1800)}
+    records = term_records(session, bags)
+
+    def search():
+        if with_queries:
+            return rows_of(nearest.nearest_to_queries(records, records.where("id % 3 = 0"), 4, 0.99))
+        return rows_of(nearest.nearest_records(records, 4, 0.99))
+
+    found = search()
+    assert sum(count for rows, count in scratch_writes if "side" in rows.columns) == 0
+    monkeypatch.setattr(nearest, "BUCKETS_PER_TILE", 1)
+    assert found == search()
