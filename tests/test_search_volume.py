@@ -29,3 +29,9 @@ def search(cramped, task_inputs):
 def test_a_record_is_shuffled_little_more_than_once_per_leading_term(search):
     (postings,) = (rows for rows in search() if "next_term" in rows.columns)
     assert postings.count() <= 6 * RECORDS
+
+
+def test_only_a_record_s_best_matches_leave_a_task(cramped, search):
+    cramped.conf.set("spark.sql.shuffle.partitions", "1")
+    pairs = next(rows for rows in search() if "left_id" in rows.columns)
+    assert pairs.count() <= 4 * RECORDS
