@@ -171,3 +171,14 @@ def test_compression_loses_the_least(spark, target, odd_tables):
     assert residuals.sum() == pytest.approx((np.linalg.svd(centered)[1][16:] ** 2).sum())
     stored = Projection.load(target.table("silver", "provider_vector_axes"))
     np.testing.assert_allclose((points - stored.mean) @ stored.axes.T, reduced, atol=1e-12)
+
+
+def test_a_query_is_shuffled_once_for_cells_of_one_region(cramped, task_inputs):
+    points = np.random.default_rng(0).normal(size=(400, 8)).astype(np.float32)
+    # Each vector searches the four cells that share the first center of its own.
+    cells = [[key % 16 // 4 * 4 + (key + step) % 4 for step in range(4)] for key in range(len(points))]
+    rows = list(zip(range(len(points)), points.tolist(), cells))
+    placed = cramped.createDataFrame(rows, "id bigint, vector array<float>, cells array<bigint>")
+    found = rows_of(search_cells(placed, placed).select("left_id", "right_id"))
+    assert found == Counter((a, b) for a in range(400) for b in range(400) if cells[b][0] in cells[a])
+    assert task_inputs[-1].count() <= 3 * len(points)
