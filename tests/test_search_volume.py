@@ -7,7 +7,9 @@ import pytest
 
 from tests.expected import exact_candidates, recall
 from tests.made_up import term_records
+from twinsift.kernels.scoring import BOTH
 from twinsift.operators.nearest import nearest_records
+from twinsift.operators.tiles import CrowdedBuckets, assign_tiles, side_counts
 
 RECORDS = 700
 
@@ -35,3 +37,11 @@ def test_only_a_record_s_best_matches_leave_a_task(cramped, search):
     cramped.conf.set("spark.sql.shuffle.partitions", "1")
     pairs = next(rows for rows in search() if "left_id" in rows.columns)
     assert pairs.count() <= 4 * RECORDS
+
+
+def test_postings_that_cannot_match_each_other_are_not_repeated_across_a_grid(cramped):
+    postings, leads = cramped.range(400).selectExpr("id", f"{BOTH} AS side", "0L AS bucket"), "id < 5"
+    crowded = CrowdedBuckets.among(postings.groupBy("bucket").agg(*side_counts(leads)))
+    rows = assign_tiles(postings, crowded, leads).collect()
+    tiles = [{row.tile for row in rows if row.id == key} for key in range(400)]
+    assert all(len(own) == 1 and all(own <= leading for leading in tiles[:5]) for own in tiles[5:])
