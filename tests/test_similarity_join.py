@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -13,6 +14,7 @@ from twinsift.operators.matches import best_matches, match_counts, search
 from twinsift.operators.nearest import nearest_records
 from twinsift.operators.prefix_join import prefix_join
 from twinsift.operators.token_index import TokenIndex
+from twinsift.operators.weighted_scores import jaccard_pairs
 from twinsift.plans import pairs, pairs_sql
 
 
@@ -101,3 +103,11 @@ def test_keys_can_be_text(spark):
 )
 def test_results_do_not_depend_on_the_limits(cramped, odd_tables, job, statement):
     assert_same_rows(job(cramped, odd_tables), run_sql(odd_tables, statement))
+
+
+def test_sets_whose_terms_come_in_runs_are_shuffled_once_per_leading_term(cramped, task_inputs):
+    places = {key: (f"street{key % 7}", f"town{key % 11}") for key in range(400)}
+    sets = {key: {f"{name}x{n}" for name in names for n in range(9)} | {f"n{key}"} for key, names in places.items()}
+    found = jaccard_pairs(term_records(cramped, {key: Counter(terms) for key, terms in sets.items()}), 0.8)
+    assert rows_of(found) == Counter((a, b, 0.9) for a, b in combinations(sets, 2) if places[a] == places[b])
+    assert task_inputs[-1].count() == 4 * len(sets)

@@ -39,7 +39,7 @@ def jaccard_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """
     index = TokenIndex(sets, aggregates=[F.expr("max(size(terms)) AS size")])
     least_cosine = 2 * threshold / (1 + threshold) - 1e-6
-    pairs = index.pairs(least_cosine, carry=["size"]).unionByName(index.own_pairs(["size"]))
+    pairs = index.pairs(least_cosine, carry=["size"], large_tiles=True).unionByName(index.own_pairs(["size"]))
     overlap = "round(score * sqrt(double(left_size) * right_size))"
     similarity = f"round({overlap} / (left_size + right_size - {overlap}), {SCORE_DECIMALS})"
     similar = pairs.selectExpr("left_id", "right_id", f"{similarity} AS similarity")
