@@ -12,7 +12,7 @@ from twinsift.kernels.keep import spanning_links
 from twinsift.operators.clustering import HUGE_GRID, cluster_records
 from twinsift.operators.matches import best_matches, match_counts, search
 from twinsift.operators.nearest import nearest_records
-from twinsift.operators.prefix_join import prefix_join
+from twinsift.operators.prefix_join import _without_hopeless, prefix_join
 from twinsift.operators.token_index import TokenIndex
 from twinsift.operators.weighted_scores import jaccard_pairs
 from twinsift.plans import pairs, pairs_sql
@@ -111,3 +111,9 @@ def test_sets_whose_terms_come_in_runs_are_shuffled_once_per_leading_term(crampe
     found = jaccard_pairs(term_records(cramped, {key: Counter(terms) for key, terms in sets.items()}), 0.8)
     assert rows_of(found) == Counter((a, b, 0.9) for a, b in combinations(sets, 2) if places[a] == places[b])
     assert task_inputs[-1].count() == 4 * len(sets)
+
+
+def test_only_the_few_largest_buckets_are_broadcast_to_drop_hopeless_postings(spark):
+    buckets = spark.range(100_000).selectExpr("id AS bucket", "if(id < 3, 900, 2) AS postings", "0.6D AS best_reach")
+    kept = _without_hopeless(buckets.selectExpr("bucket", "0.6D AS reach"), buckets, 202_694, 0.5625)
+    assert kept.selectExpr("min(bucket)", "count(*)").first() == (3, 99_997)

@@ -107,7 +107,7 @@ def _text_nodes(entity: Entity, index: TokenIndex) -> DataFrame:
 
 def _gather_evidence(index: TokenIndex, providers: DataFrame, children: DataFrame, few_holders: int) -> Evidence:
     lowest = round(PROVIDERS.threshold - sum(SHARED_CHILD_BONUS.values()), SCORE_DECIMALS)
-    join = index.join_with(providers.select("id", "node"), lowest)
+    join = index.join_with(providers.select("id", "node"), lowest, large_tiles=True)
     near = join.pairs(across("node", strongest_per("node")), ["node"])
     provider_pairs, pair_count = counted(_between_nodes(near, "score"))
 
