@@ -45,3 +45,9 @@ def test_postings_that_cannot_match_each_other_are_not_repeated_across_a_grid(cr
     rows = assign_tiles(postings, crowded, leads).collect()
     tiles = [{row.tile for row in rows if row.id == key} for key in range(400)]
     assert all(len(own) == 1 and all(own <= leading for leading in tiles[:5]) for own in tiles[5:])
+
+
+def test_sorted_steps_take_more_partitions_than_the_session_if_they_need_them(cramped, search):
+    cramped.conf.set("spark.sql.shuffle.partitions", "1")
+    cramped.conf.set("spark.twinsift.taskBytes", "100000")
+    assert min(rows.rdd.getNumPartitions() for rows in search() if {"tile", "left_id"} & set(rows.columns)) > 1
