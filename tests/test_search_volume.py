@@ -8,7 +8,7 @@ import pytest
 from tests.expected import exact_candidates, recall
 from tests.made_up import term_records
 from twinsift.kernels.scoring import BOTH
-from twinsift.operators.nearest import nearest_records
+from twinsift.operators.nearest import BANDS, nearest_records
 from twinsift.operators.tiles import CrowdedBuckets, assign_tiles, side_counts
 
 RECORDS = 700
@@ -51,3 +51,10 @@ def test_sorted_steps_take_more_partitions_than_the_session_if_they_need_them(cr
     cramped.conf.set("spark.sql.shuffle.partitions", "1")
     cramped.conf.set("spark.twinsift.taskBytes", "100000")
     assert min(rows.rdd.getNumPartitions() for rows in search() if {"tile", "left_id"} & set(rows.columns)) > 1
+
+
+def test_a_record_with_an_open_list_is_shuffled_once_per_band(spark, task_inputs):
+    bags = {key: Counter([f"own{key}", f"shared{key % 50}"]) for key in range(1500)}
+    nearest_records(term_records(spark, bags), 4, 0.75)
+    (postings,) = (rows for rows in task_inputs if "tile" in rows.columns and "next_term" not in rows.columns)
+    assert postings.count() == BANDS * len(bags)
