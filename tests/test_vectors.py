@@ -5,6 +5,7 @@ from statistics import mean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.expected import (
     assert_same_rows,
@@ -20,6 +21,7 @@ from tests.made_up import read_table, write_table
 from twinsift.entities import PROVIDERS
 from twinsift.models.vector_space import Projection
 from twinsift.operators import vector_search
+from twinsift.operators.copies import collapse
 from twinsift.operators.vector_search import Cells, search_cells
 from twinsift.plans import vectors, vectors_sql
 
@@ -182,3 +184,24 @@ def test_a_query_is_shuffled_once_for_cells_of_one_region(cramped, task_inputs):
     found = rows_of(search_cells(placed, placed).select("left_id", "right_id"))
     assert found == Counter((a, b) for a in range(400) for b in range(400) if cells[b][0] in cells[a])
     assert task_inputs[-1].count() <= 3 * len(points)
+
+
+@pytest.fixture
+def small_tasks(spark):
+    """A session with a single shuffle partition, which is far too few for its task size."""
+    session = spark.newSession()
+    for name, value in {"sql.shuffle.partitions": 1, "twinsift.taskBytes": 400_000, "twinsift.tileRows": 500}.items():
+        session.conf.set(f"spark.{name}", str(value))
+    return session
+
+
+def largest_task_share(rows):
+    counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
+def test_the_exact_search_takes_as_many_tasks_as_its_size_needs(small_tasks, many_vectors, task_inputs):
+    rows = small_tasks.read.parquet(f"{many_vectors}/provider_vectors.parquet").toDF("id", "vector")
+    found = vector_search.exact_nearest(collapse(rows, ["vector"]), 4).collect()
+    assert {row[:2]: row[2] for row in found} == exact_vector_candidates(provider_vectors(many_vectors), 4)
+    assert max(map(largest_task_share, task_inputs)) < 0.2
