@@ -205,3 +205,17 @@ def test_the_exact_search_takes_as_many_tasks_as_its_size_needs(small_tasks, man
     found = vector_search.exact_nearest(collapse(rows, ["vector"]), 4).collect()
     assert {row[:2]: row[2] for row in found} == exact_vector_candidates(provider_vectors(many_vectors), 4)
     assert max(map(largest_task_share, task_inputs)) < 0.2
+
+
+@pytest.mark.parametrize("job", [vectors.vector_detect, vectors.vector_analyze, vectors.vector_threshold_gold])
+def test_the_search_in_cells_takes_as_many_tasks_as_its_size_needs(small_tasks, many_vectors, monkeypatch, job):
+    frame, shares = type(small_tasks.range(0)), []
+    sort = frame.sortWithinPartitions
+
+    def watched(rows, *order):
+        shares.append(largest_task_share(rows))
+        return sort(rows, *order)
+
+    monkeypatch.setattr(frame, "sortWithinPartitions", watched)
+    job(small_tasks, many_vectors)
+    assert max(shares) < 0.7
