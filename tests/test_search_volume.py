@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 
@@ -58,3 +60,13 @@ def test_a_record_with_an_open_list_is_shuffled_once_per_band(spark, task_inputs
     nearest_records(term_records(spark, bags), 4, 0.75)
     (postings,) = (rows for rows in task_inputs if "tile" in rows.columns and "next_term" not in rows.columns)
     assert postings.count() == BANDS * len(bags)
+
+
+def test_long_texts_reach_their_buckets_without_a_join_on_the_record(spark, task_inputs):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    nearest_records(term_records(session, {key: Counter([f"own{key}", "shared"]) for key in range(50)}), 4, None)
+    (postings,) = (rows for rows in task_inputs if "tile" in rows.columns)
+    with redirect_stdout(StringIO()) as plan:
+        postings.explain()
+    assert plan.getvalue().count("Exchange hashpartitioning") == 1
