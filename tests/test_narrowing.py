@@ -7,7 +7,7 @@ import pytest
 
 from twinsift.kernels import narrowing, ranking
 from twinsift.kernels.keep import every_pair
-from twinsift.kernels.scoring import BOTH, LEFT, RIGHT
+from twinsift.kernels.scoring import BOTH, LEFT, RIGHT, blocks, partner_ranges
 from twinsift.kernels.weighing import weigh
 
 
@@ -57,3 +57,11 @@ def test_a_task_keeps_each_record_s_best_pairs_once(monkeypatch, key):
     kept = list(ranking.shortlisted(pa.Table.from_pylist(rows).to_batches(70), 3))
     ordered = pd.DataFrame(rows).drop_duplicates().sort_values(["score", "right_id"], ascending=[False, True])
     assert listed(kept) == sorted(ordered.groupby("left_id").head(3).itertuples(index=False, name=None))
+
+
+def test_blocks_hold_little_more_than_the_pairs_that_meet():
+    tile, side = np.repeat(np.arange(20), 900), np.tile(np.repeat([LEFT, RIGHT], [100, 800]), 20)
+    first, end = partner_ranges(tile, side, np.ones(len(tile)), 0.75)
+    cells = [tile[lefts, None] == tile[rights] for lefts, rights in blocks(first, end)]
+    assert sum(block.sum() for block in cells) == 20 * 100 * 800
+    assert sum(block.size for block in cells) <= 1.2 * 20 * 100 * 800
