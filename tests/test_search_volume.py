@@ -70,3 +70,8 @@ def test_long_texts_reach_their_buckets_without_a_join_on_the_record(spark, task
     with redirect_stdout(StringIO()) as plan:
         postings.explain()
     assert plan.getvalue().count("Exchange hashpartitioning") == 1
+
+
+def test_a_posting_leaves_the_terms_ahead_of_its_bucket_behind(search):
+    (postings,) = (rows for rows in search() if "next_term" in rows.columns)
+    assert postings.selectExpr("avg(size(terms))").first()[0] < 7
