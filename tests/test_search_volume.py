@@ -1,6 +1,7 @@
 """How many rows a detection moves when every word is common, as in a large table of dates and amounts."""
 
 import random
+import re
 from collections import Counter
 from contextlib import redirect_stdout
 from io import StringIO
@@ -67,11 +68,23 @@ def test_long_texts_reach_their_buckets_without_a_join_on_the_record(spark, task
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     nearest_records(term_records(session, {key: Counter([f"own{key}", "shared"]) for key in range(50)}), 4, None)
     (postings,) = (rows for rows in task_inputs if "tile" in rows.columns)
-    with redirect_stdout(StringIO()) as plan:
-        postings.explain()
-    assert plan.getvalue().count("Exchange hashpartitioning") == 1
+    assert plan_of(postings).count("Exchange hashpartitioning") == 1
 
 
 def test_a_posting_leaves_the_terms_ahead_of_its_bucket_behind(search):
     (postings,) = (rows for rows in search() if "next_term" in rows.columns)
     assert postings.selectExpr("avg(size(terms))").first()[0] < 7
+
+
+def plan_of(rows):
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain()
+    return plan.getvalue()
+
+
+def test_a_large_group_of_copies_costs_deep_lists_no_second_shuffle(cramped):
+    cramped.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    bags = {key: Counter([f"own{min(key, 30)}", f"shared{min(key, 30) % 4}", "all"]) for key in range(80)}
+    candidates = nearest_records(term_records(cramped, bags), 20, None)
+    assert {row[:2]: row[2] for row in candidates.collect()} == exact_candidates(bags, 20)
+    assert len(re.findall(r"Exchange hashpartitioning\((left|group)_id", plan_of(candidates))) == 2
