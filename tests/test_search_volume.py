@@ -12,7 +12,8 @@ from tests.expected import exact_candidates, recall
 from tests.made_up import term_records
 from twinsift.kernels.scoring import BOTH
 from twinsift.operators.nearest import BANDS, nearest_records
-from twinsift.operators.tiles import CrowdedBuckets, assign_tiles, side_counts
+from twinsift.operators.tiles import POSTING_BYTES, CrowdedBuckets, assign_tiles, side_counts
+from twinsift.operators.vector_search import search_cells
 
 RECORDS = 700
 
@@ -88,3 +89,13 @@ def test_a_large_group_of_copies_costs_deep_lists_no_second_shuffle(cramped):
     candidates = nearest_records(term_records(cramped, bags), 20, None)
     assert {row[:2]: row[2] for row in candidates.collect()} == exact_candidates(bags, 20)
     assert len(re.findall(r"Exchange hashpartitioning\((left|group)_id", plan_of(candidates))) == 2
+
+
+def test_no_task_is_dealt_more_regions_than_it_should_sort(spark, task_inputs):
+    session, task_rows = spark.newSession(), 400
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.twinsift.taskBytes", task_rows * (POSTING_BYTES + 8))
+    placed = session.range(900).selectExpr("id", "array(1F, float(id)) AS vector", "array(id) AS cells")
+    search_cells(placed, placed)
+    sizes = task_inputs[-1].selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(row["count"] for row in sizes.collect()) <= task_rows
