@@ -99,3 +99,13 @@ def test_no_task_is_dealt_more_regions_than_it_should_sort(spark, task_inputs):
     search_cells(placed, placed)
     sizes = task_inputs[-1].selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(row["count"] for row in sizes.collect()) <= task_rows
+
+
+def test_lists_are_ranked_in_more_partitions_than_the_session_if_they_need_them(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.twinsift.taskBytes", "20000")
+    bags = {key: Counter([f"own{key}", f"shared{key % 7}"]) for key in range(200)}
+    candidates = nearest_records(term_records(session, bags), 4, None)
+    assert candidates.rdd.getNumPartitions() > 1
+    assert {row[:2]: row[2] for row in candidates.collect()} == exact_candidates(bags, 4)
