@@ -5,14 +5,16 @@ import re
 from collections import Counter
 from contextlib import redirect_stdout
 from io import StringIO
+from itertools import combinations
 
 import pytest
 
-from tests.expected import exact_candidates, recall
+from tests.expected import cosine, exact_candidates, recall
 from tests.made_up import term_records
 from twinsift.kernels.scoring import BOTH
 from twinsift.operators.nearest import BANDS, nearest_records
 from twinsift.operators.tiles import POSTING_BYTES, CrowdedBuckets, assign_tiles, side_counts
+from twinsift.operators.token_index import TokenIndex
 from twinsift.operators.vector_search import search_cells
 
 RECORDS = 700
@@ -109,3 +111,14 @@ def test_lists_are_ranked_in_more_partitions_than_the_session_if_they_need_them(
     candidates = nearest_records(term_records(session, bags), 4, None)
     assert candidates.rdd.getNumPartitions() > 1
     assert {row[:2]: row[2] for row in candidates.collect()} == exact_candidates(bags, 4)
+
+
+def test_the_records_of_a_small_scope_are_shuffled_once(cramped):
+    chance = random.Random(0)
+    bags = {key: Counter([f"own{key}", *map(str, chance.sample(range(10), 8))]) for key in range(300)}
+    records = term_records(cramped, bags).selectExpr("*", "least(id DIV 4, 60) AS owner")
+    join = TokenIndex(records, scope=["owner"]).join(0.75)
+    assert join.tiles.where("owner < 60").count() == 240
+    together = [(a, b) for a, b in combinations(bags, 2) if a // 4 == b // 4 or a >= 240]
+    expected = [(a, b) for a, b in together if cosine(bags[a], bags[b]) >= 0.75]
+    assert sorted(tuple(sorted(row[:2])) for row in join.pairs().collect()) == expected

@@ -53,6 +53,13 @@ def _outside_main_components(postings: DataFrame, labels: DataFrame) -> DataFram
     return outside_with_inside.union(postings.where(~is_inside).withColumns(own_bucket))
 
 
+def absorbed_records(index: TokenIndex, threshold: float) -> DataFrame:
+    """``id`` and ``cluster_id`` of the records whose cluster has a smaller id. Lone records need no lookup."""
+    members = index.copies.members(group_components(index, threshold)).where("copies > 1 OR component < group_id")
+    clusters = members.selectExpr("id", "if(has_terms, coalesce(component, group_id), id) AS cluster_id")
+    return clusters.where("id != cluster_id")
+
+
 def cluster_records(index: TokenIndex, threshold: float) -> DataFrame:
     """Every record of the index with its ``cluster_id``."""
     members = index.copies.members(group_components(index, threshold))

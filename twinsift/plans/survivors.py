@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from twinsift.entities import ADDRESSES, CUSTOMERS, Entity
 from twinsift.functions.text import quoted
-from twinsift.operators.clustering import cluster_records
+from twinsift.operators.clustering import absorbed_records
 from twinsift.operators.frames import labelled, union_all
 from twinsift.operators.matches import earliest_matches, match_counts
 from twinsift.operators.token_index import TokenIndex, tokenized
@@ -59,8 +59,7 @@ def survivors(records: DataFrame, entity: Entity) -> DataFrame:
         index = TokenIndex(tokenized(records.where(owner.isNotNull()), entity, owner.alias("owner")), scope=["owner"])
     else:
         index = TokenIndex(tokenized(records, entity))
-    clusters = cluster_records(index, entity.threshold).select("id", "cluster_id")
-    absorbed = materialize(clusters.where("id != cluster_id"))
+    absorbed = materialize(absorbed_records(index, entity.threshold))
     sizes = absorbed.groupBy(F.col("cluster_id").alias(entity.key)).agg(F.expr("count(*) + 1 AS group_size"))
     kept = records.join(absorbed.select(F.col("id").alias(entity.key)), entity.key, "left_anti")
     sized = kept.join(sizes, entity.key, "left").fillna(1, "group_size")
