@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from twinsift.kernels import narrowing, ranking
-from twinsift.kernels.keep import every_pair
+from twinsift.kernels.keep import best, both_ways, every_pair
 from twinsift.kernels.scoring import BOTH, LEFT, RIGHT, blocks, partner_ranges
 from twinsift.kernels.weighing import weigh
 
@@ -65,3 +65,20 @@ def test_blocks_hold_little_more_than_the_pairs_that_meet():
     cells = [tile[lefts, None] == tile[rights] for lefts, rights in blocks(first, end)]
     assert sum(block.sum() for block in cells) == 20 * 100 * 800
     assert sum(block.size for block in cells) <= 1.2 * 20 * 100 * 800
+
+
+@pytest.mark.parametrize("sides", [[BOTH], [LEFT, RIGHT]])
+@pytest.mark.parametrize("id_count", [3000, 7])
+def test_matches_that_full_lists_have_no_room_for_stay_in_the_kernel(sides, id_count):
+    chance, mutual = np.random.default_rng(3), sides == [BOTH]
+    tile, cosines = one_tile([chance.integers(18, size=9).tolist() for _ in range(3000)], sides)
+    tile = tile.drop_columns("id").append_column("id", pa.array(np.arange(3000) % id_count))
+    left, right = np.nonzero(cosines.round(9) >= 0.75)
+    left, right = (end[left != right if mutual else (left < 1500) & (right >= 1500)] for end in (left, right))
+    ids = {"left_id": left % id_count, "right_id": right % id_count}
+    matches = pa.record_batch(ids | {"score": cosines[left, right].round(9)})
+    keep = both_ways(best(3)) if mutual else best(3)
+    found = list(narrowing.score_postings([tile], 0.75, keep, ["id"], length=3, mutual=mutual))
+    assert listed(ranking.shortlisted(found, 3)) == listed(ranking.shortlisted([matches], 3))
+    if id_count == len(tile):
+        assert sum(map(len, found)) < len(matches) / 2
