@@ -48,3 +48,13 @@ def test_a_search_in_bundles_gives_the_same_candidates(spark, task_inputs, exact
     session.conf.set(BUNDLE_FROM.setting, "1")
     assert rows_of(nearest_records(records, 4, exact_from)) == expected
     assert any("bundle" in rows.columns for rows in task_inputs)
+
+
+def test_lists_of_equal_size_take_no_room_for_their_bounds():
+    notes = [None, [], [None]] * 2000
+    rows = pa.table({"id": [0] * 6000, "part": [0] * 6000, "path": [[0]] * 6000, "notes": notes})
+    (packed,) = bundles.bundled(rows.to_batches(), None)
+    restored = pa.Table.from_batches(bundles.unbundled([packed], [("id", "ascending")], None))
+    assert restored.to_pylist() == rows.drop_columns("part").to_pylist()
+    (packed,) = bundles.bundled(rows.drop_columns("notes").to_batches(), None)
+    assert packed.nbytes < len(rows) / 3
